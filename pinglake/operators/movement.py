@@ -58,7 +58,7 @@ def trips(pings: DataFrame, max_gap_s: int = MAX_GAP_S, jump_m: float = 1000, ju
             "0D AS distance_m",
         )
     )
-    whole = chain(chain(points, ["device_id", "slice"]), ["device_id"])
+    whole = chain(chain(points, ["device_id", "slice"]).drop("trip_no"), ["device_id"])
     return whole.select("device_id", "started_at", "ended_at", "point_count", "jump_count", "distance_m")
 
 

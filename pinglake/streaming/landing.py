@@ -23,6 +23,7 @@ from pinglake.workspace import Evictor
 
 MANIFEST_GRACE_S = 600
 
+_PAIR_COLUMNS = {"object_key": "STRING", "archive_micros": "BIGINT", "manifest_micros": "BIGINT"}
 _DECISION_SCHEMA = "object_key STRING, manifest_key STRING, status STRING, decided_at TIMESTAMP"
 
 
@@ -128,13 +129,13 @@ class ManifestWait:
             deadline_ms = None if archive is None else (archive_at + grace_micros) // 1000 + 1
             if archive is not None and (manifest_at is not None or deadline_ms < state.getCurrentWatermarkMs()):
                 state.remove()
-                yield pd.DataFrame([(archive, archive_at, manifest_at)], dtype=object)
+                yield pd.DataFrame([(archive, archive_at, manifest_at)], columns=list(_PAIR_COLUMNS), dtype=object)
             else:
                 state.update((archive, archive_at, manifest_at))
                 if archive is not None:
                     state.setTimeoutTimestamp(deadline_ms)
 
-        pair_schema = "object_key STRING, archive_micros BIGINT, manifest_micros BIGINT"
+        pair_schema = ", ".join(f"{name} {kind}" for name, kind in _PAIR_COLUMNS.items())
         feed = f"IF({is_archive('object_key')}, {sibling_manifest('object_key')}, object_key)"
         pairs = (
             landed.where(f"{is_archive('object_key')} OR {is_manifest('object_key')}")
