@@ -6,7 +6,6 @@ STAGING_FOLDER = "staging"
 
 # What turns the form encoding of url_encode into the encoding of a URL path.
 _FORM_TO_PATH = (("+", "%20"), ("*", "%2A"), ("%7E", "~"), ("%2F", "/"))
-_SESSION = r"(?s)\Aarn:([^:]*):sts::([^:]*):assumed-role/([^/]+)/.*"
 
 
 def is_archive(key: str) -> str:
@@ -47,5 +46,13 @@ def copy_source(bucket: str, key: str) -> str:
 
 
 def identity_of(principal: str) -> str:
-    """The role that a session stands for. Any other caller stands for itself."""
-    return f"regexp_replace({principal}, r'{_SESSION}', 'arn:$1:iam::$2:role/$3')"
+    """The role ``arn:P:iam::A:role/R`` for a session ``arn:P:sts::A:assumed-role/R/S``; other callers unchanged.
+
+    This runs on every logged call, and cutting the text is several times cheaper than a regular expression.
+    """
+    start = f"substring_index({principal}, ':', 2)"
+    account = f"substring_index(substring_index({principal}, ':', 5), ':', -1)"
+    role = f"substring_index(substring_index({principal}, '/', 2), '/', -1)"
+    session = f"concat({start}, ':sts::', {account}, ':assumed-role/', {role}, '/')"
+    is_session = f"startswith({principal}, {session}) AND startswith({principal}, 'arn:')"
+    return f"IF({is_session}, concat({start}, ':iam::', {account}, ':role/', {role}), {principal})"

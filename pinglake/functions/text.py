@@ -1,5 +1,6 @@
 """Text: literals, wildcard patterns, and strict readings of numbers and times."""
 
+import re
 from collections.abc import Collection
 
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
@@ -19,9 +20,32 @@ def one_of(text: str, values: Collection[str]) -> str:
 
 
 def fits(text: str, pattern: str) -> str:
-    """Whether the whole of ``text`` fits a pattern in which only ``*`` is special: any run of characters."""
+    """Whether the whole of ``text`` fits a pattern in which only ``*`` is special: any run of characters.
+
+    LIKE would compile a regular expression for every row, so the usual shapes are settled without it.
+    """
+    head, tail = f"substring_index({pattern}, '*', 1)", f"substring_index({pattern}, '*', -1)"
+    second = f"substring_index(substring_index({pattern}, '*', 2), '*', -1)"
+    rest = f"substring({text}, length({head}) + 1)"
     escaped = f"replace(replace(replace({pattern}, '!', '!!'), '%', '!%'), '_', '!_')"
-    return f"({text} LIKE replace({escaped}, '*', '%') ESCAPE '!')"
+    return f"""(startswith({text}, {head}) AND CASE {pattern}
+        WHEN {head} THEN {text} = {pattern}
+        WHEN concat({head}, '*') THEN true
+        WHEN concat({head}, '*', {tail}) THEN endswith({rest}, {tail})
+        WHEN concat({head}, '*', {second}, '*') THEN contains({rest}, {second})
+        ELSE {text} LIKE replace({escaped}, '*', '%') ESCAPE '!'
+    END)"""
+
+
+def fits_constant(text: str, pattern: str) -> str:
+    """``fits`` for a pattern that is a Python string, as the much shorter test that its shape allows."""
+    head, *others = map(literal, pattern.split("*"))
+    if others == ["''"]:
+        return f"startswith({text}, {head})"
+    if others[1:] == ["''"]:
+        return f"(startswith({text}, {head}) AND contains(substring({text}, length({head}) + 1), {others[0]}))"
+    escaped = re.sub("[!%_]", r"!\g<0>", pattern)
+    return f"({text} LIKE {literal(escaped.replace('*', '%'))} ESCAPE '!')"
 
 
 def decimal_number(text: str) -> str:

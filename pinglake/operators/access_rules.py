@@ -5,13 +5,14 @@ conditions hold. A session goes by its own name and by that of its role. Any mat
 Allow a call is ``not_granted``. These are reports on a log; nothing here enforces anything.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pinglake.functions.keys import identity_of
-from pinglake.functions.text import decimal_number, fits, literal
+from pinglake.functions.text import decimal_number, fits, fits_constant, literal
+from pinglake.session import keep_generated_code_compilable
 
 MAX_INLINED_RULES = 200
 
@@ -19,40 +20,46 @@ MAX_INLINED_RULES = 200
 _Texts = Sequence[str] | str
 
 # Each condition operator: how a value of the call is compared with a listed one, and whether the outcome is negated.
-_OPERATORS: dict[str, tuple[Callable[[str, str], str], bool]] = {
-    "Bool": (lambda actual, listed: f"{actual} = {listed}", False),
-    "StringEquals": (lambda actual, listed: f"{actual} = {listed}", False),
-    "StringNotEquals": (lambda actual, listed: f"{actual} = {listed}", True),
-    "ArnLike": (fits, False),
-    "ArnNotLike": (fits, True),
-    "NumericLessThan": (lambda actual, listed: f"{decimal_number(actual)} < {decimal_number(listed)}", False),
-    "NumericGreaterThan": (lambda actual, listed: f"{decimal_number(actual)} > {decimal_number(listed)}", False),
+_OPERATORS = {
+    "Bool": ("=", False),
+    "StringEquals": ("=", False),
+    "StringNotEquals": ("=", True),
+    "ArnLike": ("fits", False),
+    "ArnNotLike": ("fits", True),
+    "NumericLessThan": ("<", False),
+    "NumericGreaterThan": (">", False),
 }
 _IF_EXISTS = "IfExists"
-_CALLER_NAMES = ("_caller", "_caller_role")
+_CALLER_NAMES = ("_caller_role", "_caller")
+_NO_MATCHES = "CAST(array() AS ARRAY<STRUCT<sid: STRING, policy: STRING, effect: STRING>>)"
 
 
-def _any_listed(listed: _Texts, compare: Callable[[str, str], str], *actuals: str) -> str:
-    def test(item: str) -> str:
-        return " OR ".join(compare(actual, item) for actual in actuals)
+def _any_listed(listed: _Texts, comparison: str, *actuals: str) -> str:
+    """Whether any of the call's values compares as wanted with any listed one."""
+    constant = not isinstance(listed, str)
 
-    if isinstance(listed, str):
-        return f"exists({listed}, item -> {test('item')})"
-    return f"({' OR '.join(test(literal(item)) for item in listed) or 'false'})"
+    def test(actual: str, item: str) -> str:
+        if comparison == "fits":
+            return fits_constant(actual, item) if constant else fits(actual, item)
+        sides = (actual, literal(item) if constant else item)
+        return f" {comparison} ".join(sides if comparison == "=" else map(decimal_number, sides))
+
+    tests = " OR ".join(test(actual, item) for actual in actuals for item in (listed if constant else ["item"]))
+    return f"({tests or 'false'})" if constant else f"exists({listed}, item -> {tests})"
 
 
 def _condition_holds(op: str, actuals: Sequence[str], listed: _Texts) -> str:
     if op.removesuffix(_IF_EXISTS) not in _OPERATORS:
         return "false"
-    compare, negated = _OPERATORS[op.removesuffix(_IF_EXISTS)]
-    found = f"({_any_listed(listed, compare, *actuals)} <=> true)"
+    comparison, negated = _OPERATORS[op.removesuffix(_IF_EXISTS)]
+    found = f"({_any_listed(listed, comparison, *actuals)} <=> true)"
     return f"IF({actuals[0]} IS NULL, {negated or op.endswith(_IF_EXISTS)}, {found} != {negated})"
 
 
 def _covers(principals: _Texts, actions: _Texts, negate_actions: bool | str, resources: _Texts) -> str:
-    action = f"({_any_listed(actions, fits, 'action')} != {negate_actions})"
-    resource = _any_listed(resources, fits, "_resource")
-    return f"{action} AND {resource} AND {_any_listed(principals, fits, *_CALLER_NAMES)}"
+    action = f"({_any_listed(actions, 'fits', 'action')} != {negate_actions})"
+    resource = _any_listed(resources, "fits", "_resource")
+    return f"{action} AND {resource} AND {_any_listed(principals, 'fits', *_CALLER_NAMES)}"
 
 
 def _known_rule_matches(rule: Row) -> str:
@@ -80,9 +87,12 @@ def with_names(calls: DataFrame) -> DataFrame:
 
 
 def _match_inlined(calls: DataFrame, rules: list[Row]) -> DataFrame:
-    labels = (f"struct({', '.join(literal(text) for text in (r.sid, r.policy, r.effect))})" for r in rules)
-    tests = ", ".join(f"IF({_known_rule_matches(rule)}, {label}, NULL)" for rule, label in zip(rules, labels))
-    matches = f"array_compact(CAST(array({tests}) AS ARRAY<STRUCT<sid: STRING, policy: STRING, effect: STRING>>))"
+    def if_matched(rule: Row) -> str:
+        label = ", ".join(f"{literal(rule[name])} AS {name}" for name in ("sid", "policy", "effect"))
+        return f"IF({_known_rule_matches(rule)}, array(struct({label})), array())"
+
+    keep_generated_code_compilable(calls.sparkSession)
+    matches = f"concat({', '.join([_NO_MATCHES, *map(if_matched, rules)])})"
     return with_names(calls).selectExpr(*calls.columns, f"{matches} AS matches")
 
 
@@ -113,6 +123,13 @@ def with_matches(calls: DataFrame, rules: DataFrame, max_inlined: int = MAX_INLI
     return _match_inlined(calls, sorted(known, key=lambda rule: rule.sid))
 
 
+def matching_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per distinct call and rule that applies to it."""
+    matched = with_matches(calls, rules).select("event_id", "matches").distinct()
+    # For a plain inline Spark would add a filter on the size of matches, and evaluate all rules again for it.
+    return matched.selectExpr("event_id", "inline_outer(matches)").where("sid IS NOT NULL")
+
+
 def verdict_of(effects: str) -> str:
     """The verdict that an array of the matching rules' effects amounts to."""
     return f"""CASE
@@ -148,7 +165,7 @@ def weigh_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:
             "size(filter(matches, rule -> rule.effect = 'Deny')) AS denies",
             "size(filter(matches, rule -> rule.effect = 'Allow')) AS allows",
         )
-        .selectExpr("ts", "denies", "allows", "inline(matches)")
+        .selectExpr("ts", "denies", "allows", "inline_outer(matches)")
         .groupBy("sid")
         .agg(
             F.expr("count(*) AS matched_calls"),

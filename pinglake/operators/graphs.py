@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.operators.skew import lookup_join
-from pinglake.sources.parquet import save
-from pinglake.workspace import materialize, scratch
+from pinglake.session import cached, task_count
+from pinglake.sources.parquet import save_and_measure
+from pinglake.workspace import materialize, materialize_and_measure, scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,10 +44,10 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     Every step doubles how far a node has looked, so chains of length n take log n steps.
     """
-    state = materialize(
-        links.selectExpr("node", "nvl(parent, node) AS root", "nvl2(parent, 2, 1) AS depth", "parent IS NULL AS done")
-    )
-    while not state.where("NOT done").isEmpty():
+    unfinished = "count_if(NOT done)"
+    start = links.selectExpr("node", "nvl(parent, node) AS root", "nvl2(parent, 2, 1) AS depth", "parent IS NULL AS done")
+    state, remaining = materialize_and_measure(start, unfinished)
+    while remaining:
         ahead = state.selectExpr("node AS root", "struct(root, depth, done) AS ahead")
         advanced = lookup_join(state.where("NOT done"), ahead, ["root"]).selectExpr(
             "node",
@@ -54,7 +55,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "depth + nvl(ahead.depth, 1) - 1 AS depth",
             "nvl(ahead.done, true) AS done",
         )
-        state = materialize(state.where("done").unionByName(advanced))
+        state, remaining = materialize_and_measure(state.where("done").unionByName(advanced), unfinished)
     return state.drop("done")
 
 
@@ -67,14 +68,14 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     incoming = materialize(edges.selectExpr("src", "dst AS node").distinct())
     levels = scratch(spark, "levels")
-    frontier = save(targets.distinct().selectExpr("node", "0 AS hops", "node AS target"), levels.path("0"))
+    level = targets.distinct().selectExpr("node", "0 AS hops", "node AS target")
     for hops in count(1):
+        frontier, size = save_and_measure(level, levels.path(str(hops)), "count(*)")
         visited = spark.read.schema(frontier.schema).option("recursiveFileLookup", "true").parquet(levels.uri)
-        if frontier.isEmpty():
+        if not size:
             return visited.where("hops > 0")
         reached = incoming.join(frontier, "node").groupBy("src").agg(F.expr("min(target) AS target"))
         level = reached.selectExpr("src AS node", f"{hops} AS hops", "target").join(visited, "node", "left_anti")
-        frontier = save(level, levels.path(str(hops)))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -93,13 +94,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         "src AS node", "dst", f"{damping}D * weight / weight_out AS share"
     )
     # An idle loop keeps the nodes that nothing points at in every step's result.
-    shares = materialize(passing.union(nodes.where("weight_in = 0").selectExpr("node", "node AS dst", "0D AS share")))
+    shares = passing.union(nodes.where("weight_in = 0").selectExpr("node", "node AS dst", "0D AS share"))
 
     scores = nodes.selectExpr("node", f"1D / {size} AS score")
-    for _ in range(iterations):
-        flows = shares.join(scores, "node").groupBy(F.col("dst").alias("node"))
-        received = materialize(flows.agg(F.expr("sum(share * score) AS score")))
-        # What did not travel along an edge, by damping or from dead ends, is shared equally.
-        rest = (1 - (received.selectExpr("sum(score)").first()[0] or 0)) / size
-        scores = received.selectExpr("node", f"score + {rest!r}D AS score")
+    # The edges are partitioned and sorted once; only scores move after that.
+    with cached(shares.repartition(task_count(edges.sparkSession), "node").sortWithinPartitions("node")) as placed:
+        for _ in range(iterations):
+            flows = placed.join(scores, "node").groupBy(F.expr("dst AS node"))
+            received, passed = materialize_and_measure(flows.agg(F.expr("sum(share * score) AS score")), "sum(score)")
+            # What did not travel along an edge, by damping or from dead ends, is shared equally.
+            scores = received.selectExpr("node", f"score + {(1 - (passed or 0)) / size!r}D AS score")
     return nodes.join(scores, "node")

@@ -49,6 +49,7 @@ _PENTAGON_DIGITS = (3, 5, 4, 6, 2)
 _BASE_SPACING = (3 - math.sqrt(5)) / 2
 _ODD_RESOLUTION_TWIST = math.asin(math.sqrt(3 / 28))
 _MAX_RESOLUTION = 15
+_LATTICE = ("_face", "_i", "_j")
 _BASE_PLACES = list(product(range(-2, 3), repeat=2))
 
 
@@ -64,6 +65,10 @@ def _frame(face: int, resolution: int) -> np.ndarray:
     return np.column_stack([*axes, centre])
 
 
+def _frames(resolution: int) -> list[np.ndarray]:
+    return [_frame(face, resolution) for face in range(len(_FACES))]
+
+
 def _turn(pivot: np.ndarray, start: np.ndarray, end: np.ndarray) -> float:
     """The counterclockwise angle from one direction to another, seen from above ``pivot``, in full turns."""
     start, end = np.cross(pivot, start), np.cross(pivot, end)
@@ -77,7 +82,7 @@ def _base_cells() -> list[list[int]]:
     Digits are residues modulo 7, in which a sixth of a turn is a multiplication. A pentagon has only five sectors,
     so there the turn depends on the sector, which the leading digit tells.
     """
-    frames = [_frame(face, 0) for face in range(len(_FACES))]
+    frames = _frames(0)
     points = {(f, i, j): frame @ (i, j, 1) for f, frame in enumerate(frames) for i, j in _BASE_PLACES}
     points = {place: point / np.linalg.norm(point) for place, point in points.items()}
     on_face = (point for (_, i, j), point in points.items() if max(i + j, j - 2 * i, i - 2 * j) <= 2)
@@ -108,62 +113,78 @@ def _times(matrices: list[np.ndarray], vector: tuple[str, str, str]) -> list[str
     return ["(" + " + ".join(f"{matrix}[{3 * r + c}] * {vector[c]}" for c in range(3)) + ")" for r in range(3)]
 
 
-def with_hex_cell(points: DataFrame, resolution: int) -> DataFrame:
-    """Add ``cell_id``, the usual hexadecimal index, and the cell's centre to rows that have a usable position."""
+def _snap(points: DataFrame, resolution: int) -> DataFrame:
+    """Add the ``_LATTICE`` columns: the nearest face, and the nearest lattice point on it."""
     if not 0 <= resolution <= _MAX_RESOLUTION:
         raise ValueError(f"The resolution must be from 0 to {_MAX_RESOLUTION}")
-    frames = [_frame(face, resolution) for face in range(len(_FACES))]
-    kept = points.columns
-
+    frames = _frames(resolution)
     nearness = ", ".join(f"{f[0, 2]}D * _x + {f[1, 2]}D * _y + {f[2, 2]}D * _z" for f in frames)
     u, v, depth = _times([np.linalg.inv(frame) for frame in frames], ("_x", "_y", "_z"))
     projected = (
         points.selectExpr("*", *(f"{axis} AS _{name}" for axis, name in zip(unit_vector("lat", "lon"), "xyz")))
         .selectExpr("*", f"array({nearness}) AS _nearness")
         .selectExpr("*", "int(array_position(_nearness, array_max(_nearness))) - 1 AS _face")
-        .selectExpr(*kept, "_face", f"{u} / {depth} AS _u", f"{v} / {depth} AS _v")
+        .selectExpr("*", f"{u} / {depth} AS _u", f"{v} / {depth} AS _v")
     )
     # Three families of parallel lines cut the plane into triangles, six of which make up each hexagon.
-    rows = projected.selectExpr(
-        *kept,
+    return projected.selectExpr(
+        *points.columns,
         "_face",
         "floor((floor(_u + _v) + floor(2 * _u - _v) + 2) / 3) AS _i",
         "floor((floor(_u + _v) + floor(2 * _v - _u) + 2) / 3) AS _j",
     )
-    x, y, z = _times(frames, ("_i", "_j", "1"))
-    rows = rows.selectExpr(
-        "*", f"degrees(atan2({z}, hypot({x}, {y}))) AS cell_lat", f"degrees(atan2({y}, {x})) AS cell_lon"
-    )
 
-    digits = []
-    for level in range(resolution, 0, -1):
-        # Where the parent lattice's two axes fall in this one; the twist alternates between resolutions.
-        (a, c), (b, d) = ((2, -1), (1, 3)) if level % 2 else ((3, 1), (-1, 2))
-        up_i, up_j = f"bigint(rint(({d} * _i - ({b}) * _j) / 7))", f"bigint(rint(({a} * _j - ({c}) * _i) / 7))"
-        digit = f"pmod(4 * (_i - ({a}) * {up_i} - ({b}) * {up_j}) + 2 * (_j - ({c}) * {up_i} - ({d}) * {up_j}), 7)"
-        rows = rows.withColumns({"_i": F.expr(up_i), "_j": F.expr(up_j), f"_digit{level}": F.expr(digit)})
-        digits.insert(0, f"_digit{level}")
-
-    leading = f"int(coalesce({''.join(f'nullif({digit}, 0), ' for digit in digits)}1))"
-    based = rows.selectExpr("*", f"{_table(_base_cells(), 'BIGINT')}[int(25 * _face + 5 * _i + _j + 12)] AS _base")
-    header = 1 << 59 | resolution << 52 | (1 << 3 * (_MAX_RESOLUTION - resolution)) - 1
-    parts = [f"{header}L", "shiftleft(_base[0], 45)"]
-    parts += [f"shiftleft({digit} * _factor % 7, {42 - 3 * place})" for place, digit in enumerate(digits)]
-    return based.selectExpr("*", f"_base[{leading}] AS _factor").selectExpr(
-        *kept, f"translate(hex({' | '.join(parts)}), 'ABCDEF', 'abcdef') AS cell_id", "cell_lat", "cell_lon"
+
+def _step_up(a: int, b: int, c: int, d: int) -> str:
+    """From ``cell`` to its parent, whose two axes are (a, c) and (b, d) in the cell's lattice, noting the digit."""
+    i, j = f"bigint(rint(({d} * cell.i - ({b}) * cell.j) / 7))", f"bigint(rint(({a} * cell.j - ({c}) * cell.i) / 7))"
+    digit = f"pmod(4 * cell.i + 2 * cell.j - ({4 * a + 2 * c}) * {i} - ({4 * b + 2 * d}) * {j}, 7)"
+    return f"struct({i} AS i, {j} AS j, concat(array({digit}), cell.digits) AS digits)"
+
+
+def _identify(snapped: DataFrame, resolution: int) -> DataFrame:
+    """Replace the ``_LATTICE`` columns by ``cell_id``, ``cell_lat`` and ``cell_lon``."""
+    ancestry = f"""aggregate(
+        array_remove(sequence({resolution}, 0), 0),
+        struct(_i AS i, _j AS j, CAST(array() AS ARRAY<BIGINT>) AS digits),
+        (cell, level) -> IF(level % 2 = 1, {_step_up(2, 1, -1, 3)}, {_step_up(3, -1, 1, 2)})
+    )"""
+    # An index holds, from its high bits down: the mode, the resolution, the base cell and 15 digits, 7 if unused.
+    frame = 1 << 59 | resolution << 52 | (1 << 3 * (_MAX_RESOLUTION - resolution)) - 1
+    path = "aggregate(_top.digits, _base[0], (bits, digit) -> 8 * bits + digit * _factor % 7)"
+    x, y, z = _times(_frames(resolution), ("_i", "_j", "1"))
+    return (
+        snapped.selectExpr("*", f"{ancestry} AS _top")
+        .selectExpr("*", f"{_table(_base_cells(), 'BIGINT')}[int(25 * _face + 5 * _top.i + _top.j + 12)] AS _base")
+        .selectExpr("*", "_base[int(nvl(get(array_remove(_top.digits, 0), 0), 1))] AS _factor")
+        .selectExpr(
+            f"translate(hex({frame}L | shiftleft({path}, {45 - 3 * resolution})), 'ABCDEF', 'abcdef') AS cell_id",
+            f"degrees(atan2({z}, hypot({x}, {y}))) AS cell_lat",
+            f"degrees(atan2({y}, {x})) AS cell_lon",
+            *snapped.drop(*_LATTICE).columns,
+        )
     )
 
 
+def with_hex_cell(points: DataFrame, resolution: int) -> DataFrame:
+    """Add ``cell_id``, the usual hexadecimal index, and the cell's centre to rows that have a usable position."""
+    return _identify(_snap(points, resolution), resolution)
+
+
 def hex_density(pings: DataFrame, resolution: int = 9) -> DataFrame:
-    """Pings and incident reports per hexagon, with the hexagon's centre. At resolution 9 one is about 350 m across."""
-    located = pings.where(usable_position()).select("lat", "lon", "incident_type")
+    """Pings and incident reports per hexagon, with the hexagon's centre. At resolution 9 one is about 350 m across.
+
+    Pings are counted per lattice point, so an index is worked out once per cell, or twice for one on a face's edge.
+    """
+    snapped = _snap(pings.where(usable_position()), resolution).groupBy(*_LATTICE)
+    counts = snapped.agg(F.expr("count(*) AS pings"), F.expr("count(incident_type) AS incidents"))
     return (
-        with_hex_cell(located, resolution)
+        _identify(counts, resolution)
         .groupBy("cell_id")
         .agg(
             F.expr("round(min(cell_lat), 6) AS cell_lat"),
             F.expr("round(min(cell_lon), 6) AS cell_lon"),
-            F.expr("count(*) AS ping_count"),
-            F.expr("count(incident_type) AS incident_count"),
+            F.expr("sum(pings) AS ping_count"),
+            F.expr("sum(incidents) AS incident_count"),
         )
     )

@@ -6,17 +6,16 @@ A ping is known by its ``ping_id``, and its latest version counts. Rows without
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps
-from pinglake.operators.privacy import coarsen
-from pinglake.operators.skew import lookup_join
+from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps, rounded
 from pinglake.plans.curate import curated_rows
-from pinglake.sources.curated import PARTITION_COLUMNS, CuratedTable, partitions_of
+from pinglake.sources.curated import PARTITION_ID, CuratedTable
 from pinglake.sources.stored import KeyedTable
-from pinglake.workspace import materialize
+from pinglake.workspace import materialize, materialize_and_measure
 
 # Of a ping's versions, the greatest by these columns counts; nulls are lowest.
 VERSION_ORDER = ("received_at", "event_ts", "lat", "lon", "intersection_id", "region")
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
+_IDENTITY = ["id", "digest"]
 
 
 def latest_versions(pings: DataFrame) -> DataFrame:
@@ -28,10 +27,11 @@ def latest_versions(pings: DataFrame) -> DataFrame:
     return ranked.where("_age = 1").drop("_age").union(pings.where("ping_id IS NULL"))
 
 
-def _row_digest(columns: list[str]) -> str:
-    """What identifies a row that has no id: a digest of its values, with times kept to the microsecond."""
-    options = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC')"
-    return f"sha2(to_json(struct({', '.join(columns)}), {options}), 256)"
+def _identity(pings: DataFrame, precision: int) -> list[str]:
+    """The ``_IDENTITY`` columns: a ping's id, or for a row without one a digest of its values as they are stored."""
+    values = ", ".join(f"{rounded(c, precision)} AS {c}" if c in ("lat", "lon") else c for c in pings.columns)
+    text = f"to_json(struct({values}), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC'))"
+    return ["nvl(ping_id, 0) AS id", f"IF(ping_id IS NULL, sha2({text}, 256), '') AS digest"]
 
 
 def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECISION) -> None:
@@ -46,25 +46,18 @@ def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECI
         table.replace([], delivery)
         return
 
-    delivery, stored = materialize(delivery), table.read()
-    place = f"struct({', '.join(PARTITION_COLUMNS)})"
-    earlier = stored.join(delivery.where("ping_id IS NOT NULL"), "ping_id", "left_semi").selectExpr(
-        "ping_id", f"{_VERSION} AS old_version", f"{place} AS old_place"
+    identity = _identity(delivery, precision)
+    arriving = materialize(delivery.selectExpr("*", *identity))
+    stored = table.read().selectExpr(*identity, f"{_VERSION} AS old_version", f"{PARTITION_ID} AS old_partition")
+    earlier = stored.join(arriving, _IDENTITY, "left_semi").distinct()
+    changes, touched = materialize_and_measure(
+        arriving.join(earlier, _IDENTITY, "left").where(f"old_version IS NULL OR {_VERSION} > old_version"),
+        "collect_set(nvl(old_partition, ''))",
     )
-    newer = (
-        delivery.where("ping_id IS NOT NULL")
-        .join(earlier, "ping_id", "left")
-        .where(f"old_version IS NULL OR {_VERSION} > old_version")
-    )
-    digest = f"{_row_digest(delivery.columns)} AS _digest"
-    known = stored.where("ping_id IS NULL").selectExpr(digest).distinct()
-    unseen = lookup_join(delivery.where("ping_id IS NULL").selectExpr("*", digest), known, ["_digest"], "left_anti")
-
-    replaced = materialize(newer.where("old_version IS NOT NULL").select("ping_id", "old_place.*"))
-    partitions = partitions_of(replaced)
-    kept = table.read(partitions).join(replaced.select("ping_id"), "ping_id", "left_anti")
-    added = newer.select(*delivery.columns).union(unseen.select(*delivery.columns))
-    table.replace(partitions, kept.unionByName(added, allowMissingColumns=True))
+    if touched:
+        losing = [partition for partition in touched if partition]
+        kept = table.read(losing).join(changes.where("old_partition IS NOT NULL"), "ping_id", "left_anti")
+        table.replace(losing, kept.unionByName(changes.select(*delivery.columns), allowMissingColumns=True))
 
 
 class RunningHeatmap:
@@ -77,7 +70,7 @@ class RunningHeatmap:
 
     def __init__(self, spark: SparkSession, location: str, precision: int = DEFAULT_PRECISION):
         self._precision = precision
-        self._counted = KeyedTable(spark, f"{location}/counted", ["ping_key"])
+        self._counted = KeyedTable(spark, f"{location}/counted", _IDENTITY)
         self._heatmap = KeyedTable(spark, f"{location}/heatmap", ["intersection_id"])
 
     def read(self) -> DataFrame:
@@ -88,18 +81,21 @@ class RunningHeatmap:
     def merge(self, pings: DataFrame) -> None:
         """Apply one delivery. Applying it again changes nothing."""
         version = self._heatmap.next_version()
-        delivery = coarsen(latest_versions(pings.select("ping_id", *VERSION_ORDER)), self._precision)
-        numbered = delivery.where("ping_id IS NOT NULL").selectExpr("*", "1L AS copies")
-        unnumbered = delivery.where("ping_id IS NULL").groupBy(*delivery.columns).agg(F.expr("count(*) AS copies"))
-        changes = numbered.union(unnumbered).selectExpr(
-            f"nvl(string(ping_id), {_row_digest(delivery.columns)}) AS ping_key", f"{_VERSION} AS ping", "copies"
+        identity = _identity(pings.select(*VERSION_ORDER), self._precision)
+        versions = pings.selectExpr(*identity, f"{_VERSION} AS ping", f"IF(false, {_VERSION}, NULL) AS replaced")
+        if version > 0:
+            counted = self._counted.read(among=versions.select(*_IDENTITY), before=version)
+            versions = versions.union(counted.selectExpr(*_IDENTITY, "NULL AS ping", "ping AS replaced"))
+        coarse = ", ".join(
+            f"{rounded(f'ping.{c}', self._precision)} AS {c}" if c in ("lat", "lon") else f"ping.{c}"
+            for c in VERSION_ORDER
+        )
+        latest = (
+            versions.groupBy(*_IDENTITY)
+            .agg(F.expr("max(ping) AS ping"), F.expr("max(replaced) AS replaced"), F.expr("count(ping) AS rows"))
+            .selectExpr(*_IDENTITY, f"struct({coarse}) AS ping", "replaced", "IF(digest = '', 1, rows) AS copies")
         )
-        if version == 0:
-            changes = changes.selectExpr("*", "IF(false, ping, NULL) AS replaced")
-        else:
-            counted = self._counted.read(among=changes.select("ping_key"), before=version)
-            changes = changes.join(counted.selectExpr("ping_key", "ping AS replaced"), "ping_key", "left")
-        changes = self._counted.merge(changes.where("replaced IS NULL OR ping > replaced"), version)
+        changes = self._counted.merge(latest.where("replaced IS NULL OR ping > replaced"), version)
 
         signed = changes.selectExpr("stack(2, ping, copies, replaced, -copies) AS (ping, weight)")
         deltas = signed.where("ping IS NOT NULL").selectExpr(

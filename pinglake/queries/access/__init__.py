@@ -20,8 +20,7 @@ def _log_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def access_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged call with each allow or deny rule that applies to it."""
-    matched = access_rules.with_matches(*_log_and_rules(spark, data_dir))
-    return matched.select("event_id", "matches").distinct().selectExpr("event_id", "inline(matches)")
+    return access_rules.matching_rules(*_log_and_rules(spark, data_dir))
 
 
 def access_violations(spark: SparkSession, data_dir: str) -> DataFrame:

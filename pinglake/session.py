@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Multi-step jobs repeat the same few hundred generated classes, and small steps should still use all cores.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -45,6 +48,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split very long expressions into small methods, unless the session has a limit of its own.
+
+    The JVM never compiles a method of more than 8,000 bytes, which then runs several times slower.
+    """
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.set(limit, spark.conf.get(limit, None) or "8000")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the configured shuffle width, and at least one per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pinglake.functions.text import literal, one_of
 from pinglake.session import settings, task_count
 from pinglake.sources.files import Folder
-from pinglake.sources.parquet import save, writer
+from pinglake.sources.parquet import save_and_measure, writer
 from pinglake.workspace import WorkFolder
 
 PARTITION_COLUMNS = ("region", "event_date", "event_hour")
@@ -94,9 +94,9 @@ class CuratedTable:
         sealed, the table is unchanged. If it stops later, ``recover`` finishes the change.
         """
         journal = WorkFolder(self._rewrites.uri, "rewrite")
-        journalled = save(rows, journal.path("rows"))
+        journalled, filled = save_and_measure(rows, journal.path("rows"), f"collect_set({PARTITION_ID})")
         Folder(journal.uri).write("seal/partitions.json", json.dumps(list(partitions)).encode())
-        self._apply(set(partitions), journalled, resumed=False)
+        self._apply(journalled, set(partitions), set(filled), resumed=False)
         journal.discard("seal")
         journal.discard()
 
@@ -106,13 +106,13 @@ class CuratedTable:
             if journal.exists("seal/partitions.json") and not journal.exists("recovered"):
                 with journal.open("seal/partitions.json") as seal:
                     partitions = set(json.load(seal))
-                self._apply(partitions, self.spark.read.parquet(journal.child("rows").uri), resumed=True)
+                rows = self.spark.read.parquet(journal.child("rows").uri)
+                self._apply(rows, partitions, set(partitions_of(rows)), resumed=True)
                 journal.write("recovered", b"")
 
-    def _apply(self, partitions: set[str], rows: DataFrame, resumed: bool) -> None:
+    def _apply(self, rows: DataFrame, partitions: set[str], filled: set[str], resumed: bool) -> None:
         values = rows.drop(FILE_NO)
         self._record_columns(values.schema)
-        filled = set(partitions_of(rows))
         if rewritten := partitions & filled:
             self._write(rows.where(one_of(PARTITION_ID, rewritten)), "overwrite")
         # A dynamic overwrite does not reach partitions that have lost their last row.
@@ -123,10 +123,6 @@ class CuratedTable:
             self._write(added.exceptAll(self.read(extended).select(*added.columns)) if resumed else added, "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        if FILE_NO in rows.columns:
-            placed = rows.repartition(task_count(self.spark), *PARTITION_COLUMNS, FILE_NO).drop(FILE_NO)
-        else:
-            placed = rows.hint("rebalance", *PARTITION_COLUMNS)
         write_settings = {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
@@ -136,6 +132,10 @@ class CuratedTable:
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         }
         with settings(rows.sparkSession, write_settings):
+            if FILE_NO in rows.columns:
+                placed = rows.repartition(task_count(self.spark), *PARTITION_COLUMNS, FILE_NO).drop(FILE_NO)
+            else:
+                placed = rows.hint("rebalance", *PARTITION_COLUMNS)
             output = writer(placed, mode).partitionBy(*PARTITION_COLUMNS)
             output.save(self.uri, maxRecordsPerFile=self.max_rows_per_file, partitionOverwriteMode="dynamic")
 

@@ -1,6 +1,9 @@
 """Plain Parquet output."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from typing import Any
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
 from pinglake.sources.files import Folder
 
@@ -20,6 +23,13 @@ def save(frame: DataFrame, path: str, **options: object) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def save_and_measure(frame: DataFrame, path: str, aggregate: str) -> tuple[DataFrame, Any]:
+    """``save``, and also return the value of a SQL aggregate over the rows, taken in the same pass."""
+    observation = Observation()
+    table = save(frame.observe(observation, F.expr(f"{aggregate} AS value")), path)
+    return table, observation.get["value"]
+
+
 def is_complete(path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     return Folder(path).exists("_SUCCESS")

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pinglake.session import settings, task_count
+from pinglake.sources.files import Folder
+from pinglake.sources.parquet import NO_CHECKSUM_FILES
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 # State that no watermark trims must live on disk rather than on the heap, and be saved as changes.
 _STATE_DEFAULTS = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On file: locations the default checkpoint manager starts several processes for each small file that it writes.
+_FILE_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    **NO_CHECKSUM_FILES,
+}
 
 
 @dataclass(frozen=True)
@@ -29,7 +36,9 @@ class Progress:
     def start(self, spark: SparkSession, output: DataStreamWriter) -> StreamingQuery:
         """Start ``output``. State settings that the session has chosen itself are respected."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        state = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+        on_files = Folder(self.checkpoint).uri.startswith("file:")
+        defaults = _STATE_DEFAULTS | (_FILE_CHECKPOINT_DEFAULTS if on_files else {})
+        state = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
         with settings(spark, {**state, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return output.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 

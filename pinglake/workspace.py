@@ -7,11 +7,12 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.sources.files import Folder, for_each_row, list_objects
-from pinglake.sources.parquet import save
+from pinglake.sources.parquet import save, save_and_measure
 
 Evictor = Callable[[DataFrame], None]
 """Takes the files named by a DataFrame's ``object_key`` column out of a folder, once they are safe elsewhere."""
@@ -71,3 +72,8 @@ def scratch(spark: SparkSession, label: str) -> WorkFolder:
 def materialize(frame: DataFrame) -> DataFrame:
     """Cut lineage with a written table: it outlives lost executors and tells the optimizer its true size."""
     return save(frame, scratch(frame.sparkSession, "step").uri)
+
+
+def materialize_and_measure(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """``materialize``, and also return the value of a SQL aggregate over the rows, without a job of its own."""
+    return save_and_measure(frame, scratch(frame.sparkSession, "step").uri, aggregate)
