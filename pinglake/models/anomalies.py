@@ -52,13 +52,14 @@ def score_sessions(log: DataFrame) -> DataFrame:
 
     Every session has one vote on what is usual, so a busy one cannot make itself normal, and is judged without its
     own vote. A role with few sessions borrows from the roles of the same name in other accounts. A facet's score is
-    the mean surprise per call in bits, less that of the role's average session; ``score`` adds the positive ones.
+    the surprise in bits at the session's least usual value, so that a few stray calls are not drowned by many normal
+    ones, less that of the role's average session. ``score`` adds the positive ones.
     """
     habits = materialize(_habits(log))
     chances = _with_chance(_with_chance(habits, habits, "role_name", str(_UNSEEN_CHANCE)), habits, "role_arn", "chance")
     surprises = materialize(
         chances.groupBy(*_SESSION, "role_name", "facet").agg(
-            F.expr("-sum(share * log2(chance)) AS bits"), F.expr("sum(calls) AS calls")
+            F.expr("-log2(min(chance)) AS bits"), F.expr("sum(calls) AS calls")
         )
     )
     typical = surprises.groupBy("role_name", "facet").agg(F.expr("avg(bits) AS typical_bits"))
@@ -69,7 +70,8 @@ def score_sessions(log: DataFrame) -> DataFrame:
             F.expr("max(calls) AS call_count"),
             *(F.expr(f"round(max(IF(facet = '{f}', bits - typical_bits, NULL)), 6) AS {f}_score") for f in _FACETS),
         )
-        .selectExpr("*", f"{' + '.join(f'greatest({facet}_score, 0)' for facet in _FACETS)} AS score")
+        .selectExpr("*", f"round({' + '.join(f'greatest({facet}_score, 0)' for facet in _FACETS)}, 6) AS score")
     )
-    ranked = scan(materialize(scores), [], ["-score", *_SESSION], running={"above": "1"}, slice_by="floor(-score * 1e3)")
+    order = ["-score", *_SESSION]
+    ranked = scan(materialize(scores), [], order, running={"above": "1"}, slice_by="floor(-score * 1e3)")
     return ranked.selectExpr("nvl(above, 0) + 1 AS place", *scores.columns)

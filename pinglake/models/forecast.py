@@ -1,5 +1,6 @@
 """The next day's pings per region and hour."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,19 @@ def _flood_weights(training: DataFrame, days: int) -> DataFrame:
     )
 
 
+def _learn_profile(hourly: DataFrame) -> str:
+    """An expression for the share of a day's pings that falls in a row's hour, over all regions."""
+    totals = dict(hourly.groupBy("event_hour").sum("mean").collect())
+    whole_day = math.fsum(totals.values()) or 1
+    return f"array({', '.join(f'{totals.get(hour, 0) / whole_day!r}D' for hour in range(24))})[event_hour]"
+
+
+def _learn_recurrence(fitted: DataFrame, days: int) -> float:
+    """The part of the regions' departures from the shared profile that day-to-day noise does not explain."""
+    noise = f"try_divide(sum(mean_square - mean * mean), {days - 1})"
+    return fitted.selectExpr(f"least(greatest(1 - try_divide({noise}, sum(pow(mean - shared, 2))), 0), 1)").first()[0]
+
+
 def forecast_volume(pings: DataFrame, target_day: date, training_days: int = 2) -> DataFrame:
     """Forecast ``target_day`` from the days just before it, beside their plain mean and what actually came.
 
@@ -57,19 +71,7 @@ def forecast_volume(pings: DataFrame, target_day: date, training_days: int = 2)
             F.expr(f"sum(ordinary * ordinary) / {training_days} AS mean_square"),
         )
     )
-    # From here on there are 24 rows per region.
-    profile = "try_divide(sum(mean) OVER (PARTITION BY event_hour), sum(mean) OVER ())"
-    noise = f"try_divide(sum(mean_square - mean * mean) OVER (), {training_days - 1})"
-    recurring = f"least(greatest(1 - try_divide({noise}, sum(pow(mean - shared, 2)) OVER ()), 0), 1)"
-    return (
-        all_hours.join(hourly, ["region", "event_hour"], "left")
-        .fillna(0)
-        .selectExpr("*", f"nvl(sum(mean) OVER (PARTITION BY region) * {profile}, 0) AS shared")
-        .selectExpr(
-            "region",
-            "event_hour",
-            "actual_count",
-            "baseline_count",
-            f"shared + {recurring} * (mean - shared) AS predicted_count",
-        )
-    )
+    hourly = materialize(all_hours.join(hourly, ["region", "event_hour"], "left").fillna(0))
+    fitted = hourly.selectExpr("*", f"sum(mean) OVER (PARTITION BY region) * {_learn_profile(hourly)} AS shared")
+    predicted = f"shared + {_learn_recurrence(fitted, training_days)!r}D * (mean - shared) AS predicted_count"
+    return fitted.selectExpr("region", "event_hour", "actual_count", "baseline_count", predicted)

@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +69,10 @@ def score_incidents(pings: DataFrame, intersections: DataFrame, target_day: date
     training = cases.where(f"{day('hour_start')} < 0").selectExpr("features", "double(has_incident) AS label")
     unseen = cases.where(f"{day('hour_start')} = 0")
 
-    base_rate = training.selectExpr("nvl(avg(label), 0)").first()[0]
-    if base_rate in (0, 1):
-        scored = unseen.withColumn("score", F.lit(float(base_rate)))
+    if training.isEmpty():
+        scored = unseen.withColumn("score", F.lit(0.0))
     else:
-        forest = RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=10, seed=1).fit(training)
-        scored = forest.transform(unseen).withColumn("score", vector_to_array("probability")[1])
+        # Regressing on 0 and 1 gives the chance directly. A classifier would also drag its session into each task.
+        forest = RandomForestRegressor(predictionCol="score", numTrees=20, maxDepth=7, minInstancesPerNode=10, seed=1)
+        scored = forest.fit(training).transform(unseen)
     return scored.select("intersection_id", "hour_start", "ping_count", "has_incident", "score")

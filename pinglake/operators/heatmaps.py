@@ -19,18 +19,22 @@ def _coordinate_sum(axis: str, precision: int) -> str:
     return f"sum({grid_steps(axis, precision)}) / 1e{precision}"
 
 
-def heatmap_measures(precision: int = DEFAULT_PRECISION) -> list[Column]:
+def heatmap_measures(precision: int = DEFAULT_PRECISION, skip_null_coords: bool = False) -> list[Column]:
     """The aggregates of a heatmap row: the number of pings and the centre of their rounded positions.
 
-    A centroid divides by all rows, those without a coordinate too, as the heatmap's consumers have always had it.
+    A centroid divides by all rows, so that it can be merged by ``ping_count`` alone. Rows without a coordinate then
+    pull it towards zero, unless ``skip_null_coords`` leaves them out of the divisor.
     """
-    centroids = (f"{_coordinate_sum(axis, precision)} / count(*) AS centroid_{axis}" for axis in ("lat", "lon"))
+    centroids = (
+        f"{_coordinate_sum(axis, precision)} / count({axis if skip_null_coords else '*'}) AS centroid_{axis}"
+        for axis in ("lat", "lon")
+    )
     return [F.expr("count(*) AS ping_count"), *map(F.expr, centroids)]
 
 
-def heatmap(pings: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def heatmap(pings: DataFrame, precision: int = DEFAULT_PRECISION, skip_null_coords: bool = False) -> DataFrame:
     """One row per ``intersection_id``. Each task shuffles one partial row for it, however flooded it is."""
-    return pings.groupBy("intersection_id").agg(*heatmap_measures(precision))
+    return pings.groupBy("intersection_id").agg(*heatmap_measures(precision, skip_null_coords))
 
 
 def heatmap_partials(

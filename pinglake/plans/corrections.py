@@ -10,7 +10,7 @@ from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps, rounded
 from pinglake.plans.curate import curated_rows
 from pinglake.sources.curated import PARTITION_ID, CuratedTable
 from pinglake.sources.stored import KeyedTable
-from pinglake.workspace import materialize, materialize_and_measure
+from pinglake.workspace import materialize, materialize_and_measure, scratch_scope
 
 # Of a ping's versions, the greatest by these columns counts; nulls are lowest.
 VERSION_ORDER = ("received_at", "event_ts", "lat", "lon", "intersection_id", "region")
@@ -34,6 +34,7 @@ def _identity(pings: DataFrame, precision: int) -> list[str]:
     return ["nvl(ping_id, 0) AS id", f"IF(ping_id IS NULL, sha2({text}, 256), '') AS digest"]
 
 
+@scratch_scope()
 def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECISION) -> None:
     """Merge a delivery into the curated table by ``ping_id``. Merging it again changes nothing.
 

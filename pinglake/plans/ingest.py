@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake.functions.geo import DEFAULT_PRECISION
+from pinglake.functions.keys import STAGING_FOLDER
 from pinglake.operators.validation import (
     QUARANTINE_TAGS,
     QUARANTINED,
@@ -28,12 +29,13 @@ from pinglake.sources.curated import CuratedTable
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.parquet import is_complete, save
 from pinglake.sources.stored import AppendOnlyTable, KeyedTable
-from pinglake.workspace import Evictor, materialize
+from pinglake.workspace import Evictor, materialize, materialize_and_measure, scratch_scope
 
 RELEASED = "released"
 """The ledger status of a feed that has been returned from quarantine. The next request for it is served again."""
 
-_ALERT_SCHEMA = "object_key STRING, severity STRING, failure_mode STRING, subject STRING, message STRING, pipeline STRING"
+_ALERT_SCHEMA = """
+    object_key STRING, severity STRING, failure_mode STRING, subject STRING, message STRING, pipeline STRING"""
 _LABEL_SCHEMA = """
     object_key STRING, quarantine_reason STRING, expected_md5 STRING, computed_md5 STRING, tags STRING,
     stored_bytes BIGINT, stored_md5 STRING"""
@@ -54,6 +56,11 @@ class Zones:
     staging_root: str | None = None
     control: str | None = None
 
+    @property
+    def unpacked_prefix(self) -> str | None:
+        """The part of the landing folder that holds unpacked members rather than feeds, if staging lies there."""
+        return f"{STAGING_FOLDER}/" if self.staging_root in (None, self.landing) else None
+
     def control_path(self, name: str) -> str:
         """The location of one piece of the job's own state."""
         return f"{self.control or self.curated.rstrip('/') + '_control'}/{name}"
@@ -124,8 +131,8 @@ class IngestRun:
         pending = materialize(first_requests(requests))
         if number > 0:
             settled = ledger.read(among=pending.select("object_key")).where(f"status != '{RELEASED}'")
-            pending = materialize(pending.join(settled, "object_key", "left_anti"))
-            if pending.isEmpty():
+            pending, new_feeds = materialize_and_measure(pending.join(settled, "object_key", "left_anti"), "count(*)")
+            if not new_feeds:
                 return None
         verdicts = validate(pending, ObjectFolder(spark, zones.landing))
         return cls(zones, number, save(verdicts, cls._state(zones, number, "verdicts")))
@@ -168,6 +175,7 @@ class IngestRun:
         return save(extract_archives(landing, self._verdicts.where("route = 'extract'"), staging), state)
 
 
+@scratch_scope()
 def ingest(
     zones: Zones, requests: DataFrame, precision: int = DEFAULT_PRECISION, evict: Evictor | None = None
 ) -> DataFrame:
@@ -183,6 +191,7 @@ def ingest(
     return zones.ledger(spark).read()
 
 
+@scratch_scope()
 def replay_quarantine(zones: Zones, late: DataFrame, evict: Evictor | None = None) -> DataFrame:
     """Judge again those feeds in ``late`` that were quarantined for an unreadable manifest, and return the ledger.
 

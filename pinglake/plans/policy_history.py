@@ -7,7 +7,7 @@ from pinglake.operators.ordered import scan
 from pinglake.operators.policies import SNAPSHOT_ORDER, policy_states
 from pinglake.operators.skew import lookup_join
 from pinglake.sources.stored import KeyedTable
-from pinglake.workspace import materialize
+from pinglake.workspace import materialize, scratch_scope
 
 _MOMENT = f"struct({', '.join(SNAPSHOT_ORDER)})"
 
@@ -22,6 +22,7 @@ class PolicyHistory:
         """All versions, with the number of snapshots that showed each, and whether it departs from the canonical."""
         return self._versions.read().drop("fingerprint", "last_seen")
 
+    @scratch_scope()
     def merge(self, snapshots: DataFrame, rules: DataFrame) -> None:
         """Extend or close the open versions, and add new ones. Loads must come oldest first.
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.times import HOUR, period_no
@@ -31,13 +33,21 @@ def extend_trail(log: DataFrame, location: str) -> None:
     trail_table(log.sparkSession, location).add(trail_calls(log))
 
 
-def _digest_hours(calls: Iterator[dict]) -> Iterator[tuple]:
-    for hour, same_hour in groupby(calls, itemgetter("hour")):
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut batches of sorted calls wherever the hour changes, giving each stretch's hour and digests."""
+    for batch in batches:
+        runs, digests = pc.run_end_encode(batch["hour"]), batch["digest"].to_numpy(zero_copy_only=False)
+        for hour, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield hour, digests[start:end].tolist()
+
+
+def _digest_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for hour, stretches in groupby(_stretches(batches), itemgetter(0)):
         digest, count = hashlib.sha256(), 0
-        for call in same_hour:
-            digest.update(call["digest"])
-            count += 1
-        yield hour, count, digest.hexdigest()
+        for _, calls in stretches:
+            digest.update(b"".join(calls))
+            count += len(calls)
+        yield pa.record_batch({"hour": [hour], "call_count": [count], "hour_digest": [digest.hexdigest()]})
 
 
 def _chain_hours(hours: Iterator[dict]) -> Iterator[tuple]:
@@ -56,7 +66,7 @@ def seals(trail: DataFrame) -> DataFrame:
     calls = trail.selectExpr(f"{period_no('ts', HOUR)} AS hour", "event_id", f"binary({_CALL_DIGEST}) AS digest")
     ordered = calls.repartition("hour").sortWithinPartitions("hour", "event_id").drop("event_id")
     hour_schema = "hour BIGINT, call_count BIGINT, hour_digest STRING"
-    hours = map_partitions(ordered, _digest_hours, hour_schema).repartition(1).sortWithinPartitions("hour")
+    hours = ordered.mapInArrow(_digest_hours, hour_schema).repartition(1).sortWithinPartitions("hour")
     return map_partitions(hours, _chain_hours, f"{hour_schema}, chain_digest STRING").selectExpr(
         f"timestamp_seconds(hour * {HOUR}) AS hour_start", "call_count", "hour_digest", "chain_digest"
     )

@@ -45,7 +45,8 @@ def _archives(landing: ObjectSource) -> DataFrame:
 
 def _with_presence(feeds: DataFrame, location: str, name: str) -> DataFrame:
     present = ObjectFolder(feeds.sparkSession, location).listing().selectExpr("object_key", f"true AS {name}")
-    return feeds.join(present, "object_key", "left").fillna({name: False})
+    # Spark cannot know how long a listing is, and must not take it for small enough to broadcast.
+    return feeds.join(present.hint("merge"), "object_key", "left").fillna({name: False})
 
 
 def _unpack_accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:

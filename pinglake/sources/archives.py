@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.keys import staging_prefix
-from pinglake.sources.files import CHUNK_BYTES, Folder
+from pinglake.sources.files import CHUNK_BYTES, Folder, if_readable
 from pinglake.sources.lines import read_blocks
 from pinglake.sources.objects import ObjectSource
 
@@ -29,7 +29,6 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
-    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
@@ -80,7 +79,7 @@ def inspect_archives(source: ObjectSource, keys: DataFrame) -> DataFrame:
     """``file_count`` and ``found_count`` (non-blank lines) of each intact archive, without writing anything."""
 
     def inspect(row: dict, archive: BinaryIO) -> list[tuple]:
-        records = _measure_members(archive, _count_records)
+        records = if_readable(lambda: _measure_members(archive, _count_records))
         return [] if records is None else [(row["object_key"], len(records), sum(records.values()))]
 
     return source.visit(keys.select("object_key"), inspect, "object_key STRING, file_count BIGINT, found_count BIGINT")
@@ -105,7 +104,7 @@ def extract_archives(source: ObjectSource, keys: DataFrame, location: str, block
         return blocks
 
     def extract(row: dict, content: BinaryIO) -> Iterator[tuple]:
-        sizes = _measure_members(content, _drain)
+        sizes = if_readable(lambda: _measure_members(content, _drain))
         yield row["object_key"], sizes is None, None, None, None, None, None
         if not sizes:
             return

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cached_property
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -27,12 +27,15 @@ CHUNK_BYTES = 8 * 1024 * 1024
 LISTING_SCHEMA = "object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP"
 
 _BATCH_ROWS = 10_000
+_READ_ATTEMPTS = 3
 _UNFINISHED_SUFFIX = ".pinglake-unfinished"
 # Key segments that a file system would interpret are stored behind this private-use character. Keys thus keep their
 # exact meaning, and no key or member name can lead outside its folder.
 _GUARD = "\uf000"
 _SPECIAL_SEGMENTS = ("", ".", "..")
 
+_Result = TypeVar("_Result")
+
 
 class Entry(NamedTuple):
     """A listed file."""
@@ -156,6 +159,18 @@ class Folder:
         return sections + [Section(prefix, True) for prefix in level]
 
 
+def if_readable(read: Callable[[], _Result]) -> _Result | None:
+    """The result of ``read``, or None if its file cannot be read. A passing error does not count; it is tried again."""
+    for _ in range(_READ_ATTEMPTS):
+        try:
+            return read()
+        except (FileNotFoundError, pa.ArrowInvalid):
+            return None
+        except OSError:
+            continue
+    return None
+
+
 def map_partitions(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through ``work``, returning its tuples in Arrow batches of bounded size."""
     struct = StructType.fromDDL(schema)

@@ -9,7 +9,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.session import use_all_cores
-from pinglake.sources.files import CHUNK_BYTES, Folder, deal_out, list_objects, map_rows
+from pinglake.sources.files import CHUNK_BYTES, Folder, deal_out, if_readable, list_objects, map_rows
 
 Visitor = Callable[[dict, BinaryIO], Iterable[tuple]]
 
@@ -40,20 +40,9 @@ class ObjectSource(ABC):
         """The rows that ``visitor`` makes, in a task, from each row of ``keys`` and its opened object."""
 
 
-def _open_if_readable(folder: Folder, key: str) -> BinaryIO | None:
-    """Open a file, trying again after errors that may pass, so that a hiccup does not make it count as absent."""
-    for _ in range(_OPEN_ATTEMPTS):
-        try:
-            return folder.open(key)
-        except (FileNotFoundError, ValueError):
-            return None
-        except OSError:
-            continue
-    return None
-
-
 def _size_and_md5(source: BinaryIO, sink: BinaryIO | None = None) -> tuple[int, str]:
     md5 = hashlib.md5(usedforsecurity=False)
+    source.seek(0)
     while chunk := source.read(CHUNK_BYTES):
         md5.update(chunk)
         if sink is not None:
@@ -75,7 +64,7 @@ class ObjectFolder(ObjectSource):
         folder = self._folder
 
         def work(row: dict) -> Iterator[tuple]:
-            source = _open_if_readable(folder, row["object_key"])
+            source = if_readable(lambda: folder.open(row["object_key"]))
             if source is not None:
                 with source:
                     yield from visitor(row, source)
@@ -84,10 +73,8 @@ class ObjectFolder(ObjectSource):
 
     def digests(self, keys: DataFrame) -> DataFrame:
         def digest(row: dict, source: BinaryIO) -> list[tuple]:
-            try:
-                return [(row["object_key"], *_size_and_md5(source))]
-            except OSError:
-                return []
+            measured = if_readable(lambda: _size_and_md5(source))
+            return [(row["object_key"], *measured)] if measured else []
 
         return self.visit(keys.select("object_key"), digest, _DIGEST_SCHEMA)
 

@@ -1,5 +1,7 @@
 """Typed pings from JSON Lines. A bad line or a bad field never costs more than itself."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ _FIELDS = {
     "accuracy_m": as_integer,
 }
 _CHECKED_FIELDS = ("event_ts", "lat", "lon")
+# The names in a VARIANT's schema that a cast spells differently.
+_CAST_TYPES = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
 
 PING_COLUMNS = (*_FIELDS, "extra_fields")
 
@@ -56,3 +60,16 @@ def parse_pings(lines: DataFrame) -> DataFrame:
         *_FIELDS,
         "IF(size(undeclared) > 0, to_json(undeclared), NULL) AS extra_fields",
     )
+
+
+def expand_extra_fields(pings: DataFrame) -> DataFrame:
+    """Turn ``extra_fields`` into a struct with a typed field for each one that occurs. This reads the column once.
+
+    A field that agencies send with conflicting types stays a VARIANT.
+    """
+    parsed = with_document(pings, "extra_fields", "_extra")
+    found = parsed.selectExpr("schema_of_variant_agg(_extra)").first()[0]
+    if found == "VOID":
+        return pings.drop("extra_fields")
+    schema = re.sub(r"`[^`]*`|OBJECT<|VOID(?=[,>])", lambda part: _CAST_TYPES.get(part[0], part[0]), found)
+    return parsed.withColumn("extra_fields", F.try_variant_get("_extra", "$", schema)).drop("_extra")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pinglake.functions.geo import DEFAULT_PRECISION
-from pinglake.functions.keys import ARCHIVE_SUFFIX, STAGING_FOLDER, is_archive, is_manifest, sibling_manifest
+from pinglake.functions.keys import ARCHIVE_SUFFIX, is_archive, is_manifest, sibling_manifest
 from pinglake.functions.times import MICROS, shifted
 from pinglake.operators.validation import requests_for
 from pinglake.plans.ingest import Zones, ingest
@@ -69,14 +69,14 @@ class _LandedArchives(DataSource):
         return _ArchiveWatcher(self.options)
 
 
-def watch_archives(spark: SparkSession, location: str, ignore_prefix: str = "") -> DataFrame:
+def watch_archives(spark: SparkSession, location: str, ignore_prefix: str | None = None) -> DataFrame:
     """A stream that lists every archive in a folder at least once, soon after it lands.
 
     Spark's file stream would never report an empty archive, or one whose name begins with an underscore.
     """
     spark.dataSource.register(_LandedArchives)
     source = spark.readStream.format(_LandedArchives.name()).schema(LISTING_SCHEMA)
-    return source.load(Folder(location).uri, ignore=ignore_prefix, tasks=task_count(spark))
+    return source.load(Folder(location).uri, ignore=ignore_prefix or "", tasks=task_count(spark))
 
 
 def ingest_requested(
@@ -99,7 +99,7 @@ def ingest_as_landed(
     bucket: str = "landing",
 ) -> StreamingQuery:
     """Watch the landing folder and ingest each new archive. ``bucket`` is the folder's name in alerts."""
-    archives = watch_archives(spark, zones.landing, "" if zones.staging_root else f"{STAGING_FOLDER}/")
+    archives = watch_archives(spark, zones.landing, zones.unpacked_prefix)
     return ingest_requested(requests_for(archives, bucket), zones, progress, precision, evict)
 
 

@@ -6,7 +6,9 @@ This is the only module that deletes anything, and it deletes only inside folder
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from pinglake.sources.parquet import save, save_and_measure
 Evictor = Callable[[DataFrame], None]
 """Takes the files named by a DataFrame's ``object_key`` column out of a folder, once they are safe elsewhere."""
 
+_at_end: ContextVar[Callable] = ContextVar("at_end", default=atexit.register)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without, using a temporary one."""
@@ -63,12 +67,23 @@ class WorkFolder:
 
 
 def scratch(spark: SparkSession, label: str) -> WorkFolder:
-    """A work folder in the shared folder. It lives until the process ends, as lazy results may still read it."""
+    """A work folder in the shared folder.
+
+    Lazy results may still read it, so it lives to the end of the enclosing ``scratch_scope``, or else of the process.
+    """
     work = WorkFolder(shared_folder(spark), f"pinglake-{label}")
-    atexit.register(work.discard)
+    _at_end.get()(work.discard)
     return work
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside a block or a decorated job, so that long-lived processes keep none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_at_end.reset, _at_end.set(cleanup.callback))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Cut lineage with a written table: it outlives lost executors and tells the optimizer its true size."""
     return save(frame, scratch(frame.sparkSession, "step").uri)

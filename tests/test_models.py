@@ -119,6 +119,15 @@ def test_a_stolen_session_ranks_first_however_busy_it_is(spark):
     assert min(ranking[0].hour_score, ranking[0].address_score) > 5 > ranking[1].score
 
 
+def test_a_few_stray_calls_inside_a_busy_session_stand_out(spark, medium_tables):
+    log = read_table(spark, medium_tables, "access_log")
+    busiest = log.where("principal_arn IS NOT NULL").groupBy("principal_arn").count().orderBy(F.desc("count")).first()[0]
+    stray = log.where(F.col("principal_arn") == busiest).agg(F.min("event_id")).first()[0]
+    # One of its calls is given a made-up address from outside.
+    misused = log.withColumn("source_ip", F.expr(f"IF(event_id = {stray}, '192.0.2.1', source_ip)"))
+    assert score_sessions(misused).where(F.col("principal_arn") == busiest).agg(F.min("place")).first()[0] <= 10
+
+
 def test_every_session_day_gets_one_place_in_order_of_score(spark, awkward_tables):
     sql = """SELECT principal_arn, ts::DATE, count(DISTINCT event_id) FROM access_log
              WHERE principal_arn LIKE '%:assumed-role/%' GROUP BY ALL"""
