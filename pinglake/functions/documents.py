@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+OBJECT_TYPE = "MAP<STRING, VARIANT>"
 
-def with_document(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the VARIANT column ``name``: ``text`` parsed as exactly one JSON value, or null if it is anything else.
+
+def with_document(frame: DataFrame, text: str, name: str, as_type: str = "VARIANT") -> DataFrame:
+    """Add the column ``name``: ``text`` parsed as exactly one JSON value, or null if it is anything else.
 
     Of a repeated field the last counts. Spark reads that choice from the session when the plan runs, so it is
     switched on for the session here.
@@ -13,10 +15,10 @@ def with_document(frame: DataFrame, text: str, name: str) -> DataFrame:
     ends with the text's own hash: only if that hash arrives as the second item was there one value and no more.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)"
-    whole = f"size(_pair) = 2 AND try_cast(_pair[1] AS BIGINT) = xxhash64({text})"
-    parsed = frame.selectExpr("*", f"{pair} AS _pair")
-    return parsed.selectExpr("*", f"IF({whole}, _pair[0], NULL) AS {name}").drop("_pair")
+    parsed = frame.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS _pair")
+    whole = f"try_variant_get(_pair, '$[1]', 'BIGINT') = xxhash64({text})"
+    value = f"try_variant_get(_pair, '$[0]', '{as_type}')"
+    return parsed.selectExpr("*", f"IF({whole}, {value}, NULL) AS {name}").drop("_pair")
 
 
 def field(document: str, name: str) -> str:
@@ -26,7 +28,7 @@ def field(document: str, name: str) -> str:
 
 def as_object(value: str) -> str:
     """The fields of a JSON object as a map; null for any other value."""
-    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
+    return f"try_cast({value} AS {OBJECT_TYPE})"
 
 
 def as_string(value: str) -> str:

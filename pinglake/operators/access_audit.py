@@ -136,7 +136,12 @@ def audit_root_use(log: DataFrame) -> DataFrame:
     account = ["principal_arn"]
 
     # The last sort key keeps a root call that is itself a switch from seeing itself, in either direction.
-    earlier = scan(events, account, [*CALL_ORDER, "switches"], nearest={"last": "IF(switches, struct(ts, action), NULL)"})
+    earlier = scan(
+        events,
+        account,
+        [*CALL_ORDER, "switches"],
+        nearest={"last": f"IF(switches, struct(ts, action = '{lift}' AS lifts), NULL)"},
+    )
     later = scan(
         events,
         account,
@@ -152,9 +157,9 @@ def audit_root_use(log: DataFrame) -> DataFrame:
             "ts",
             "principal_arn",
             "action",
-            f"IF(last.action = '{lift}', nvl2(next_restore, 'in_recovery', 'never_restored'), 'unsanctioned') AS status",
-            f"IF(last.action = '{lift}', last.ts, NULL) AS lifted_at",
-            f"IF(last.action = '{lift}', next_restore, NULL) AS restored_at",
+            "IF(last.lifts, nvl2(next_restore, 'in_recovery', 'never_restored'), 'unsanctioned') AS status",
+            "IF(last.lifts, last.ts, NULL) AS lifted_at",
+            "IF(last.lifts, next_restore, NULL) AS restored_at",
         )
     )
 

@@ -66,7 +66,8 @@ def _known_rule_matches(rule: Row) -> str:
     """The test for one rule, with its patterns as constants that Spark compiles once."""
     tests = [_covers(rule.principals, rule.actions, rule.negate_actions, rule.resources)]
     for op, key, listed in rule.conditions:
-        tests.append(_condition_holds(op, _CALLER_NAMES if key == "principal" else [f"context[{literal(key)}]"], listed))
+        actuals = _CALLER_NAMES if key == "principal" else [f"context[{literal(key)}]"]
+        tests.append(_condition_holds(op, actuals, listed))
     return " AND ".join(tests)
 
 

@@ -45,7 +45,9 @@ def chain_roots(links: DataFrame) -> DataFrame:
     Every step doubles how far a node has looked, so chains of length n take log n steps.
     """
     unfinished = "count_if(NOT done)"
-    start = links.selectExpr("node", "nvl(parent, node) AS root", "nvl2(parent, 2, 1) AS depth", "parent IS NULL AS done")
+    start = links.selectExpr(
+        "node", "nvl(parent, node) AS root", "nvl2(parent, 2, 1) AS depth", "parent IS NULL AS done"
+    )
     state, remaining = materialize_and_measure(start, unfinished)
     while remaining:
         ahead = state.selectExpr("node AS root", "struct(root, depth, done) AS ahead")

@@ -93,7 +93,8 @@ def _base_cells() -> list[list[int]]:
         base = int(np.argmax(centres @ point))
         pivot, own, home = centres[base], frames[face], frames[int(_HOME_FACES.split()[base])]
         if sum(pivot @ frame[:, 2] > 0.79 for frame in frames) == len(_PENTAGON_DIGITS):
-            inward, sector = round(6 * _turn(pivot, own[:, 0], own[:, 2])), round(5 * _turn(pivot, home[:, 2], own[:, 2]))
+            inward = round(6 * _turn(pivot, own[:, 0], own[:, 2]))
+            sector = round(5 * _turn(pivot, home[:, 2], own[:, 2]))
             turned = [_PENTAGON_DIGITS[(sector + (n - inward + 3) % 6 - 3) % 5] for n in range(6)]
         else:
             turned = [_HEXAGON_DIGITS[(n + round(6 * _turn(pivot, home[:, 0], own[:, 0]))) % 6] for n in range(6)]

@@ -15,6 +15,7 @@ from pinglake.workspace import materialize
 
 SNAPSHOT_ORDER = ("snapshot_ts", "snapshot_id")
 
+_PATTERN_LISTS = ("principals", "actions", "resources")
 _DOCUMENT_ID = "unhex(sha2(nvl(policy_json, ''), 256))"
 
 
@@ -65,7 +66,7 @@ def _documents(snapshots: DataFrame) -> DataFrame:
 
 def _with_departures(documents: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``departures``: each ``sid`` that is added, removed or changed against the canonical key policy."""
-    principals, actions, resources = (f"sort_array(array_distinct({c}))" for c in ("principals", "actions", "resources"))
+    principals, actions, resources = map("sort_array(array_distinct({}))".format, _PATTERN_LISTS)
     statement = _statement("sid", "effect", principals, actions, "negate_actions", resources, "conditions")
     # The canonical policy is one document, like each of those that it is compared with.
     canonical = rules.where("policy = 'key'").selectExpr(f"collect_list({statement})").scalar()
@@ -165,11 +166,11 @@ def verdicts_under_drift(log: DataFrame, snapshots: DataFrame, rules: DataFrame)
     recordings = readable.selectExpr(
         "key_arn AS resource", "snapshot_ts AS ts", "false AS is_call", "snapshot_id AS event_id", "document_id"
     )
-    # Maps cannot be compared, so the context is held as sorted entries while copies are dropped.
+    judged = ["event_id", "principal_arn", "action", "resource", "context"]
+    recorded_keys = snapshots.selectExpr("key_arn AS resource").distinct()
     calls = (
-        lookup_join(log, snapshots.selectExpr("key_arn AS resource").distinct(), ["resource"], "left_semi")
-        .selectExpr("resource", "ts", "event_id", "principal_arn", "action", "sort_array(map_entries(context)) AS entries")
-        .distinct()
+        lookup_join(log.select(*judged, "ts"), recorded_keys, ["resource"], "left_semi")
+        .dropDuplicates(["event_id"])
         .selectExpr("*", "true AS is_call")
     )
     governed = (
@@ -180,7 +181,7 @@ def verdicts_under_drift(log: DataFrame, snapshots: DataFrame, rules: DataFrame)
             nearest={"snapshot": "IF(is_call, NULL, struct(event_id AS snapshot_id, document_id))"},
         )
         .where("is_call AND snapshot IS NOT NULL")
-        .selectExpr("event_id", "principal_arn", "action", "resource", "map_from_entries(entries) AS context", "snapshot.*")
+        .select(*judged, "snapshot.*")
     )
     recorded_effects = f"""concat(
         filter(matches, rule -> rule.policy != 'key').effect,

@@ -123,5 +123,6 @@ class RunningHeatmap:
 
     def _centroid(self, axis: str) -> str:
         total = f"""double({axis}_steps) / 1e{self._precision} + {axis}_huge
-            + IF({axis}_plus_infinite > 0, double('Infinity'), 0) - IF({axis}_minus_infinite > 0, double('Infinity'), 0)"""
+            + IF({axis}_plus_infinite > 0, double('Infinity'), 0)
+            - IF({axis}_minus_infinite > 0, double('Infinity'), 0)"""
         return f"IF({axis}_count > 0, ({total}) / ping_count, NULL) AS centroid_{axis}"

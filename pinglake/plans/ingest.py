@@ -26,6 +26,7 @@ from pinglake.plans.curate import curated_lines, write_heatmap
 from pinglake.session import cached
 from pinglake.sources.archives import extract_archives, read_extracted_lines, summarize_extraction
 from pinglake.sources.curated import CuratedTable
+from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.parquet import is_complete, save
 from pinglake.sources.stored import AppendOnlyTable, KeyedTable
@@ -35,10 +36,13 @@ RELEASED = "released"
 """The ledger status of a feed that has been returned from quarantine. The next request for it is served again."""
 
 _ALERT_SCHEMA = """
-    object_key STRING, severity STRING, failure_mode STRING, subject STRING, message STRING, pipeline STRING"""
+    object_key STRING, severity STRING, failure_mode STRING, subject STRING, message STRING, pipeline STRING,
+    run_no INT"""
 _LABEL_SCHEMA = """
     object_key STRING, quarantine_reason STRING, expected_md5 STRING, computed_md5 STRING, tags STRING,
-    stored_bytes BIGINT, stored_md5 STRING"""
+    stored_bytes BIGINT, stored_md5 STRING, run_no INT"""
+# A released feed can fail again in a later run, and must then be copied and reported again.
+_ONCE_PER_RUN = ("object_key", "run_no")
 _REQUEST_COLUMNS = ("object_key", "request_id", "requested_at", "bucket", "manifest_key")
 
 
@@ -70,58 +74,64 @@ class Zones:
         return KeyedTable(spark, self.control_path("ledger"), ["object_key"])
 
     def alerts(self, spark: SparkSession) -> AppendOnlyTable:
-        """One row per feed and way of failing."""
-        return AppendOnlyTable(spark, self.control_path("alerts"), _ALERT_SCHEMA, ["object_key", "failure_mode"])
+        """One row for each time that a feed was quarantined or failed."""
+        return AppendOnlyTable(spark, self.control_path("alerts"), _ALERT_SCHEMA, _ONCE_PER_RUN)
 
     def quarantine_labels(self, spark: SparkSession) -> AppendOnlyTable:
         """The reason, digests and tags of each rejected archive, kept in the quarantine folder."""
-        return AppendOnlyTable(spark, f"{self.quarantine}/_meta/labels", _LABEL_SCHEMA, ["object_key"])
+        return AppendOnlyTable(spark, f"{self.quarantine}/_meta/labels", _LABEL_SCHEMA, _ONCE_PER_RUN)
 
 
-def quarantine(zones: Zones, verdicts: DataFrame, evict: Evictor | None = None) -> None:
+def quarantine(zones: Zones, verdicts: DataFrame, evict: Evictor | None = None, run_no: int = 0) -> None:
     """Copy the rejected archives to quarantine and label them; then pass those whose copy exists to ``evict``.
 
     ``verdicts`` must be stored, since they could not be worked out again once the archives have left.
     """
     spark = verdicts.sparkSession
     labels = zones.quarantine_labels(spark)
-    rejected = verdicts.where("route = 'quarantine'")
-    fresh = labels.missing(rejected).selectExpr(
-        "object_key", "failure_reason AS quarantine_reason", "expected_md5", "computed_md5"
+    rejected = verdicts.where("route = 'quarantine'").selectExpr(
+        "object_key", "failure_reason AS quarantine_reason", "expected_md5", "computed_md5", f"{run_no} AS run_no"
     )
-    copies = ObjectFolder(spark, zones.landing).copy_to(fresh, zones.quarantine)
+    copies = ObjectFolder(spark, zones.landing).copy_to(labels.missing(rejected), zones.quarantine)
     labels.add(
-        fresh.join(copies, "object_key", "left").selectExpr(
-            *fresh.columns, f"'{QUARANTINE_TAGS}' AS tags", "size_bytes AS stored_bytes", "md5 AS stored_md5"
+        rejected.join(copies, "object_key", "left").selectExpr(
+            *rejected.columns, f"'{QUARANTINE_TAGS}' AS tags", "size_bytes AS stored_bytes", "md5 AS stored_md5"
         )
     )
     if evict:
-        copied = labels.read().where("stored_md5 IS NOT NULL").join(rejected, "object_key", "left_semi")
-        evict(copied.select("object_key"))
+        evict(labels.read().where(f"run_no = {run_no} AND stored_md5 IS NOT NULL").select("object_key"))
+
+
+def raise_alerts(zones: Zones, outcomes: DataFrame, run_no: int = 0) -> None:
+    """Append an alert for each feed that did not succeed, unless this run has raised it already."""
+    zones.alerts(outcomes.sparkSession).add(alerts_for(outcomes).selectExpr("*", f"{run_no} AS run_no"))
 
 
 class IngestRun:
     """One batch of judged feeds on its way into the lake. Its number is the ledger version that it will write."""
 
-    def __init__(self, zones: Zones, number: int, verdicts: DataFrame):
+    def __init__(self, zones: Zones, number: int, verdicts: DataFrame, precision: int):
         self._spark = verdicts.sparkSession
         self._zones = zones
         self._number = number
         self._verdicts = verdicts
+        self._precision = precision
 
     @staticmethod
-    def _state(zones: Zones, number: int, name: str) -> str:
-        return zones.control_path(f"runs/{number:010d}/{name}")
+    def _state(zones: Zones, number: int) -> Folder:
+        return Folder(zones.control_path(f"runs/{number:010d}"))
 
     @classmethod
     def interrupted(cls, spark: SparkSession, zones: Zones) -> "IngestRun | None":
         """The run that has stored its verdicts but not its ledger entries, if there is one."""
         number = zones.ledger(spark).next_version()
-        verdicts = cls._state(zones, number, "verdicts")
-        return cls(zones, number, spark.read.parquet(verdicts)) if is_complete(verdicts) else None
+        state = cls._state(zones, number)
+        if not is_complete(state.child("verdicts").uri):
+            return None
+        return cls(zones, number, spark.read.parquet(state.child("verdicts").uri), int(state.read("precision")))
 
     @classmethod
-    def begin(cls, zones: Zones, requests: DataFrame) -> "IngestRun | None":
+    def begin(cls, zones: Zones, requests: DataFrame, precision: int = DEFAULT_PRECISION) -> "IngestRun | None":
         """Judge the requested feeds that the ledger does not hold yet; None if there are none."""
         spark = requests.sparkSession
         if cls.interrupted(spark, zones):
@@ -134,13 +144,15 @@ class IngestRun:
             pending, new_feeds = materialize_and_measure(pending.join(settled, "object_key", "left_anti"), "count(*)")
             if not new_feeds:
                 return None
+        state = cls._state(zones, number)
+        state.write("precision", str(precision).encode())
         verdicts = validate(pending, ObjectFolder(spark, zones.landing))
-        return cls(zones, number, save(verdicts, cls._state(zones, number, "verdicts")))
+        return cls(zones, number, save(verdicts, state.child("verdicts").uri), precision)
 
-    def load(self, precision: int = DEFAULT_PRECISION, evict: Evictor | None = None) -> DataFrame:
+    def load(self, evict: Evictor | None = None) -> DataFrame:
         """Write the quarantine, staging, curated table, heatmap and alerts. Returns each feed's outcome."""
-        zones = self._zones
-        quarantine(zones, self._verdicts, evict)
+        zones, precision = self._zones, self._precision
+        quarantine(zones, self._verdicts, evict, self._number)
 
         staging = zones.staging_root or zones.landing
         extraction = self._extract(staging)
@@ -151,7 +163,7 @@ class IngestRun:
             outcomes = with_status(self._verdicts, summarize_extraction(extraction)).join(counts, "object_key", "left")
             outcomes = materialize(outcomes)
 
-        zones.alerts(self._spark).add(alerts_for(outcomes))
+        raise_alerts(zones, outcomes, self._number)
         return outcomes
 
     def close(self, outcomes: DataFrame) -> None:
@@ -168,7 +180,7 @@ class IngestRun:
         self._zones.ledger(self._spark).merge(entries, self._number)
 
     def _extract(self, staging: str) -> DataFrame:
-        state = self._state(self._zones, self._number, "extraction")
+        state = self._state(self._zones, self._number).child("extraction").uri
         if is_complete(state):
             return self._spark.read.parquet(state)
         landing = ObjectFolder(self._spark, self._zones.landing)
@@ -185,9 +197,9 @@ def ingest(
     """
     spark = requests.sparkSession
     if run := IngestRun.interrupted(spark, zones):
-        run.close(run.load(precision, evict))
-    if run := IngestRun.begin(zones, requests):
-        run.close(run.load(precision, evict))
+        run.close(run.load(evict))
+    if run := IngestRun.begin(zones, requests, precision):
+        run.close(run.load(evict))
     return zones.ledger(spark).read()
 
 

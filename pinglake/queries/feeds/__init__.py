@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pinglake.functions import keys
 from pinglake.operators import feed_reports, validation
-from pinglake.plans.ingest import IngestRun, Zones, ingest, quarantine, replay_quarantine
+from pinglake.plans.ingest import IngestRun, Zones, ingest, quarantine, raise_alerts, replay_quarantine
 from pinglake.sources.archives import extract_archives, inspect_archives, read_extracted_lines, summarize_extraction
 from pinglake.sources.curated import CuratedTable
 from pinglake.sources.files import write_objects
@@ -85,10 +85,11 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_per_feed(table: DataFrame, key: str, name: str) -> DataFrame:
         return table.groupBy(F.col(key).alias("object_key")).agg(F.count("*").alias(name))
 
+    curated = CuratedTable(spark, zones.curated).read()
     counts = (
         ledger.groupBy("object_key", "status", "failure_reason")
         .agg(F.count("*").alias("ledger_rows"))
-        .join(rows_per_feed(CuratedTable(spark, zones.curated).read(), "source_key", "curated_rows"), "object_key", "left")
+        .join(rows_per_feed(curated, "source_key", "curated_rows"), "object_key", "left")
         .join(rows_per_feed(zones.alerts(spark).read(), "object_key", "alert_rows"), "object_key", "left")
         .fillna(0)
     )
@@ -108,7 +109,7 @@ def quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = validation.first_requests(_requests(spark, data_dir))
     verdicts = materialize(validation.validate(requests, ObjectFolder(spark, zones.landing)))
     quarantine(zones, verdicts, work.evictor("landing"))
-    return _with_presence(zones.quarantine_labels(spark).read(), zones.landing, "in_landing")
+    return _with_presence(zones.quarantine_labels(spark).read().drop("run_no"), zones.landing, "in_landing")
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +128,9 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each quarantined or failed feed, and return the alerts table."""
     work = scratch(spark, "alerts")
-    alerts = Zones(*map(work.path, ("landing", "quarantine", "curated"))).alerts(spark)
-    alerts.add(validation.alerts_for(_feed_outcomes(spark, data_dir)))
-    return alerts.read().drop("pipeline")
+    zones = Zones(*map(work.path, ("landing", "quarantine", "curated")))
+    raise_alerts(zones, _feed_outcomes(spark, data_dir))
+    return zones.alerts(spark).read().drop("pipeline", "run_no")
 
 
 def quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_manifest_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "landing_objects").select("object_key", "modified_at")
     backfill(split_by_time(landed, "modified_at"), work, job.start)
     job.close(landed)
-    return job.decisions.read()
+    return job.decisions()
 
 
 def stream_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

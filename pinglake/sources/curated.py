@@ -104,8 +104,7 @@ class CuratedTable:
         """Finish a rewrite that an earlier job left half done. Every job that changes the table begins with this."""
         for journal in map(self._rewrites.child, self._rewrites.subfolders()):
             if journal.exists("seal/partitions.json") and not journal.exists("recovered"):
-                with journal.open("seal/partitions.json") as seal:
-                    partitions = set(json.load(seal))
+                partitions = set(json.loads(journal.read("seal/partitions.json")))
                 rows = self.spark.read.parquet(journal.child("rows").uri)
                 self._apply(rows, partitions, set(partitions_of(rows)), resumed=True)
                 journal.write("recovered", b"")
@@ -145,8 +144,7 @@ class CuratedTable:
         Left to inference, Spark would read the region ``007`` as the number 7.
         """
         if self._folder.exists("_schema.json"):
-            with self._folder.open("_schema.json") as recorded:
-                return StructType.fromJson(json.load(recorded))
+            return StructType.fromJson(json.loads(self._folder.read("_schema.json")))
         files = self.spark.read.option("recursiveFileLookup", "true").parquet(self.uri)
         return StructType(files.schema.fields + StructType.fromDDL(_PARTITION_SCHEMA).fields)
 

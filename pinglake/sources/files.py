@@ -129,6 +129,11 @@ class Folder:
             yield sink
         self.filesystem.move(draft, path)
 
+    def read(self, key: str) -> bytes:
+        """The whole content of a small file."""
+        with self.open(key) as source:
+            return source.read()
+
     def write(self, key: str, content: bytes) -> None:
         """Store ``content`` under ``key``."""
         with self.create(key) as sink:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.documents import as_integer, as_number, as_object, as_string, has_value, with_document
+from pinglake.functions.documents import OBJECT_TYPE, as_integer, as_number, as_string, has_value, with_document
 from pinglake.functions.text import decimal_number, is_blank, iso_timestamp, one_of
 
 
@@ -35,8 +35,7 @@ PING_COLUMNS = (*_FIELDS, "extra_fields")
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add ``fields``, a map of VARIANT values; it is null unless the line is one JSON object."""
-    parsed = with_document(lines.where(f"NOT {is_blank('line_text')}"), "line_text", "document")
-    return parsed.selectExpr(*lines.columns, f"{as_object('document')} AS fields")
+    return with_document(lines.where(f"NOT {is_blank('line_text')}"), "line_text", "fields", OBJECT_TYPE)
 
 
 def parse_pings(lines: DataFrame) -> DataFrame:
@@ -47,18 +46,16 @@ def parse_pings(lines: DataFrame) -> DataFrame:
     ``status`` is ``malformed`` if the line is not one JSON object, ``bad_value`` if its time or a coordinate could
     not be read, and else ``ok``.
     """
-    values = with_fields(lines).selectExpr(
-        *lines.columns,
-        f"map_filter(fields, (name, value) -> NOT {one_of('name', tuple(_FIELDS))}) AS undeclared",
-        *(f"fields['{name}'] AS json_{name}" for name in _FIELDS),
-    )
+    values = with_fields(lines).selectExpr("*", *(f"fields['{name}'] AS json_{name}" for name in _FIELDS))
     typed = values.selectExpr("*", *(f"{read(f'json_{name}')} AS {name}" for name, read in _FIELDS.items()))
     unreadable = " OR ".join(f"({name} IS NULL AND {has_value(f'json_{name}')})" for name in _CHECKED_FIELDS)
+    declared = " + ".join(f"nvl2(json_{name}, 1, 0)" for name in _FIELDS)
+    undeclared = f"map_filter(fields, (name, value) -> NOT {one_of('name', _FIELDS)})"
     return typed.withColumn("event_ts", F.expr(iso_timestamp("event_ts"))).selectExpr(
         *lines.columns,
-        f"CASE WHEN undeclared IS NULL THEN 'malformed' WHEN {unreadable} THEN 'bad_value' ELSE 'ok' END AS status",
+        f"CASE WHEN fields IS NULL THEN 'malformed' WHEN {unreadable} THEN 'bad_value' ELSE 'ok' END AS status",
         *_FIELDS,
-        "IF(size(undeclared) > 0, to_json(undeclared), NULL) AS extra_fields",
+        f"IF(size(fields) > {declared}, to_json({undeclared}), NULL) AS extra_fields",
     )
 
 

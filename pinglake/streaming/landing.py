@@ -17,7 +17,7 @@ from pinglake.operators.validation import requests_for
 from pinglake.plans.ingest import Zones, ingest
 from pinglake.session import task_count
 from pinglake.sources.files import LISTING_SCHEMA, Entry, Folder, Section
-from pinglake.sources.stored import AppendOnlyTable
+from pinglake.sources.parquet import save, writer
 from pinglake.streaming.progress import Progress
 from pinglake.workspace import Evictor
 
@@ -111,9 +111,14 @@ class ManifestWait:
     """
 
     def __init__(self, spark: SparkSession, location: str, grace_s: int = MANIFEST_GRACE_S):
-        self.decisions = AppendOnlyTable(spark, location, _DECISION_SCHEMA, ["object_key"])
+        self._spark = spark
+        self._location = location
         self._grace_s = grace_s
 
+    def decisions(self) -> DataFrame:
+        """The decisions so far. Each batch has a folder of its own, so one that runs again replaces itself."""
+        return self._spark.read.schema(_DECISION_SCHEMA).option("recursiveFileLookup", "true").parquet(self._location)
+
     def start(self, landed: DataFrame, progress: Progress) -> StreamingQuery:
         """Decide each archive when its manifest lands, or when later files show that its time is up."""
         grace_micros = self._grace_s * MICROS
@@ -149,14 +154,15 @@ class ManifestWait:
                 "timestamp_micros(manifest_micros) AS manifest_at",
             )
         )
-        return progress.on_each_batch(self._decide(pairs), lambda batch, _: self.decisions.add(batch))
+        return progress.on_each_batch(self._decide(pairs), lambda rows, batch: save(rows, f"{self._location}/{batch}"))
 
     def close(self, landed: DataFrame) -> None:
         """After the stream's last file, time out the archives in ``landed`` that are still waiting."""
         waiting = landed.where(is_archive("object_key")).selectExpr(
             "object_key", "modified_at AS archive_at", "timestamp(NULL) AS manifest_at"
         )
-        self.decisions.add(self._decide(waiting))
+        undecided = self._decide(waiting).join(self.decisions(), "object_key", "left_anti")
+        writer(undecided, "append").save(f"{self._location}/closing")
 
     def _decide(self, pairs: DataFrame) -> DataFrame:
         deadline = shifted("archive_at", self._grace_s)

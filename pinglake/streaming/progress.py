@@ -17,10 +17,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On file: locations the default checkpoint manager starts several processes for each small file that it writes.
-_FILE_CHECKPOINT_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
-    **NO_CHECKSUM_FILES,
-}
+_FILE_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+_FILE_CHECKPOINT_DEFAULTS = {"spark.sql.streaming.checkpointFileManagerClass": _FILE_MANAGER, **NO_CHECKSUM_FILES}
 
 
 @dataclass(frozen=True)

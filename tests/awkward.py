@@ -68,14 +68,19 @@ LINES = [
 ROLES = ["Admin", "Loader", "Hop_1", "Hop2", "EmergencyReader", "EmergencyReaderDrill"]
 ROOTS = ["arn:demo:iam::a:root", "arn:demo:iam::b:root"]
 KEYS = [f"arn:demo:kms:a:key/{name}" for name in ("lake-1", "lake-1", "lake-2", "lake_3", "other")]
+FRESH = ("NumericLessThan", "mfa_age", ["900"])
+STALE = ("NumericGreaterThanIfExists", "mfa_age", ["900"])
+STRANGER = ("ArnNotLike", "principal", ["*/Loader", "*r"])
+ABROAD = ("StringNotEquals", "zone", ["a", "it's \\ ${x}"])
+UNVERIFIED = ("BoolIfExists", "mfa_present", ["false"])
 # Each rule as sid, policy, effect, principals, actions, negate_actions, resources and conditions.
 RULES = [
     ("Root", "key", "Allow", ["*:root"], ["kms:*"], False, ["*:key/lake-*"], []),
-    ("Mfa", "key", "Allow", ["*:role/Emergency*"], ["kms:Decrypt"], False, ["*"], [("NumericLessThan", "mfa_age", ["900"])]),
-    ("Others", "key", "Deny", ["*"], ["kms:De*", "kms:*From"], False, ["*"], [("ArnNotLike", "principal", ["*/Loader", "*r"])]),
-    ("Stale", "guardrail", "Deny", ["*"], ["*:Put*"], False, ["*"], [("NumericGreaterThanIfExists", "mfa_age", ["900"])]),
-    ("Zone", "guardrail", "Deny", ["*"], ["kms:*", "sts:*"], True, ["*"], [("StringNotEquals", "zone", ["a", "it's \\ ${x}"])]),
-    ("Plain", "guardrail", "Deny", ["*Hop_*"], ["*"], False, ["*e_3", "%"], [("BoolIfExists", "mfa_present", ["false"])]),
+    ("Mfa", "key", "Allow", ["*:role/Emergency*"], ["kms:Decrypt"], False, ["*"], [FRESH]),
+    ("Others", "key", "Deny", ["*"], ["kms:De*", "kms:*From"], False, ["*"], [STRANGER]),
+    ("Stale", "guardrail", "Deny", ["*"], ["*:Put*"], False, ["*"], [STALE]),
+    ("Zone", "guardrail", "Deny", ["*"], ["kms:*", "sts:*"], True, ["*"], [ABROAD]),
+    ("Plain", "guardrail", "Deny", ["*Hop_*"], ["*"], False, ["*e_3", "%"], [UNVERIFIED]),
     ("Unknown", "guardrail", "Deny", ["*"], ["*"], False, ["*"], [("DateLessThanIfExists", "now", ["1"])]),
     ("Nobody", "identity", "Allow", [""], ["*"], False, ["", "arn:*"], []),
     ("Empty", "identity", "Allow", [], [], False, [], []),
@@ -135,8 +140,8 @@ def _pings(random: Random) -> list[tuple]:
             )
         )
     # This ping's correction leaves its first partition, and its first intersection, without any rows.
-    lone = (777, 2, START.replace(year=2045), math.nan, 2.0, "JX-gone", "x:y%", 1.0, None, "n", "agency-0", "feed-0", START)
-    moved = (777, 2, START, 1.0, 2.0, "JX-é", "007", 1.0, None, "n", "agency-0", "feed-6", START + timedelta(hours=50))
+    lone = (777, 2, START.replace(year=2045), math.nan, 2.0, "JX-gone", "x:y%", 1.0, None, "n", "a", "feed-0", START)
+    moved = (777, 2, START, 1.0, 2.0, "JX-é", "007", 1.0, None, "n", "a", "feed-6", START + timedelta(hours=50))
     return [*_redelivered(random, rows), *(row for row in rows if row[11] == "feed-3"), lone, moved]
 
 
@@ -165,7 +170,8 @@ def _weather_calls(random: Random) -> list[tuple]:
 
 
 def _staged_lines(random: Random) -> list[tuple]:
-    keys = ["staging/a/2026-03-02/_x/t.json", "staging/a/2026-03-03/5% *é*/.t:1", "staging/b/2026-03-03/y/t.gz", "staging/c"]
+    names = ["a/2026-03-02/_x/t.json", "a/2026-03-03/5% *é*/.t:1", "b/2026-03-03/y/t.gz", "c"]
+    keys = [f"staging/{name}" for name in names]
     return [(key, number, text) for key in keys for number, text in enumerate(random.sample(LINES * 2, 25), 1)]
 
 
@@ -208,7 +214,8 @@ def _landing(random: Random) -> tuple[list[tuple], list[tuple]]:
     for number, text in enumerate(manifests):
         objects[f"b/2026-03-03/deep/{number}.zip"] = sound
         objects[f"b/2026-03-03/deep/{number}.manifest.json"] = text.encode()
-    objects |= {"top.zip": b"", "c/x.ZIP": sound, "c/orphan.manifest.json": manifest_of(sound), "c/b.manifest.json": b"\xff"}
+    objects |= {"top.zip": b"", "c/x.ZIP": sound}
+    objects |= {"c/orphan.manifest.json": manifest_of(sound), "c/b.manifest.json": b"\xff"}
 
     requested = [key for key in objects if key.endswith(".zip")][1:] + ["c/orphan.zip", "c/x.ZIP", "c/../top.zip", "c"]
     requests = [
@@ -236,14 +243,15 @@ def _access_log(random: Random) -> list[tuple]:
         caller = random.choice([None, "arn:demo:iam::a:user/u", *ROOTS, *[session("Loader")] * 4, *map(session, ROLES)])
         resource, issued = random.choice([None, *(ROOTS * 2 if "organizations" in action else KEYS)]), None
         if action == "sts:AssumeRole":
-            caller = random.choice([None, "arn:demo:iam::a:user/u"]) if role == "Admin" else session(ROLES[ROLES.index(role) - 1])
+            person = random.choice([None, "arn:demo:iam::a:user/u"])
+            caller = person if role == "Admin" else session(ROLES[ROLES.index(role) - 1])
             resource = f"arn:demo:iam::{random.choice('ab')}:role/{role}"
             issued = random.choice([None, caller, *[session(role)] * 4])
         context = {key: random.choice(values) for key, values in entries.items() if random.random() < 0.8}
         kind = "Root" if caller in ROOTS else random.choice(["User"] * 12 + [None, "Root"])
         time = _moment(random, 300, 60) + timedelta(seconds=random.choice([0, 0, 0, 1]))
-        address = random.choice([None, "10.0.0.1", "fe80::1"])
-        rows.append((event_id, time, caller, kind, action, resource, random.random() < 0.6, issued, address, context or None))
+        address, succeeded = random.choice([None, "10.0.0.1", "fe80::1"]), random.random() < 0.6
+        rows.append((event_id, time, caller, kind, action, resource, succeeded, issued, address, context or None))
     return _redelivered(random, rows)
 
 
@@ -265,8 +273,9 @@ def _snapshots(random: Random) -> list[tuple]:
         canonical = random.sample([statement(*rule) for rule in RULES if rule[1] == "key"], 3)
         extra = statement(*random.choice(RULES[3:]))
         unnamed = {key: value for key, value in extra.items() if key != "Sid"}
-        edits = [canonical[1:], [*canonical, unnamed], [*canonical, {**extra, "Sid": "Mfa"}], extra, [], [{}], canonical * 2]
-        broken = [None, "[]", '{"Statement": [1]}', '{"Statement": [{}, null]}', '{"Statement": "x"}', '{"Statement": [']
+        edits = [canonical[1:], canonical * 2, [*canonical, unnamed], [*canonical, {**extra, "Sid": "Mfa"}]]
+        edits += [extra, [], [{}]]
+        broken = [None, "[]", *(f'{{"Statement": {rest}' for rest in ("[1]}", "[{}, null]}", '"x"}', "["))]
         texts = [json.dumps({"Statement": choice}) for choice in (canonical, canonical, random.choice(edits))]
         return random.choice([*texts, *texts, random.choice(broken)])
 

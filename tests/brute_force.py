@@ -73,7 +73,8 @@ def ingest_feeds(data_dir):
     for feed in _feeds(data_dir):
         loaded = (None, None, 0)
         if feed.members is not None:
-            loaded = (f"staging/{feed.object_key.removesuffix('.zip')}/", len(feed.members), len(_records(feed.members)))
+            prefix = f"staging/{feed.object_key.removesuffix('.zip')}/"
+            loaded = (prefix, len(feed.members), len(_records(feed.members)))
         yield feed.object_key, feed.status, feed.reason, *loaded
 
 
@@ -109,7 +110,9 @@ def zip_extract(data_dir):
 
 
 def extract_summary(data_dir):
-    return [(key, f"staging/{key[:-4]}/", len(members)) for key, _, members in _accepted(data_dir) if members is not None]
+    for key, _, members in _accepted(data_dir):
+        if members is not None:
+            yield key, f"staging/{key[:-4]}/", len(members)
 
 
 def record_count_reconcile(data_dir):
@@ -269,7 +272,8 @@ def _verdict(call: SimpleNamespace, rules: list[tuple]) -> str:
     effects = {
         effect
         for _, effect, principals, actions, negate, resources, tests in rules
-        if _fits([call.action], actions) != negate and _fits(names, principals) and _fits([call.resource or ""], resources)
+        if _fits([call.action], actions) != negate
+        if _fits(names, principals) and _fits([call.resource or ""], resources)
         if all(_holds(op, names if key == "principal" else [context.get(key)], values) for op, key, values in tests)
     }
     return "denied" if "Deny" in effects else "allowed" if "Allow" in effects else "not_granted"

@@ -22,7 +22,8 @@ def test_salted_partials_merge_into_the_heatmap(spark, data_dir):
 def test_a_flood_of_identical_rows_is_salted_evenly(spark, tmp_path):
     flood = spark.range(6400, numPartitions=1).selectExpr("'JX' AS intersection_id", "1D AS lat", "2D AS lon")
     flood.write.parquet(str(tmp_path / "flood"))
-    sizes = [row.partial_pings for row in heatmap_partials(spark.read.parquet(str(tmp_path / "flood")), ROW_HASH).collect()]
+    partials = heatmap_partials(spark.read.parquet(str(tmp_path / "flood")), ROW_HASH)
+    sizes = [row.partial_pings for row in partials.collect()]
     assert len(sizes) == 64
     assert max(sizes) <= 200
 
@@ -93,7 +94,8 @@ def test_balanced_sample_is_a_fair_and_repeatable_subset(spark, data_dir):
     for key, times in groups.items():
         assert len(draws[key]) == min(len(times), 100)
         known, drawn = sorted(filter(None, times)), sorted(filter(None, draws[key]))
-        assert all(abs(bisect_right(known, t) / len(times) - bisect_right(drawn, t) / len(draws[key])) <= 0.3 for t in known)
+        for time in known:
+            assert abs(bisect_right(known, time) / len(times) - bisect_right(drawn, time) / len(draws[key])) <= 0.3
 
 
 def test_balanced_sample_takes_the_lowest_draws_across_tasks(spark):

@@ -22,7 +22,7 @@ def files_under(folder: Path) -> set[str]:
 
 
 def test_any_key_is_listed_unchanged_and_stays_inside_its_folder(spark, tmp_path):
-    keys = ["top", "_a/.b/_c", "a/b/c/d/é #%20*:.zip", "../up", "/lead", "a//b", "a/./b", "trail/", "../x"]
+    keys = ["top", "_a/.b/_c", "a/b/c/d/é #%20*:.zip", "../up", "/lead", "a//b", "a/./b", "trail/", "\uf000../x"]
     folder = Folder(str(tmp_path / "inner"))
     for key in keys:
         folder.write(key, b"")
@@ -100,7 +100,7 @@ def test_members_are_staged_under_their_prefix_and_damaged_archives_nowhere(spar
 def test_undeclared_fields_can_be_read_with_their_types(spark):
     texts = ['{"lat":1,"unit":{"model":"m"},"flags":[1,2],"odd name":null}', '{"moving":true}', "{}", "junk"]
     pings = parse_pings(spark.createDataFrame([(text,) for text in texts], "line_text STRING"))
-    extras = expand_extra_fields(pings).selectExpr("extra_fields.unit.model", "extra_fields.flags", "extra_fields.moving")
+    extras = expand_extra_fields(pings).select("extra_fields.*").select("unit.model", "flags", "moving")
     assert_same_rows(extras, [("m", [1, 2], None), (None, None, True), (None, None, None), (None, None, None)])
     assert "extra_fields" not in expand_extra_fields(pings.where("extra_fields IS NULL")).columns
 

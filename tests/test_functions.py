@@ -25,7 +25,8 @@ def test_rounding_follows_the_written_decimal_at_and_beside_every_half(spark, de
     random = Random(decimals)
     halves = [float(Decimal(10 * random.randint(-(10**6), 10**6) + 5).scaleb(-decimals - 1)) for _ in range(2000)]
     wholes = [round(half, decimals) for half in halves]
-    values = [math.nextafter(v, toward) for v in halves + wholes for toward in (v, math.inf, -math.inf)] + [1e15 + 0.125]
+    values = [math.nextafter(v, toward) for v in halves + wholes for toward in (v, math.inf, -math.inf)]
+    values.append(1e15 + 0.125)
     expected = [float(Decimal(repr(v)).quantize(Decimal(1).scaleb(-decimals), ROUND_HALF_UP)) for v in values]
     assert evaluate(spark, geo.rounded("v", decimals), v=values) == expected
 
@@ -65,7 +66,8 @@ def test_only_the_star_is_special_in_patterns(spark):
     texts = ["".join(t) for n in range(4) for t in product("ab", repeat=n)] + ["_", "%", "!!", "a\na", "A", "\\é"]
     expected = [[bool(re.fullmatch(".*".join(map(re.escape, p.split("*"))), t, re.S)) for p in patterns] for t in texts]
     assert evaluate(spark, f"array({', '.join(text.fits_constant('t', p) for p in patterns)})", t=texts) == expected
-    assert evaluate(spark, f"transform(ps, p -> {text.fits('t', 'p')})", t=texts, ps=[patterns] * len(texts)) == expected
+    varying = f"transform(ps, p -> {text.fits('t', 'p')})"
+    assert evaluate(spark, varying, t=texts, ps=[patterns] * len(texts)) == expected
 
 
 def test_copy_source_is_encoded_as_a_url_path(spark):
@@ -81,6 +83,6 @@ def test_only_sessions_stand_for_a_role(spark):
 
 def test_a_document_is_exactly_one_strict_json_value(spark):
     sound = {' {"a": 1, "a": {"b": 1, "b": 2}}\n': '{"a":{"b":2}}', "null": "null", "[]": "[]"}
-    broken = ["", "{} x", "{}{}", "{},{}", "{}]", "{},1]", '{"a":NaN}', '{"a":1,}', '{"a":01}', "{'a':1}", "﻿{}"]
+    broken = ["", "{} x", "{}{}", "{},{}", "{}]", "{},1]", '{"a":NaN}', '{"a":1,}', '{"a":01}', "{'a':1}", "\ufeff{}"]
     frame = spark.createDataFrame(pa.table({"t": [*sound, *broken]}))
     assert dict(with_document(frame, "t", "d").selectExpr("t", "to_json(d)").collect()) == sound | dict.fromkeys(broken)

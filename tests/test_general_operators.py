@@ -70,7 +70,9 @@ def test_a_sliced_scan_equals_a_plain_window(spark, backwards):
     measures = {"nearest": {"a": "mark"}, "running": {"b": "mark"}, "overall": {"c": "mark"}}
     order = "at DESC, id DESC" if backwards else "at, id"
     before = f"OVER (PARTITION BY key ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    plain = rows.selectExpr("*", f"last(mark, true) {before}", f"sum(mark) {before}", "sum(mark) OVER (PARTITION BY key)")
+    plain = rows.selectExpr(
+        "*", f"last(mark, true) {before}", f"sum(mark) {before}", "sum(mark) OVER (PARTITION BY key)"
+    )
     assert_same_rows(scan(rows, ["key"], ["at", "id"], backwards=backwards, **measures), plain)
 
 
@@ -99,7 +101,7 @@ def test_roots_of_deep_chains(spark):
 
 
 def test_nearest_targets_break_ties_and_ignore_cycles(spark):
-    edges = [("a", "T2"), ("a", "T1"), ("b", "a"), ("b", "c"), ("c", "b"), ("d", "c"), ("d", "T2"), ("T1", "d"), ("x", "y")]
+    edges = [edge.split(">") for edge in "a>T2 a>T1 b>a b>c c>b d>c d>T2 T1>d x>y".split()]
     found = graphs.nearest_targets(
         spark.createDataFrame(edges, "src STRING, dst STRING"), spark.createDataFrame([("T1",), ("T2",)], "node STRING")
     )
@@ -114,7 +116,8 @@ def test_a_rule_table_too_large_to_inline_is_joined_with_the_same_result(spark,
 
 
 def test_rows_without_coordinates_can_be_left_out_of_a_centroid(spark):
-    pings = spark.createDataFrame([("a", 2.0, None), ("a", None, None)], "intersection_id STRING, lat DOUBLE, lon DOUBLE")
+    rows = [("a", 2.0, None), ("a", None, None)]
+    pings = spark.createDataFrame(rows, "intersection_id STRING, lat DOUBLE, lon DOUBLE")
     assert_same_rows(heatmap(pings), [("a", 2, 1.0, None)])
     assert_same_rows(heatmap(pings, skip_null_coords=True), [("a", 2, 2.0, None)])
 

@@ -8,7 +8,7 @@ import pytest
 from pinglake import cli
 from pinglake.operators.validation import requests_for, validate
 from pinglake.plans import ingest as ingest_plan
-from pinglake.plans.ingest import Zones, ingest, replay_quarantine
+from pinglake.plans.ingest import IngestRun, Zones, ingest, replay_quarantine
 from pinglake.sources.curated import CuratedTable
 from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
@@ -81,13 +81,15 @@ def lake(spark, tmp_path) -> Lake:
 def test_verdicts_on_payloads_with_known_digests(spark, tmp_path):
     long, long_md5 = b"GPS-PING-DATA-PAYLOAD\n" * 5000, "9d14ce153853b235acb20b4107afa2f3"
     short, short_md5 = b"data\n" * 100, "023c4f8dc09024dc947edb9e6f079d6c"
-    for name, content, md5 in [("1", long, long_md5), ("2", long, "f" * 32), ("3", long, "x"), ("4 & #", short, short_md5)]:
+    feeds = [("1", long, long_md5), ("2", long, "f" * 32), ("3", long, "x"), ("4 & #", short, short_md5)]
+    for name, content, md5 in feeds:
         (tmp_path / f"{name}.zip").write_bytes(content)
         (tmp_path / f"{name}.manifest.json").write_text(json.dumps({"md5": md5}))
     landing = ObjectFolder(spark, str(tmp_path))
     verdicts = validate(requests_for(landing.listing(), "b"), landing)
+    digests = ("computed_md5", "expected_md5")
     assert_same_rows(
-        verdicts.select("copy_source", "checksum_valid", "failure_reason", "computed_md5", "expected_md5", "size_bytes"),
+        verdicts.select("copy_source", "checksum_valid", "failure_reason", *digests, "size_bytes"),
         [
             ("b/1.zip", True, "", long_md5, long_md5, 110_000),
             ("b/2.zip", False, "checksum_mismatch", long_md5, "f" * 32, 110_000),
@@ -99,7 +101,7 @@ def test_verdicts_on_payloads_with_known_digests(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(AppendOnlyTable, "add"), (ingest_plan, "quarantine"), (CuratedTable, "append_once"), (ingest_plan.IngestRun, "load")],
+    [(AppendOnlyTable, "add"), (ingest_plan, "quarantine"), (CuratedTable, "append_once"), (IngestRun, "load")],
 )
 def test_a_run_that_dies_after_any_step_is_finished_exactly_once(lake, monkeypatch, owner, step):
     original = getattr(owner, step)
@@ -139,6 +141,17 @@ def test_a_released_feed_returns_to_landing_and_is_then_loaded(lake):
     assert_same_rows(lake.pings(), [("a/good.zip", 1.235), ("a/early.zip", 1.235)] * 2)
 
 
+def test_a_released_feed_that_fails_again_is_quarantined_and_reported_again(lake):
+    lake.ingest()
+    lake.land({"a/early.manifest.json": manifest_of(SOUND)})
+    late = lake.requests.selectExpr("object_key", "5D AS manifest_delay_s")
+    replay_quarantine(lake.zones, late, lake.work.evictor("quarantine"))
+    lake.land({"a/early.manifest.json": manifest_of(b"other")})
+    lake.ingest()
+    assert "a/early.zip" in lake.names("quarantine") - lake.names("landing")
+    assert lake.zones.alerts(lake.spark).read().where("object_key = 'a/early.zip'").count() == 2
+
+
 @pytest.mark.parametrize("command", ["ingest", "watch"])
 def test_the_command_line_picks_up_new_feeds_and_deletes_nothing(lake, command):
     lake.run(command, "--precision=1")

@@ -121,7 +121,7 @@ def test_a_stolen_session_ranks_first_however_busy_it_is(spark):
 
 def test_a_few_stray_calls_inside_a_busy_session_stand_out(spark, medium_tables):
     log = read_table(spark, medium_tables, "access_log")
-    busiest = log.where("principal_arn IS NOT NULL").groupBy("principal_arn").count().orderBy(F.desc("count")).first()[0]
+    busiest = log.agg(F.mode("principal_arn")).first()[0]
     stray = log.where(F.col("principal_arn") == busiest).agg(F.min("event_id")).first()[0]
     # One of its calls is given a made-up address from outside.
     misused = log.withColumn("source_ip", F.expr(f"IF(event_id = {stray}, '192.0.2.1', source_ip)"))

@@ -70,7 +70,9 @@ def test_a_window_is_published_when_it_gets_hot_despite_a_clock_in_the_future(sp
     job = HotWindows(spark, str(tmp_path / "out"), threshold=2)
 
     def counts_after(*seconds: int) -> list[int]:
-        pings = calls(spark, "", *seconds).selectExpr("ts AS event_ts", "'JX' AS intersection_id", "action AS incident_type")
+        pings = calls(spark, "", *seconds).selectExpr(
+            "ts AS event_ts", "'JX' AS intersection_id", "action AS incident_type"
+        )
         deliver(pings, tmp_path, job.start)
         return [row.ping_count for row in job.table.read().collect()]
 
@@ -84,8 +86,9 @@ def test_archives_wait_across_restarts_and_time_out_as_later_files_land(spark, t
 
     def decided_after(*files: tuple[str, int]) -> dict[str, str]:
         landed = spark.createDataFrame(list(files), "object_key STRING, second LONG")
-        deliver(landed.selectExpr("object_key", "timestamp_seconds(86400 + second) AS modified_at"), tmp_path, job.start)
-        decisions = job.decisions.read().select("object_key", "status").collect()
+        timed = landed.selectExpr("object_key", "timestamp_seconds(86400 + second) AS modified_at")
+        deliver(timed, tmp_path, job.start)
+        decisions = job.decisions().select("object_key", "status").collect()
         assert len(dict(decisions)) == len(decisions)
         return dict(decisions)
 
