@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.times import DAY, HOUR, period_no, shifted
+from pinglake.functions.times import DAY, MINUTE, period_no, shifted
 from pinglake.operators.skew import SALT, salt_hot_keys
 from pinglake.session import task_count
 
@@ -25,8 +25,8 @@ def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -
 
 
 def time_slice(frame: DataFrame, time: str) -> str:
-    """The slice that a time lies in. Slices last at most an hour, and one key's day has one for every task."""
-    return period_no(time, min(HOUR, max(1, DAY // task_count(frame.sparkSession))))
+    """The slice that a time lies in. Slices last at most ten minutes, and one key's day has one for every task."""
+    return period_no(time, min(10 * MINUTE, max(1, DAY // task_count(frame.sparkSession))))
 
 
 def scan(

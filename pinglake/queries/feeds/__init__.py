@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pinglake.functions import keys
 from pinglake.operators import feed_reports, validation
+from pinglake.plans.extract import unpack_accepted
 from pinglake.plans.ingest import IngestRun, Zones, ingest, quarantine, raise_alerts, replay_quarantine
-from pinglake.sources.archives import extract_archives, inspect_archives, read_extracted_lines, summarize_extraction
+from pinglake.sources.archives import inspect_archives, read_extracted_lines
 from pinglake.sources.curated import CuratedTable
 from pinglake.sources.files import write_objects
 from pinglake.sources.objects import ObjectFolder, ObjectSource, ObjectTable
@@ -49,13 +50,6 @@ def _with_presence(feeds: DataFrame, location: str, name: str) -> DataFrame:
     return feeds.join(present.hint("merge"), "object_key", "left").fillna({name: False})
 
 
-def _unpack_accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    zones = WorkingLake.holding(_objects(spark, data_dir)).zones
-    landing = ObjectFolder(spark, zones.landing)
-    accepted = validation.accepted_archives(landing, materialize(_archives(landing)))
-    return materialize(extract_archives(landing, accepted, zones.staging_root)), zones.staging_root
-
-
 def _feed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = validation.first_requests(_requests(spark, data_dir))
     return validation.validate(requests, ObjectTable(_objects(spark, data_dir)))
@@ -162,14 +156,17 @@ def copy_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the accepted archives into staging and return their lines, or one failed row for a damaged archive."""
-    extraction, staging = _unpack_accepted(spark, data_dir)
-    lines = read_extracted_lines(extraction, staging).selectExpr("*", "false AS failed")
+    zones = WorkingLake.holding(_objects(spark, data_dir)).zones
+    extraction, _ = unpack_accepted(spark, zones.landing, zones.staging_root)
+    lines = read_extracted_lines(extraction, zones.staging_root).selectExpr("*", "false AS failed")
     return lines.unionByName(extraction.where("failed").select("object_key", "failed"), allowMissingColumns=True)
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the accepted archives, and report the staging prefix and the number of files of each intact one."""
-    return summarize_extraction(_unpack_accepted(spark, data_dir)[0])
+    zones = WorkingLake.holding(_objects(spark, data_dir)).zones
+    _, report = unpack_accepted(spark, zones.landing, zones.staging_root)
+    return report
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:

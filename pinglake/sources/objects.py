@@ -14,7 +14,6 @@ from pinglake.sources.files import CHUNK_BYTES, Folder, deal_out, if_readable, l
 Visitor = Callable[[dict, BinaryIO], Iterable[tuple]]
 
 _DIGEST_SCHEMA = "object_key STRING, size_bytes BIGINT, md5 STRING"
-_OPEN_ATTEMPTS = 3
 
 
 class ObjectSource(ABC):

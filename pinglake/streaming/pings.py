@@ -68,5 +68,7 @@ class CurateOnce:
     def start(self, pings: DataFrame, progress: Progress) -> StreamingQuery:
         """Start or resume the job."""
         stream_id = hashlib.sha256(progress.checkpoint.encode()).hexdigest()[:12]
-        fresh = curated_rows(pings.dropDuplicates(COPY_COLUMNS), self._precision)
+        # State keys are compared as bytes. Adding zero turns -0.0 into the 0.0 that it equals.
+        comparable = pings.withColumns({axis: F.expr(f"{axis} + 0D") for axis in ("lat", "lon")})
+        fresh = curated_rows(comparable.dropDuplicates(COPY_COLUMNS), self._precision)
         return progress.on_each_batch(fresh, lambda rows, number: self.table.append_once(rows, f"{stream_id}-{number}"))

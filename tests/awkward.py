@@ -142,7 +142,8 @@ def _pings(random: Random) -> list[tuple]:
     # This ping's correction leaves its first partition, and its first intersection, without any rows.
     lone = (777, 2, START.replace(year=2045), math.nan, 2.0, "JX-gone", "x:y%", 1.0, None, "n", "a", "feed-0", START)
     moved = (777, 2, START, 1.0, 2.0, "JX-é", "007", 1.0, None, "n", "a", "feed-6", START + timedelta(hours=50))
-    return [*_redelivered(random, rows), *(row for row in rows if row[11] == "feed-3"), lone, moved]
+    zeros = [(778, 2, START, zero, 2.0, "JX-é", "007", 1.0, None, "n", "a", "feed-0", START) for zero in (0.0, -0.0)]
+    return [*_redelivered(random, rows), *(row for row in rows if row[11] == "feed-3"), lone, moved, *zeros]
 
 
 def _intersections() -> list[tuple]:
