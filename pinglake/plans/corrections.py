@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps, rounded
 from pinglake.plans.curate import curated_rows
-from pinglake.sources.curated import PARTITION_ID, CuratedTable
+from pinglake.sources.curated import CuratedTable, partitions_of
 from pinglake.sources.stored import KeyedTable
-from pinglake.workspace import materialize, materialize_and_measure, scratch_scope
+from pinglake.workspace import materialize_and_measure, scratch_scope
 
 # Of a ping's versions, the greatest by these columns counts; nulls are lowest.
 VERSION_ORDER = ("received_at", "event_ts", "lat", "lon", "intersection_id", "region")
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
-_IDENTITY = ["id", "digest"]
+_IDENTITY = ["_id", "_digest"]
 
 
 def latest_versions(pings: DataFrame) -> DataFrame:
@@ -27,19 +27,25 @@ def latest_versions(pings: DataFrame) -> DataFrame:
     return ranked.where("_age = 1").drop("_age").union(pings.where("ping_id IS NULL"))
 
 
-def _identity(pings: DataFrame, precision: int) -> list[str]:
-    """The ``_IDENTITY`` columns: a ping's id, or for a row without one a digest of its values as they are stored."""
-    values = ", ".join(f"{rounded(c, precision)} AS {c}" if c in ("lat", "lon") else c for c in pings.columns)
-    text = f"to_json(struct({values}), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC'))"
-    return ["nvl(ping_id, 0) AS id", f"IF(ping_id IS NULL, sha2({text}, 256), '') AS digest"]
+def _coarse(version: str, precision: int) -> str:
+    """A version with its position rounded, as it is stored."""
+    values = {column: f"{version}.{column}" for column in VERSION_ORDER}
+    values |= {axis: rounded(values[axis], precision) for axis in ("lat", "lon")}
+    return f"struct({', '.join(f'{value} AS {column}' for column, value in values.items())})"
+
+
+def _identity(coarse_version: str) -> list[str]:
+    """The ``_IDENTITY`` columns: a ping's id or, to recognise a row without one if it is merged again, a digest."""
+    text = f"to_json({coarse_version}, map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC'))"
+    return ["nvl(ping_id, 0) AS _id", f"IF(ping_id IS NULL, sha2({text}, 256), '') AS _digest"]
 
 
 @scratch_scope()
 def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECISION) -> None:
     """Merge a delivery into the curated table by ``ping_id``. Merging it again changes nothing.
 
-    Only partitions that lose a replaced row are rewritten. Those that merely gain rows are appended to, so one late
-    ping does not cost a whole old partition.
+    Of the table's history only the ids are read. Only partitions that lose a replaced row are rewritten; those that
+    merely gain rows are appended to, so one late ping does not cost a whole old partition.
     """
     delivery = curated_rows(latest_versions(pings), precision)
     table.recover()
@@ -47,18 +53,19 @@ def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECI
         table.replace([], delivery)
         return
 
-    identity = _identity(delivery, precision)
-    arriving = materialize(delivery.selectExpr("*", *identity))
-    stored = table.read().selectExpr(*identity, f"{_VERSION} AS old_version", f"{PARTITION_ID} AS old_partition")
-    earlier = stored.join(arriving, _IDENTITY, "left_semi").distinct()
-    changes, touched = materialize_and_measure(
-        arriving.join(earlier, _IDENTITY, "left").where(f"old_version IS NULL OR {_VERSION} > old_version"),
-        "collect_set(nvl(old_partition, ''))",
+    # A stored row can stand against the delivery only if it arrived no earlier. Parquet statistics skip the others.
+    stored, earliest = table.read(), pings.selectExpr("nvl(unix_micros(min(received_at)), 0)").first()[0]
+    rivals = stored.where(f"received_at >= timestamp_micros({earliest})").selectExpr(
+        *_identity(_VERSION), f"{_VERSION} AS _rival"
     )
-    if touched:
-        losing = [partition for partition in touched if partition]
-        kept = table.read(losing).join(changes.where("old_partition IS NOT NULL"), "ping_id", "left_anti")
-        table.replace(losing, kept.unionByName(changes.select(*delivery.columns), allowMissingColumns=True))
+    contested = delivery.selectExpr("*", *_identity(_VERSION)).join(rivals.distinct(), _IDENTITY, "left")
+    winners, count = materialize_and_measure(
+        contested.where(f"_rival IS NULL OR {_VERSION} > _rival").select(*delivery.columns), "count(*)"
+    )
+    if count:
+        losing = partitions_of(stored.join(winners, "ping_id", "left_semi"))
+        kept = table.read(losing).join(winners, "ping_id", "left_anti")
+        table.replace(losing, kept.unionByName(winners, allowMissingColumns=True))
 
 
 class RunningHeatmap:
@@ -82,32 +89,36 @@ class RunningHeatmap:
     def merge(self, pings: DataFrame) -> None:
         """Apply one delivery. Applying it again changes nothing."""
         version = self._heatmap.next_version()
-        identity = _identity(pings.select(*VERSION_ORDER), self._precision)
-        versions = pings.selectExpr(*identity, f"{_VERSION} AS ping", f"IF(false, {_VERSION}, NULL) AS replaced")
+        changes = self._counted.merge(self._changes(pings, version), version)
+        self._heatmap.merge(self._totals(changes, version), version)
+
+    def _changes(self, pings: DataFrame, version: int) -> DataFrame:
+        """Each ``ping`` that is new or newer than the one it has ``replaced``, and how many ``copies`` of it count."""
+        identity = _identity(_coarse(_VERSION, self._precision))
+        candidates = pings.selectExpr(*identity, f"{_VERSION} AS ping", "true AS is_new")
         if version > 0:
-            counted = self._counted.read(among=versions.select(*_IDENTITY), before=version)
-            versions = versions.union(counted.selectExpr(*_IDENTITY, "NULL AS ping", "ping AS replaced"))
-        coarse = ", ".join(
-            f"{rounded(f'ping.{c}', self._precision)} AS {c}" if c in ("lat", "lon") else f"ping.{c}"
-            for c in VERSION_ORDER
+            counted = self._counted.read(among=candidates.select(*_IDENTITY), before=version)
+            candidates = candidates.union(counted.selectExpr(*_IDENTITY, "ping", "false AS is_new"))
+        latest = candidates.groupBy(*_IDENTITY).agg(
+            F.expr("max(IF(is_new, ping, NULL)) AS exact"),
+            F.expr("max(IF(is_new, NULL, ping)) AS replaced"),
+            F.expr("IF(_digest = '', 1, count_if(is_new)) AS copies"),
         )
-        latest = (
-            versions.groupBy(*_IDENTITY)
-            .agg(F.expr("max(ping) AS ping"), F.expr("max(replaced) AS replaced"), F.expr("count(ping) AS rows"))
-            .selectExpr(*_IDENTITY, f"struct({coarse}) AS ping", "replaced", "IF(digest = '', 1, rows) AS copies")
-        )
-        changes = self._counted.merge(latest.where("replaced IS NULL OR ping > replaced"), version)
+        coarse = latest.selectExpr(*_IDENTITY, f"{_coarse('exact', self._precision)} AS ping", "replaced", "copies")
+        return coarse.where("replaced IS NULL OR ping > replaced")
 
+    def _totals(self, changes: DataFrame, version: int) -> DataFrame:
+        """The new heatmap rows of the intersections that gain or lose a ping."""
         signed = changes.selectExpr("stack(2, ping, copies, replaced, -copies) AS (ping, weight)")
         deltas = signed.where("ping IS NOT NULL").selectExpr(
             "ping.intersection_id", "weight AS ping_count", *self._terms("lat"), *self._terms("lon")
         )
-        sums = [F.expr(f"sum({name}) AS {name}") for name in deltas.columns[1:]]
         terms = deltas.selectExpr("*", "true AS touched")
         if version > 0:
             terms = terms.union(self._heatmap.read().selectExpr(*deltas.columns, "false AS touched"))
+        sums = [F.expr(f"sum({name}) AS {name}") for name in deltas.columns[1:]]
         totals = terms.groupBy("intersection_id").agg(*sums, F.expr("bool_or(touched) AS touched")).where("touched")
-        self._heatmap.merge(totals.selectExpr(*deltas.columns, self._centroid("lat"), self._centroid("lon")), version)
+        return totals.selectExpr(*deltas.columns, self._centroid("lat"), self._centroid("lon"))
 
     def _terms(self, axis: str) -> list[str]:
         """A coordinate as terms that can be subtracted again. NaN counts as both infinities, whose sum it is."""

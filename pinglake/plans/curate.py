@@ -31,9 +31,9 @@ def heatmap_location(target: str) -> str:
     return f"{target.rstrip('/')}_heatmap"
 
 
-def write_heatmap(pings: DataFrame, target: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Replace the heatmap of the curated table ``target`` with that of ``pings``, and return it as stored."""
-    return save(heatmap(pings, precision), heatmap_location(target))
+def write_heatmap(rows: DataFrame, target: str) -> DataFrame:
+    """Make ``rows`` the heatmap of the curated table ``target``, leaving nothing of the last, and return it."""
+    return save(rows, heatmap_location(target), mode="overwrite")
 
 
 def curate(
@@ -46,4 +46,4 @@ def curate(
     """
     with cached(curated_lines(read_lines(spark, source, file_filter), "file_key", precision)) as rows:
         CuratedTable(spark, target).append(rows)
-        write_heatmap(rows, target, precision)
+        write_heatmap(heatmap(rows, precision), target)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pinglake.functions.keys import is_archive
 from pinglake.operators.validation import accepted_archives
 from pinglake.sources.archives import extract_archives, summarize_extraction
+from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
-from pinglake.sources.parquet import save
+from pinglake.sources.parquet import save_attempt
 from pinglake.workspace import materialize
 
 
@@ -18,5 +19,6 @@ def unpack_accepted(spark: SparkSession, landing: str, staging_root: str) -> tup
     """
     source = ObjectFolder(spark, landing)
     accepted = accepted_archives(source, materialize(source.listing().where(is_archive("object_key"))))
-    extraction = save(extract_archives(source, accepted, staging_root), f"{staging_root}/extraction")
-    return extraction, save(summarize_extraction(extraction), f"{staging_root}/extraction_report")
+    root = Folder(staging_root)
+    extraction = save_attempt(extract_archives(source, accepted, staging_root), root.child("extractions"))
+    return extraction, save_attempt(summarize_extraction(extraction), root.child("reports"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.geo import DEFAULT_PRECISION
 from pinglake.functions.keys import STAGING_FOLDER
+from pinglake.operators.heatmaps import heatmap
 from pinglake.operators.validation import (
     QUARANTINE_TAGS,
     QUARANTINED,
@@ -28,7 +29,7 @@ from pinglake.sources.archives import extract_archives, read_extracted_lines, su
 from pinglake.sources.curated import CuratedTable
 from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
-from pinglake.sources.parquet import is_complete, save
+from pinglake.sources.parquet import last_attempt, save_attempt
 from pinglake.sources.stored import AppendOnlyTable, KeyedTable
 from pinglake.workspace import Evictor, materialize, materialize_and_measure, scratch_scope
 
@@ -126,9 +127,8 @@ class IngestRun:
         """The run that has stored its verdicts but not its ledger entries, if there is one."""
         number = zones.ledger(spark).next_version()
         state = cls._state(zones, number)
-        if not is_complete(state.child("verdicts").uri):
-            return None
-        return cls(zones, number, spark.read.parquet(state.child("verdicts").uri), int(state.read("precision")))
+        verdicts = last_attempt(state.child("verdicts"))
+        return cls(zones, number, spark.read.parquet(verdicts), int(state.read("precision"))) if verdicts else None
 
     @classmethod
     def begin(cls, zones: Zones, requests: DataFrame, precision: int = DEFAULT_PRECISION) -> "IngestRun | None":
@@ -147,7 +147,7 @@ class IngestRun:
         state = cls._state(zones, number)
         state.write("precision", str(precision).encode())
         verdicts = validate(pending, ObjectFolder(spark, zones.landing))
-        return cls(zones, number, save(verdicts, state.child("verdicts").uri), precision)
+        return cls(zones, number, save_attempt(verdicts, state.child("verdicts")), precision)
 
     def load(self, evict: Evictor | None = None) -> DataFrame:
         """Write the quarantine, staging, curated table, heatmap and alerts. Returns each feed's outcome."""
@@ -158,7 +158,7 @@ class IngestRun:
         extraction = self._extract(staging)
         with cached(curated_lines(read_extracted_lines(extraction, staging), "object_key", precision)) as rows:
             CuratedTable(self._spark, zones.curated).append_once(rows, f"ingest-{self._number}")
-            write_heatmap(rows, zones.curated, precision)
+            write_heatmap(heatmap(rows, precision), zones.curated)
             counts = rows.groupBy(F.col("source_key").alias("object_key")).agg(F.expr("count(*) AS ping_count"))
             outcomes = with_status(self._verdicts, summarize_extraction(extraction)).join(counts, "object_key", "left")
             outcomes = materialize(outcomes)
@@ -180,11 +180,11 @@ class IngestRun:
         self._zones.ledger(self._spark).merge(entries, self._number)
 
     def _extract(self, staging: str) -> DataFrame:
-        state = self._state(self._zones, self._number).child("extraction").uri
-        if is_complete(state):
-            return self._spark.read.parquet(state)
+        state = self._state(self._zones, self._number).child("extraction")
+        if done := last_attempt(state):
+            return self._spark.read.parquet(done)
         landing = ObjectFolder(self._spark, self._zones.landing)
-        return save(extract_archives(landing, self._verdicts.where("route = 'extract'"), staging), state)
+        return save_attempt(extract_archives(landing, self._verdicts.where("route = 'extract'"), staging), state)
 
 
 @scratch_scope()

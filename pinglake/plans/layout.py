@@ -34,7 +34,7 @@ class Box(NamedTuple):
 def write_index(table: CuratedTable, location: str) -> DataFrame:
     """Store which partitions hold each intersection, sorted by id so that a lookup reads little of the index too.
 
-    It describes the table as it is now, and must be written again after a load.
+    It describes the table as it is now, so write a new one after each load.
     """
     entries = table.read().where("intersection_id IS NOT NULL").select("intersection_id", *PARTITION_COLUMNS)
     return save(entries.distinct().orderBy("intersection_id"), location)

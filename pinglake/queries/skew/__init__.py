@@ -8,7 +8,7 @@ from pinglake.operators.partitions import partition_skew, with_partitions
 from pinglake.operators.register import with_register
 from pinglake.operators.skew import SALT_BUCKETS, Measure, aggregate, compare_with_median, spread
 from pinglake.operators.traffic import KNOWN_SPEED, peak_volume
-from pinglake.plans.curate import heatmap_location, write_heatmap
+from pinglake.plans.curate import write_heatmap
 from pinglake.session import task_count
 from pinglake.sources.curated import PARTITION_COLUMNS
 from pinglake.sources.parquet import save
@@ -26,7 +26,8 @@ _SPEED_MEASURES = {
 
 def intersection_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the number and the centre of the pings at each intersection, and return that heatmap."""
-    return write_heatmap(read_table(spark, data_dir, "pings"), scratch(spark, "curated").path("pings"))
+    rows = heatmaps.heatmap(read_table(spark, data_dir, "pings"))
+    return write_heatmap(rows, scratch(spark, "curated").path("pings"))
 
 
 def salted_partials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def salted_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the salted partials, overwrite the heatmap with the result, and return it as stored."""
-    location = heatmap_location(scratch(spark, "curated").path("pings"))
-    return save(heatmaps.merge_partials(salted_partials(spark, data_dir)), location)
+    rows = heatmaps.merge_partials(salted_partials(spark, data_dir))
+    return write_heatmap(rows, scratch(spark, "curated").path("pings"))
 
 
 def skew_safe_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plain Parquet output."""
+"""Plain Parquet output. Nothing that is already stored is replaced unless a caller asks for that."""
 
 from typing import Any
 
@@ -17,9 +17,9 @@ def writer(frame: DataFrame, mode: str) -> DataFrameWriter:
     return frame.write.format("parquet").mode(mode).options(**NO_CHECKSUM_FILES)
 
 
-def save(frame: DataFrame, path: str, **options: object) -> DataFrame:
-    """Make ``frame`` the whole content of the table at ``path``, and return that table."""
-    writer(frame, "overwrite").save(path, partitionOverwriteMode="static", **options)
+def save(frame: DataFrame, path: str, mode: str = "errorifexists", **options: object) -> DataFrame:
+    """Write ``frame`` as the table at ``path``, and return that table."""
+    writer(frame, mode).save(path, **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -30,6 +30,13 @@ def save_and_measure(frame: DataFrame, path: str, aggregate: str) -> tuple[DataF
     return table, observation.get["value"]
 
 
-def is_complete(path: str) -> bool:
-    """Whether a write to ``path`` ran to its end."""
-    return Folder(path).exists("_SUCCESS")
+def save_attempt(frame: DataFrame, folder: Folder) -> DataFrame:
+    """``save`` for a step that may run again: each attempt gets the next numbered subfolder."""
+    number = max(map(int, folder.subfolders()), default=-1) + 1
+    return save(frame, folder.child(str(number)).uri)
+
+
+def last_attempt(folder: Folder) -> str | None:
+    """The location of the latest ``save_attempt`` that ran to its end, if any did."""
+    complete = [name for name in folder.subfolders() if folder.exists(f"{name}/_SUCCESS")]
+    return folder.child(max(complete, key=int)).uri if complete else None

@@ -1,6 +1,5 @@
 """Parquet tables that jobs keep between runs, written so that repeating a step changes nothing."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from pinglake.functions.text import one_of
 from pinglake.sources.files import Folder
-from pinglake.sources.parquet import is_complete, save, writer
+from pinglake.sources.parquet import last_attempt, save_attempt, writer
 
 
 class AppendOnlyTable:
@@ -79,7 +78,7 @@ class KeyedTable:
         kind = "changes"
         if len(earlier) >= self._fold_every:
             rows, kind = self._newest(rows.unionByName(self._load(earlier))), "whole"
-        stored = save(rows, self._folder.child(f"{version:010d}-{kind}").uri)
+        stored = save_attempt(rows, self._folder.child(f"{version:010d}-{kind}"))
         return stored.where(f"_version = {version}").drop("_version")
 
     def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
@@ -107,10 +106,9 @@ class KeyedTable:
         """The complete folders back to the last one that holds the whole table, by version."""
         live = {}
         for name in reversed(self._folder.subfolders()):
-            parts = re.fullmatch(r"(\d+)-(changes|whole)", name)
-            path = self._folder.child(name).uri
-            if parts and (before is None or int(parts[1]) < before) and is_complete(path):
-                live[int(parts[1])] = path
-                if parts[2] == "whole":
+            number, _, kind = name.partition("-")
+            if (before is None or int(number) < before) and (path := last_attempt(self._folder.child(name))):
+                live[int(number)] = path
+                if kind == "whole":
                     break
         return live

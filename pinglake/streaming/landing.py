@@ -17,7 +17,7 @@ from pinglake.operators.validation import requests_for
 from pinglake.plans.ingest import Zones, ingest
 from pinglake.session import task_count
 from pinglake.sources.files import LISTING_SCHEMA, Entry, Folder, Section
-from pinglake.sources.parquet import save, writer
+from pinglake.sources.stored import AppendOnlyTable
 from pinglake.streaming.progress import Progress
 from pinglake.workspace import Evictor
 
@@ -116,7 +116,7 @@ class ManifestWait:
         self._grace_s = grace_s
 
     def decisions(self) -> DataFrame:
-        """The decisions so far. Each batch has a folder of its own, so one that runs again replaces itself."""
+        """The decisions so far."""
         return self._spark.read.schema(_DECISION_SCHEMA).option("recursiveFileLookup", "true").parquet(self._location)
 
     def start(self, landed: DataFrame, progress: Progress) -> StreamingQuery:
@@ -154,15 +154,18 @@ class ManifestWait:
                 "timestamp_micros(manifest_micros) AS manifest_at",
             )
         )
-        return progress.on_each_batch(self._decide(pairs), lambda rows, batch: save(rows, f"{self._location}/{batch}"))
+        return progress.on_each_batch(self._decide(pairs), self._store)
 
     def close(self, landed: DataFrame) -> None:
         """After the stream's last file, time out the archives in ``landed`` that are still waiting."""
         waiting = landed.where(is_archive("object_key")).selectExpr(
             "object_key", "modified_at AS archive_at", "timestamp(NULL) AS manifest_at"
         )
-        undecided = self._decide(waiting).join(self.decisions(), "object_key", "left_anti")
-        writer(undecided, "append").save(f"{self._location}/closing")
+        self._store(self._decide(waiting).join(self.decisions(), "object_key", "left_anti"), "closing")
+
+    def _store(self, decisions: DataFrame, batch: int | str) -> None:
+        """Each batch has a folder of its own, so one that runs again is compared with that alone."""
+        AppendOnlyTable(self._spark, f"{self._location}/{batch}", _DECISION_SCHEMA, ["object_key"]).add(decisions)
 
     def _decide(self, pairs: DataFrame) -> DataFrame:
         deadline = shifted("archive_at", self._grace_s)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,7 +189,7 @@ def test_clustered_files_are_sorted_meet_only_at_their_ends_and_share_a_flooded_
         "id", "IF(id % 2 = 0, 1D, id % 97 / 10) AS lat", "IF(id % 2 = 0, 179.5D, id % 360 - 179.5D) AS lon"
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        clustered = layout.write_clustered(points, str(tmp_path), max_rows_per_file=1000)
+        clustered = layout.write_clustered(points, str(tmp_path / "table"), max_rows_per_file=1000)
     files = {name: pq.read_table(tmp_path / name)["z_value"].to_pylist() for name in data_files(tmp_path)}
     assert all(values == sorted(values) and len(values) <= 1000 for values in files.values())
     assert all(a[1] <= b[0] for a, b in pairwise(sorted((values[0], values[-1]) for values in files.values())))
@@ -201,20 +202,27 @@ def test_clustered_files_are_sorted_meet_only_at_their_ends_and_share_a_flooded_
 
 def test_each_ping_is_either_clean_or_rejected(spark, awkward_tables, tmp_path):
     source, register = (read_table(spark, awkward_tables, name) for name in ("pings", "intersections"))
-    split_by_quality(source, register, str(tmp_path))
-    clean, rejects = (spark.read.parquet(str(tmp_path / f"quality={name}")) for name in ("clean", "rejects"))
+    split_by_quality(source, register, f"{tmp_path}/checked")
+    clean, rejects = (spark.read.parquet(f"{tmp_path}/checked/quality={name}") for name in ("clean", "rejects"))
     assert clean.where("faults IS NOT NULL").isEmpty() and rejects.where("faults IS NULL").isEmpty()
     assert_same_rows(clean.union(rejects).drop("faults"), source)
 
 
+def test_a_job_refuses_an_output_folder_that_is_in_use(spark, tmp_path):
+    (tmp_path / "precious").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        layout.write_clustered(pings(spark, 1), str(tmp_path))
+    assert (tmp_path / "precious").exists()
+
+
 def test_a_keyed_table_folds_its_changes_and_ignores_an_unfinished_merge(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2)
     for version in range(4):
         table.merge(spark.createDataFrame([(None, version), (version, version)], "key INT, value INT"))
     assert_same_rows(table.read(), [(None, 3), (0, 0), (1, 1), (2, 2), (3, 3)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000002-whole", "0000000003-changes"}
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"0000000002-whole", "0000000003-changes"}
 
-    (tmp_path / "0000000003-changes/_SUCCESS").unlink()
+    (tmp_path / "0000000003-changes/0/_SUCCESS").unlink()
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert reopened.next_version() == 3
     assert_same_rows(reopened.read(), [(None, 2), (0, 0), (1, 1), (2, 2)])
@@ -225,7 +233,7 @@ def test_a_heatmap_merge_that_stopped_between_its_two_writes_can_be_made_again(s
     correction = pings(spark, 1, received=1).withColumn("intersection_id", F.lit("other"))
     heatmap.merge(pings(spark, 2))
     heatmap.merge(correction)
-    (tmp_path / "heatmap/0000000001-changes/_SUCCESS").unlink()
+    (tmp_path / "heatmap/0000000001-changes/0/_SUCCESS").unlink()
     assert_same_rows(heatmap.read(), [("JX", 2, 1.235, 2.0)])
     RunningHeatmap(spark, str(tmp_path)).merge(correction)
     assert_same_rows(heatmap.read(), [("JX", 1, 1.235, 2.0), ("other", 1, 1.235, 2.0)])
@@ -244,7 +252,7 @@ def test_the_trail_only_ever_gains_files(spark, awkward_tables, tmp_path):
 def test_seals_show_changed_missing_and_added_calls(spark, awkward_tables, tmp_path):
     calls = trail_calls(read_table(spark, awkward_tables, "access_log"))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        stored = trail.write_seals(calls, str(tmp_path))
+        stored = trail.write_seals(calls, str(tmp_path / "seals"))
     hour = "unix_seconds(ts) DIV 3600 % 24"
     tampered = calls.withColumns(
         {"succeeded": F.expr(f"succeeded OR {hour} = 1"), "ts": F.expr(f"IF({hour} = 2, ts + INTERVAL 9 HOURS, ts)")}
