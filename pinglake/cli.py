@@ -4,21 +4,43 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.geo import DEFAULT_PRECISION
 from pinglake.functions.text import literal
 from pinglake.operators.validation import requests_for
+from pinglake.plans.corrections import RunningHeatmap, upsert
 from pinglake.plans.curate import curate
+from pinglake.plans.extract import unpack_accepted
 from pinglake.plans.ingest import Zones, ingest
 from pinglake.plans.maintenance import compact, data_files, repair_double_loads
+from pinglake.plans.policy_history import PolicyHistory
+from pinglake.plans.trail import extend_trail
 from pinglake.queries.catalog import all_queries
 from pinglake.session import build_session
 from pinglake.sources.curated import CuratedTable
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.tables import SCHEMAS
-from pinglake.streaming.landing import ingest_as_landed
+from pinglake.streaming.landing import ManifestWait, ingest_as_landed
+from pinglake.streaming.pings import CurateOnce, HotWindows, LiveHeatmap
 from pinglake.streaming.progress import Progress
+from pinglake.streaming.security import FailureBursts, Pages, SecretStates, ViolationCounts
+
+# Each streaming job, with the kind of table that it reads.
+_STREAMS = {
+    "curate": (CurateOnce, "pings"),
+    "heatmap": (LiveHeatmap, "pings"),
+    "hot-windows": (HotWindows, "pings"),
+    "manifest-wait": (ManifestWait, "landing_objects"),
+    "pages": (Pages, "access_log"),
+    "violations": (ViolationCounts, "access_log"),
+    "failure-bursts": (FailureBursts, "access_log"),
+    "secret-states": (SecretStates, "rotation_log"),
+}
+
+
+def _table(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[kind]).parquet(location)
 
 
 def _zones(args: argparse.Namespace) -> Zones:
@@ -29,7 +51,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate new archives, copy the rejects to quarantine, and extract and curate the rest."""
     zones = _zones(args)
     if args.requests:
-        requests = spark.read.schema(SCHEMAS["ingest_requests"]).parquet(args.requests)
+        requests = _table(spark, args.requests, "ingest_requests")
     else:
         landed = ObjectFolder(spark, zones.landing).listing()
         if zones.unpacked_prefix:
@@ -46,11 +68,25 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_as_landed(spark, zones, progress, args.precision, bucket=args.bucket).awaitTermination()
 
 
+def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unpack the archives that match their manifests, without curating them."""
+    _, report = unpack_accepted(spark, args.landing, args.staging_root)
+    print(f"{report.count()} archives unpacked")
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a folder of JSON Lines files to the curated table, and replace the heatmap beside it."""
     curate(spark, args.source, args.curated, args.precision)
 
 
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery of pings into the curated table by id, and into a running heatmap if one is named."""
+    pings = _table(spark, args.pings, "pings")
+    upsert(CuratedTable(spark, args.curated), pings, args.precision)
+    if args.heatmap:
+        RunningHeatmap(spark, args.heatmap, args.precision).merge(pings)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the curated table's small files."""
     table = CuratedTable(spark, args.curated)
@@ -63,6 +99,27 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{feeds.where('repaired').count()} feeds repaired")
 
 
+def _trail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the sensitive calls of a delivery of the access log to the audit trail."""
+    extend_trail(_table(spark, args.log, "access_log"), args.trail)
+
+
+def _policy_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge policy snapshots into the history of each key's policy."""
+    snapshots, rules = _table(spark, args.snapshots, "policy_snapshots"), _table(spark, args.rules, "policy_rules")
+    PolicyHistory(spark, args.history).merge(snapshots, rules)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    job, kind = _STREAMS[args.job]
+    if (job is ViolationCounts) != bool(args.rules):
+        raise SystemExit("--rules is needed by the violations job, and by no other")
+    options = {"rules": _table(spark, args.rules, "policy_rules")} if args.rules else {}
+    arriving = spark.readStream.schema(SCHEMAS[kind]).parquet(args.input)
+    job(spark, args.output, **options).start(arriving, Progress(args.checkpoint, args.interval)).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of input tables, and show its first rows or store them all."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -86,18 +143,30 @@ def _parser() -> argparse.ArgumentParser:
     once = command("ingest", _ingest, "landing", "quarantine", "curated")
     once.add_argument("--requests", metavar="TABLE", help="Parquet table of requests (default: every landed archive)")
     watching = command("watch", _watch, "landing", "quarantine", "curated")
-    watching.add_argument("--interval", help="such as '1 minute' (default: take what has landed, then stop)")
     for options in (once, watching):
         options.add_argument("--staging-root", metavar="FOLDER", help="where staging/ lies (default: in landing)")
         options.add_argument("--control", metavar="FOLDER", help="ledger and alerts (default: <curated>_control)")
         options.add_argument("--bucket", default="landing", help="the landing folder's name in alerts")
-    for options in (once, watching, command("curate", _curate, "source", "curated")):
+    command("unpack", _unpack, "landing", "staging-root")
+
+    curating, merging = command("curate", _curate, "source", "curated"), command("upsert", _upsert, "pings", "curated")
+    merging.add_argument("--heatmap", metavar="FOLDER")
+    for options in (once, watching, curating, merging):
         options.add_argument("--precision", type=int, default=DEFAULT_PRECISION, help="decimals kept of a coordinate")
 
     command("compact", _compact, "curated")
     repair = command("repair", _repair, "curated")
     repair.add_argument("--feed-column", default="source_key", help="the column that tells which feed a row came in")
 
+    command("trail", _trail, "log", "trail")
+    command("policy-history", _policy_history, "snapshots", "rules", "history")
+
+    streaming = command("stream", _stream, "input", "output", "checkpoint")
+    streaming.add_argument("job", choices=_STREAMS)
+    streaming.add_argument("--rules", metavar="TABLE", help="the access rules, for the violations job")
+    for options in (watching, streaming):
+        options.add_argument("--interval", help="such as '1 minute' (default: take what has arrived, then stop)")
+
     query = command("query", _query, "data-dir")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")

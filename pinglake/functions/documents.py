@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from pinglake.session import with_costly_column
+
 OBJECT_TYPE = "MAP<STRING, VARIANT>"
 
 
@@ -18,7 +20,7 @@ def with_document(frame: DataFrame, text: str, name: str, as_type: str = "VARIAN
     parsed = frame.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS _pair")
     whole = f"try_variant_get(_pair, '$[1]', 'BIGINT') = xxhash64({text})"
     value = f"try_variant_get(_pair, '$[0]', '{as_type}')"
-    return parsed.selectExpr("*", f"IF({whole}, {value}, NULL) AS {name}").drop("_pair")
+    return with_costly_column(parsed, f"IF({whole}, {value}, NULL)", name).drop("_pair")
 
 
 def field(document: str, name: str) -> str:

@@ -42,7 +42,8 @@ def _with_chance(habits: DataFrame, votes: DataFrame, role: str, prior: str) ->
     """Set ``chance`` to how usual the value is among the other sessions of the ``role``, smoothed with ``prior``."""
     usual = votes.groupBy(role, "facet", "value").agg(F.expr("sum(share) AS votes"))
     sizes = votes.groupBy(role, "facet").agg(F.expr("sum(share) AS sessions"))
-    compared = lookup_join(habits, materialize(usual.join(sizes, [role, "facet"])), [role, "facet", "value"])
+    norms = materialize(usual.join(sizes, [role, "facet"]))
+    compared = lookup_join(habits, norms, [role, "facet", "value"], origin=votes)
     chance = F.expr(f"(greatest(votes - share, 0) + {prior}) / sessions")
     return compared.withColumn("chance", chance).drop("votes", "sessions")
 

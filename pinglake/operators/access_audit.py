@@ -9,6 +9,7 @@ from pinglake.functions.times import HOUR, shifted, utc_date
 from pinglake.operators.graphs import chain_roots, nearest_targets
 from pinglake.operators.ordered import scan
 from pinglake.operators.skew import lookup_join
+from pinglake.workspace import materialize
 
 BREAK_GLASS_ROLE = "EmergencyReader"
 FRESH_MFA_S = 900
@@ -22,13 +23,18 @@ BLINDING_PREFIXES = r"\A(cloudtrail|config|guardduty):(Stop|Delete|Disassociate)
 BLINDING_ACTIONS = ("cloudtrail:UpdateTrail", "cloudtrail:PutEventSelectors")
 
 _CALL_DETAILS = ("ts", "principal_arn", "action", "resource", "succeeded")
-_ASSUMED = "action = 'sts:AssumeRole' AND succeeded"
 
 
 def _is_role(identity: str, role: str) -> str:
     return f"endswith({identity}, {literal(f':role/{role}')})"
 
 
+def _assumptions(log: DataFrame) -> DataFrame:
+    """The distinct successful role assumptions, set aside because they are few and are needed several times."""
+    details = ("principal_arn", "identity_type", "resource", "issued_session")
+    return materialize(log.where("action = 'sts:AssumeRole' AND succeeded").select(*CALL_ORDER, *details).distinct())
+
+
 def trail_calls(log: DataFrame) -> DataFrame:
     """The distinct calls that belong in the audit trail, failed ones too, with their UTC ``event_date``."""
     calls = log.where(one_of("action", TRAIL_ACTIONS)).select("event_id", *_CALL_DETAILS).distinct()
@@ -58,12 +64,12 @@ def review_break_glass(log: DataFrame, role: str = BREAK_GLASS_ROLE) -> DataFram
 
     Session names get reused, so a call belongs to the last earlier assumption that issued its name.
     """
-    is_emergency = f"{_ASSUMED} AND {_is_role('resource', role)}"
-    emergencies = log.where(is_emergency)
+    assumptions = _assumptions(log)
+    emergencies = assumptions.where(_is_role("resource", role))
     mfa_age = decimal_number("context['mfa_age']")
     fresh_mfa = f"(context['mfa_present'] = 'true' AND {mfa_age} < {FRESH_MFA_S}) <=> true"
 
-    openings = log.where(_ASSUMED).selectExpr("issued_session AS session", *CALL_ORDER, "true AS opens")
+    openings = assumptions.selectExpr("issued_session AS session", *CALL_ORDER, "true AS opens")
     calls = log.selectExpr(
         "principal_arn AS session",
         *CALL_ORDER,
@@ -73,8 +79,9 @@ def review_break_glass(log: DataFrame, role: str = BREAK_GLASS_ROLE) -> DataFram
     )
     sessions = emergencies.selectExpr("issued_session AS session").distinct()
     events = lookup_join(calls.unionByName(openings, allowMissingColumns=True), sessions, ["session"], "left_semi")
+    events = materialize(events.distinct())
     activity = (
-        scan(events.distinct(), ["session"], [*CALL_ORDER, "opens"], nearest={"opened_by": "IF(opens, event_id, NULL)"})
+        scan(events, ["session"], [*CALL_ORDER, "opens"], nearest={"opened_by": "IF(opens, event_id, NULL)"})
         .where("NOT opens")
         .groupBy(F.col("opened_by").alias("event_id"))
         .agg(
@@ -84,7 +91,7 @@ def review_break_glass(log: DataFrame, role: str = BREAK_GLASS_ROLE) -> DataFram
             F.expr("max(ts) AS last_call_at"),
         )
     )
-    taken = emergencies.selectExpr("event_id", "ts AS assumed_at", "principal_arn AS assumed_by").distinct()
+    taken = emergencies.selectExpr("event_id", "ts AS assumed_at", "principal_arn AS assumed_by")
     return taken.join(activity, "event_id", "left").fillna(0)
 
 
@@ -95,7 +102,7 @@ def find_tampering(log: DataFrame, within_s: int = HOUR) -> DataFrame:
     """
     blinds = f"(action RLIKE r'{BLINDING_PREFIXES}' OR {one_of('action', BLINDING_ACTIONS)})"
     columns = ["principal_arn", *CALL_ORDER, "action", "succeeded"]
-    blinding = log.where(f"principal_arn IS NOT NULL AND {blinds}").select(*columns).distinct()
+    blinding = materialize(log.where(f"principal_arn IS NOT NULL AND {blinds}").select(*columns).distinct())
     key_calls = log.where(one_of("action", KEY_ACTIONS)).select(*columns)
     suspect = lookup_join(key_calls, blinding.select("principal_arn").distinct(), ["principal_arn"], "left_semi")
 
@@ -132,7 +139,7 @@ def audit_root_use(log: DataFrame) -> DataFrame:
     switches = log.where(f"succeeded AND resource IS NOT NULL AND {one_of('action', (lift, restore))}").selectExpr(
         "resource AS principal_arn", *CALL_ORDER, "action", "true AS switches"
     )
-    events = root_calls.unionByName(switches).distinct()
+    events = materialize(root_calls.unionByName(switches).distinct())
     account = ["principal_arn"]
 
     # The last sort key keeps a root call that is itself a switch from seeing itself, in either direction.
@@ -166,11 +173,7 @@ def audit_root_use(log: DataFrame) -> DataFrame:
 
 def trace_sessions(log: DataFrame) -> DataFrame:
     """Follow each role session back through chained assumptions to the call that began the chain."""
-    assumptions = (
-        log.where(f"{_ASSUMED} AND issued_session IS NOT NULL")
-        .select(*CALL_ORDER, "principal_arn", "identity_type", "issued_session")
-        .distinct()
-    )
+    assumptions = _assumptions(log).where("issued_session IS NOT NULL")
     # An assumption is a call by one session and the opening of another.
     events = assumptions.selectExpr(
         *CALL_ORDER, "stack(2, principal_arn, false, issued_session, true) AS (session, opens)"
@@ -189,8 +192,7 @@ def trace_sessions(log: DataFrame) -> DataFrame:
 
 def paths_to_role(log: DataFrame, role: str = BREAK_GLASS_ROLE) -> DataFrame:
     """Every identity that could reach ``role``, in any account, through assumptions that have worked before."""
-    edges = log.where(f"{_ASSUMED} AND principal_arn IS NOT NULL AND resource IS NOT NULL").selectExpr(
-        f"{identity_of('principal_arn')} AS src", "resource AS dst"
-    )
+    assumptions = _assumptions(log).where("principal_arn IS NOT NULL AND resource IS NOT NULL")
+    edges = assumptions.selectExpr(f"{identity_of('principal_arn')} AS src", "resource AS dst")
     reached = nearest_targets(edges, edges.where(_is_role("dst", role)).selectExpr("dst AS node"))
     return reached.selectExpr("node AS identity_arn", "hops", "target AS target_role")

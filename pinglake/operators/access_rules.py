@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.keys import identity_of
 from pinglake.functions.text import decimal_number, fits, fits_constant, literal
-from pinglake.session import keep_generated_code_compilable
+from pinglake.session import keep_generated_code_compilable, with_costly_column
 
 MAX_INLINED_RULES = 200
 
@@ -94,7 +94,7 @@ def _match_inlined(calls: DataFrame, rules: list[Row]) -> DataFrame:
 
     keep_generated_code_compilable(calls.sparkSession)
     matches = f"concat({', '.join([_NO_MATCHES, *map(if_matched, rules)])})"
-    return with_names(calls).selectExpr(*calls.columns, f"{matches} AS matches")
+    return with_costly_column(with_names(calls), matches, "matches").select(*calls.columns, "matches")
 
 
 def _match_by_service(calls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -127,8 +127,7 @@ def with_matches(calls: DataFrame, rules: DataFrame, max_inlined: int = MAX_INLI
 def matching_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per distinct call and rule that applies to it."""
     matched = with_matches(calls, rules).select("event_id", "matches").distinct()
-    # For a plain inline Spark would add a filter on the size of matches, and evaluate all rules again for it.
-    return matched.selectExpr("event_id", "inline_outer(matches)").where("sid IS NOT NULL")
+    return matched.selectExpr("event_id", "inline(matches)")
 
 
 def verdict_of(effects: str) -> str:
@@ -166,7 +165,7 @@ def weigh_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:
             "size(filter(matches, rule -> rule.effect = 'Deny')) AS denies",
             "size(filter(matches, rule -> rule.effect = 'Allow')) AS allows",
         )
-        .selectExpr("ts", "denies", "allows", "inline_outer(matches)")
+        .selectExpr("ts", "denies", "allows", "inline(matches)")
         .groupBy("sid")
         .agg(
             F.expr("count(*) AS matched_calls"),

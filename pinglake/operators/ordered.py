@@ -82,12 +82,15 @@ def scan(
     )
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str, slice_by: str | None = None) -> DataFrame:
+def rank_values(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", slice_by: str | None = None
+) -> DataFrame:
     """The sorted places of each distinct ``value`` of a key, from which any quantile can be read exactly.
 
     The value's copies have the places ``first_rank`` to ``last_rank``, counted from 1, among ``group_size`` rows.
+    Each input row stands for ``weight`` copies.
     """
-    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies"))
+    counts = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS copies"))
     ranked = scan(
         counts, keys, [value], running={"smaller": "copies"}, overall={"group_size": "copies"}, slice_by=slice_by
     )

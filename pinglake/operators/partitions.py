@@ -40,14 +40,15 @@ def partition_lateness(pings: DataFrame, late_after_s: int = 4 * HOUR, mostly_pe
     arrivals = pings.where("event_ts IS NOT NULL").selectExpr(
         "nvl(region, '') AS region", f"{hour_start('event_ts')} AS hour_start", "feed_key", "received_at"
     )
+    arrivals = materialize(arrivals.groupBy(*arrivals.columns).agg(F.expr("count(*) AS pings")))
     totals = arrivals.groupBy(*keys).agg(
-        F.expr("count(*) AS ping_count"),
+        F.expr("sum(pings) AS ping_count"),
         F.expr("count(DISTINCT feed_key) AS feed_count"),
-        F.expr(f"count_if(received_at > {shifted('hour_start', late_after_s)}) AS late_count"),
+        F.expr(f"sum(IF(received_at > {shifted('hour_start', late_after_s)}, pings, 0)) AS late_count"),
     )
     mostly = value_at(f"(group_size * {mostly_percent} + 99) DIV 100", "received_at")
     moments = (
-        rank_values(arrivals, keys, "received_at")
+        rank_values(arrivals, keys, "received_at", weight="pings")
         .groupBy(*keys)
         .agg(F.expr(f"{mostly} AS mostly_complete_at"), F.expr("max(received_at) AS complete_at"))
     )

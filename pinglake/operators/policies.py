@@ -84,7 +84,7 @@ def _with_departures(documents: DataFrame, rules: DataFrame) -> DataFrame:
 def _describe(snapshots: DataFrame, documents: DataFrame) -> DataFrame:
     """The distinct snapshots, without their text but with the columns of ``documents``."""
     labels = snapshots.selectExpr(*snapshots.drop("policy_json").columns, f"{_DOCUMENT_ID} AS document_id")
-    return lookup_join(labels.distinct(), documents, ["document_id"])
+    return lookup_join(labels.distinct(), documents, ["document_id"], origin=labels)
 
 
 def statements(snapshots: DataFrame) -> DataFrame:
@@ -167,22 +167,14 @@ def verdicts_under_drift(log: DataFrame, snapshots: DataFrame, rules: DataFrame)
         "key_arn AS resource", "snapshot_ts AS ts", "false AS is_call", "snapshot_id AS event_id", "document_id"
     )
     judged = ["event_id", "principal_arn", "action", "resource", "context"]
-    recorded_keys = snapshots.selectExpr("key_arn AS resource").distinct()
-    calls = (
-        lookup_join(log.select(*judged, "ts"), recorded_keys, ["resource"], "left_semi")
-        .dropDuplicates(["event_id"])
-        .selectExpr("*", "true AS is_call")
-    )
-    governed = (
-        scan(
-            calls.unionByName(recordings, allowMissingColumns=True),
-            ["resource"],
-            ["ts", "is_call", "event_id"],
-            nearest={"snapshot": "IF(is_call, NULL, struct(event_id AS snapshot_id, document_id))"},
-        )
-        .where("is_call AND snapshot IS NOT NULL")
-        .select(*judged, "snapshot.*")
+    calls = log.where("resource IS NOT NULL").dropDuplicates(["event_id"]).selectExpr(*judged, "ts", "true AS is_call")
+    timeline = scan(
+        calls.unionByName(materialize(recordings), allowMissingColumns=True),
+        ["resource"],
+        ["ts", "is_call", "event_id"],
+        nearest={"snapshot": "IF(is_call, NULL, struct(event_id AS snapshot_id, document_id))"},
     )
+    governed = materialize(timeline.where("is_call AND snapshot IS NOT NULL").select(*judged, "snapshot.*"))
     recorded_effects = f"""concat(
         filter(matches, rule -> rule.policy != 'key').effect,
         filter(statements, rule -> {rule_matches("rule")}).effect

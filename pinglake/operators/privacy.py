@@ -63,9 +63,9 @@ def publishable_cells(pings: DataFrame, min_devices: int = 5, precisions: Sequen
     axes = {"y": "lat", "x": "lon"}
     cells = [f"{cell(degrees, d)} AS {axis}{d}" for d in precisions for axis, degrees in axes.items()]
     visits = pings.where(_TRACEABLE).selectExpr(f"{utc_date('event_ts')} AS event_date", "device_id", *cells)
-    remaining = materialize(visits.groupBy(*visits.columns).agg(F.expr("count(*) AS pings")))
+    visits = materialize(visits.groupBy(*visits.columns).agg(F.expr("count(*) AS pings")))
 
-    levels = []
+    remaining, levels = visits, []
     for decimals in precisions:
         place = ["event_date", f"y{decimals}", f"x{decimals}"]
         counts = remaining.groupBy(*place).agg(
@@ -74,7 +74,7 @@ def publishable_cells(pings: DataFrame, min_devices: int = 5, precisions: Sequen
         published = counts.where(f"device_count >= {min_devices}")
         if decimals != precisions[-1]:
             published = materialize(published)
-            remaining = lookup_join(remaining, published.select(*place), place, "left_anti")
+            remaining = lookup_join(remaining, published.select(*place), place, "left_anti", origin=visits)
         named = [f"{decimals} AS decimals", f"y{decimals} AS cell_y", f"x{decimals} AS cell_x"]
         levels.append(published.selectExpr("event_date", *named, "ping_count", "device_count"))
     return reduce(DataFrame.unionByName, levels)

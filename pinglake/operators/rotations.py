@@ -41,9 +41,9 @@ def secret_states(milestones: DataFrame) -> DataFrame:
 def untested_promotions(log: DataFrame) -> DataFrame:
     """For each promoted version, the tests that came before its promotion; ``flagged`` if none of them passed."""
     promotions = log.where(_PROMOTES).groupBy(*VERSION).agg(F.expr(f"min({_MOMENT}) AS promotion"))
-    tests = log.where("step = 'testSecret'").select(*VERSION, "ts", "event_id", "http_status").distinct()
+    tests = log.where("step = 'testSecret'").select(*VERSION, "ts", "event_id", "http_status")
     counts = (
-        lookup_join(tests, promotions, VERSION, "inner")
+        lookup_join(tests.distinct(), promotions, VERSION, "inner", origin=tests)
         .where(f"{_MOMENT} < promotion")
         .groupBy(*VERSION)
         .agg(F.expr("count(*) AS tests_before"), F.expr(f"count_if({_PASSED}) AS passed_before"))
@@ -120,7 +120,7 @@ def key_usage(weather_calls: DataFrame, log: DataFrame) -> DataFrame:
     calls = weather_calls.select("call_id", "called_at", *key, "http_status").distinct()
     cases = " ".join(f"WHEN {state}_at <= called_at THEN '{state}'" for state in states)
     return (
-        lookup_join(calls, lives, key)
+        lookup_join(calls, lives, key, origin=weather_calls)
         .groupBy(*key, F.expr(f"CASE {cases} ELSE 'unknown' END AS key_state"))
         .agg(
             F.expr("count(*) AS call_count"),

@@ -96,13 +96,16 @@ def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> str:
     return f"IF({key_hash} IN ({', '.join(hot)}), map({lookup})[{key_hash}], 1)"
 
 
-def salt_hot_keys(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides, so that matching on it as well as on ``keys`` gives the same pairs, evenly spread.
 
     A hot key's facts are dealt over several salts, and its rows in ``other`` are repeated for each. All other keys
-    keep salt 0, so ``other`` hardly grows.
+    keep salt 0, so ``other`` hardly grows. If the facts are costly to compute, ``origin`` can name the plain table
+    that they are a subset of, and hot keys are then looked for in that.
     """
-    pieces = _pieces_per_key(facts, keys)
+    pieces = _pieces_per_key(facts if origin is None else origin, keys)
     alike = other.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     return (
         facts.withColumn(SALT, F.expr(row_salt(facts, pieces))),
@@ -115,12 +118,13 @@ def lookup_join(
     dimension: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``dimension`` of any size that has few rows per key.
 
-    A dimension within the session's broadcast limit is broadcast. A larger one is shuffled, with hot keys salted.
+    A dimension within the session's broadcast limit is broadcast. A larger one is shuffled after ``salt_hot_keys``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salted_facts, salted_dimension = salt_hot_keys(facts, dimension, keys)
+    salted_facts, salted_dimension = salt_hot_keys(facts, dimension, keys, origin)
     return salted_facts.join(salted_dimension, [*keys, SALT], how).drop(SALT)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinglake.operators import heatmaps, hexagons, privacy, register
 from pinglake.operators.skew import lookup_join
 from pinglake.sources.tables import read_table
+from pinglake.workspace import materialize
 
 
 def top_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +48,5 @@ def nearest_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     intersections = read_table(spark, data_dir, "intersections")
     pings = read_table(spark, data_dir, "pings").select("ping_id", "event_ts", "intersection_id", "lat", "lon")
     strays = lookup_join(pings, intersections.select("intersection_id"), ["intersection_id"], "left_anti")
-    located = register.with_nearest(strays, intersections)
+    located = register.with_nearest(materialize(strays), intersections)
     return located.select("ping_id", "event_ts", "intersection_id", "nearest_id", "distance_m")

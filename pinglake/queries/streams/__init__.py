@@ -1,7 +1,5 @@
 """The streaming jobs, each fed a whole table in several deliveries with a stop and restart between them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.keys import is_archive
@@ -69,15 +67,15 @@ def stream_hot_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages raised from the live log, each once."""
     work = scratch(spark, "stream")
-    job = partial(security.page_on_calls, location=work.path("alerts"))
-    backfill(split_unordered(read_table(spark, data_dir, "access_log")), work, job)
-    return spark.read.parquet(work.path("alerts"))
+    job = security.Pages(spark, work.path("alerts"))
+    backfill(split_unordered(read_table(spark, data_dir, "access_log")), work, job.start)
+    return job.read()
 
 
 def stream_access_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls in the live log that succeeded without permission, per hour, caller and action."""
     work = scratch(spark, "stream")
-    job = security.ViolationCounts(read_table(spark, data_dir, "policy_rules"), work.path("violations"))
+    job = security.ViolationCounts(spark, work.path("violations"), read_table(spark, data_dir, "policy_rules"))
     backfill(split_unordered(read_table(spark, data_dir, "access_log")), work, job.start)
     return job.table.read()
 

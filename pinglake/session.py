@@ -1,11 +1,17 @@
-"""Building a session, and reading or briefly changing its settings."""
+"""Building a session, and the few places where a job reads its settings or steers its optimizer."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that can only be made when a session starts.
+_STARTUP_SETTINGS = {
+    # Multi-step jobs use the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A join partition is split when it exceeds both five times the median and 256 MiB.
@@ -14,22 +20,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Multi-step jobs repeat the same few hundred generated classes, and small steps should still use all cores.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Pings compress so well that even a small shuffle holds enough rows for every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
+def _set_unless_chosen(spark: SparkSession, values: Mapping[str, str]) -> None:
+    for name, value in values.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The jobs also give the same results in any other session."""
-    conf = SparkConf().setAppName("pinglake").setAll(list((overrides or {}).items()))
-    for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session with ``DEFAULT_SETTINGS`` wherever the cluster and ``overrides`` have none of their own.
+
+    The jobs give the same results in any other session.
+    """
+    builder = SparkSession.builder.appName("pinglake").config(map={**_STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_chosen(spark, DEFAULT_SETTINGS)
+    return spark
 
 
 @contextmanager
@@ -53,14 +63,18 @@ def keep_generated_code_compilable(spark: SparkSession) -> None:
 
     The JVM never compiles a method of more than 8,000 bytes, which then runs several times slower.
     """
-    limit = "spark.sql.codegen.hugeMethodLimit"
-    spark.conf.set(limit, spark.conf.get(limit, None) or "8000")
+    _set_unless_chosen(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step should have: the configured shuffle width, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many tasks a wide step should have: one per core, or on a cluster the configured shuffle width if larger."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -83,6 +97,16 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if estimated_bytes(frame) < spark._jconf.filesMaxPartitionBytes() else frame
 
 
+def with_costly_column(frame: DataFrame, expression: str, name: str) -> DataFrame:
+    """Add a column that is computed once per row, whatever filters follow.
+
+    Spark pushes a filter below a projection by pasting the expression into it, once for every mention of the column.
+    It cannot push one through a generator, so the value passes through a generator of one row.
+    """
+    computed = frame.selectExpr("*", f"{expression} AS _costly")
+    return computed.selectExpr("*", f"explode(array(_costly)) AS {name}").drop("_costly")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors inside a ``with`` block. Its lineage stays, so lost blocks are recomputed."""

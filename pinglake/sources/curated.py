@@ -43,7 +43,8 @@ class CuratedTable:
     """Appends to, reads and rewrites the table at ``location``.
 
     Rows are rebalanced by folder before each write. A quiet folder gets one file, and a flooded one is split among
-    as many writers as it needs, each with about ``bytes_per_writer`` of shuffled rows.
+    as many writers as it needs, each with about ``bytes_per_writer`` of shuffled rows. The default is about
+    one full file of pings.
     """
 
     def __init__(
@@ -51,7 +52,7 @@ class CuratedTable:
         spark: SparkSession,
         location: str,
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
-        bytes_per_writer: int = 32 * 1024 * 1024,
+        bytes_per_writer: int = 16 * 1024 * 1024,
     ):
         self.spark = spark
         self.max_rows_per_file = max_rows_per_file

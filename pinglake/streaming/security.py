@@ -17,20 +17,30 @@ from pinglake.sources.stored import KeyedTable
 from pinglake.streaming.progress import Progress
 
 
-def page_on_calls(
-    log: DataFrame, progress: Progress, location: str, break_glass_role: str = BREAK_GLASS_ROLE
-) -> StreamingQuery:
-    """Append each alert to the Parquet table at ``location``, once, in the batch that first brings its call."""
-    alerts = paging_alerts(log, break_glass_role).writeStream.format("parquet")
-    return progress.start(log.sparkSession, alerts.options(path=location, **NO_CHECKSUM_FILES))
+class Pages:
+    """Appends each alert to the Parquet table at ``location``, once, in the batch that first brings its call."""
+
+    def __init__(self, spark: SparkSession, location: str, break_glass_role: str = BREAK_GLASS_ROLE):
+        self._spark = spark
+        self._location = location
+        self._break_glass_role = break_glass_role
+
+    def read(self) -> DataFrame:
+        """The alerts so far."""
+        return self._spark.read.parquet(self._location)
+
+    def start(self, log: DataFrame, progress: Progress) -> StreamingQuery:
+        """Start or resume the job."""
+        alerts = paging_alerts(log, self._break_glass_role).writeStream.format("parquet")
+        return progress.start(self._spark, alerts.options(path=self._location, **NO_CHECKSUM_FILES))
 
 
 class ViolationCounts:
     """Calls that succeeded without permission, counted per hour, caller, action and verdict."""
 
-    def __init__(self, rules: DataFrame, location: str):
+    def __init__(self, spark: SparkSession, location: str, rules: DataFrame):
         self._keys = ["hour_start", "principal_arn", "action", "verdict"]
-        self.table = KeyedTable(rules.sparkSession, location, self._keys)
+        self.table = KeyedTable(spark, location, self._keys)
         self._rules = rules
 
     def start(self, log: DataFrame, progress: Progress) -> StreamingQuery:

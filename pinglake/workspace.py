@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinglake.session import is_local
 from pinglake.sources.files import Folder, for_each_row, list_objects
 from pinglake.sources.parquet import save, save_and_measure
 
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pinglake-"))
     return context.getCheckpointDir()

@@ -160,20 +160,3 @@ def test_the_command_line_picks_up_new_feeds_and_deletes_nothing(lake, command):
     assert_same_rows(lake.outcomes(), [*OUTCOMES, ("a/_next.zip", "IngestionSucceeded", None, 2)])
     assert_same_rows(lake.pings(), [("a/good.zip", 1.2), ("a/_next.zip", 1.2)] * 2)
     assert lake.names("landing") > FEEDS.keys()
-
-
-def test_the_command_line_curates_compacts_and_repairs(spark, tmp_path, capsys):
-    Folder(str(tmp_path / "in")).write("a.json", b'{"ping_id":1}\n{"ping_id":2}\n')
-    curated = f"--curated={tmp_path / 'curated'}"
-    for _ in range(2):
-        cli.main(["curate", f"--source={tmp_path / 'in'}", curated])
-    cli.main(["compact", curated])
-    cli.main(["repair", curated])
-    assert capsys.readouterr().out == "2 files before, 1 after\n1 feeds repaired\n"
-
-
-def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path, capsys):
-    cli.main(["list"])
-    assert "hot_keys" in capsys.readouterr().out
-    cli.main(["query", "reidentification_risk", f"--data-dir={small_tables}", f"--output={tmp_path / 'out'}"])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 4

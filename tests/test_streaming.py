@@ -10,7 +10,7 @@ from pinglake.sources.tables import read_table
 from pinglake.streaming.landing import ManifestWait
 from pinglake.streaming.pings import CurateOnce, HotWindows, LiveHeatmap
 from pinglake.streaming.progress import Progress
-from pinglake.streaming.security import FailureBursts, page_on_calls
+from pinglake.streaming.security import FailureBursts, Pages
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -45,10 +45,11 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_ta
 
 
 def test_a_page_is_raised_at_once_never_twice_and_however_late(spark, tmp_path):
+    job = Pages(spark, str(tmp_path / "pages"))
+
     def paged_after(*seconds: int) -> list[int]:
-        log = calls(spark, "kms:DisableKey", *seconds)
-        deliver(log, tmp_path, lambda stream, progress: page_on_calls(stream, progress, str(tmp_path / "pages")))
-        return sorted(row.event_id for row in spark.read.parquet(str(tmp_path / "pages")).collect())
+        deliver(calls(spark, "kms:DisableKey", *seconds), tmp_path, job.start)
+        return sorted(row.event_id for row in job.read().collect())
 
     assert paged_after(10**9, 10**9) == [10**9]
     assert paged_after(10**9, 1) == [1, 10**9]
