@@ -1,5 +1,6 @@
 """Plain Parquet output. Nothing that is already stored is replaced unless a caller asks for that."""
 
+import secrets
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
@@ -13,8 +14,13 @@ NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 def writer(frame: DataFrame, mode: str) -> DataFrameWriter:
-    """A Parquet writer with the options that all stored tables share."""
-    return frame.write.format("parquet").mode(mode).options(**NO_CHECKSUM_FILES)
+    """A Parquet writer with the options that all stored tables share.
+
+    Hadoop publishes whatever lies in ``_temporary/<attempt>``, and to Spark every job is attempt 0. With a number of
+    its own, a write cannot also publish the task output that a killed job left there.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+    return frame.write.format("parquet").mode(mode).options(**attempt, **NO_CHECKSUM_FILES)
 
 
 def save(frame: DataFrame, path: str, mode: str = "errorifexists", **options: object) -> DataFrame:

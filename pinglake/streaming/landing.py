@@ -99,8 +99,11 @@ def ingest_as_landed(
     bucket: str = "landing",
 ) -> StreamingQuery:
     """Watch the landing folder and ingest each new archive. ``bucket`` is the folder's name in alerts."""
-    archives = watch_archives(spark, zones.landing, zones.unpacked_prefix)
-    return ingest_requested(requests_for(archives, bucket), zones, progress, precision, evict)
+    requests = requests_for(watch_archives(spark, zones.landing, zones.unpacked_prefix), bucket)
+    # Without an interval Spark runs a Python source for one batch only, so an unfinished one needs a run of its own.
+    if progress.interval is None and progress.has_unfinished_batch():
+        ingest_requested(requests, zones, progress, precision, evict).awaitTermination()
+    return ingest_requested(requests, zones, progress, precision, evict)
 
 
 class ManifestWait:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pinglake.session import settings, task_count
-from pinglake.sources.files import Folder
+from pinglake.sources.files import Folder, Section
 from pinglake.sources.parquet import NO_CHECKSUM_FILES
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State that no watermark trims must live on disk rather than on the heap, and be saved as changes.
-_STATE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # State that no watermark trims must live on disk rather than on the heap, and be saved as changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -31,11 +31,17 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
+    def has_unfinished_batch(self) -> bool:
+        """Whether the stream stopped between planning a batch and committing it."""
+        folder = Folder(self.checkpoint)
+        planned = [int(file.key) for file in folder.child("offsets").files(Section("", False)) if file.key.isdigit()]
+        return bool(planned) and not folder.exists(f"commits/{max(planned)}")
+
     def start(self, spark: SparkSession, output: DataStreamWriter) -> StreamingQuery:
         """Start ``output``. State settings that the session has chosen itself are respected."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         on_files = Folder(self.checkpoint).uri.startswith("file:")
-        defaults = _STATE_DEFAULTS | (_FILE_CHECKPOINT_DEFAULTS if on_files else {})
+        defaults = _STREAM_DEFAULTS | (_FILE_CHECKPOINT_DEFAULTS if on_files else {})
         state = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
         with settings(spark, {**state, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return output.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

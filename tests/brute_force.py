@@ -135,7 +135,7 @@ def stream_ingest(data_dir):
     ]
     columns = "file_key, ping_id, event_ts, lat, lon, intersection_id, region, event_date, event_hour"
     sql = f"SELECT {columns} FROM ({duckdb_sql('curated_lines')})"
-    return run_sql(sql, data_dir, staged_lines=pa.Table.from_pylist(lines))
+    return run_sql(sql, data_dir, staged_lines=pa.Table.from_pylist(lines)) if lines else []
 
 
 def intersection_flow_rank(data_dir):
@@ -143,7 +143,7 @@ def intersection_flow_rank(data_dir):
     outgoing, incoming = Counter(a for a, _ in moves), Counter(b for _, b in moves)
     scores = {node: 1 / len(outgoing | incoming) for node in outgoing | incoming}
     for _ in range(20):
-        received = dict.fromkeys(scores, sum(s for node, s in scores.items() if not outgoing[node]) / len(scores))
+        received = dict.fromkeys(scores, sum(s / len(scores) for node, s in scores.items() if not outgoing[node]))
         for a, b in moves:
             received[b] += scores[a] / outgoing[a]
         scores = {node: 0.15 / len(scores) + 0.85 * amount for node, amount in received.items()}

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pinglake import cli
 from pinglake.operators.validation import requests_for, validate
@@ -160,3 +161,15 @@ def test_the_command_line_picks_up_new_feeds_and_deletes_nothing(lake, command):
     assert_same_rows(lake.outcomes(), [*OUTCOMES, ("a/_next.zip", "IngestionSucceeded", None, 2)])
     assert_same_rows(lake.pings(), [("a/good.zip", 1.2), ("a/_next.zip", 1.2)] * 2)
     assert lake.names("landing") > FEEDS.keys()
+
+
+def test_a_restarted_watch_finishes_its_batch_and_takes_what_landed_meanwhile(lake, monkeypatch):
+    def die(*_) -> None:
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(IngestRun, "close", die)
+        lake.run("watch")
+    lake.land({"b/new.zip": SOUND, "b/new.manifest.json": manifest_of(SOUND)})
+    lake.run("watch")
+    assert_same_rows(lake.pings(), [("a/good.zip", 1.235), ("b/new.zip", 1.235)] * 2)

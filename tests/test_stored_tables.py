@@ -161,6 +161,15 @@ def test_a_half_committed_load_is_completed_with_its_repeated_rows(spark, tmp_pa
         assert_same_rows(table.read().select(*rows.columns), rows)
 
 
+def test_task_output_that_a_killed_job_left_behind_is_never_published(spark, tmp_path):
+    rows = curated_rows(pings(spark, 3))
+    leftover = tmp_path / "_temporary/0/task_202603020000_0001_m_000000"
+    rows.write.partitionBy("region", "event_date", "event_hour").parquet(str(leftover))
+    table = CuratedTable(spark, str(tmp_path))
+    table.append(rows)
+    assert table.read().count() == 3
+
+
 def test_repair_rewrites_only_partitions_of_doubled_feeds(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path))
     rows = curated_rows(pings(spark, 8, hour="id DIV 4", feed="IF(id < 2, 'doubled', 'sound')"))
