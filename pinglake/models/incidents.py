@@ -72,7 +72,7 @@ def score_incidents(pings: DataFrame, intersections: DataFrame, target_day: date
     if training.isEmpty():
         scored = unseen.withColumn("score", F.lit(0.0))
     else:
-        # Regressing on 0 and 1 gives the chance directly. A classifier would also drag its session into each task.
+        # Regressing on labels of 0 and 1 gives the chance directly.
         forest = RandomForestRegressor(predictionCol="score", numTrees=20, maxDepth=7, minInstancesPerNode=10, seed=1)
         scored = forest.fit(training).transform(unseen)
     return scored.select("intersection_id", "hour_start", "ping_count", "has_incident", "score")

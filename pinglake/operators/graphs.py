@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pinglake.operators.skew import lookup_join
 from pinglake.session import cached, task_count
-from pinglake.sources.parquet import save_and_measure
-from pinglake.workspace import materialize, materialize_and_measure, scratch
+from pinglake.sources.parquet import save
+from pinglake.workspace import materialize, scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,12 +44,10 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     Every step doubles how far a node has looked, so chains of length n take log n steps.
     """
-    unfinished = "count_if(NOT done)"
-    start = links.selectExpr(
-        "node", "nvl(parent, node) AS root", "nvl2(parent, 2, 1) AS depth", "parent IS NULL AS done"
+    state = materialize(
+        links.selectExpr("node", "nvl(parent, node) AS root", "nvl2(parent, 2, 1) AS depth", "parent IS NULL AS done")
     )
-    state, remaining = materialize_and_measure(start, unfinished)
-    while remaining:
+    while not state.where("NOT done").isEmpty():
         ahead = state.selectExpr("node AS root", "struct(root, depth, done) AS ahead")
         advanced = lookup_join(state.where("NOT done"), ahead, ["root"]).selectExpr(
             "node",
@@ -57,7 +55,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "depth + nvl(ahead.depth, 1) - 1 AS depth",
             "nvl(ahead.done, true) AS done",
         )
-        state, remaining = materialize_and_measure(state.where("done").unionByName(advanced), unfinished)
+        state = materialize(state.where("done").unionByName(advanced))
     return state.drop("done")
 
 
@@ -72,9 +70,9 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     levels = scratch(spark, "levels")
     level = targets.distinct().selectExpr("node", "0 AS hops", "node AS target")
     for hops in count(1):
-        frontier, size = save_and_measure(level, levels.path(str(hops)), "count(*)")
+        frontier = save(level, levels.path(str(hops)))
         visited = spark.read.schema(frontier.schema).option("recursiveFileLookup", "true").parquet(levels.uri)
-        if not size:
+        if frontier.isEmpty():
             return visited.where("hops > 0")
         reached = incoming.join(frontier, "node").groupBy("src").agg(F.expr("min(target) AS target"))
         level = reached.selectExpr("src AS node", f"{hops} AS hops", "target").join(visited, "node", "left_anti")
@@ -103,7 +101,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     with cached(shares.repartition(task_count(edges.sparkSession), "node").sortWithinPartitions("node")) as placed:
         for _ in range(iterations):
             flows = placed.join(scores, "node").groupBy(F.expr("dst AS node"))
-            received, passed = materialize_and_measure(flows.agg(F.expr("sum(share * score) AS score")), "sum(score)")
+            received = materialize(flows.agg(F.expr("sum(share * score) AS score")))
             # What did not travel along an edge, by damping or from dead ends, is shared equally.
-            scores = received.selectExpr("node", f"score + {(1 - (passed or 0)) / size!r}D AS score")
+            rest = received.selectExpr(f"(1 - sum(score)) / {size}").scalar()
+            scores = received.withColumn("rest", rest).selectExpr("node", "score + rest AS score")
     return nodes.join(scores, "node")

@@ -10,7 +10,7 @@ from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps, rounded
 from pinglake.plans.curate import curated_rows
 from pinglake.sources.curated import CuratedTable, partitions_of
 from pinglake.sources.stored import KeyedTable
-from pinglake.workspace import materialize_and_measure, scratch_scope
+from pinglake.workspace import materialize, scratch_scope
 
 # Of a ping's versions, the greatest by these columns counts; nulls are lowest.
 VERSION_ORDER = ("received_at", "event_ts", "lat", "lon", "intersection_id", "region")
@@ -59,10 +59,8 @@ def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECI
         *_identity(_VERSION), f"{_VERSION} AS _rival"
     )
     contested = delivery.selectExpr("*", *_identity(_VERSION)).join(rivals.distinct(), _IDENTITY, "left")
-    winners, count = materialize_and_measure(
-        contested.where(f"_rival IS NULL OR {_VERSION} > _rival").select(*delivery.columns), "count(*)"
-    )
-    if count:
+    winners = materialize(contested.where(f"_rival IS NULL OR {_VERSION} > _rival").select(*delivery.columns))
+    if not winners.isEmpty():
         losing = partitions_of(stored.join(winners, "ping_id", "left_semi"))
         kept = table.read(losing).join(winners, "ping_id", "left_anti")
         table.replace(losing, kept.unionByName(winners, allowMissingColumns=True))

@@ -31,7 +31,7 @@ from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.parquet import last_attempt, save_attempt
 from pinglake.sources.stored import AppendOnlyTable, KeyedTable
-from pinglake.workspace import Evictor, materialize, materialize_and_measure, scratch_scope
+from pinglake.workspace import Evictor, materialize, scratch_scope
 
 RELEASED = "released"
 """The ledger status of a feed that has been returned from quarantine. The next request for it is served again."""
@@ -141,8 +141,8 @@ class IngestRun:
         pending = materialize(first_requests(requests))
         if number > 0:
             settled = ledger.read(among=pending.select("object_key")).where(f"status != '{RELEASED}'")
-            pending, new_feeds = materialize_and_measure(pending.join(settled, "object_key", "left_anti"), "count(*)")
-            if not new_feeds:
+            pending = materialize(pending.join(settled, "object_key", "left_anti"))
+            if pending.isEmpty():
                 return None
         state = cls._state(zones, number)
         state.write("precision", str(precision).encode())

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pinglake.functions.text import literal, one_of
 from pinglake.session import settings, task_count
 from pinglake.sources.files import Folder
-from pinglake.sources.parquet import save_and_measure, writer
+from pinglake.sources.parquet import save, writer
 from pinglake.workspace import WorkFolder
 
 PARTITION_COLUMNS = ("region", "event_date", "event_hour")
@@ -22,6 +22,7 @@ FILE_NO = "_file_no"
 PARTITION_ID = "concat_ws('/', nvl(string(event_date), ''), nvl(string(event_hour), ''), nvl(region, ''))"
 """One text per partition. It is built from partition columns alone, so filters on it prune folders."""
 
+_SEAL = "seal/partitions.json"
 _PARTITION_SCHEMA = "region STRING, event_date DATE, event_hour INT"
 # How Spark names partition folders: the stand-in for null, and the characters that it percent-encodes.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -66,9 +67,10 @@ class CuratedTable:
         return self._folder.exists("_schema.json") or any("=" in name for name in self._folder.subfolders())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions."""
-        rows = self.spark.read.schema(self._schema()).parquet(self.uri)
-        return rows if partitions is None else rows.where(one_of(PARTITION_ID, partitions))
+        """The stored rows, or only those of the given partitions. It fails rather than show half a rewrite."""
+        if self._open_journals():
+            raise RuntimeError(f"{self.uri} is being rewritten. If that job has died, call recover().")
+        return self._scan(partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files alone."""
@@ -95,22 +97,29 @@ class CuratedTable:
         sealed, the table is unchanged. If it stops later, ``recover`` finishes the change.
         """
         journal = WorkFolder(self._rewrites.uri, "rewrite")
-        journalled, filled = save_and_measure(rows, journal.path("rows"), f"collect_set({PARTITION_ID})")
-        Folder(journal.uri).write("seal/partitions.json", json.dumps(list(partitions)).encode())
-        self._apply(journalled, set(partitions), set(filled), resumed=False)
+        journalled = save(rows, journal.path("rows"))
+        Folder(journal.uri).write(_SEAL, json.dumps(list(partitions)).encode())
+        self._apply(journalled, set(partitions), resumed=False)
         journal.discard("seal")
         journal.discard()
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier job left half done. Every job that changes the table begins with this."""
-        for journal in map(self._rewrites.child, self._rewrites.subfolders()):
-            if journal.exists("seal/partitions.json") and not journal.exists("recovered"):
-                partitions = set(json.loads(journal.read("seal/partitions.json")))
-                rows = self.spark.read.parquet(journal.child("rows").uri)
-                self._apply(rows, partitions, set(partitions_of(rows)), resumed=True)
-                journal.write("recovered", b"")
-
-    def _apply(self, rows: DataFrame, partitions: set[str], filled: set[str], resumed: bool) -> None:
+        for journal in self._open_journals():
+            rows = self.spark.read.parquet(journal.child("rows").uri)
+            self._apply(rows, set(json.loads(journal.read(_SEAL))), resumed=True)
+            journal.write("recovered", b"")
+
+    def _open_journals(self) -> list[Folder]:
+        journals = map(self._rewrites.child, self._rewrites.subfolders())
+        return [journal for journal in journals if journal.exists(_SEAL) and not journal.exists("recovered")]
+
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        rows = self.spark.read.schema(self._schema()).parquet(self.uri)
+        return rows if partitions is None else rows.where(one_of(PARTITION_ID, partitions))
+
+    def _apply(self, rows: DataFrame, partitions: set[str], resumed: bool) -> None:
+        filled = set(partitions_of(rows))
         values = rows.drop(FILE_NO)
         self._record_columns(values.schema)
         if rewritten := partitions & filled:
@@ -120,7 +129,7 @@ class CuratedTable:
             writer(values.drop(*PARTITION_COLUMNS).limit(0), "overwrite").save(f"{self.uri}/{_folder_of(emptied)}")
         if extended := filled - partitions:
             added = values.where(one_of(PARTITION_ID, extended))
-            self._write(added.exceptAll(self.read(extended).select(*added.columns)) if resumed else added, "append")
+            self._write(added.exceptAll(self._scan(extended).select(*added.columns)) if resumed else added, "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         write_settings = {

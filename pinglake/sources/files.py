@@ -120,8 +120,13 @@ class Folder:
 
     @contextmanager
     def create(self, key: str) -> Iterator[BinaryIO]:
-        """Write a file that appears whole or not at all, even if its task dies or runs twice at once."""
+        """Write a file that does not appear half written when its executor is lost or its task runs twice at once."""
         path = self.path_of(key)
+        if self.filesystem.type_name == "s3":
+            # An upload shows only once it is closed, and a rename would be a copy that stops at 5 GB.
+            with self.filesystem.open_output_stream(path, compression=None) as sink:
+                yield sink
+            return
         parent = path.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}{_UNFINISHED_SUFFIX}"
         self.filesystem.create_dir(parent)

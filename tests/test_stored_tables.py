@@ -109,6 +109,8 @@ def test_a_crash_in_the_middle_of_a_folder_swap_loses_nothing(spark, tmp_path, m
         compact(table)
 
     restarted = CuratedTable(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="recover"):
+        restarted.read()
     compact(restarted)
     assert_same_rows(restarted.read(), rows)
     assert files_per_hour(tmp_path) == {0: 1, 1: 1}
