@@ -79,7 +79,9 @@ def with_computed(
             for block in blocks(batch.field(0), block_size):
                 yield pa.record_batch(dict(compute(*batch[block].flatten())), schema=schema).to_struct_array()
 
-    return with_fields(frame, by_block(F.struct(*(column.alias(f"_{i}") for i, column in enumerate(inputs)))))
+    # Unless it is marked like this, Spark runs the function again for each filter on its results.
+    once = by_block.asNondeterministic()
+    return with_fields(frame, once(F.struct(*(column.alias(f"_{i}") for i, column in enumerate(inputs)))))
 
 
 def store(frame: DataFrame) -> DataFrame:
