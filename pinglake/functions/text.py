@@ -1,6 +1,5 @@
 """Text: literals, wildcard patterns, and strict readings of numbers and times."""
 
-import re
 from collections.abc import Collection
 
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
@@ -37,17 +36,6 @@ def fits(text: str, pattern: str) -> str:
     END)"""
 
 
-def fits_constant(text: str, pattern: str) -> str:
-    """``fits`` for a pattern that is a Python string, as the much shorter test that its shape allows."""
-    head, *others = map(literal, pattern.split("*"))
-    if others == ["''"]:
-        return f"startswith({text}, {head})"
-    if others[1:] == ["''"]:
-        return f"(startswith({text}, {head}) AND contains(substring({text}, length({head}) + 1), {others[0]}))"
-    escaped = re.sub("[!%_]", r"!\g<0>", pattern)
-    return f"({text} LIKE {literal(escaped.replace('*', '%'))} ESCAPE '!')"
-
-
 def decimal_number(text: str) -> str:
     """The double that ``text`` spells in decimal, else null. Unlike a cast, it refuses ``NaN``, ``1d`` and padding."""
     return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"

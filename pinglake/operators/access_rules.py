@@ -5,19 +5,19 @@ conditions hold. A session goes by its own name and by that of its role. Any mat
 Allow a call is ``not_granted``. These are reports on a log; nothing here enforces anything.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.keys import identity_of
-from pinglake.functions.text import decimal_number, fits, fits_constant, literal
-from pinglake.session import keep_generated_code_compilable, with_costly_column
-
-MAX_INLINED_RULES = 200
+from pinglake.functions.text import decimal_number, fits
+from pinglake.operators.skew import lookup_join
+from pinglake.session import with_costly_column
+from pinglake.sources.parquet import save
+from pinglake.workspace import scratch
 
-# The tests below take a list either as Python strings, which become constants, or as a SQL array expression.
-_Texts = Sequence[str] | str
+# Services are hashed to this many rows of shelves, and the first letters of an action's name to as many columns.
+_SHELVES = 16
+_LETTERS = 3
 
 # Each condition operator: how a value of the call is compared with a listed one, and whether the outcome is negated.
 _OPERATORS = {
@@ -31,53 +31,36 @@ _OPERATORS = {
 }
 _IF_EXISTS = "IfExists"
 _CALLER_NAMES = ("_caller_role", "_caller")
-_NO_MATCHES = "CAST(array() AS ARRAY<STRUCT<sid: STRING, policy: STRING, effect: STRING>>)"
 
 
-def _any_listed(listed: _Texts, comparison: str, *actuals: str) -> str:
-    """Whether any of the call's values compares as wanted with any listed one."""
-    constant = not isinstance(listed, str)
+def _any_listed(listed: str, comparison: str, *actuals: str) -> str:
+    """Whether any of the call's values compares as wanted with any one in the array ``listed``."""
 
-    def test(actual: str, item: str) -> str:
+    def test(actual: str) -> str:
         if comparison == "fits":
-            return fits_constant(actual, item) if constant else fits(actual, item)
-        sides = (actual, literal(item) if constant else item)
-        return f" {comparison} ".join(sides if comparison == "=" else map(decimal_number, sides))
+            return fits(actual, "item")
+        return f" {comparison} ".join((actual, "item") if comparison == "=" else map(decimal_number, (actual, "item")))
 
-    tests = " OR ".join(test(actual, item) for actual in actuals for item in (listed if constant else ["item"]))
-    return f"({tests or 'false'})" if constant else f"exists({listed}, item -> {tests})"
+    return f"exists({listed}, item -> {' OR '.join(map(test, actuals))})"
 
 
-def _condition_holds(op: str, actuals: Sequence[str], listed: _Texts) -> str:
-    if op.removesuffix(_IF_EXISTS) not in _OPERATORS:
-        return "false"
+def _clause_holds(op: str) -> str:
     comparison, negated = _OPERATORS[op.removesuffix(_IF_EXISTS)]
-    found = f"({_any_listed(listed, comparison, *actuals)} <=> true)"
+    actuals = [f"IF(clause.key = 'principal', {name}, context[clause.key])" for name in _CALLER_NAMES]
+    found = f"({_any_listed('clause.vals', comparison, *actuals)} <=> true)"
     return f"IF({actuals[0]} IS NULL, {negated or op.endswith(_IF_EXISTS)}, {found} != {negated})"
 
 
-def _covers(principals: _Texts, actions: _Texts, negate_actions: bool | str, resources: _Texts) -> str:
-    action = f"({_any_listed(actions, 'fits', 'action')} != {negate_actions})"
-    resource = _any_listed(resources, "fits", "_resource")
-    return f"{action} AND {resource} AND {_any_listed(principals, 'fits', *_CALLER_NAMES)}"
-
-
-def _known_rule_matches(rule: Row) -> str:
-    """The test for one rule, with its patterns as constants that Spark compiles once."""
-    tests = [_covers(rule.principals, rule.actions, rule.negate_actions, rule.resources)]
-    for op, key, listed in rule.conditions:
-        actuals = _CALLER_NAMES if key == "principal" else [f"context[{literal(key)}]"]
-        tests.append(_condition_holds(op, actuals, listed))
-    return " AND ".join(tests)
-
-
 def rule_matches(rule: str) -> str:
-    """The test for a rule that differs from row to row, given as a struct. The call needs ``with_names``."""
-    actuals = [f"IF(clause.key = 'principal', {name}, context[clause.key])" for name in _CALLER_NAMES]
+    """The test for a rule that is given as a struct. The call needs ``with_names``."""
     ops = [name + suffix for name in _OPERATORS for suffix in ("", _IF_EXISTS)]
-    cases = " ".join(f"WHEN '{op}' THEN {_condition_holds(op, actuals, 'clause.vals')}" for op in ops)
-    covers = _covers(f"{rule}.principals", f"{rule}.actions", f"{rule}.negate_actions", f"{rule}.resources")
-    return f"({covers} AND forall({rule}.conditions, clause -> CASE clause.op {cases} ELSE false END))"
+    cases = " ".join(f"WHEN '{op}' THEN {_clause_holds(op)}" for op in ops)
+    return f"""(
+        {_any_listed(f"{rule}.actions", "fits", "action")} != {rule}.negate_actions
+        AND {_any_listed(f"{rule}.resources", "fits", "_resource")}
+        AND {_any_listed(f"{rule}.principals", "fits", *_CALLER_NAMES)}
+        AND forall({rule}.conditions, clause -> CASE clause.op {cases} ELSE false END)
+    )"""
 
 
 def with_names(calls: DataFrame) -> DataFrame:
@@ -87,41 +70,46 @@ def with_names(calls: DataFrame) -> DataFrame:
     return calls.withColumns({name: F.expr(text) for name, text in names.items()})
 
 
-def _match_inlined(calls: DataFrame, rules: list[Row]) -> DataFrame:
-    def if_matched(rule: Row) -> str:
-        label = ", ".join(f"{literal(rule[name])} AS {name}" for name in ("sid", "policy", "effect"))
-        return f"IF({_known_rule_matches(rule)}, array(struct({label})), array())"
+def _shelf_row(action: str) -> str:
+    return f"pmod(hash(substring_index({action}, ':', 1)), {_SHELVES})"
+
+
+def _opening(action: str) -> str:
+    return f"left({action}, instr({action}, ':') + {_LETTERS})"
+
 
-    keep_generated_code_compilable(calls.sparkSession)
-    matches = f"concat({', '.join([_NO_MATCHES, *map(if_matched, rules)])})"
-    return with_costly_column(with_names(calls), matches, "matches").select(*calls.columns, "matches")
+def _shelf_column(action: str) -> str:
+    return f"pmod(hash({_opening(action)}), {_SHELVES})"
 
 
-def _match_by_service(calls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join each call only to the rules that name its service, the part of an action before the colon, or any."""
-    services = "array_distinct(transform(actions, pattern -> substring_index(pattern, ':', 1)))"
-    any_service = f"negate_actions OR exists({services}, service -> contains(service, '*'))"
-    filed = rules.selectExpr("struct(*) AS rule", f"explode(IF({any_service}, array('*'), {services})) AS service")
-    asked = with_names(calls).selectExpr("*", "explode(array(substring_index(action, ':', 1), '*')) AS service")
-    matches = (
-        asked.join(filed, "service")
-        .where(rule_matches("rule"))
-        .groupBy("event_id")
-        .agg(F.expr("sort_array(collect_set(struct(rule.sid, rule.policy, rule.effect))) AS matches"))
+def _shelved(rules: DataFrame) -> DataFrame:
+    """The ``_rules`` on each ``_shelf``. A rule stands on every shelf that an action which it covers can lead to."""
+    anywhere, open_service = f"sequence(0, {_SHELVES - 1})", "contains(substring_index(pattern, ':', 1), '*')"
+    rows = f"IF({open_service}, {anywhere}, array({_shelf_row('pattern')}))"
+    open_name = f"{open_service} OR contains({_opening('pattern')}, '*')"
+    shelves = (
+        rules.selectExpr("struct(*) AS rule", "explode(IF(negate_actions, array('*'), actions)) AS pattern")
+        .selectExpr("*", f"explode({rows}) AS row")
+        .selectExpr("*", f"explode(IF({open_name}, {anywhere}, array({_shelf_column('pattern')}))) AS col")
+        .groupBy(F.expr(f"row * {_SHELVES} + col AS _shelf"))
+        .agg(F.expr("collect_set(rule) AS _rules"))
     )
-    return calls.join(matches, "event_id", "left").selectExpr(*calls.columns, "nvl(matches, array()) AS matches")
+    # Stored without compression, the table's size says truly whether it may be broadcast.
+    plain = {"compression": "none", "parquet.enable.dictionary": "false"}
+    return save(shelves, scratch(rules.sparkSession, "rules").uri, **plain)
 
 
-def with_matches(calls: DataFrame, rules: DataFrame, max_inlined: int = MAX_INLINED_RULES) -> DataFrame:
+def with_matches(calls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``matches``: the ``sid``, ``policy`` and ``effect`` of each rule that applies, in order of ``sid``.
 
-    Up to ``max_inlined`` rules become one expression, which needs no shuffle and also works on streams. A larger
-    rule table is joined instead.
+    Each call looks up the one shelf of rules that its action leads to. This is the same for any number of rules, and
+    for tables and streams alike.
     """
-    known = rules.take(max_inlined + 1)
-    if len(known) > max_inlined:
-        return _match_by_service(calls, rules)
-    return _match_inlined(calls, sorted(known, key=lambda rule: rule.sid))
+    shelf = F.expr(f"{_shelf_row('action')} * {_SHELVES} + {_shelf_column('action')}")
+    offered = lookup_join(with_names(calls).withColumn("_shelf", shelf), _shelved(rules), ["_shelf"])
+    applying = f"filter(nvl(_rules, array()), rule -> {rule_matches('rule')})"
+    matches = f"sort_array(transform({applying}, rule -> struct(rule.sid, rule.policy, rule.effect)))"
+    return with_costly_column(offered, matches, "matches").select(*calls.columns, "matches")
 
 
 def matching_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:

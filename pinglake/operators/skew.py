@@ -15,7 +15,6 @@ SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_MAX_SALTED_KEYS = 1000
 _PIECES_PER_TASK = 4
 
 
@@ -85,10 +84,14 @@ def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> str:
 
     The sample only shapes the plan. Keys that it does not list hold too little to matter, and are joined whole.
     """
+    if facts.isStreaming:
+        return "1"
+    # No more keys than this can each be larger than a piece.
+    pieces_in_all = _PIECES_PER_TASK * task_count(facts.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
     sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
-    piece = max(counts.pop(None, 0) / (_PIECES_PER_TASK * task_count(facts.sparkSession)), _MIN_SAMPLED_ROWS)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(pieces_in_all + 1))
+    piece = max(counts.pop(None, 0) / pieces_in_all, _MIN_SAMPLED_ROWS)
     hot = {f"bigint('{key}')": math.ceil(count / piece) for key, count in counts.items() if count > piece}
     if not hot:
         return "1"

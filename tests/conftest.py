@@ -8,6 +8,12 @@ from pinglake.session import build_session, settings
 from tests.awkward import write_awkward_tables
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session whose time zone is far from UTC, so that results which depend on it show up."""
@@ -24,12 +30,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

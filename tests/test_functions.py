@@ -65,7 +65,6 @@ def test_only_the_star_is_special_in_patterns(spark):
     patterns = ["".join(p) for n in range(5) for p in product("a*", repeat=n)] + ["a*b*a", "_", "%*", "!*", ".", "\\*é"]
     texts = ["".join(t) for n in range(4) for t in product("ab", repeat=n)] + ["_", "%", "!!", "a\na", "A", "\\é"]
     expected = [[bool(re.fullmatch(".*".join(map(re.escape, p.split("*"))), t, re.S)) for p in patterns] for t in texts]
-    assert evaluate(spark, f"array({', '.join(text.fits_constant('t', p) for p in patterns)})", t=texts) == expected
     varying = f"transform(ps, p -> {text.fits('t', 'p')})"
     assert evaluate(spark, varying, t=texts, ps=[patterns] * len(texts)) == expected
 
