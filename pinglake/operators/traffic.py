@@ -1,14 +1,19 @@
 """Traffic at an intersection over time: floods of pings, incidents and what they do to speeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.times import DAY, MINUTE, period_no, shifted
+from pinglake.functions.times import DAY, MICROS, MINUTE, period_no, shifted
 from pinglake.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, number_sessions, over, time_slice
+from pinglake.session import task_count
 
 KNOWN_SPEED = "IF(speed_kmh >= 0 AND speed_kmh < double('Infinity'), speed_kmh, NULL)"
 """A ping's speed, or null if it is negative (senders use -1 for unknown) or not finite."""
 
+_SLICES_PER_TASK = 4
+
 
 def peak_volume(pings: DataFrame, window_s: int = DAY) -> DataFrame:
     """Each intersection's highest number of pings in any ``window_s``, and the earliest time that it was reached.
@@ -76,12 +81,34 @@ def episodes(pings: DataFrame, max_gap_s: int = 15 * MINUTE) -> DataFrame:
     )
 
 
+def _sums_at_probes(line: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each row, the sums over the head of its period up to it if it ``wants_head``, else over the tail from it.
+
+    Windows run inside a slice. The rest of the period enters as one row at each ``end`` of the slice.
+    """
+    period = ["intersection_id", "period"]
+    slices = line.groupBy(*period, "slice").agg(
+        F.expr("count(side) AS probes"), *(F.expr(f"sum({m}) AS {m}") for m in measures)
+    )
+    earlier, later = (
+        ", ".join(f"sum({m}) {over(period, [order], EARLIER_ROWS)} AS {m}" for m in measures)
+        for order in ("slice", "slice DESC")
+    )
+    ends = slices.selectExpr("*", f"array(struct(-1 AS end, {earlier}), struct(1 AS end, {later})) AS ends")
+    rest = ends.where("probes > 0").selectExpr(*period, "slice", "inline(ends)")
+    head = over([*period, "slice"], ["end", "at", "tie"], ROWS_SO_FAR)
+    tail = over([*period, "slice"], ["end DESC", "at DESC", "tie DESC"], ROWS_SO_FAR)
+    sums = (f"IF(wants_head, sum({m}) {head}, sum({m}) {tail}) AS {m}" for m in measures)
+    return line.unionByName(rest, allowMissingColumns=True).selectExpr("intersection_id", "reported_at", "side", *sums)
+
+
 def traffic_around_reports(pings: DataFrame, span_s: int = 30 * MINUTE) -> DataFrame:
     """The number and mean speed of ordinary pings in the ``span_s`` before and after each incident report.
 
     Time is cut into periods of that length, so any span is the tail of one period plus the head of the next. A report
     places a probe at each of these four cuts, and running sums from both ends of a period answer them. No ping is
-    ever paired with a report, and no sums are subtracted from each other.
+    ever paired with a report, and no sums are subtracted from each other. A period has slices for every task, so a
+    flooded one is shared among all of them.
     """
     timed = pings.where("intersection_id IS NOT NULL AND event_ts IS NOT NULL")
     traffic = (
@@ -104,14 +131,11 @@ def traffic_around_reports(pings: DataFrame, span_s: int = 30 * MINUTE) -> DataF
     reports = timed.where("incident_type IS NOT NULL").selectExpr("intersection_id", "event_ts AS reported_at")
     line = traffic.unionByName(reports.distinct().selectExpr("*", cuts), allowMissingColumns=True)
 
-    period = ["intersection_id", "period"]
-    head, tail = over(period, ["at", "tie"], ROWS_SO_FAR), over(period, ["at DESC", "tie DESC"], ROWS_SO_FAR)
-    answers = line.selectExpr("*", f"{period_no('at', span_s)} AS period").selectExpr(
-        "intersection_id",
-        "reported_at",
-        "side",
-        *(f"IF(wants_head, sum({m}) {head}, sum({m}) {tail}) AS {m}" for m in ("pings", "speeds", "speed_sum")),
+    slice_micros = max(1, span_s * MICROS // (_SLICES_PER_TASK * task_count(pings.sparkSession)))
+    sliced = line.selectExpr(
+        "*", f"{period_no('at', span_s)} AS period", f"unix_micros(at) DIV {slice_micros} AS slice", "0 AS end"
     )
+    answers = _sums_at_probes(sliced, ("pings", "speeds", "speed_sum"))
 
     def total(measure: str, side: str) -> str:
         return f"sum(IF(side = '{side}', {measure}, NULL))"

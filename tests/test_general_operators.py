@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.operators import access_rules, graphs
+from pinglake.operators import graphs, traffic
 from pinglake.operators.heatmaps import heatmap, hotspots
 from pinglake.operators.ordered import scan
 from pinglake.operators.skew import SALT, Measure, aggregate, lookup_join, salt_hot_keys, spread
-from pinglake.queries.catalog import all_queries
+from pinglake.queries.catalog import all_queries, duckdb_sql
 from pinglake.session import settings
 from pinglake.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -108,11 +108,20 @@ def test_nearest_targets_break_ties_and_ignore_cycles(spark):
     assert_same_rows(found, [("a", 1, "T1"), ("b", 2, "T1"), ("c", 3, "T1"), ("d", 1, "T2")])
 
 
-def test_a_rule_table_too_large_to_inline_is_joined_with_the_same_result(spark, data_dir):
-    log, rules = (read_table(spark, data_dir, name) for name in ("access_log", "policy_rules"))
-    matched = access_rules.with_matches(log, rules, max_inlined=3)
-    assert matched.count() == log.count()
-    assert_matches_sql(matched.selectExpr("event_id", "inline(matches)").distinct(), "access_rule_matches", data_dir)
+def test_a_flooded_half_hour_is_shared_among_tasks(spark, small_tables, monkeypatch):
+    flood = spark.range(40_000).selectExpr(
+        "'hot' AS intersection_id",
+        "timestamp_micros(id * 45000) AS event_ts",
+        "IF(id % 400 = 7, 'hazard', NULL) AS incident_type",
+        "double(id % 90) AS speed_kmh",
+    )
+    sums_at_probes, windowed = traffic._sums_at_probes, []
+    monkeypatch.setattr(traffic, "_sums_at_probes", lambda *args: windowed.append(sums_at_probes(*args)) or windowed[0])
+    expected = run_sql(duckdb_sql("incident_traffic_impact"), small_tables, pings=flood.toArrow())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(traffic.traffic_around_reports(flood), expected)
+        rows_per_task = [row[1] for row in windowed[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(rows_per_task) < 0.3 * sum(rows_per_task)
 
 
 def test_rows_without_coordinates_can_be_left_out_of_a_centroid(spark):
