@@ -3,23 +3,28 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.geo import DEFAULT_PRECISION
-from pinglake.functions.text import literal
+from pinglake.functions.times import seconds_between
 from pinglake.operators.validation import requests_for
 from pinglake.plans.corrections import RunningHeatmap, upsert
 from pinglake.plans.curate import curate
+from pinglake.plans.erasure import erase_devices
+from pinglake.plans.evolution import EvolvingTable
 from pinglake.plans.extract import unpack_accepted
-from pinglake.plans.ingest import Zones, ingest
+from pinglake.plans.ingest import Zones, ingest, replay_quarantine
+from pinglake.plans.layout import look_up
 from pinglake.plans.maintenance import compact, data_files, repair_double_loads
 from pinglake.plans.policy_history import PolicyHistory
-from pinglake.plans.trail import extend_trail
+from pinglake.plans.resubmissions import attempts_of, resubmit
+from pinglake.plans.trail import SealedTrail, extend_trail
 from pinglake.queries.catalog import all_queries
 from pinglake.session import build_session
 from pinglake.sources.curated import CuratedTable
-from pinglake.sources.objects import ObjectFolder
+from pinglake.sources.lines import read_lines
 from pinglake.sources.tables import SCHEMAS
 from pinglake.streaming.landing import ManifestWait, ingest_as_landed
 from pinglake.streaming.pings import CurateOnce, HotWindows, LiveHeatmap
@@ -47,18 +52,41 @@ def _zones(args: argparse.Namespace) -> Zones:
     return Zones(args.landing, args.quarantine, args.curated, args.staging_root, args.control)
 
 
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.requests:
+        return _table(spark, args.requests, "ingest_requests")
+    return requests_for(_zones(args).landed(spark), args.bucket)
+
+
+def _summarize(ledger: DataFrame) -> None:
+    ledger.groupBy("status", "cause").count().orderBy("status", "cause").show(100, truncate=False)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate new archives, copy the rejects to quarantine, and extract and curate the rest."""
+    _summarize(ingest(_zones(args), _requests(spark, args), args.precision))
+
+
+def _resubmit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest new feeds, and judge failed ones again if a request, archive or manifest has arrived since."""
     zones = _zones(args)
-    if args.requests:
-        requests = _table(spark, args.requests, "ingest_requests")
-    else:
-        landed = ObjectFolder(spark, zones.landing).listing()
-        if zones.unpacked_prefix:
-            landed = landed.where(f"NOT startswith(object_key, {literal(zones.unpacked_prefix)})")
-        requests = requests_for(landed, args.bucket)
-    ledger = ingest(zones, requests, args.precision)
-    ledger.groupBy("status", "failure_reason").count().orderBy("status", "failure_reason").show(truncate=False)
+    _summarize(resubmit(zones, attempts_of(_requests(spark, args), zones.landed(spark)), args.precision))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the quarantined feeds whose manifest has landed since, for the next ingestion to load."""
+    zones = _zones(args)
+    manifests = zones.landed(spark).selectExpr("object_key AS manifest_key", "modified_at")
+    late = zones.ledger(spark).read().join(manifests, "manifest_key").where("modified_at > requested_at")
+    delay = f"{seconds_between('requested_at', 'modified_at')} AS manifest_delay_s"
+    _summarize(replay_quarantine(zones, late.selectExpr("object_key", delay)))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,15 +104,29 @@ def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a folder of JSON Lines files to the curated table, and replace the heatmap beside it."""
-    curate(spark, args.source, args.curated, args.precision)
+    if args.typed_fields:
+        EvolvingTable(CuratedTable(spark, args.curated)).curate(read_lines(spark, args.source), args.precision)
+    else:
+        curate(spark, args.source, args.curated, args.precision)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the curated pings of some intersections through the index, and show the first or store them all."""
+    _deliver(look_up(CuratedTable(spark, args.curated), args.intersections), args)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove all pings of some devices from the curated table and its heatmap."""
+    erased = erase_devices(CuratedTable(spark, args.curated), args.devices, args.precision)
+    print(f"{erased.selectExpr('nvl(sum(erased_count), 0)').first()[0]} pings erased")
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of pings into the curated table by id, and into a running heatmap if one is named."""
     pings = _table(spark, args.pings, "pings")
-    upsert(CuratedTable(spark, args.curated), pings, args.precision)
+    upsert(CuratedTable(spark, args.curated), pings, args.precision, args.load_id)
     if args.heatmap:
-        RunningHeatmap(spark, args.heatmap, args.precision).merge(pings)
+        RunningHeatmap(spark, args.heatmap, args.precision).merge(pings, args.load_id)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +146,20 @@ def _trail(spark: SparkSession, args: argparse.Namespace) -> None:
     extend_trail(_table(spark, args.log, "access_log"), args.trail)
 
 
+def _seal(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery to the audit trail, and extend the chain of seals over its calls."""
+    SealedTrail(spark, args.trail, args.seals).extend(_table(spark, args.log, "access_log"), args.date)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the audit trail against its seals, and fail if any call is changed, missing or unsealed."""
+    faults = SealedTrail(spark, args.trail, args.seals).verify().where("status != 'intact'").orderBy("hour_start")
+    if count := faults.count():
+        faults.show(truncate=False)
+        raise SystemExit(f"{count} hours of the trail do not match their seals")
+    print("The trail is intact")
+
+
 def _policy_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge policy snapshots into the history of each key's policy."""
     snapshots, rules = _table(spark, args.snapshots, "policy_snapshots"), _table(spark, args.rules, "policy_rules")
@@ -122,11 +178,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of input tables, and show its first rows or store them all."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,10 +192,12 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, metavar="FOLDER")
         return options
 
-    once = command("ingest", _ingest, "landing", "quarantine", "curated")
-    once.add_argument("--requests", metavar="TABLE", help="Parquet table of requests (default: every landed archive)")
-    watching = command("watch", _watch, "landing", "quarantine", "curated")
-    for options in (once, watching):
+    zones = ("landing", "quarantine", "curated")
+    once, again = command("ingest", _ingest, *zones), command("resubmit", _resubmit, *zones)
+    for options in (once, again):
+        options.add_argument("--requests", metavar="TABLE", help="table of requests (default: every landed archive)")
+    watching = command("watch", _watch, *zones)
+    for options in (once, again, watching, command("replay", _replay, *zones)):
         options.add_argument("--staging-root", metavar="FOLDER", help="where staging/ lies (default: in landing)")
         options.add_argument("--control", metavar="FOLDER", help="ledger and alerts (default: <curated>_control)")
         options.add_argument("--bucket", default="landing", help="the landing folder's name in alerts")
@@ -151,14 +205,24 @@ def _parser() -> argparse.ArgumentParser:
 
     curating, merging = command("curate", _curate, "source", "curated"), command("upsert", _upsert, "pings", "curated")
     merging.add_argument("--heatmap", metavar="FOLDER")
-    for options in (once, watching, curating, merging):
+    merging.add_argument("--load-id", help="names the delivery, so that it counts once (default: a digest of its rows)")
+    curating.add_argument("--typed-fields", action="store_true", help="store undeclared fields as columns, not as JSON")
+    erasing = command("erase", _erase, "curated")
+    erasing.add_argument("devices", type=int, nargs="+", metavar="DEVICE_ID")
+    for options in (once, again, watching, curating, merging, erasing):
         options.add_argument("--precision", type=int, default=DEFAULT_PRECISION, help="decimals kept of a coordinate")
 
     command("compact", _compact, "curated")
     repair = command("repair", _repair, "curated")
     repair.add_argument("--feed-column", default="source_key", help="the column that tells which feed a row came in")
 
+    lookup = command("lookup", _lookup, "curated")
+    lookup.add_argument("intersections", nargs="+", metavar="INTERSECTION_ID")
+
     command("trail", _trail, "log", "trail")
+    sealing = command("seal", _seal, "log", "trail", "seals")
+    sealing.add_argument("--date", type=date.fromisoformat, help="the delivery's date, which its links record")
+    command("verify", _verify, "trail", "seals")
     command("policy-history", _policy_history, "snapshots", "rules", "history")
 
     streaming = command("stream", _stream, "input", "output", "checkpoint")
@@ -169,7 +233,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "data-dir")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="see the list command")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
+    for options in (query, lookup):
+        options.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
     commands.add_parser("list", help="List the queries and what they do.")
     return parser
 

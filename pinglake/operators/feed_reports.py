@@ -7,9 +7,7 @@ from pinglake.functions.documents import json_type
 from pinglake.functions.keys import agency_of, is_archive, is_manifest
 from pinglake.functions.times import seconds_between, utc_date
 from pinglake.operators.skew import lookup_join
-from pinglake.operators.validation import MANIFEST_KEY, accepted_archives, first_requests
-from pinglake.sources.archives import inspect_archives
-from pinglake.sources.objects import ObjectSource
+from pinglake.operators.validation import MANIFEST_KEY, accepted_archives, examine, first_requests
 from pinglake.sources.ping_json import with_fields
 from pinglake.workspace import materialize
 
@@ -47,10 +45,10 @@ def late_manifests(listing: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_counts(landing: ObjectSource, archives: DataFrame) -> DataFrame:
+def reconcile_counts(objects: DataFrame) -> DataFrame:
     """Compare each accepted, intact archive with the record count and the agency that its manifest declares."""
-    accepted = materialize(accepted_archives(landing, archives))
-    return accepted.join(inspect_archives(landing, accepted), "object_key").selectExpr(
+    accepted = accepted_archives(examine(objects, unzip=True, count_records=True)).select("*", "unzipped.*")
+    return accepted.where("file_count IS NOT NULL").selectExpr(
         "object_key",
         "file_count",
         "found_count",

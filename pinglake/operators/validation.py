@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from pinglake.functions.documents import as_integer, as_object, as_string, field, with_document
 from pinglake.functions.keys import copy_source, is_archive, sibling_manifest
 from pinglake.functions.text import literal
-from pinglake.sources.objects import ObjectSource
+from pinglake.session import use_all_cores
+from pinglake.sources.archives import STORAGE_FAULT, inspection
+from pinglake.sources.objects import ObjectFolder
+from pinglake.workspace import materialize
 
 MAX_MANIFEST_BYTES = 1_048_576
 
@@ -14,6 +17,7 @@ MAX_MANIFEST_BYTES = 1_048_576
 SUCCEEDED = "IngestionSucceeded"
 QUARANTINED = "ChecksumFailed"
 FAILED = "IngestionFailed"
+ALREADY_LOADED = "AlreadyLoaded"
 
 # The labels and alert texts that subscribers filter on.
 PIPELINE = "incident-ingest"
@@ -23,19 +27,31 @@ _QUARANTINE_MESSAGE = "File s3://%s/%s quarantined. Reason: %s. Expected MD5 %s,
 _FAILURE_SUBJECT = "Incident ingest FAILED"
 _FAILURE_MESSAGE = "Ingest failed for s3://%s/%s."
 
+# Each cause of a failed validation: the reason that it is quarantined for, if it is, and what to tell the sender.
+_CAUSES = {
+    "manifest_absent": ("manifest_read_error", "The manifest does not exist"),
+    "manifest_too_large": ("manifest_read_error", f"The manifest has more than {MAX_MANIFEST_BYTES} bytes"),
+    "manifest_not_json": ("manifest_read_error", "The manifest is not one JSON value in UTF-8"),
+    "manifest_not_object": (None, "The manifest is JSON, but no object"),
+    "manifest_missing_md5_field": ("manifest_missing_md5_field", "The manifest has no md5 text"),
+    "manifest_md5_not_hex": ("manifest_md5_not_hex", "The manifest's md5 is not 32 hexadecimal digits"),
+    "archive_absent": ("object_read_error", "The archive does not exist"),
+    "checksum_mismatch": ("checksum_mismatch", "The archive's MD5 is not the one in its manifest"),
+}
+
 MANIFEST_KEY = f"nvl(manifest_key, {sibling_manifest('object_key')})"
 """The manifest that a request names, or else the archive's sibling."""
 
 
-def check_manifests(source: ObjectSource, keys: DataFrame, max_bytes: int = MAX_MANIFEST_BYTES) -> DataFrame:
-    """Read the manifests named by ``keys.object_key`` and give each the first ``status`` that applies.
+def check_manifests(objects: DataFrame, *kept: str, max_bytes: int = MAX_MANIFEST_BYTES) -> DataFrame:
+    """Give each manifest (``object_key``, ``size_bytes``, ``content``) the first ``status`` that applies.
 
     The statuses are ``too_large``, ``not_json``, ``not_object``, ``missing_md5``, ``md5_not_hex`` and ``ok``. ``md5``
     is set only for ``ok``, in lower case. ``source_agency`` and ``record_count`` are set if they have the right type.
+    The columns ``kept`` are passed on.
     """
-    texts = source.contents(keys, max_bytes).selectExpr(
-        "object_key AS manifest_key", "size_bytes", "try_validate_utf8(CAST(content AS STRING)) AS text"
-    )
+    text = f"IF(size_bytes <= {max_bytes}, try_validate_utf8(CAST(content AS STRING)), NULL) AS text"
+    texts = objects.selectExpr("object_key AS manifest_key", "size_bytes", text, *kept)
     fields = with_document(texts, "text", "document").selectExpr(
         "*", f"translate({as_string(field('document', 'md5'))}, 'ABCDEF', 'abcdef') AS stated"
     )
@@ -54,9 +70,28 @@ def check_manifests(source: ObjectSource, keys: DataFrame, max_bytes: int = MAX_
         "IF(status = 'ok', stated, NULL) AS md5",
         f"{as_string(field('document', 'sourceAgency'))} AS source_agency",
         f"{as_integer(field('document', 'recordCount'))} AS record_count",
+        *kept,
     )
 
 
+def with_size(objects: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` to a table of objects with their ``content``."""
+    return objects.selectExpr("*", "bigint(octet_length(content)) AS size_bytes")
+
+
+def examine(objects: DataFrame, unzip: bool = False, count_records: bool = False) -> DataFrame:
+    """All that judging needs to know of a table of objects, from one scan, so that their bytes are never shuffled.
+
+    Each object gets the columns of ``check_manifests`` and its own ``content_md5``; with ``unzip``, also its
+    ``inspection`` as ``unzipped``.
+    """
+    facts = {"content_md5": F.md5("content")}
+    if unzip:
+        facts["unzipped"] = inspection(F.expr("IF(contains(content, X'504B0506'), content, NULL)"), count_records)
+    described = with_size(use_all_cores(objects.select("object_key", "content"))).withColumns(facts)
+    return materialize(check_manifests(described, *facts).withColumnRenamed("manifest_key", "object_key"))
+
+
 def first_requests(requests: DataFrame) -> DataFrame:
     """Each archive's earliest request, by time and then id. Later ones are repeats and change nothing."""
     earliest = F.expr(f"min(struct(requested_at, request_id, bucket, {MANIFEST_KEY} AS manifest_key)) AS earliest")
@@ -74,65 +109,103 @@ def requests_for(listing: DataFrame, bucket: str) -> DataFrame:
     )
 
 
-def validate(requests: DataFrame, landing: ObjectSource, archives: ObjectSource | None = None) -> DataFrame:
-    """Add a verdict to each request by comparing the archive's MD5 with the one in its manifest.
+def _with_manifests(requests: DataFrame, manifests: DataFrame, has_manifest: str) -> DataFrame:
+    read = manifests.selectExpr("manifest_key", "struct(status, md5, read_error) AS manifest")
+    joined = requests.join(read, "manifest_key", "left")
+    return joined.selectExpr(*requests.columns, f"IF({has_manifest}, manifest, NULL) AS manifest")
 
-    ``route`` is ``extract`` for a match, ``fatal`` for a manifest that is JSON but no object, and otherwise
-    ``quarantine``, with the first ``failure_reason`` that applies. Digests and size are filled once both files could
-    be read. Each file is read once, however many requests name it. Archives are looked for in ``archives``, if given.
-    """
-    requests = requests.withColumn("manifest_key", F.expr(MANIFEST_KEY))
-    manifests = check_manifests(landing, requests.selectExpr("manifest_key AS object_key").distinct())
-    digests = (archives or landing).digests(requests.select("object_key").distinct())
-    reason = """CASE
-        WHEN status IS NULL OR status IN ('too_large', 'not_json') THEN 'manifest_read_error'
-        WHEN status = 'not_object' THEN NULL
-        WHEN status = 'missing_md5' THEN 'manifest_missing_md5_field'
-        WHEN status = 'md5_not_hex' THEN 'manifest_md5_not_hex'
-        WHEN md5 IS NULL THEN 'object_read_error'
-        WHEN md5 != stated THEN 'checksum_mismatch'
-        ELSE ''
+
+def _judge(requests: DataFrame, digests: DataFrame, has_archive: str) -> DataFrame:
+    cause = f"""CASE
+        WHEN manifest IS NULL THEN 'manifest_absent'
+        WHEN manifest.read_error IS NOT NULL THEN '{STORAGE_FAULT}'
+        WHEN manifest.status = 'missing_md5' THEN 'manifest_missing_md5_field'
+        WHEN manifest.status != 'ok' THEN concat('manifest_', manifest.status)
+        WHEN NOT ({has_archive}) OR nvl(md5, read_error) IS NULL THEN 'archive_absent'
+        WHEN read_error IS NOT NULL THEN '{STORAGE_FAULT}'
+        WHEN md5 != manifest.md5 THEN 'checksum_mismatch'
     END"""
+    reasons, details = (
+        " ".join(f"WHEN '{name}' THEN {literal(texts[part])}" for name, texts in _CAUSES.items() if texts[part])
+        for part in range(2)
+    )
 
     def if_compared(value: str, blank: str) -> str:
         return f"CASE WHEN reason IN ('', 'checksum_mismatch') THEN {value} WHEN reason IS NOT NULL THEN {blank} END"
 
     return (
-        requests.join(manifests.selectExpr("manifest_key", "status", "md5 AS stated"), "manifest_key", "left")
-        .join(digests, "object_key", "left")
-        .selectExpr("*", f"{reason} AS reason")
+        requests.join(digests, "object_key", "left")
+        .selectExpr("*", f"{cause} AS cause")
+        .selectExpr("*", f"nvl2(cause, CASE cause {reasons} END, '') AS reason")
         .selectExpr(
-            *requests.columns,
+            *requests.drop("manifest").columns,
             "reason = '' AS checksum_valid",
             f"{if_compared('md5', literal(''))} AS computed_md5",
-            f"{if_compared('stated', literal(''))} AS expected_md5",
+            f"{if_compared('manifest.md5', literal(''))} AS expected_md5",
             f"{if_compared('size_bytes', '0')} AS size_bytes",
             f"{copy_source('bucket', 'object_key')} AS copy_source",
             "reason AS failure_reason",
             "CASE WHEN reason = '' THEN 'extract' WHEN reason IS NULL THEN 'fatal' ELSE 'quarantine' END AS route",
+            "cause",
+            f"CASE cause {details} ELSE nvl(manifest.read_error, read_error) END AS detail",
         )
     )
 
 
-def accepted_archives(landing: ObjectSource, archives: DataFrame) -> DataFrame:
-    """Those of ``archives`` that match their sibling manifest, with its ``source_agency`` and ``record_count``."""
-    sibling = sibling_manifest("object_key")
-    manifests = check_manifests(landing, archives.selectExpr(f"{sibling} AS object_key"))
-    digests = landing.digests(archives).where(is_archive("object_key"))
-    expected = digests.selectExpr("object_key", f"{sibling} AS manifest_key", "md5")
-    return expected.join(manifests, ["manifest_key", "md5"]).select("object_key", "source_agency", "record_count")
+def validate(
+    requests: DataFrame, landing: ObjectFolder, has_archive: str = "true", has_manifest: str = "true"
+) -> DataFrame:
+    """Add a verdict to each request by comparing the archive's MD5 with the one in its manifest.
 
+    ``route`` is ``extract`` for a match, ``fatal`` for a manifest that is JSON but no object or for a storage error,
+    and otherwise ``quarantine``, with the first ``failure_reason`` that applies. ``cause`` and ``detail`` say more.
+    Digests and size are filled once both files could be read. Each file is read once, however many requests name it,
+    and an archive only if its manifest is sound. A file counts as absent for a request that fails its SQL condition.
+    """
+    requests = requests.withColumn("manifest_key", F.expr(MANIFEST_KEY))
+    texts = landing.contents(requests.selectExpr("manifest_key AS object_key").distinct(), MAX_MANIFEST_BYTES)
+    requests = materialize(_with_manifests(requests, check_manifests(texts, "read_error"), has_manifest))
+    worth_hashing = requests.where(f"manifest.status = 'ok' AND {has_archive}").select("object_key").distinct()
+    return _judge(requests, landing.digests(worth_hashing), has_archive)
 
-def with_status(verdicts: DataFrame, intact: DataFrame) -> DataFrame:
-    """Add each feed's final ``status``. ``intact`` has ``object_key`` and ``file_count`` of the sound archives."""
-    status = f"CASE WHEN route = 'quarantine' THEN '{QUARANTINED}' WHEN file_count IS NULL THEN '{FAILED}' END"
-    return verdicts.join(intact, "object_key", "left").selectExpr("*", f"nvl({status}, '{SUCCEEDED}') AS status")
 
+def validate_examined(requests: DataFrame, examined: DataFrame) -> DataFrame:
+    """``validate`` against the result of ``examine``."""
+    readable = examined.selectExpr("*", "string(NULL) AS read_error")
+    requests = requests.withColumn("manifest_key", F.expr(MANIFEST_KEY))
+    requests = _with_manifests(requests, readable.withColumnRenamed("object_key", "manifest_key"), "true")
+    return _judge(requests, readable.selectExpr("object_key", "size_bytes", "content_md5 AS md5", "read_error"), "true")
+
+
+def accepted_archives(examined: DataFrame) -> DataFrame:
+    """The ``unzipped`` archives that match their sibling manifest, with its ``source_agency`` and ``record_count``."""
+    archives = examined.where(is_archive("object_key")).selectExpr(
+        "object_key", "unzipped", f"{sibling_manifest('object_key')} AS manifest_key", "content_md5 AS md5"
+    )
+    manifests = examined.selectExpr("object_key AS manifest_key", "md5", "source_agency", "record_count")
+    return archives.join(manifests, ["manifest_key", "md5"]).drop("manifest_key", "md5")
 
-def alerts_for(outcomes: DataFrame) -> DataFrame:
-    """One alert for each feed that did not succeed: a warning if it was quarantined, else an error."""
+
+def foresee_outcomes(requests: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each request's verdict and ``status`` as far as a table of objects tells, with nothing moved or loaded."""
+    examined = examine(objects, unzip=True)
+    status = f"""CASE
+        WHEN route = 'quarantine' THEN '{QUARANTINED}'
+        WHEN route = 'fatal' OR unzipped.file_count IS NULL THEN '{FAILED}'
+        ELSE '{SUCCEEDED}'
+    END"""
+    verdicts = validate_examined(requests, examined)
+    verdicts = verdicts.join(examined.select("object_key", "unzipped"), "object_key", "left")
+    return verdicts.withColumn("status", F.expr(status)).drop("unzipped")
+
+
+def alerts_for(outcomes: DataFrame, *kept: str) -> DataFrame:
+    """One alert for each feed that did not succeed: a warning if it was quarantined, else an error.
+
+    The columns ``kept`` are passed on.
+    """
     details = "bucket, object_key, failure_reason, expected_md5, computed_md5"
-    return outcomes.where(f"status != '{SUCCEEDED}'").selectExpr(
+    return outcomes.where(f"status IN ('{QUARANTINED}', '{FAILED}')").selectExpr(
         "object_key",
         f"IF(status = '{FAILED}', 'error', 'warning') AS severity",
         f"IF(status = '{FAILED}', 'fatal', 'quarantine') AS failure_mode",
@@ -143,4 +216,5 @@ def alerts_for(outcomes: DataFrame) -> DataFrame:
             format_string('{_QUARANTINE_MESSAGE}', {details})
         ) AS message""",
         f"'{PIPELINE}' AS pipeline",
+        *kept,
     )

@@ -1,21 +1,24 @@
 """Applying deliveries in which pings come again, perhaps corrected: to the curated table and to a running heatmap.
 
 A ping is known by its ``ping_id``, and its latest version counts. Rows without an id cannot be matched and all count.
+A delivery that comes again is recognised by its ``load_id``, which by default is a digest of all its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps, rounded
+from pinglake.operators.skew import lookup_join
 from pinglake.plans.curate import curated_rows
-from pinglake.sources.curated import CuratedTable, partitions_of
+from pinglake.sources.curated import PARTITION_ID, CuratedTable
+from pinglake.sources.files import Folder
+from pinglake.sources.partition_index import PartitionIndex
 from pinglake.sources.stored import KeyedTable
 from pinglake.workspace import materialize, scratch_scope
 
 # Of a ping's versions, the greatest by these columns counts; nulls are lowest.
 VERSION_ORDER = ("received_at", "event_ts", "lat", "lon", "intersection_id", "region")
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
-_IDENTITY = ["_id", "_digest"]
 
 
 def latest_versions(pings: DataFrame) -> DataFrame:
@@ -34,49 +37,57 @@ def _coarse(version: str, precision: int) -> str:
     return f"struct({', '.join(f'{value} AS {column}' for column, value in values.items())})"
 
 
-def _identity(coarse_version: str) -> list[str]:
-    """The ``_IDENTITY`` columns: a ping's id or, to recognise a row without one if it is merged again, a digest."""
-    text = f"to_json({coarse_version}, map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC'))"
-    return ["nvl(ping_id, 0) AS _id", f"IF(ping_id IS NULL, sha2({text}, 256), '') AS _digest"]
+def delivery_digest(pings: DataFrame) -> str:
+    """A name for exactly these rows, whatever their order."""
+    row_hash = F.xxhash64(*pings.columns, *(F.isnull(name) for name in pings.columns)).cast("decimal(20)")
+    count, total = pings.select(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
 @scratch_scope()
-def upsert(table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECISION) -> None:
+def upsert(
+    table: CuratedTable, pings: DataFrame, precision: int = DEFAULT_PRECISION, load_id: str | None = None
+) -> None:
     """Merge a delivery into the curated table by ``ping_id``. Merging it again changes nothing.
 
-    Of the table's history only the ids are read. Only partitions that lose a replaced row are rewritten; those that
-    merely gain rows are appended to, so one late ping does not cost a whole old partition.
+    An index of ids names the partitions that hold earlier versions, and no others are listed or read. Only those that
+    lose a row are rewritten. Rows for all others are written once, so one late ping does not cost an old partition.
     """
-    delivery = curated_rows(latest_versions(pings), precision)
     table.recover()
-    if not table.exists():
-        table.replace([], delivery)
+    load_id = load_id or delivery_digest(pings)
+    if table.has_load(load_id):
         return
+    ids, delivery = PartitionIndex(table, "ping_id"), materialize(curated_rows(latest_versions(pings), precision))
+    stored = table.read(ids.partitions_holding(delivery)) if table.exists() else delivery.limit(0)
 
-    # A stored row can stand against the delivery only if it arrived no earlier. Parquet statistics skip the others.
-    stored, earliest = table.read(), pings.selectExpr("nvl(unix_micros(min(received_at)), 0)").first()[0]
-    rivals = stored.where(f"received_at >= timestamp_micros({earliest})").selectExpr(
-        *_identity(_VERSION), f"{_VERSION} AS _rival"
-    )
-    contested = delivery.selectExpr("*", *_identity(_VERSION)).join(rivals.distinct(), _IDENTITY, "left")
-    winners = materialize(contested.where(f"_rival IS NULL OR {_VERSION} > _rival").select(*delivery.columns))
-    if not winners.isEmpty():
-        losing = partitions_of(stored.join(winners, "ping_id", "left_semi"))
-        kept = table.read(losing).join(winners, "ping_id", "left_anti")
-        table.replace(losing, kept.unionByName(winners, allowMissingColumns=True))
+    rivals = stored.selectExpr("ping_id", f"{_VERSION} AS _rival", f"{PARTITION_ID} AS _partition")
+    contests = rivals.join(delivery.selectExpr("ping_id", f"{_VERSION} AS _own"), "ping_id").groupBy("ping_id")
+    contests = materialize(contests.agg(F.expr("every(_own > _rival) AS won"), F.expr("collect_set(_partition) AS at")))
+    winners = delivery.join(contests.where("NOT won"), "ping_id", "left_anti")
+    losing = materialize(contests.where("won").selectExpr("explode(at) AS _partition").distinct())
+
+    placed = winners.selectExpr("*", f"{PARTITION_ID} AS _partition")
+    inside, outside = (lookup_join(placed, losing, ["_partition"], how) for how in ("left_semi", "left_anti"))
+    partitions = [row[0] for row in losing.collect()]
+    kept = table.read(partitions).join(contests.where("won"), "ping_id", "left_anti") if partitions else stored.limit(0)
+    with ids.adding(winners):
+        rewritten = kept.unionByName(inside.drop("_partition"), allowMissingColumns=True)
+        table.replace(partitions, rewritten, outside.drop("_partition"), load_id)
 
 
 class RunningHeatmap:
     """A heatmap of all history that each delivery adjusts, adding new versions and taking back the ones they replace.
 
     It keeps two tables under ``location``: the heatmap, with exact integer sums beside each centroid so that
-    subtraction leaves no residue, and the coarsened version of each ping that is currently counted. A merge takes
-    effect with its heatmap write; if it stops earlier, it is simply made again.
+    subtraction leaves no residue, and the coarsened version of each ping that is currently counted. A merge
+    reads only the ranges of ids that it touches, and takes effect with its heatmap write; if it stops earlier, it is
+    simply made again.
     """
 
     def __init__(self, spark: SparkSession, location: str, precision: int = DEFAULT_PRECISION):
         self._precision = precision
-        self._counted = KeyedTable(spark, f"{location}/counted", _IDENTITY)
+        self._counted = KeyedTable(spark, f"{location}/counted", ["ping_id"], clustered=True)
+        self._loads = Folder(f"{location}/loads")
         self._heatmap = KeyedTable(spark, f"{location}/heatmap", ["intersection_id"])
 
     def read(self) -> DataFrame:
@@ -84,30 +95,37 @@ class RunningHeatmap:
         rows = self._heatmap.read().where("ping_count > 0")
         return rows.select("intersection_id", "ping_count", "centroid_lat", "centroid_lon")
 
-    def merge(self, pings: DataFrame) -> None:
+    def merge(self, pings: DataFrame, load_id: str | None = None) -> None:
         """Apply one delivery. Applying it again changes nothing."""
-        version = self._heatmap.next_version()
-        changes = self._counted.merge(self._changes(pings, version), version)
-        self._heatmap.merge(self._totals(changes, version), version)
+        version, load_id = self._heatmap.next_version(), load_id or delivery_digest(pings)
+        if self._has_applied(load_id, version):
+            return
+        self._loads.write(f"by_version/{version}", load_id.encode())
+        self._loads.write(f"by_id/{load_id}", str(version).encode())
+        changes = self._counted.merge(self._changes(pings.where("ping_id IS NOT NULL"), version), version)
+        signed = changes.selectExpr("stack(2, ping, 1L, replaced, -1L) AS (ping, weight)")
+        unmatched = pings.where("ping_id IS NULL").selectExpr(_coarse(_VERSION, self._precision), "1L")
+        self._heatmap.merge(self._totals(signed.union(unmatched), version), version)
+
+    def _has_applied(self, load_id: str, version: int) -> bool:
+        """Whether the load claimed an earlier version, and no other load took that over after a crash."""
+        claimed = int(self._loads.read(f"by_id/{load_id}")) if self._loads.exists(f"by_id/{load_id}") else version
+        return claimed < version and self._loads.read(f"by_version/{claimed}").decode() == load_id
 
     def _changes(self, pings: DataFrame, version: int) -> DataFrame:
-        """Each ``ping`` that is new or newer than the one it has ``replaced``, and how many ``copies`` of it count."""
-        identity = _identity(_coarse(_VERSION, self._precision))
-        candidates = pings.selectExpr(*identity, f"{_VERSION} AS ping", "true AS is_new")
+        """Each ``ping`` that is new, or newer than the one it has ``replaced``."""
+        candidates = pings.selectExpr("ping_id", f"{_VERSION} AS ping", "true AS is_new")
         if version > 0:
-            counted = self._counted.read(among=candidates.select(*_IDENTITY), before=version)
-            candidates = candidates.union(counted.selectExpr(*_IDENTITY, "ping", "false AS is_new"))
-        latest = candidates.groupBy(*_IDENTITY).agg(
-            F.expr("max(IF(is_new, ping, NULL)) AS exact"),
-            F.expr("max(IF(is_new, NULL, ping)) AS replaced"),
-            F.expr("IF(_digest = '', 1, count_if(is_new)) AS copies"),
+            counted = self._counted.read(among=pings.select("ping_id"), before=version)
+            candidates = candidates.union(counted.selectExpr("ping_id", "ping", "false AS is_new"))
+        latest = candidates.groupBy("ping_id").agg(
+            F.expr("max(IF(is_new, ping, NULL)) AS exact"), F.expr("max(IF(is_new, NULL, ping)) AS replaced")
         )
-        coarse = latest.selectExpr(*_IDENTITY, f"{_coarse('exact', self._precision)} AS ping", "replaced", "copies")
+        coarse = latest.selectExpr("ping_id", f"{_coarse('exact', self._precision)} AS ping", "replaced")
         return coarse.where("replaced IS NULL OR ping > replaced")
 
-    def _totals(self, changes: DataFrame, version: int) -> DataFrame:
-        """The new heatmap rows of the intersections that gain or lose a ping."""
-        signed = changes.selectExpr("stack(2, ping, copies, replaced, -copies) AS (ping, weight)")
+    def _totals(self, signed: DataFrame, version: int) -> DataFrame:
+        """The new heatmap rows of the intersections that gain or lose a ``ping``, by the sign of its ``weight``."""
         deltas = signed.where("ping IS NOT NULL").selectExpr(
             "ping.intersection_id", "weight AS ping_count", *self._terms("lat"), *self._terms("lon")
         )

@@ -1,5 +1,7 @@
 """The curation job: coarsen pings, append them to the curated table and replace the heatmap beside it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.geo import DEFAULT_PRECISION
@@ -37,13 +39,18 @@ def write_heatmap(rows: DataFrame, target: str) -> DataFrame:
 
 
 def curate(
-    spark: SparkSession, source: str, target: str, precision: int = DEFAULT_PRECISION, file_filter: str = "true"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    precision: int = DEFAULT_PRECISION,
+    file_filter: str = "true",
+    folder_filter: Callable[[str], bool] | None = None,
 ) -> None:
     """Curate the JSON Lines files under ``source`` into the table ``target``, parsing each line once.
 
-    The curated table accumulates, while the heatmap shows this run alone. ``file_filter`` is a SQL condition on
-    ``file_key``, the path below ``source``.
+    The curated table accumulates, while the heatmap shows this run alone. The filters are those of ``read_lines``.
     """
-    with cached(curated_lines(read_lines(spark, source, file_filter), "file_key", precision)) as rows:
+    lines = read_lines(spark, source, file_filter, folder_filter)
+    with cached(curated_lines(lines, "file_key", precision)) as rows:
         CuratedTable(spark, target).append(rows)
         write_heatmap(heatmap(rows, precision), target)

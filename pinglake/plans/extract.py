@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinglake.functions.keys import is_archive
-from pinglake.operators.validation import accepted_archives
-from pinglake.sources.archives import extract_archives, summarize_extraction
+from pinglake.operators.validation import requests_for, validate
+from pinglake.sources.archives import STORAGE_FAULT, extract_archives, summarize_extraction
 from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.parquet import save_attempt
@@ -14,11 +13,13 @@ from pinglake.workspace import materialize
 def unpack_accepted(spark: SparkSession, landing: str, staging_root: str) -> tuple[DataFrame, DataFrame]:
     """Unpack every archive that matches its sibling manifest to ``<staging_root>/staging/``.
 
-    Returns two tables, which are stored beside that folder: the extraction, from which damaged archives and staged
+    Returns two tables, which are stored beside that folder: the extraction, from which failed archives and staged
     lines can be read, and a report of each intact archive's prefix and file count.
     """
     source = ObjectFolder(spark, landing)
-    accepted = accepted_archives(source, materialize(source.listing().where(is_archive("object_key"))))
+    verdicts = materialize(validate(materialize(requests_for(source.listing(), "landing")), source))
+    extraction = extract_archives(source, verdicts.where("route = 'extract'"), staging_root)
+    unread = verdicts.where(f"cause = '{STORAGE_FAULT}'").selectExpr("object_key", "true AS failed", "cause", "detail")
     root = Folder(staging_root)
-    extraction = save_attempt(extract_archives(source, accepted, staging_root), root.child("extractions"))
+    extraction = save_attempt(extraction.unionByName(unread, allowMissingColumns=True), root.child("extractions"))
     return extraction, save_attempt(summarize_extraction(extraction), root.child("reports"))

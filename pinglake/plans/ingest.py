@@ -9,6 +9,8 @@ begins, and each feed is loaded, quarantined and reported exactly once. Runs on
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,19 @@ from pinglake.functions.geo import DEFAULT_PRECISION
 from pinglake.functions.keys import STAGING_FOLDER
 from pinglake.operators.heatmaps import heatmap
 from pinglake.operators.validation import (
+    ALREADY_LOADED,
+    FAILED,
     QUARANTINE_TAGS,
     QUARANTINED,
+    SUCCEEDED,
     alerts_for,
     first_requests,
     validate,
-    with_status,
 )
-from pinglake.plans.curate import curated_lines, write_heatmap
+from pinglake.plans.curate import curated_lines, heatmap_location, write_heatmap
 from pinglake.session import cached
-from pinglake.sources.archives import extract_archives, read_extracted_lines, summarize_extraction
-from pinglake.sources.curated import CuratedTable
+from pinglake.sources.archives import STORAGE_FAULT, extract_archives, read_extracted_lines, summarize_extraction
+from pinglake.sources.curated import CuratedTable, WriteCheck
 from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.parquet import last_attempt, save_attempt
@@ -36,15 +40,15 @@ from pinglake.workspace import Evictor, materialize, scratch_scope
 RELEASED = "released"
 """The ledger status of a feed that has been returned from quarantine. The next request for it is served again."""
 
+REQUEST_COLUMNS = ("object_key", "request_id", "requested_at", "bucket", "manifest_key")
+
 _ALERT_SCHEMA = """
     object_key STRING, severity STRING, failure_mode STRING, subject STRING, message STRING, pipeline STRING,
-    run_no INT"""
+    attempt_no INT"""
 _LABEL_SCHEMA = """
     object_key STRING, quarantine_reason STRING, expected_md5 STRING, computed_md5 STRING, tags STRING,
     stored_bytes BIGINT, stored_md5 STRING, run_no INT"""
-# A released feed can fail again in a later run, and must then be copied and reported again.
-_ONCE_PER_RUN = ("object_key", "run_no")
-_REQUEST_COLUMNS = ("object_key", "request_id", "requested_at", "bucket", "manifest_key")
+_WRITE_FAILURES = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,8 @@ class Zones:
     """Where the lake keeps things.
 
     Archives are unpacked to ``staging/`` under ``staging_root``, by default the landing folder. The ledger, the alerts
-    and the state of runs lie under ``control``, by default ``<curated>_control``.
+    and the state of runs lie under ``control``, by default ``<curated>_control``. The curated store refuses writes that
+    fail ``curated_check``.
     """
 
     landing: str
@@ -60,27 +65,40 @@ class Zones:
     curated: str
     staging_root: str | None = None
     control: str | None = None
+    curated_check: WriteCheck | None = None
+
+    def landed(self, spark: SparkSession) -> DataFrame:
+        """A listing of the landing folder, without the unpacked members if staging lies there."""
+        holds_staging = self.staging_root in (None, self.landing)
+        return ObjectFolder(spark, self.landing).listing(without=STAGING_FOLDER if holds_staging else None)
+
+    def objects(self, spark: SparkSession) -> ObjectFolder:
+        """The files that have landed, also those that have since been moved to quarantine."""
+        return ObjectFolder(spark, self.landing, self.quarantine)
 
-    @property
-    def unpacked_prefix(self) -> str | None:
-        """The part of the landing folder that holds unpacked members rather than feeds, if staging lies there."""
-        return f"{STAGING_FOLDER}/" if self.staging_root in (None, self.landing) else None
+    def table(self, spark: SparkSession) -> CuratedTable:
+        """The curated table."""
+        return CuratedTable(spark, self.curated, check=self.curated_check)
 
     def control_path(self, name: str) -> str:
         """The location of one piece of the job's own state."""
         return f"{self.control or self.curated.rstrip('/') + '_control'}/{name}"
 
     def ledger(self, spark: SparkSession) -> KeyedTable:
-        """One row per feed with its request and its outcome."""
-        return KeyedTable(spark, self.control_path("ledger"), ["object_key"])
+        """One row per feed with its request and outcome, and a failure's ``failed_step``, ``cause`` and ``detail``."""
+        return KeyedTable(spark, self.control_path("ledger"), ["object_key"], clustered=True)
+
+    def attempts(self, spark: SparkSession) -> KeyedTable:
+        """The ledger's history: one row, which never changes, for each time that a feed was judged."""
+        return KeyedTable(spark, self.control_path("attempts"), ["object_key", "attempt_no"], clustered=True)
 
     def alerts(self, spark: SparkSession) -> AppendOnlyTable:
         """One row for each time that a feed was quarantined or failed."""
-        return AppendOnlyTable(spark, self.control_path("alerts"), _ALERT_SCHEMA, _ONCE_PER_RUN)
+        return AppendOnlyTable(spark, self.control_path("alerts"), _ALERT_SCHEMA, ["object_key", "attempt_no"])
 
     def quarantine_labels(self, spark: SparkSession) -> AppendOnlyTable:
-        """The reason, digests and tags of each rejected archive, kept in the quarantine folder."""
-        return AppendOnlyTable(spark, f"{self.quarantine}/_meta/labels", _LABEL_SCHEMA, _ONCE_PER_RUN)
+        """The reason, digests and tags of an archive, for each run that rejected it, kept in the quarantine folder."""
+        return AppendOnlyTable(spark, f"{self.quarantine}/_meta/labels", _LABEL_SCHEMA, ["object_key", "run_no"])
 
 
 def quarantine(zones: Zones, verdicts: DataFrame, evict: Evictor | None = None, run_no: int = 0) -> None:
@@ -93,7 +111,7 @@ def quarantine(zones: Zones, verdicts: DataFrame, evict: Evictor | None = None,
     rejected = verdicts.where("route = 'quarantine'").selectExpr(
         "object_key", "failure_reason AS quarantine_reason", "expected_md5", "computed_md5", f"{run_no} AS run_no"
     )
-    copies = ObjectFolder(spark, zones.landing).copy_to(labels.missing(rejected), zones.quarantine)
+    copies = zones.objects(spark).copy_to(labels.missing(rejected), zones.quarantine)
     labels.add(
         rejected.join(copies, "object_key", "left").selectExpr(
             *rejected.columns, f"'{QUARANTINE_TAGS}' AS tags", "size_bytes AS stored_bytes", "md5 AS stored_md5"
@@ -103,13 +121,21 @@ def quarantine(zones: Zones, verdicts: DataFrame, evict: Evictor | None = None,
         evict(labels.read().where(f"run_no = {run_no} AND stored_md5 IS NOT NULL").select("object_key"))
 
 
-def raise_alerts(zones: Zones, outcomes: DataFrame, run_no: int = 0) -> None:
-    """Append an alert for each feed that did not succeed, unless this run has raised it already."""
-    zones.alerts(outcomes.sparkSession).add(alerts_for(outcomes).selectExpr("*", f"{run_no} AS run_no"))
+def raise_alerts(zones: Zones, outcomes: DataFrame) -> None:
+    """Append an alert for each attempt that failed, unless it has been raised already."""
+    zones.alerts(outcomes.sparkSession).add(alerts_for(outcomes, "attempt_no"))
+
+
+def _last_attempts(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("object_key").agg(F.max_by(F.struct("*"), "attempt_no").alias("last")).select("last.*")
 
 
 class IngestRun:
-    """One batch of judged feeds on its way into the lake. Its number is the ledger version that it will write."""
+    """One batch of judged attempts on its way into the lake. Its number is the ledger version that it will write.
+
+    An attempt has the ``REQUEST_COLUMNS``, its ``attempt_no`` for that feed and its time ``attempted_at``. It says
+    whether by then the feed ``has_archive`` and ``has_manifest``, and whether it was ``loaded_before`` this run.
+    """
 
     def __init__(self, zones: Zones, number: int, verdicts: DataFrame, precision: int):
         self._spark = verdicts.sparkSession
@@ -132,59 +158,141 @@ class IngestRun:
 
     @classmethod
     def begin(cls, zones: Zones, requests: DataFrame, precision: int = DEFAULT_PRECISION) -> "IngestRun | None":
-        """Judge the requested feeds that the ledger does not hold yet; None if there are none."""
-        spark = requests.sparkSession
+        """Judge the requested feeds that the ledger has not settled, and those that last met a storage error."""
+        ledger = zones.ledger(requests.sparkSession)
+        pending = first_requests(requests).selectExpr("*", "1 AS attempt_no")
+        if number := ledger.next_version():
+            # Every run takes up all such feeds, so those that are left are among the last run's.
+            unread = ledger.changes(number - 1).where(f"cause = '{STORAGE_FAULT}'").select(*REQUEST_COLUMNS)
+            asked = materialize(first_requests(unread.unionByName(requests.select(*REQUEST_COLUMNS))))
+            known = ledger.read(among=asked.select("object_key")).select("object_key", "status", "cause", "attempt_no")
+            pending = (
+                asked.join(known, "object_key", "left")
+                .where(f"status IS NULL OR status = '{RELEASED}' OR cause = '{STORAGE_FAULT}'")
+                .selectExpr(*REQUEST_COLUMNS, "nvl(attempt_no, 0) + 1 AS attempt_no")
+            )
+        as_it_is = "true AS has_archive", "true AS has_manifest", "false AS loaded_before"
+        return cls.judge(zones, pending.selectExpr("*", "requested_at AS attempted_at", *as_it_is), precision)
+
+    @classmethod
+    def judge(cls, zones: Zones, attempts: DataFrame, precision: int = DEFAULT_PRECISION) -> "IngestRun | None":
+        """Begin a run with the verdicts on ``attempts``; None if there are none and the ledger exists."""
+        spark = attempts.sparkSession
         if cls.interrupted(spark, zones):
             raise RuntimeError("An interrupted run must be finished before the next begins")
-        ledger = zones.ledger(spark)
-        number = ledger.next_version()
-        pending = materialize(first_requests(requests))
-        if number > 0:
-            settled = ledger.read(among=pending.select("object_key")).where(f"status != '{RELEASED}'")
-            pending = materialize(pending.join(settled, "object_key", "left_anti"))
-            if pending.isEmpty():
-                return None
+        number, attempts = zones.ledger(spark).next_version(), materialize(attempts)
+        if number > 0 and attempts.isEmpty():
+            return None
         state = cls._state(zones, number)
         state.write("precision", str(precision).encode())
-        verdicts = validate(pending, ObjectFolder(spark, zones.landing))
+        verdicts = validate(attempts, zones.objects(spark), "has_archive AND NOT loaded_before", "has_manifest")
         return cls(zones, number, save_attempt(verdicts, state.child("verdicts")), precision)
 
-    def load(self, evict: Evictor | None = None) -> DataFrame:
-        """Write the quarantine, staging, curated table, heatmap and alerts. Returns each feed's outcome."""
-        zones, precision = self._zones, self._precision
-        quarantine(zones, self._verdicts, evict, self._number)
-
-        staging = zones.staging_root or zones.landing
-        extraction = self._extract(staging)
-        with cached(curated_lines(read_extracted_lines(extraction, staging), "object_key", precision)) as rows:
-            CuratedTable(self._spark, zones.curated).append_once(rows, f"ingest-{self._number}")
-            write_heatmap(heatmap(rows, precision), zones.curated)
-            counts = rows.groupBy(F.col("source_key").alias("object_key")).agg(F.expr("count(*) AS ping_count"))
-            outcomes = with_status(self._verdicts, summarize_extraction(extraction)).join(counts, "object_key", "left")
-            outcomes = materialize(outcomes)
-
-        raise_alerts(zones, outcomes, self._number)
+    def load(self, evict: Evictor | None = None, release: Evictor | None = None) -> DataFrame:
+        """Write staging, the curated table, the heatmap, the quarantine and alerts. Returns each attempt's outcome.
+
+        ``evict`` gets the rejects once they are in quarantine. A feed that loads at a later attempt is put back into
+        landing, and ``release`` gets it.
+        """
+        zones = self._zones
+        valid = self._verdicts.where("route = 'extract'").groupBy("object_key")
+        valid = valid.agg(F.expr("min(attempt_no) AS first_valid"), F.expr("max(size_bytes) AS size_bytes"))
+        outcomes = materialize(self._outcomes(valid.drop("size_bytes").join(self._load_feeds(valid), "object_key")))
+
+        rejects = _last_attempts(outcomes.where(f"status IN ('{QUARANTINED}', '{SUCCEEDED}')"))
+        quarantine(zones, rejects, evict, self._number)
+        recovered = outcomes.where(f"status = '{SUCCEEDED}' AND attempt_no > 1")
+        if self._number > 0 and not recovered.isEmpty():
+            returned = materialize(zones.objects(self._spark).copy_to(recovered, zones.landing, replace=False))
+            if release:
+                release(returned.where("md5 IS NOT NULL").select("object_key"))
+        raise_alerts(zones, outcomes)
         return outcomes
 
     def close(self, outcomes: DataFrame) -> None:
         """Enter the outcomes in the ledger, which ends the run."""
-        entries = outcomes.selectExpr(
-            *_REQUEST_COLUMNS,
-            "status",
-            f"IF(status = '{QUARANTINED}', failure_reason, NULL) AS failure_reason",
-            "extracted_prefix",
-            "file_count",
-            "nvl(ping_count, 0) AS ping_count",
-            "double(NULL) AS manifest_delay_s",
+        ledger, entries = self._zones.ledger(self._spark), outcomes.drop("expected_md5", "computed_md5")
+        self._zones.attempts(self._spark).merge(entries)
+        _enter(ledger, _last_attempts(entries.where(f"status != '{ALREADY_LOADED}'")), self._number)
+
+    def _load_feeds(self, feeds: DataFrame) -> DataFrame:
+        """Unpack and curate the feeds. Gives each one's ``fault``, or else its prefix and its counts."""
+        zones, precision = self._zones, self._precision
+        staging, done = zones.staging_root or zones.landing, self._state(zones, self._number).child("extraction")
+        if stored := last_attempt(done):
+            extraction = self._spark.read.parquet(stored)
+        else:
+            extraction = save_attempt(extract_archives(zones.objects(self._spark), feeds, staging), done)
+
+        faults = extraction.where("failed").selectExpr("object_key", "array('extract', cause, detail) AS fault")
+        loaded = summarize_extraction(extraction)
+        with cached(curated_lines(read_extracted_lines(extraction, staging), "object_key", precision)) as rows:
+            if (refused := self._append(rows)) is not None:
+                rows = rows.join(refused, "source_key", "left_anti")
+                faults = faults.union(refused.selectExpr("source_key", "array('curate', 'write_refused', detail)"))
+                loaded = loaded.join(faults, "object_key", "left_anti")
+            counts = rows.groupBy(F.col("source_key").alias("object_key")).agg(F.expr("count(*) AS ping_count"))
+            loaded = materialize(loaded.join(counts, "object_key", "left"))
+            if not (Folder(heatmap_location(zones.curated)).exists("_SUCCESS") and loaded.isEmpty()):
+                write_heatmap(heatmap(rows, precision), zones.curated)
+        return loaded.unionByName(faults, allowMissingColumns=True)
+
+    def _append(self, rows: DataFrame) -> DataFrame | None:
+        """Write all rows at once. If that fails, find the feeds that the store refuses, and write all others.
+
+        Returns those feeds, if there was a failure. One that no feed is to blame for ends the run, to be resumed.
+        """
+        table, load_id = self._zones.table(self._spark), f"ingest-{self._number}"
+        found = self._state(self._zones, self._number).child("refusals")
+        if not last_attempt(found):
+            try:
+                table.append_once(rows, load_id)
+                return None
+            except _WRITE_FAILURES:
+                save_attempt(table.refusals(rows, "source_key"), found)
+        refused = self._spark.read.parquet(last_attempt(found))
+        table.append_once(rows.join(refused, "source_key", "left_anti"), load_id)
+        return refused
+
+    def _outcomes(self, loads: DataFrame) -> DataFrame:
+        status = f"""CASE
+            WHEN loaded_before OR (fault IS NULL AND attempt_no > first_valid) THEN '{ALREADY_LOADED}'
+            WHEN route = 'quarantine' THEN '{QUARANTINED}'
+            WHEN route = 'fatal' OR fault IS NOT NULL THEN '{FAILED}'
+            ELSE '{SUCCEEDED}'
+        END"""
+        own_fault = f"""CASE
+            WHEN status = '{ALREADY_LOADED}' THEN NULL
+            WHEN route = 'extract' THEN fault
+            ELSE array('validate', cause, detail)
+        END"""
+        return (
+            self._verdicts.join(loads, "object_key", "left")
+            .withColumn("status", F.expr(status))
+            .withColumn("fault", F.expr(own_fault))
+            .selectExpr(
+                *REQUEST_COLUMNS,
+                "attempt_no",
+                "attempted_at",
+                f"IF(status = '{ALREADY_LOADED}', NULL, route) AS route",
+                "status",
+                f"IF(status = '{QUARANTINED}', failure_reason, NULL) AS failure_reason",
+                *(f"fault[{place}] AS {name}" for place, name in enumerate(("failed_step", "cause", "detail"))),
+                *(f"IF(status = '{SUCCEEDED}', {name}, NULL) AS {name}" for name in ("extracted_prefix", "file_count")),
+                f"IF(status = '{SUCCEEDED}', nvl(ping_count, 0), 0) AS ping_count",
+                "double(NULL) AS manifest_delay_s",
+                "expected_md5",
+                "computed_md5",
+            )
         )
-        self._zones.ledger(self._spark).merge(entries, self._number)
 
-    def _extract(self, staging: str) -> DataFrame:
-        state = self._state(self._zones, self._number).child("extraction")
-        if done := last_attempt(state):
-            return self._spark.read.parquet(done)
-        landing = ObjectFolder(self._spark, self._zones.landing)
-        return save_attempt(extract_archives(landing, self._verdicts.where("route = 'extract'"), staging), state)
+
+def _enter(ledger: KeyedTable, entries: DataFrame, version: int) -> None:
+    """Merge ``entries``, and repeat the other feeds that await a retry, so that the last version has all of them."""
+    if version > 0:
+        unread = ledger.changes(version - 1).where(f"cause = '{STORAGE_FAULT}'")
+        entries = entries.unionByName(unread.join(entries, "object_key", "left_anti"))
+    ledger.merge(entries, version)
 
 
 @scratch_scope()
@@ -194,6 +302,7 @@ def ingest(
     """Finish an interrupted run, ingest the requested feeds that are new, and return the ledger.
 
     The job itself deletes nothing from the landing folder. To move rejects out rather than copy them, pass ``evict``.
+    A run that loads no feed leaves the heatmap as it is.
     """
     spark = requests.sparkSession
     if run := IngestRun.interrupted(spark, zones):
@@ -216,22 +325,20 @@ def replay_quarantine(zones: Zones, late: DataFrame, evict: Evictor | None = Non
     ledger = zones.ledger(spark)
     keys = late.select("object_key")
     held = ledger.read(among=keys).where(f"status = '{QUARANTINED}' AND failure_reason = 'manifest_read_error'")
-    held = materialize(held.select(*_REQUEST_COLUMNS).join(late.select("object_key", "manifest_delay_s"), "object_key"))
+    columns, delays = held.columns, late.select("object_key", "manifest_delay_s")
+    held = held.drop("route", "failure_reason", "cause", "detail", "manifest_delay_s")
+    held = materialize(held.join(delays, "object_key"))
 
     if not held.isEmpty():
-        in_quarantine = ObjectFolder(spark, zones.quarantine)
-        verdicts = materialize(validate(held, ObjectFolder(spark, zones.landing), archives=in_quarantine))
-        returned = in_quarantine.copy_to(verdicts.where("route = 'extract'"), zones.landing)
-        entries = verdicts.join(returned.select("object_key", "md5"), "object_key", "left").selectExpr(
-            *_REQUEST_COLUMNS,
-            f"IF(route = 'quarantine', 'still_quarantined', nvl2(md5, '{RELEASED}', 'failed')) AS status",
-            "failure_reason",
-            "string(NULL) AS extracted_prefix",
-            "bigint(NULL) AS file_count",
-            "0L AS ping_count",
-            "manifest_delay_s",
-        )
-        ledger.merge(entries)
+        objects = zones.objects(spark)
+        verdicts = materialize(validate(held, objects))
+        returned = objects.copy_to(verdicts.where("route = 'extract'"), zones.landing, replace=False)
+        changes = {
+            "status": F.expr(f"IF(route = 'quarantine', 'still_quarantined', nvl2(md5, '{RELEASED}', 'failed'))"),
+            "failed_step": F.expr("nvl2(cause, 'validate', NULL)"),
+        }
+        entries = verdicts.join(returned.select("object_key", "md5"), "object_key", "left").withColumns(changes)
+        _enter(ledger, materialize(entries.select(*columns)), ledger.next_version())
     if evict:
         evict(ledger.read(among=keys).where(f"status = '{RELEASED}'").select("object_key"))
     return ledger.read()

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from pinglake.functions.geo import DEFAULT_PRECISION, cell, usable_position, z_v
 from pinglake.functions.text import literal, one_of
 from pinglake.operators.privacy import coarsen
 from pinglake.operators.skew import SALT, row_salt
-from pinglake.sources.curated import MAX_ROWS_PER_FILE, PARTITION_COLUMNS, CuratedTable, partitions_of
+from pinglake.sources.curated import MAX_ROWS_PER_FILE, CuratedTable
 from pinglake.sources.parquet import save
+from pinglake.sources.partition_index import PartitionIndex
 
 
 class Box(NamedTuple):
@@ -31,19 +33,16 @@ class Box(NamedTuple):
         )
 
 
-def write_index(table: CuratedTable, location: str) -> DataFrame:
-    """Store which partitions hold each intersection, sorted by id so that a lookup reads little of the index too.
-
-    It describes the table as it is now, so write a new one after each load.
-    """
-    entries = table.read().where("intersection_id IS NOT NULL").select("intersection_id", *PARTITION_COLUMNS)
-    return save(entries.distinct().orderBy("intersection_id"), location)
+def intersection_index(table: CuratedTable) -> PartitionIndex:
+    """The index of the partitions that hold each intersection."""
+    return PartitionIndex(table, "intersection_id")
 
 
-def look_up(table: CuratedTable, index: DataFrame, intersection_ids: Sequence[str]) -> DataFrame:
-    """The stored pings of the given intersections, read only from the partitions that the index names."""
-    wanted = one_of("intersection_id", intersection_ids)
-    return table.read(partitions_of(index.where(wanted))).where(wanted)
+def look_up(table: CuratedTable, intersection_ids: Sequence[str]) -> DataFrame:
+    """The stored pings of the given intersections. Only the partitions that the index names are listed and read."""
+    wanted = table.spark.createDataFrame(pa.table({"intersection_id": pa.array(intersection_ids, pa.string())}))
+    partitions = intersection_index(table).partitions_holding(wanted)
+    return table.read(partitions).where(one_of("intersection_id", intersection_ids))
 
 
 def write_clustered(

@@ -1,19 +1,26 @@
-"""The audit trail: an append-only record of sensitive calls, and a chain of digests that makes it verifiable."""
+"""The audit trail: an append-only record of sensitive calls, and a chain of digests that makes it verifiable.
+
+A *link* of the chain seals the calls of one hour that came in one delivery. Its ``hour_digest`` covers those calls, and
+its ``chain_digest`` covers that and the link before, so no link can be changed or taken out unnoticed.
+"""
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from datetime import date
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinglake.functions.times import HOUR, period_no
 from pinglake.operators.access_audit import trail_calls
+from pinglake.sources.batches import concatenated, runs_of
 from pinglake.sources.files import map_partitions
 from pinglake.sources.parquet import save
-from pinglake.sources.stored import AppendOnlyTable
+from pinglake.sources.stored import AppendOnlyTable, KeyedTable
+from pinglake.workspace import materialize, scratch_scope
 
 _TRAIL_SCHEMA = """
     event_id BIGINT, ts TIMESTAMP, principal_arn STRING, action STRING, resource STRING, succeeded BOOLEAN,
@@ -33,61 +40,109 @@ def extend_trail(log: DataFrame, location: str) -> None:
     trail_table(log.sparkSession, location).add(trail_calls(log))
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut batches of sorted calls wherever the hour changes, giving each stretch's hour and digests."""
-    for batch in batches:
-        runs, digests = pc.run_end_encode(batch["hour"]), batch["digest"].to_numpy(zero_copy_only=False)
-        for hour, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            yield hour, digests[start:end].tolist()
-
-
-def _digest_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for hour, stretches in groupby(_stretches(batches), itemgetter(0)):
+def _digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, runs in groupby(runs_of(batches, "group"), itemgetter(0)):
         digest, count = hashlib.sha256(), 0
-        for _, calls in stretches:
-            digest.update(b"".join(calls))
+        for _, calls in runs:
+            digest.update(concatenated(calls["digest"]))
             count += len(calls)
-        yield pa.record_batch({"hour": [hour], "call_count": [count], "hour_digest": [digest.hexdigest()]})
-
+        yield pa.record_batch({"group": [group], "call_count": [count], "hour_digest": [digest.hexdigest()]})
 
-def _chain_hours(hours: Iterator[dict]) -> Iterator[tuple]:
-    chain = ""
-    for hour in hours:
-        chain = hashlib.sha256((chain + hour["hour_digest"]).encode()).hexdigest()
-        yield *hour.values(), chain
 
+def _hour_digests(trail: DataFrame) -> DataFrame:
+    """Per delivery and hour, a digest of its calls in order of id. Calls without a ``delivery_no`` are the first.
 
-def seals(trail: DataFrame) -> DataFrame:
-    """Per hour, a digest of its calls in order of id, and a digest that chains it to all earlier hours.
-
-    Calls are hashed in parallel. SHA-256 cannot be split, so an hour's call digests then stream through one hash in
-    constant memory, and the chain passes over one row per hour.
+    Calls are hashed in parallel. SHA-256 cannot be split, so their digests then stream through one hash per link, in
+    constant memory.
     """
-    calls = trail.selectExpr(f"{period_no('ts', HOUR)} AS hour", "event_id", f"binary({_CALL_DIGEST}) AS digest")
-    ordered = calls.repartition("hour").sortWithinPartitions("hour", "event_id").drop("event_id")
-    hour_schema = "hour BIGINT, call_count BIGINT, hour_digest STRING"
-    hours = ordered.mapInArrow(_digest_hours, hour_schema).repartition(1).sortWithinPartitions("hour")
-    return map_partitions(hours, _chain_hours, f"{hour_schema}, chain_digest STRING").selectExpr(
-        f"timestamp_seconds(hour * {HOUR}) AS hour_start", "call_count", "hour_digest", "chain_digest"
+    delivery = "nvl(delivery_no, 0)" if "delivery_no" in trail.columns else "0"
+    group = f"concat({delivery}, ' ', {period_no('ts', HOUR)}) AS group"
+    calls = trail.selectExpr(group, "event_id", f"binary({_CALL_DIGEST}) AS digest")
+    ordered = calls.repartition("group").sortWithinPartitions("group", "event_id").drop("event_id")
+    return ordered.mapInArrow(_digest_groups, "group STRING, call_count BIGINT, hour_digest STRING").selectExpr(
+        "int(split_part(group, ' ', 1)) AS delivery_no",
+        f"timestamp_seconds(bigint(split_part(group, ' ', 2)) * {HOUR}) AS hour_start",
+        "call_count",
+        "hour_digest",
     )
 
 
+def seals(trail: DataFrame, last_link_no: int = 0, last_chain_digest: str = "") -> DataFrame:
+    """The links for the calls in ``trail``, continuing after a last one. The chain passes over one row per link."""
+
+    def chain(hours: Iterator[dict]) -> Iterator[tuple]:
+        digest = last_chain_digest
+        for link_no, hour in enumerate(hours, last_link_no + 1):
+            digest = hashlib.sha256((digest + hour["hour_digest"]).encode()).hexdigest()
+            yield link_no, *hour.values(), digest
+
+    hours = _hour_digests(trail).repartition(1).sortWithinPartitions("delivery_no", "hour_start")
+    return map_partitions(hours, chain, f"link_no BIGINT, {hours.schema.toDDL()}, chain_digest STRING")
+
+
 def write_seals(trail: DataFrame, location: str) -> DataFrame:
     """Store the trail's seals, which belong where those who can write the trail cannot, and return them."""
     return save(seals(trail), location)
 
 
-def verify_seals(trail: DataFrame, stored_seals: DataFrame) -> DataFrame:
-    """Each hour's ``status``: ``intact``, ``altered``, ``missing`` from the trail, or ``unsealed``."""
-    sealed = stored_seals.selectExpr("hour_start", "call_count AS sealed_calls", "hour_digest AS sealed_digest")
-    return sealed.join(seals(trail), "hour_start", "full").selectExpr(
+def verify_seals(trail: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``status`` of each stored link, and of each hour's calls that no link seals, which is ``unsealed``.
+
+    A link is ``broken_chain`` if it does not follow from the link before, ``missing`` if its calls are gone,
+    ``altered`` if they differ, and else ``intact``. To notice that the newest links are gone together with their calls,
+    keep the last ``chain_digest`` elsewhere.
+    """
+    before = links.selectExpr("link_no + 1 AS link_no", "chain_digest AS previous")
+    found = _hour_digests(trail).withColumnsRenamed({"call_count": "found_calls", "hour_digest": "found_digest"})
+    compared = links.join(before, "link_no", "left").join(found, ["delivery_no", "hour_start"], "full")
+    return compared.selectExpr(
         "hour_start",
-        "nvl(sealed_calls, 0) AS sealed_calls",
-        "nvl(call_count, 0) AS found_calls",
+        "link_no",
+        "nvl(call_count, 0) AS sealed_calls",
+        "nvl(found_calls, 0) AS found_calls",
         """CASE
-            WHEN sealed_digest IS NULL THEN 'unsealed'
-            WHEN hour_digest IS NULL THEN 'missing'
-            WHEN hour_digest != sealed_digest THEN 'altered'
+            WHEN link_no IS NULL THEN 'unsealed'
+            WHEN (chain_digest = sha2(concat(IF(link_no = 1, '', previous), hour_digest), 256)) IS NOT TRUE
+                THEN 'broken_chain'
+            WHEN found_digest IS NULL THEN 'missing'
+            WHEN found_digest != hour_digest OR NOT found_calls <=> call_count THEN 'altered'
             ELSE 'intact'
         END AS status""",
     )
+
+
+class SealedTrail:
+    """A trail and its chain, which both only ever grow. Each call keeps the ``delivery_no`` of its link."""
+
+    def __init__(self, spark: SparkSession, trail_location: str, seal_location: str):
+        schema = f"{_TRAIL_SCHEMA}, delivery_no INT"
+        self.calls = AppendOnlyTable(spark, trail_location, schema, ["event_id"], partition_by="event_date")
+        self.links = KeyedTable(spark, seal_location, ["link_no"])
+
+    @scratch_scope()
+    def add(self, log: DataFrame) -> None:
+        """Add the sensitive calls whose id the trail lacks. They wait for the next ``seal``."""
+        calls = materialize(trail_calls(log).withColumn("delivery_no", F.lit(self.links.next_version())))
+        lowest, highest = calls.selectExpr("nvl(min(event_id), 0)", "nvl(max(event_id), 0)").first()
+        known = self.calls.read().where(F.col("event_id").between(lowest, highest))
+        self.calls.append(calls.join(known, "event_id", "left_anti"))
+
+    def seal(self, delivery_date: date | None = None) -> None:
+        """Append links for the waiting calls, from the last stored link on. Sealed calls are not read again."""
+        number = self.links.next_version()
+        waiting = self.calls.read().where(f"delivery_no = {number} OR ({number} = 0 AND delivery_no IS NULL)")
+        last = None
+        if number > 0:
+            if waiting.isEmpty():
+                return
+            last = self.links.changes(number - 1).selectExpr("max(struct(link_no, chain_digest))").first()[0]
+        self.links.merge(seals(waiting, *(last or ())).withColumn("delivery_date", F.lit(delivery_date).cast("date")))
+
+    def extend(self, log: DataFrame, delivery_date: date | None = None) -> None:
+        """``add`` and ``seal`` one delivery. Doing so again changes nothing, or finishes what a crash left."""
+        self.add(log)
+        self.seal(delivery_date)
+
+    def verify(self) -> DataFrame:
+        """``verify_seals`` on what is stored."""
+        return verify_seals(self.calls.read(), self.links.read())

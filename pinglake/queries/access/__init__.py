@@ -6,7 +6,7 @@ from pinglake.operators import access_audit, access_rules
 from pinglake.plans import trail
 from pinglake.session import use_all_cores
 from pinglake.sources.tables import read_table
-from pinglake.streaming.backfill import split_unordered
+from pinglake.streaming.backfill import split_by_day, split_unordered
 from pinglake.workspace import scratch
 
 
@@ -18,6 +18,13 @@ def _log_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return use_all_cores(_log(spark, data_dir)), read_table(spark, data_dir, "policy_rules")
 
 
+def _sealed_log(spark: SparkSession, data_dir: str) -> trail.SealedTrail:
+    work = scratch(spark, "trail")
+    sealed = trail.SealedTrail(spark, work.path("calls"), work.path("seals"))
+    sealed.extend(_log(spark, data_dir))
+    return sealed
+
+
 def access_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged call with each allow or deny rule that applies to it."""
     return access_rules.matching_rules(*_log_and_rules(spark, data_dir))
@@ -46,14 +53,25 @@ def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_trail_seal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a chain of hourly digests of the trail, and return it."""
-    return trail.write_seals(access_audit.trail_calls(_log(spark, data_dir)), scratch(spark, "seals").uri)
+    links = trail.write_seals(access_audit.trail_calls(_log(spark, data_dir)), scratch(spark, "seals").uri)
+    return links.drop("link_no", "delivery_no")
+
+
+def audit_seal_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the sealed trail with each day's recent calls, the last day's twice, and return all links."""
+    sealed = _sealed_log(spark, data_dir)
+    deliveries = list(split_by_day(read_table(spark, data_dir, "recent_calls"), "arrived_at").items())
+    for day, calls in deliveries + deliveries[-1:]:
+        sealed.extend(calls, day)
+    digests = ("hour_digest", "chain_digest")
+    return sealed.links.read().select("link_no", "delivery_date", "hour_start", "call_count", *digests)
 
 
 def audit_trail_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trail, and check it hour by hour against seals that were taken from the log."""
-    location = scratch(spark, "trail").uri
-    trail.extend_trail(_log(spark, data_dir), location)
-    return trail.verify_seals(trail.trail_table(spark, location).read(), audit_trail_seal(spark, data_dir))
+    """Seal the trail, let the recent calls join it, and check that later trail and the chain against the seals."""
+    sealed = _sealed_log(spark, data_dir)
+    sealed.add(read_table(spark, data_dir, "recent_calls"))
+    return sealed.verify()
 
 
 def security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake.functions.text import literal
-from pinglake.functions.times import DAY, period_no
 from pinglake.operators.feed_reports import profile_fields
+from pinglake.operators.heatmaps import heatmap
 from pinglake.operators.partitions import partition_lateness, with_partitions
 from pinglake.operators.privacy import coarsen
 from pinglake.plans import layout, maintenance, quality
 from pinglake.plans.corrections import RunningHeatmap, upsert
-from pinglake.plans.curate import curate, curated_rows, heatmap_location
+from pinglake.plans.curate import curate, curated_rows, heatmap_location, write_heatmap
+from pinglake.plans.erasure import erase_devices
+from pinglake.plans.evolution import EvolvingTable, field_as
 from pinglake.session import use_all_cores
 from pinglake.sources.curated import PARTITION_COLUMNS, PARTITION_ID, CuratedTable
 from pinglake.sources.lines import read_lines, write_lines
 from pinglake.sources.ping_json import parse_pings
 from pinglake.sources.tables import read_table
+from pinglake.streaming.backfill import split_by_day
 from pinglake.workspace import scratch
 
 WATCHED_INTERSECTIONS = ("JX-00000002", "JX-00000017", "JX-00000029", "JX-99999999")
+ERASED_DEVICES = (7000000001, 10100000002, 10100000005, 999)
 VIEWPORTS = {
     "block": layout.Box(south=41.0, north=41.001, west=-110.0, east=-109.998),
     "town": layout.Box(south=40.95, north=41.05, west=-110.05, east=-109.95),
@@ -45,11 +49,29 @@ def _loaded_table(spark: SparkSession, data_dir: str) -> CuratedTable:
 
 
 def _daily_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The pings of each UTC day of arrival, oldest first, selected by ranges that reach the Parquet scan."""
     pings = read_table(spark, data_dir, "pings")
-    days = sorted(row[0] for row in pings.selectExpr(period_no("received_at", DAY)).distinct().collect())
-    arrived = "received_at >= timestamp_seconds({}) AND received_at < timestamp_seconds({})"
-    return [pings.where(arrived.format(day * DAY, (day + 1) * DAY)) for day in days] or [pings]
+    return list(split_by_day(pings, "received_at").values()) or [pings]
+
+
+def _daily_filters(spark: SparkSession, data_dir: str) -> list[dict]:
+    """For each date folder of staging, in order, the filters of ``read_lines`` that list and read no other date."""
+    folder_date = "split_part(file_key, '/', 3)"
+    dates = read_table(spark, data_dir, "staged_lines").selectExpr(folder_date).distinct().collect()
+
+    def only(date: str) -> dict:
+        return {
+            "file_filter": f"{folder_date} = {literal(date)}",
+            "folder_filter": lambda key: key.split("/")[2:3] in ([], [date]),
+        }
+
+    return [only(date) for (date,) in sorted(dates) or [("",)]]
+
+
+def _by_intersection(rows: DataFrame, more: DataFrame, how: str = "left") -> DataFrame:
+    """Join on ``intersection_id``, of which null is one value."""
+    renamed = more.withColumnRenamed("intersection_id", "other_id")
+    joined = rows.join(renamed, F.expr("intersection_id <=> other_id"), how)
+    return joined.withColumn("intersection_id", F.coalesce("intersection_id", "other_id")).drop("other_id")
 
 
 def curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +85,28 @@ def curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate one date folder after another, and compare the accumulated table with the last run's heatmap."""
     source, table = _staging_folder(spark, data_dir), _empty_table(spark)
-    folder_date = "split_part(file_key, '/', 3)"
-    dates = read_table(spark, data_dir, "staged_lines").selectExpr(folder_date).distinct().collect()
-    for (date,) in sorted(dates) or [("",)]:
-        curate(spark, source, table.uri, file_filter=f"{folder_date} = {literal(date)}")
-
+    for filters in _daily_filters(spark, data_dir):
+        curate(spark, source, table.uri, **filters)
     stored = table.read().groupBy("intersection_id").agg(F.count("*").alias("curated_count"))
-    latest = spark.read.parquet(heatmap_location(table.uri)).withColumnRenamed("intersection_id", "mapped_id")
-    return stored.join(latest, F.expr("intersection_id <=> mapped_id"), "left").drop("mapped_id")
+    return _by_intersection(stored, spark.read.parquet(heatmap_location(table.uri)))
+
+
+def curated_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate day after day, keeping new fields as typed columns, and read the agencies' own fields across all days."""
+    source, table = _staging_folder(spark, data_dir), EvolvingTable(_empty_table(spark))
+    for filters in _daily_filters(spark, data_dir):
+        table.curate(read_lines(spark, source, **filters))
+    rows = table.read()
+    fields = {
+        "accuracy_m": "bigint",
+        "unit.firmware": "string",
+        "unit.on_duty": "boolean",
+        "flags": "array<string>",
+        "moving": "boolean",
+        "note": "string",
+    }
+    own = (field_as(rows, path, kind).alias(path.replace(".", "_")) for path, kind in fields.items())
+    return rows.select("ping_id", "event_ts", "region", *own)
 
 
 def ping_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +139,7 @@ def curated_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the curated table, and fetch the pings of the watched intersections from their partitions alone."""
     table = _loaded_table(spark, data_dir)
-    found = layout.look_up(table, layout.write_index(table, f"{table.uri}_index"), WATCHED_INTERSECTIONS)
+    found = layout.look_up(table, WATCHED_INTERSECTIONS)
     return found.select("intersection_id", "ping_id", "event_ts", "lat", "lon", *PARTITION_COLUMNS)
 
 
@@ -115,12 +151,32 @@ def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("ping_id", "received_at", *_POSITION, *PARTITION_COLUMNS)
 
 
+def curated_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each day's deliveries, the last one twice, with the intersection index following, and return the index."""
+    table, deliveries = _empty_table(spark), _daily_deliveries(spark, data_dir)
+    index = layout.intersection_index(table)
+    for delivery in (*deliveries, deliveries[-1]):
+        upsert(table, delivery)
+        index.refresh()
+    return index.read()
+
+
 def heatmap_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's deliveries into a running heatmap, the last one twice, and return the heatmap."""
-    heatmap, deliveries = RunningHeatmap(spark, scratch(spark, "heatmap").uri), _daily_deliveries(spark, data_dir)
+    running, deliveries = RunningHeatmap(spark, scratch(spark, "heatmap").uri), _daily_deliveries(spark, data_dir)
     for delivery in (*deliveries, deliveries[-1]):
-        heatmap.merge(delivery)
-    return heatmap.read()
+        running.merge(delivery)
+    return running.read()
+
+
+def device_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase some devices from the curated table and its heatmap, and count what went and stayed per intersection."""
+    table = _loaded_table(spark, data_dir)
+    write_heatmap(heatmap(read_table(spark, data_dir, "pings")), table.uri)
+    erased = erase_devices(table, ERASED_DEVICES)
+    stayed = table.read().groupBy("intersection_id").agg(F.count("*").alias("curated_count"))
+    counts = _by_intersection(erased, stayed, "full").fillna(0)
+    return _by_intersection(counts, spark.read.parquet(heatmap_location(table.uri)))
 
 
 def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

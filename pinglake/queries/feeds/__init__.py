@@ -1,5 +1,6 @@
 """Ingestion of zipped feeds, step by step and end to end, and reports on the landing folder."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,17 @@ from pinglake.functions import keys
 from pinglake.operators import feed_reports, validation
 from pinglake.plans.extract import unpack_accepted
 from pinglake.plans.ingest import IngestRun, Zones, ingest, quarantine, raise_alerts, replay_quarantine
-from pinglake.sources.archives import inspect_archives, read_extracted_lines
-from pinglake.sources.curated import CuratedTable
+from pinglake.plans.resubmissions import attempts_of, resubmit
+from pinglake.sources.archives import read_extracted_lines
+from pinglake.sources.curated import CuratedTable, embargo
 from pinglake.sources.files import write_objects
-from pinglake.sources.objects import ObjectFolder, ObjectSource, ObjectTable
+from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.tables import read_table
+from pinglake.streaming.backfill import time_cuts, time_stretches
 from pinglake.workspace import WorkFolder, materialize, scratch
 
+EMBARGOED_REGION = "KORVATH"
+
 
 class WorkingLake(NamedTuple):
     """A lake in a work folder. Its files are this process's own copies, so jobs may move them."""
@@ -40,10 +45,6 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_requests")
 
 
-def _archives(landing: ObjectSource) -> DataFrame:
-    return landing.listing().where(keys.is_archive("object_key"))
-
-
 def _with_presence(feeds: DataFrame, location: str, name: str) -> DataFrame:
     present = ObjectFolder(feeds.sparkSession, location).listing().selectExpr("object_key", f"true AS {name}")
     # Spark cannot know how long a listing is, and must not take it for small enough to broadcast.
@@ -52,19 +53,29 @@ def _with_presence(feeds: DataFrame, location: str, name: str) -> DataFrame:
 
 def _feed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = validation.first_requests(_requests(spark, data_dir))
-    return validation.validate(requests, ObjectTable(_objects(spark, data_dir)))
+    return validation.validate_examined(requests, validation.examine(_objects(spark, data_dir)))
 
 
-def _feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    verdicts = materialize(_feed_verdicts(spark, data_dir))
-    intact = inspect_archives(ObjectTable(_objects(spark, data_dir)), verdicts.where("route = 'extract'"))
-    return validation.with_status(verdicts, intact)
+def _ingested(spark: SparkSession, data_dir: str, **settings: object) -> Zones:
+    work, zones = WorkingLake.holding(_objects(spark, data_dir))
+    zones = replace(zones, **settings)
+    ingest(zones, _requests(spark, data_dir), evict=work.evictor("landing"))
+    return zones
+
+
+def _with_stored_rows(feeds: DataFrame, zones: Zones) -> DataFrame:
+    """Add how many ``curated_rows`` and ``alert_rows`` are stored for each feed."""
+    spark = feeds.sparkSession
+    curated = CuratedTable(spark, zones.curated).read().selectExpr("source_key AS object_key")
+    for name, table in (("curated_rows", curated), ("alert_rows", zones.alerts(spark).read())):
+        counts = table.groupBy("object_key").agg(F.count("*").alias(name))
+        feeds = feeds.join(counts, "object_key", "left").fillna({name: 0})
+    return feeds
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion end to end, and return the ledger: each requested feed's status, files and pings."""
-    work, zones = WorkingLake.holding(_objects(spark, data_dir))
-    ledger = ingest(zones, _requests(spark, data_dir), evict=work.evictor("landing"))
+    ledger = _ingested(spark, data_dir).ledger(spark).read()
     return ledger.select("object_key", "status", "failure_reason", "extracted_prefix", "file_count", "ping_count")
 
 
@@ -75,26 +86,36 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     IngestRun.begin(zones, requests).load(evict=evict)
     ingest(zones, requests, evict=evict)
     ledger = ingest(zones, requests, evict=evict)
-
-    def rows_per_feed(table: DataFrame, key: str, name: str) -> DataFrame:
-        return table.groupBy(F.col(key).alias("object_key")).agg(F.count("*").alias(name))
-
-    curated = CuratedTable(spark, zones.curated).read()
-    counts = (
-        ledger.groupBy("object_key", "status", "failure_reason")
-        .agg(F.count("*").alias("ledger_rows"))
-        .join(rows_per_feed(curated, "source_key", "curated_rows"), "object_key", "left")
-        .join(rows_per_feed(zones.alerts(spark).read(), "object_key", "alert_rows"), "object_key", "left")
-        .fillna(0)
-    )
+    entries = ledger.groupBy("object_key", "status", "failure_reason").agg(F.count("*").alias("ledger_rows"))
+    counts = _with_stored_rows(entries, zones)
     return _with_presence(_with_presence(counts, zones.quarantine, "in_quarantine"), zones.landing, "in_landing")
 
 
+def ingest_fault_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a store that refuses one region, and return the step and the cause of every feed's failure."""
+    zones = _ingested(spark, data_dir, curated_check=embargo(EMBARGOED_REGION))
+    faults = zones.ledger(spark).read().select("object_key", "status", "failed_step", "cause", "detail")
+    return _with_stored_rows(faults, zones)
+
+
+def ingest_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let requests and files arrive over several runs, judge failed feeds again, and return every attempt."""
+    objects = _objects(spark, data_dir)
+    attempts = materialize(attempts_of(_requests(spark, data_dir), objects))
+    cuts = time_cuts(attempts, "attempted_at")
+    work, zones = WorkingLake.holding(objects.limit(0))
+    for files, due in zip(time_stretches(objects, "modified_at", cuts), time_stretches(attempts, "attempted_at", cuts)):
+        write_objects(files, zones.landing)
+        resubmit(zones, due, evict=work.evictor("landing"), release=work.evictor("quarantine"))
+    attempt = ("object_key", "attempt_no", "request_id", "attempted_at")
+    return zones.attempts(spark).read().selectExpr(*attempt, "status", "failure_reason", "ping_count AS loaded_rows")
+
+
 def checksum_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request's archive against its manifest, reading both as files, and decide its route."""
     zones = WorkingLake.holding(_objects(spark, data_dir)).zones
     verdicts = validation.validate(_requests(spark, data_dir).distinct(), ObjectFolder(spark, zones.landing))
-    return verdicts.drop("requested_at", "bucket")
+    return verdicts.drop("requested_at", "bucket", "cause", "detail")
 
 
 def quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +144,9 @@ def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each quarantined or failed feed, and return the alerts table."""
     work = scratch(spark, "alerts")
     zones = Zones(*map(work.path, ("landing", "quarantine", "curated")))
-    raise_alerts(zones, _feed_outcomes(spark, data_dir))
-    return zones.alerts(spark).read().drop("pipeline", "run_no")
+    requests = validation.first_requests(_requests(spark, data_dir)).withColumn("attempt_no", F.lit(1))
+    raise_alerts(zones, validation.foresee_outcomes(requests, _objects(spark, data_dir)))
+    return zones.alerts(spark).read().drop("pipeline", "attempt_no")
 
 
 def quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +156,13 @@ def quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors about feeds that could be neither loaded nor quarantined."""
-    return validation.alerts_for(_feed_outcomes(spark, data_dir).where(F.col("status") == validation.FAILED))
+    """Run ingestion, and return its errors: the feeds that failed in validation, extraction or curation."""
+    return _ingested(spark, data_dir).alerts(spark).read().where("severity = 'error'").drop("attempt_no")
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of ingestion: the status that each requested feed would get, with nothing moved or loaded."""
-    return _feed_outcomes(spark, data_dir).select("object_key", "route", "status")
+    """Run ingestion, and return each requested feed's route after validation and its status after the load."""
+    return _ingested(spark, data_dir).ledger(spark).read().select("object_key", "route", "status")
 
 
 def checksum_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,22 +192,21 @@ def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive in the landing folder with its agency, size and MD5, hashed from its file in chunks."""
+    """Every archive in the landing folder with its agency, size and MD5, which are null if it cannot be read."""
     landing = ObjectFolder(spark, WorkingLake.holding(_objects(spark, data_dir)).zones.landing)
-    digests = landing.digests(_archives(landing))
+    digests = landing.digests(landing.listing().where(keys.is_archive("object_key")))
     return digests.selectExpr("object_key", f"{keys.agency_of('object_key')} AS agency", "size_bytes", "md5")
 
 
 def object_md5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and MD5 of every landed object of any kind, hashed in the JVM from the table."""
-    objects = _objects(spark, data_dir)
-    return ObjectTable(objects).digests(objects)
+    return validation.with_size(_objects(spark, data_dir)).selectExpr("object_key", "size_bytes", "md5(content) AS md5")
 
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manifest with its fields, or with what makes it unusable."""
     manifests = _objects(spark, data_dir).where(keys.is_manifest("object_key"))
-    return validation.check_manifests(ObjectTable(manifests), manifests)
+    return validation.check_manifests(validation.with_size(manifests))
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +222,7 @@ def manifest_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each accepted archive holds the records, and comes from the agency, that its manifest declares."""
-    landing = ObjectTable(_objects(spark, data_dir))
-    return feed_reports.reconcile_counts(landing, _archives(landing))
+    return feed_reports.reconcile_counts(_objects(spark, data_dir))
 
 
 def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_manifest_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive's manifest landed within ten minutes of it."""
     work = scratch(spark, "stream")
-    job = landing.ManifestWait(spark, work.path("decisions"))
+    job = landing.ManifestWait(spark, work.path("manifests"))
     landed = read_table(spark, data_dir, "landing_objects").select("object_key", "modified_at")
     backfill(split_by_time(landed, "modified_at"), work, job.start)
-    job.close(landed)
+    job.close()
     return job.decisions()
 
 

@@ -1,7 +1,7 @@
 """Zip archives: checking that they are intact, and unpacking them into staging.
 
 Members are streamed in chunks, so an archive of any size needs little memory. A damaged archive gives one row that
-says so, and nothing else.
+says why, and nothing else.
 """
 
 import hashlib
@@ -12,15 +12,20 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from typing import BinaryIO
+from typing import BinaryIO, TypeVar
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.keys import staging_prefix
-from pinglake.sources.files import CHUNK_BYTES, Folder, if_readable
+from pinglake.functions.keys import STAGING_FOLDER, staging_prefix
+from pinglake.sources.files import CHUNK_BYTES, UNFINISHED_SUFFIX, Folder, StorageError, deal_out, for_each_row
 from pinglake.sources.lines import read_blocks
-from pinglake.sources.objects import ObjectSource
+from pinglake.sources.objects import ObjectFolder
+from pinglake.workspace import WorkFolder, materialize
+
+STORAGE_FAULT = "storage_error"
+"""The cause of a failure that says nothing about the feed, which is therefore tried again."""
 
 # What the standard library raises for cut, altered, encrypted or unsupported archives.
 _DAMAGE = (
@@ -29,93 +34,161 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
-_BLANK_LINE = re.compile(rb"[ \t]*(\r?\n)?")
-_MAX_FILE_NAME_BYTES = 250
+_BLANK_LINE = re.compile(rb"\n[ \t]*+\r?(?=\n)")
+_BLOCK_SCHEMA = "member STRING, file_key STRING, block_start BIGINT, block_end BIGINT, first_line_no BIGINT"
 
-_BLOCK_SCHEMA = """
-    object_key STRING, failed BOOLEAN, member STRING, file_key STRING, block_start BIGINT, block_end BIGINT,
-    first_line_no BIGINT"""
+_Result = TypeVar("_Result")
 
 
-def _drain(member: BinaryIO) -> int:
-    return sum(map(len, iter(lambda: member.read(CHUNK_BYTES), b"")))
+class _Damaged(Exception):
+    """Its arguments are the cause and the error's own text."""
 
 
-def _count_records(member: BinaryIO) -> int:
-    return sum(_BLANK_LINE.fullmatch(line) is None for line in io.BufferedReader(member))
+def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int) -> Iterator[bytes]:
+    try:
+        with archive.open(entry) as member:
+            yield from iter(lambda: member.read(size), b"")
+    except _DAMAGE as error:
+        raise _Damaged("damaged_member", f"{type(error).__name__}: {error}") from error
 
 
-def _measure_members(source: BinaryIO, measure: Callable[[BinaryIO], int]) -> dict[str, int] | None:
-    """Read every member to its end, which checks its CRC. Gives the measure of each file, or None on damage.
+def _read_members(
+    source: BinaryIO,
+    use: Callable[[str, Iterator[bytes]], _Result],
+    chunk_bytes: int = CHUNK_BYTES,
+    share: slice = slice(None),
+) -> list[_Result]:
+    """Read a ``share`` of the entries, largest first, to their end, which checks their CRC, and ``use`` each file.
 
     Of members with one name, the last counts.
     """
-    measures = {}
     try:
-        with zipfile.ZipFile(source) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as member:
-                    measures[entry.filename] = measure(member)
-    except _DAMAGE:
-        return None
-    return {name: value for name, value in measures.items() if not name.endswith("/")}
-
-
-def _staged_names(members: list[str]) -> dict[str, str]:
-    """Members keep their names, except those that no file system could store: too long, or also a folder's name."""
-    folders = {name[: slash.start()] for name in members for slash in re.finditer("/", name)}
-
-    def storable(name: str) -> bool:
-        return name not in folders and max(map(len, name.encode().split(b"/"))) <= _MAX_FILE_NAME_BYTES
-
-    return {name: name if storable(name) else hashlib.sha256(name.encode()).hexdigest() for name in members}
-
-
-def inspect_archives(source: ObjectSource, keys: DataFrame) -> DataFrame:
-    """``file_count`` and ``found_count`` (non-blank lines) of each intact archive, without writing anything."""
-
-    def inspect(row: dict, archive: BinaryIO) -> list[tuple]:
-        records = if_readable(lambda: _measure_members(archive, _count_records))
-        return [] if records is None else [(row["object_key"], len(records), sum(records.values()))]
-
-    return source.visit(keys.select("object_key"), inspect, "object_key STRING, file_count BIGINT, found_count BIGINT")
-
-
-def extract_archives(source: ObjectSource, keys: DataFrame, location: str, block_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Unpack archives to ``<location>/staging/<key less .zip>/`` when the result is computed, so store it once.
-
-    An archive is checked to its end before its first member is written; a damaged one leaves nothing behind. The
-    result has one row per archive, with a null ``member``, and one per block of each staged file, at least one.
+        archive = zipfile.ZipFile(source)
+    except _DAMAGE as error:
+        raise _Damaged("not_a_zip", f"{type(error).__name__}: {error}") from error
+    results = []
+    with archive:
+        for entry in sorted(archive.infolist(), key=lambda entry: -entry.compress_size)[share]:
+            chunks = _chunks(archive, entry, chunk_bytes)
+            if entry is archive.getinfo(entry.filename) and not entry.filename.endswith("/"):
+                results.append(use(entry.filename, chunks))
+            for _ in chunks:
+                pass
+    return results
+
+
+def _count_records(_: str, chunks: Iterator[bytes]) -> int:
+    """The lines that hold more than spaces and tabs."""
+    count, unfinished = 0, b""
+    for chunk in chunks:
+        text = b"\n" + unfinished + chunk
+        count += text.count(b"\n") - 1 - len(_BLANK_LINE.findall(text))
+        # Two bytes after the leading blanks settle whether a line is blank.
+        unfinished = text.rpartition(b"\n")[2].lstrip(b" \t")[:2]
+    return count + bool(unfinished)
+
+
+def inspection(content: Column, count_records: bool) -> Column:
+    """For the bytes of an intact archive, its ``file_count`` and, if asked for, ``found_count`` of non-blank lines."""
+
+    def inspect(data: bytes | None) -> dict:
+        try:
+            counts = _read_members(io.BytesIO(data), _count_records if count_records else lambda *_: 0)
+        except _Damaged:
+            return {}
+        return {"file_count": len(counts), "found_count": sum(counts) if count_records else None}
+
+    @F.arrow_udf("file_count BIGINT, found_count BIGINT")
+    def inspect_all(archives: pa.Array) -> pa.Array:
+        counts = pa.struct(dict.fromkeys(("file_count", "found_count"), pa.int64()))
+        return pa.array([inspect(data.as_py()) for data in archives], counts)
+
+    return inspect_all(content)
+
+
+def _write_blocks(chunks: Iterator[bytes], sink: BinaryIO) -> list[tuple]:
+    """Write the chunks, and give the start, the end and the first line's number of each; one block for no chunks."""
+    blocks, start, line_breaks = [], 0, 0
+    for chunk in chunks:
+        sink.write(chunk)
+        blocks.append((start, start + len(chunk), line_breaks + 2 if start else 1))
+        start, line_breaks = start + len(chunk), line_breaks + chunk.count(b"\n")
+    return blocks or [(0, 0, 1)]
+
+
+def _draft_key(file_key: str) -> str:
+    return f"{file_key[-2:]}/{file_key.rpartition('/')[2]}{UNFINISHED_SUFFIX}"
+
+
+def extract_archives(
+    source: ObjectFolder,
+    archives: DataFrame,
+    location: str,
+    block_bytes: int = CHUNK_BYTES,
+    share_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Unpack ``archives`` (``object_key``, ``size_bytes``) to ``<location>/staging/<key less .zip>/``.
+
+    An archive's members are shared among one task for every ``share_bytes`` of it. Each is inflated once, into a draft,
+    and the drafts are published only if the whole archive proved sound. A staged file is named by a digest of archive
+    key and member name, so no name can be too long, lead elsewhere or meet another archive's.
+
+    The result has one row per archive with a null ``member``, which says whether it ``failed``, with ``cause`` and
+    ``detail``, and one row per block of each staged file, at least one.
     """
     staging = Folder(location)
-
-    def stage(member: BinaryIO, file_key: str) -> list[tuple]:
-        blocks, line_breaks = [], 0
-        with staging.create(file_key) as sink:
-            while (chunk := member.read(block_bytes)) or not blocks:
-                start = blocks[-1][1] if blocks else 0
-                blocks.append((start, start + len(chunk), line_breaks + 2 if start else 1))
-                line_breaks += chunk.count(b"\n")
-                sink.write(chunk)
-        return blocks
-
-    def extract(row: dict, content: BinaryIO) -> Iterator[tuple]:
-        sizes = if_readable(lambda: _measure_members(content, _drain))
-        yield row["object_key"], sizes is None, None, None, None, None, None
-        if not sizes:
-            return
-        with zipfile.ZipFile(content) as archive:
-            for name, staged_name in _staged_names(list(sizes)).items():
-                file_key = row["prefix"] + staged_name
-                with archive.open(name) as member:
-                    yield from ((row["object_key"], False, name, file_key, *block) for block in stage(member, file_key))
-
-    targets = keys.selectExpr("object_key", f"{staging_prefix('object_key')} AS prefix")
-    return source.visit(targets, extract, _BLOCK_SCHEMA)
+    work = WorkFolder(staging.child(STAGING_FOLDER).uri, "_unpacking")
+    drafts = Folder(work.uri)
+
+    def unpack(row: dict, content: BinaryIO) -> list[tuple]:
+        def stage(name: str, chunks: Iterator[bytes]) -> list[tuple]:
+            file_key = row["prefix"] + hashlib.sha256(f"{row['object_key']}\0{name}".encode()).hexdigest()
+            with drafts.create(_draft_key(file_key)) as sink:
+                return [(None, None, name, file_key, *block) for block in _write_blocks(chunks, sink)]
+
+        try:
+            staged = _read_members(content, stage, block_bytes, slice(row["share"], None, row["shares"]))
+        except _Damaged as damage:
+            return [(*damage.args, *[None] * 5)]
+        except OSError as error:
+            raise StorageError(f"{type(error).__name__}: {error}") from error
+        return [(None,) * 7, *(block for blocks in staged for block in blocks)]
+
+    counted = archives.selectExpr("object_key", f"greatest(ceil(size_bytes / {share_bytes}), 1) AS shares")
+    shares = counted.selectExpr(
+        "*", f"{staging_prefix('object_key')} AS prefix", "explode(sequence(0L, shares - 1)) AS share"
+    )
+    try:
+        drafted = materialize(source.visit(shares, unpack, f"cause STRING, detail STRING, {_BLOCK_SCHEMA}"))
+        extraction = materialize(_settle(counted, drafted))
+        files = deal_out(extraction.where("block_start = 0").select("file_key"))
+        for_each_row(files, lambda row: staging.publish(row["file_key"], drafts, _draft_key(row["file_key"])))
+    finally:
+        work.discard()
+    return extraction
+
+
+def _settle(archives: DataFrame, drafted: DataFrame) -> DataFrame:
+    """One verdict per archive from those on its shares, and the blocks of the archives that are wholly sound."""
+    fault = f"""CASE
+        WHEN read_error IS NOT NULL THEN array('{STORAGE_FAULT}', read_error)
+        WHEN cause IS NOT NULL THEN array(cause, detail)
+    END"""
+    reports = drafted.where("member IS NULL").groupBy("object_key")
+    reports = reports.agg(F.expr(f"min({fault}) AS fault"), F.expr("count(*) AS reports"))
+    vanished = "IF(reports <=> shares, NULL, array('archive_absent', 'The archive vanished before it was unpacked'))"
+    verdicts = (
+        archives.join(reports, "object_key", "left")
+        .withColumn("fault", F.expr(f"nvl(fault, {vanished})"))
+        .selectExpr("object_key", "fault IS NOT NULL AS failed", "fault[0] AS cause", "fault[1] AS detail")
+    )
+    blocks = drafted.where("member IS NOT NULL").drop("cause", "detail", "read_error")
+    return verdicts.where("NOT failed").join(blocks, "object_key").unionByName(verdicts, allowMissingColumns=True)
 
 
 def summarize_extraction(extraction: DataFrame) -> DataFrame:
@@ -130,5 +203,6 @@ def summarize_extraction(extraction: DataFrame) -> DataFrame:
 
 def read_extracted_lines(extraction: DataFrame, location: str) -> DataFrame:
     """``object_key``, ``member``, ``line_no`` and ``line_text`` of every staged line, blank ones included."""
-    lines = read_blocks(extraction.where("block_end > block_start").drop("failed"), Folder(location))
+    blocks = extraction.where("block_end > block_start").drop("failed", "cause", "detail")
+    lines = read_blocks(blocks, Folder(location))
     return lines.selectExpr("object_key", "member", "CAST(first_line_no + line_index AS INT) AS line_no", "line_text")

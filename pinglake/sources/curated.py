@@ -2,38 +2,68 @@
 
 import json
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pinglake.functions.text import literal, one_of
+from pinglake.functions.text import literal
 from pinglake.session import settings, task_count
-from pinglake.sources.files import Folder
+from pinglake.sources.batches import runs_of
+from pinglake.sources.files import Folder, for_each_row, list_objects
 from pinglake.sources.parquet import save, writer
-from pinglake.workspace import WorkFolder
+from pinglake.workspace import WorkFolder, materialize
 
 PARTITION_COLUMNS = ("region", "event_date", "event_hour")
 MAX_ROWS_PER_FILE = 500_000
 FILE_NO = "_file_no"
 """An optional column of replacement rows: rows of one partition with the same number share a file."""
 
-PARTITION_ID = "concat_ws('/', nvl(string(event_date), ''), nvl(string(event_hour), ''), nvl(region, ''))"
-"""One text per partition. It is built from partition columns alone, so filters on it prune folders."""
+WriteCheck = Callable[[pa.RecordBatch], None]
+"""Sees all rows on their way into a store, and makes the write fail by raising an ``OSError``."""
 
-_SEAL = "seal/partitions.json"
+_SEAL = "seal/change.json"
+_LATEST_CHANGE = "_changes/latest"
 _PARTITION_SCHEMA = "region STRING, event_date DATE, event_hour INT"
 # How Spark names partition folders: the stand-in for null, and the characters that it percent-encodes.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
+# A region that cannot name a folder is filed under an alias, and its exact text is stored in the rows. Eighty bytes
+# still fit into a folder's name when each of them is percent-encoded.
+_ALIAS = "~sha256-"
+_EXACT_REGION = "exact_region"
+_NEEDS_ALIAS = f"""(
+    octet_length(region) > 80 OR contains(region, char(0))
+    OR region = '{_NULL_FOLDER}' OR startswith(region, '{_ALIAS}')
+)"""
+_FOLDER_REGION = f"IF({_NEEDS_ALIAS}, concat('{_ALIAS}', sha2(region, 256)), region)"
+
+PARTITION_ID = f"concat_ws('/', nvl(string(event_date), ''), nvl(string(event_hour), ''), nvl({_FOLDER_REGION}, ''))"
+"""One short text per partition."""
+
 
 def partitions_of(rows: DataFrame) -> list[str]:
     """The ids of the partitions that ``rows`` fall in: one short text per folder, however many rows there are."""
     return sorted(row[0] for row in rows.selectExpr(PARTITION_ID).distinct().collect())
 
 
+def embargo(*regions: str) -> WriteCheck:
+    """A check that keeps the pings of some regions out of a store."""
+
+    def refuse(rows: pa.RecordBatch) -> None:
+        if barred := set(regions) & set(pc.unique(rows["region"]).to_pylist()):
+            raise PermissionError(f"The store takes no pings of the region {min(barred)}")
+
+    return refuse
+
+
 def _folder_of(partition_id: str) -> str:
     date, hour, region = partition_id.split("/", 2)
     values = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in (region, date, hour))
@@ -45,7 +75,7 @@ class CuratedTable:
 
     Rows are rebalanced by folder before each write. A quiet folder gets one file, and a flooded one is split among
     as many writers as it needs, each with about ``bytes_per_writer`` of shuffled rows. The default is about
-    one full file of pings.
+    one full file of pings. Every write must pass ``check``, if there is one.
     """
 
     def __init__(
@@ -54,10 +84,12 @@ class CuratedTable:
         location: str,
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
         bytes_per_writer: int = 16 * 1024 * 1024,
+        check: WriteCheck | None = None,
     ):
         self.spark = spark
         self.max_rows_per_file = max_rows_per_file
         self._bytes_per_writer = bytes_per_writer
+        self._check = check
         self._folder = Folder(location)
         self._rewrites = self._folder.child("_rewrites")
         self.uri = self._folder.uri
@@ -67,7 +99,10 @@ class CuratedTable:
         return self._folder.exists("_schema.json") or any("=" in name for name in self._folder.subfolders())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions. It fails rather than show half a rewrite."""
+        """The stored rows, or only those of the given partitions, in which case no others are listed.
+
+        It fails rather than show half a rewrite.
+        """
         if self._open_journals():
             raise RuntimeError(f"{self.uri} is being rewritten. If that job has died, call recover().")
         return self._scan(partitions)
@@ -76,62 +111,147 @@ class CuratedTable:
         """Add rows, leaving all stored files alone."""
         self.recover()
         self._record_columns(rows.schema)
-        self._write(rows, "append")
+        self._announce(lambda: partitions_of(rows))
+        self._write(self._checked(rows), "append")
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of one load, tagged with ``load_id``. A further attempt adds only what is still missing."""
         tagged = rows.withColumn("load_id", F.lit(load_id))
-        marker = f"_loads/{load_id}"
         self.recover()
         self._record_columns(tagged.schema)
-        if self._folder.exists(marker):
-            tagged = tagged.exceptAll(self.read().where(f"load_id = {literal(load_id)}").select(*tagged.columns))
+        if self.has_load(load_id):
+            stored = self.read(partitions_of(rows)).where(f"load_id = {literal(load_id)}")
+            tagged = tagged.exceptAll(stored.select(*tagged.columns))
         else:
-            self._folder.write(marker, b"")
-        self._write(tagged, "append")
+            self._folder.write(f"_loads/{load_id}", b"")
+        self.append(tagged)
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether an ``append_once`` has begun, or a ``replace`` has ended, with this id."""
+        return self._folder.exists(f"_loads/{load_id}")
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Replace the content of ``partitions`` by ``rows``. Rows for other partitions must be new, and are added.
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, added: DataFrame | None = None, load_id: str | None = None
+    ) -> None:
+        """Replace the content of ``partitions`` by ``rows``, and add ``added`` to other partitions, all or nothing.
 
-        Swapping folders is not atomic, so the rows go to a journal first. If the job stops before the journal is
-        sealed, the table is unchanged. If it stops later, ``recover`` finishes the change.
+        Swapping folders is not atomic, so everything goes to a journal first; ``added`` as its final files, which are
+        only renamed afterwards. If the job stops before the journal is sealed, the table is unchanged. If it stops
+        later, ``recover`` finishes the change.
         """
         journal = WorkFolder(self._rewrites.uri, "rewrite")
-        journalled = save(rows, journal.path("rows"))
-        Folder(journal.uri).write(_SEAL, json.dumps(list(partitions)).encode())
-        self._apply(journalled, set(partitions), resumed=False)
+        self._record_columns(rows.drop(FILE_NO).schema)
+        self._announce(lambda: [*partitions, *([] if added is None else partitions_of(added))])
+        if partitions:
+            save(self._checked(rows), journal.path("rows"))
+        if added is not None:
+            self._record_columns(added.schema)
+            self._write(self._checked(added), "append", journal.path("added"))
+        Folder(journal.uri).write(_SEAL, json.dumps({"partitions": list(partitions), "load_id": load_id}).encode())
+        self._apply(Folder(journal.uri))
         journal.discard("seal")
         journal.discard()
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier job left half done. Every job that changes the table begins with this."""
         for journal in self._open_journals():
-            rows = self.spark.read.parquet(journal.child("rows").uri)
-            self._apply(rows, set(json.loads(journal.read(_SEAL))), resumed=True)
+            self._apply(journal)
             journal.write("recovered", b"")
 
+    def refusals(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each ``key`` whose rows the store fails to take twice in a row, with the error's text as ``detail``.
+
+        Tasks make a trial write for each key on its own, so one job finds all that are to blame for a failed load.
+        """
+        work, check = WorkFolder(self.uri, "_trial"), self._check
+        trials = Folder(work.uri)
+
+        def error_of(some: pa.RecordBatch) -> str | None:
+            try:
+                if check:
+                    check(some)
+                with trials.create(uuid.uuid4().hex) as sink:
+                    pq.write_table(pa.table(some), sink)
+            except (OSError, pa.ArrowException) as error:
+                return f"{type(error).__name__}: {error}"
+            return None
+
+        def try_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for value, some in runs_of(batches, key):
+                if detail := error_of(some) and error_of(some):
+                    yield pa.record_batch({key: [value], "detail": [detail]})
+
+        try:
+            failed = rows.sortWithinPartitions(key).mapInArrow(try_each, f"{key} STRING, detail STRING")
+            return materialize(failed.groupBy(key).agg(F.expr("min(detail) AS detail")))
+        finally:
+            work.discard()
+
+    def latest_change(self) -> int:
+        """The number of the last write. From the first call on, each write notes its partitions before it begins."""
+        if not self._folder.exists(_LATEST_CHANGE):
+            self._folder.write(_LATEST_CHANGE, b"0")
+        return int(self._folder.read(_LATEST_CHANGE))
+
+    def changed_since(self, number: int) -> set[str]:
+        """The partitions that writes have touched since ``latest_change`` gave ``number``."""
+        later = range(number + 1, self.latest_change() + 1)
+        return {partition for change in later for partition in json.loads(self._folder.read(f"_changes/{change}"))}
+
+    def _announce(self, partitions: Callable[[], list[str]]) -> None:
+        if self._folder.exists(_LATEST_CHANGE):
+            number = self.latest_change() + 1
+            self._folder.write(f"_changes/{number}", json.dumps(partitions()).encode())
+            self._folder.write(_LATEST_CHANGE, str(number).encode())
+
     def _open_journals(self) -> list[Folder]:
         journals = map(self._rewrites.child, self._rewrites.subfolders())
         return [journal for journal in journals if journal.exists(_SEAL) and not journal.exists("recovered")]
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
-        rows = self.spark.read.schema(self._schema()).parquet(self.uri)
-        return rows if partitions is None else rows.where(one_of(PARTITION_ID, partitions))
-
-    def _apply(self, rows: DataFrame, partitions: set[str], resumed: bool) -> None:
-        filled = set(partitions_of(rows))
-        values = rows.drop(FILE_NO)
-        self._record_columns(values.schema)
-        if rewritten := partitions & filled:
-            self._write(rows.where(one_of(PARTITION_ID, rewritten)), "overwrite")
-        # A dynamic overwrite does not reach partitions that have lost their last row.
-        for emptied in partitions - filled:
-            writer(values.drop(*PARTITION_COLUMNS).limit(0), "overwrite").save(f"{self.uri}/{_folder_of(emptied)}")
-        if extended := filled - partitions:
-            added = values.where(one_of(PARTITION_ID, extended))
-            self._write(added.exceptAll(self._scan(extended).select(*added.columns)) if resumed else added, "append")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
+        if partitions is None:
+            folders, paths = self._folder.subfolders(), [self.uri]
+        else:
+            folders = [folder for folder in map(_folder_of, partitions) if self._folder.exists(folder)]
+            # Spark reads a path as a pattern, and leaves this one special character unencoded in folder names.
+            paths = [f"{self.uri}/{folder}".replace("}", r"\}") for folder in folders]
+        schema = self._schema()
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.option("basePath", self.uri)
+        if not any(folder.startswith(f"region={_ALIAS}") for folder in folders):
+            return reader.schema(schema).parquet(*paths)
+        rows = reader.schema(schema.add(_EXACT_REGION, "string")).parquet(*paths)
+        return rows.withColumn("region", F.coalesce(_EXACT_REGION, "region")).drop(_EXACT_REGION)
+
+    def _apply(self, journal: Folder) -> None:
+        change, table, added = json.loads(journal.read(_SEAL)), self._folder, journal.child("added")
+        if change["partitions"]:
+            rows = self.spark.read.parquet(journal.child("rows").uri)
+            if filled := partitions_of(rows):
+                self._write(rows, "overwrite")
+            # A dynamic overwrite does not reach partitions that have lost their last row.
+            emptied = [f"{self.uri}/{_folder_of(name)}" for name in set(change["partitions"]) - set(filled)]
+            nothing = rows.drop(FILE_NO, *PARTITION_COLUMNS).limit(0)
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(lambda folder: writer(nothing, "overwrite").save(folder), emptied))
+        if added.subfolders():
+            files = list_objects(self.spark, added).where("startswith(object_key, 'region=')")
+            for_each_row(files, lambda file: table.publish(file["object_key"], added, file["object_key"]))
+        if change["load_id"]:
+            table.write(f"_loads/{change['load_id']}", b"")
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        check = self._check
+
+        def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                check(batch)
+                yield batch
+
+        return rows.mapInArrow(passing, rows.schema) if check else rows
+
+    def _write(self, rows: DataFrame, mode: str, location: str | None = None) -> None:
         write_settings = {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
@@ -140,13 +260,15 @@ class CuratedTable:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         }
+        regions = {_EXACT_REGION: f"IF({_NEEDS_ALIAS}, region, NULL)", "region": _FOLDER_REGION}
+        rows = rows.withColumns({name: F.expr(value) for name, value in regions.items()})
         with settings(rows.sparkSession, write_settings):
             if FILE_NO in rows.columns:
                 placed = rows.repartition(task_count(self.spark), *PARTITION_COLUMNS, FILE_NO).drop(FILE_NO)
             else:
                 placed = rows.hint("rebalance", *PARTITION_COLUMNS)
-            output = writer(placed, mode).partitionBy(*PARTITION_COLUMNS)
-            output.save(self.uri, maxRecordsPerFile=self.max_rows_per_file, partitionOverwriteMode="dynamic")
+            output = writer(placed, mode).partitionBy(*PARTITION_COLUMNS).option("partitionOverwriteMode", "dynamic")
+            output.save(location or self.uri, maxRecordsPerFile=self.max_rows_per_file)
 
     def _schema(self) -> StructType:
         """The recorded schema. For a table written by another tool, that of its files with typed partitions.

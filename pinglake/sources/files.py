@@ -5,9 +5,12 @@ of more than 2 GiB. Agencies send all of these. Spark therefore distributes the
 Arrow's file systems, which cover local and mounted disks, HDFS, S3, GCS and Azure.
 """
 
+import errno
 import io
 import os
 import re
+import shutil
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -26,9 +29,12 @@ from pinglake.session import task_count, use_all_cores
 CHUNK_BYTES = 8 * 1024 * 1024
 LISTING_SCHEMA = "object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP"
 
+UNFINISHED_SUFFIX = ".pinglake-unfinished"
+"""Files with this ending are drafts, and no listing shows them."""
+
 _BATCH_ROWS = 10_000
-_READ_ATTEMPTS = 3
-_UNFINISHED_SUFFIX = ".pinglake-unfinished"
+_RETRY_PAUSES_S = (0.1, 0.4, 1.6)
+_NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.EISDIR, errno.ENAMETOOLONG)
 # Key segments that a file system would interpret are stored behind this private-use character. Keys thus keep their
 # exact meaning, and no key or member name can lead outside its folder.
 _GUARD = "\uf000"
@@ -37,6 +43,48 @@ _SPECIAL_SEGMENTS = ("", ".", "..")
 _Result = TypeVar("_Result")
 
 
+class StorageError(Exception):
+    """Storage failed again and again. It is no ``OSError``, so that no parser can take it for a damaged file."""
+
+
+def patiently(action: Callable[[], _Result]) -> _Result:
+    """The result of ``action``, tried again after growing pauses. Raises ``FileNotFoundError`` or ``StorageError``."""
+    for pause in (0, *_RETRY_PAUSES_S):
+        time.sleep(pause)
+        try:
+            return action()
+        except OSError as error:
+            if isinstance(error, FileNotFoundError) or error.errno in _NO_SUCH_FILE or "is a directory" in str(error):
+                raise FileNotFoundError(str(error)) from error
+            failure = error
+    raise StorageError(f"{type(failure).__name__}: {failure}") from failure
+
+
+class _PatientReader(io.RawIOBase):
+    def __init__(self, source: pa.NativeFile):
+        self._source, self._size, self._position = source, source.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max(0, offset + (0, self._position, self._size)[whence])
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = patiently(lambda: self._source.read_at(len(buffer), min(self._position, self._size)))
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
 class Entry(NamedTuple):
     """A listed file."""
 
@@ -112,11 +160,17 @@ class Folder:
 
     def open(self, key: str) -> BinaryIO:
         """Open a file for reading at any offset. A small one is fetched in one request, a large one as needed."""
-        source = self.filesystem.open_input_file(self.path_of(key))
-        if source.size() > CHUNK_BYTES:
-            return io.BufferedReader(source, CHUNK_BYTES // 8)
-        with source:
-            return io.BytesIO(source.read())
+        if "\0" in key:
+            raise FileNotFoundError(f"No file can be named {key!r}")
+
+        def fetch() -> BinaryIO:
+            source = self.filesystem.open_input_file(self.path_of(key))
+            if source.size() > CHUNK_BYTES:
+                return io.BufferedReader(_PatientReader(source), CHUNK_BYTES // 8)
+            with source:
+                return io.BytesIO(source.read())
+
+        return patiently(fetch)
 
     @contextmanager
     def create(self, key: str) -> Iterator[BinaryIO]:
@@ -128,12 +182,23 @@ class Folder:
                 yield sink
             return
         parent = path.rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}{_UNFINISHED_SUFFIX}"
+        draft = f"{parent}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
         self.filesystem.create_dir(parent)
         with self.filesystem.open_output_stream(draft, compression=None) as sink:
             yield sink
         self.filesystem.move(draft, path)
 
+    def publish(self, key: str, drafts: "Folder", draft_key: str) -> None:
+        """Give a finished draft on the same file system its place under ``key``. Doing so again changes nothing."""
+        if not drafts.exists(draft_key) and self.exists(key):
+            return
+        if self.filesystem.type_name == "s3":
+            with drafts.open(draft_key) as source, self.create(key) as sink:
+                shutil.copyfileobj(source, sink, CHUNK_BYTES)
+        else:
+            self.filesystem.create_dir(self.path_of(key).rpartition("/")[0])
+            self.filesystem.move(drafts.path_of(draft_key), self.path_of(key))
+
     def read(self, key: str) -> bytes:
         """The whole content of a small file."""
         with self.open(key) as source:
@@ -157,28 +222,16 @@ class Folder:
     def files(self, section: Section) -> Iterator[Entry]:
         """The finished files of one section."""
         for key, info in self._list(*section):
-            if info.is_file and not key.endswith(_UNFINISHED_SUFFIX):
+            if info.is_file and not key.endswith(UNFINISHED_SUFFIX):
                 yield Entry(key, info.size, info.mtime)
 
-    def sections(self, depth: int = 2) -> list[Section]:
-        """Cut the folder into disjoint sections along its top levels, which are agency and date in the lake."""
-        sections, level = [], [""]
-        for _ in range(depth):
-            sections += [Section(prefix, False) for prefix in level]
-            level = [f"{key}/" for prefix in level for key in self.subfolders(prefix)]
-        return sections + [Section(prefix, True) for prefix in level]
-
-
-def if_readable(read: Callable[[], _Result]) -> _Result | None:
-    """The result of ``read``, or None if its file cannot be read. A passing error does not count; it is tried again."""
-    for _ in range(_READ_ATTEMPTS):
-        try:
-            return read()
-        except (FileNotFoundError, pa.ArrowInvalid):
-            return None
-        except OSError:
-            continue
-    return None
+    def walk(self, prefix: str, enter: Callable[[str], bool]) -> Iterator[Entry]:
+        """The finished files under ``prefix``, leaving unlisted every folder whose key ``enter`` refuses."""
+        for key, info in self._list(prefix, False):
+            if info.type == arrow_fs.FileType.Directory and enter(key):
+                yield from self.walk(f"{key}/", enter)
+            elif info.is_file and not key.endswith(UNFINISHED_SUFFIX):
+                yield Entry(key, info.size, info.mtime)
 
 
 def map_partitions(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -208,35 +261,47 @@ def map_rows(frame: DataFrame, work: Callable[[dict], Iterable[tuple]], schema:
     return map_partitions(frame, lambda rows: (result for row in rows for result in work(row)), schema)
 
 
-def for_each_partition(frame: DataFrame, action: Callable[[Iterator[dict]], None]) -> None:
-    """Run ``action`` on each partition's rows now. Tasks may be retried, so it must be safe to repeat."""
+def for_each_row(frame: DataFrame, action: Callable[[dict], None]) -> None:
+    """Run ``action`` for each row now. Tasks may be retried, so it must be safe to repeat."""
 
-    def work(rows: Iterator[dict]) -> list[tuple]:
-        action(rows)
+    def work(row: dict) -> list[tuple]:
+        action(row)
         return []
 
-    map_partitions(frame, work, "done BOOLEAN").write.format("noop").mode("overwrite").save()
+    map_rows(frame, work, "done BOOLEAN").write.format("noop").mode("overwrite").save()
 
 
-def for_each_row(frame: DataFrame, action: Callable[[dict], None]) -> None:
-    """Run a repeatable ``action`` for each row now."""
+def deal_out(files: DataFrame) -> DataFrame:
+    """Deal rows that name files evenly to all tasks. Spark would pack them into few, not knowing their weight."""
+    return files.repartition(task_count(files.sparkSession))
 
-    def on_all(rows: Iterator[dict]) -> None:
-        for row in rows:
-            action(row)
 
-    for_each_partition(frame, on_all)
+def _sections_frame(spark: SparkSession, sections: list[Section]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([section._asdict() for section in sections]))
 
 
-def deal_out(files: DataFrame) -> DataFrame:
-    """Deal rows that name files evenly to all tasks. Spark would pack them into few, not knowing their weight."""
-    return files.repartition(task_count(files.sparkSession))
+def list_objects(spark: SparkSession, folder: Folder, enter: Callable[[str], bool] | None = None) -> DataFrame:
+    """The key, size and landing time of every file, except in subfolders whose key ``enter`` refuses.
+
+    The folder is cut into sections, level by level until every task has one. Tasks list the levels and the sections.
+    """
+
+    def below(prefix: str) -> list[tuple[str]]:
+        return [(f"{key}/",) for key in folder.subfolders(prefix) if enter is None or enter(key)]
 
+    def files(row: dict) -> Iterator[Entry]:
+        return folder.walk(row["prefix"], enter) if enter and row["recursive"] else folder.files(Section(**row))
 
-def list_objects(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The key, size and landing time of every file in the folder. Tasks do the listing, a section at a time."""
-    sections = spark.createDataFrame(pa.Table.from_pylist([section._asdict() for section in folder.sections()]))
-    return map_rows(sections, lambda row: folder.files(Section(**row)), LISTING_SCHEMA)
+    sections, level = [], [Section("", False)]
+    while 0 < len(level) < task_count(spark):
+        sections += level
+        if len(level) == 1:
+            found = below(level[0].prefix)
+        else:
+            found = map_rows(_sections_frame(spark, level), lambda row: below(row["prefix"]), "prefix STRING").collect()
+        level = [Section(prefix, False) for (prefix,) in found]
+    sections += [Section(prefix, True) for prefix, _ in level]
+    return map_rows(_sections_frame(spark, sections), files, LISTING_SCHEMA)
 
 
 def write_objects(objects: DataFrame, location: str) -> None:

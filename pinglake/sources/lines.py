@@ -1,14 +1,16 @@
 """Text files as rows of lines. Files are read in blocks, so that a huge one is shared among many tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.session import task_count
-from pinglake.sources.files import CHUNK_BYTES, Folder, deal_out, for_each_partition, list_objects, map_rows
+from pinglake.sources.batches import concatenated, runs_of
+from pinglake.sources.files import CHUNK_BYTES, Folder, deal_out, list_objects, map_rows
 
 
 def _owned_bytes(source: BinaryIO, start: int, end: int) -> bytes:
@@ -41,14 +43,19 @@ def read_blocks(blocks: DataFrame, folder: Folder) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, location: str, file_filter: str = "true", block_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    location: str,
+    file_filter: str = "true",
+    folder_filter: Callable[[str], bool] | None = None,
+    block_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """``file_key`` and ``line_text`` of every line of every file under ``location``.
 
-    ``file_filter`` is a SQL condition on ``file_key``; files that fail it are not opened.
+    ``file_filter`` is a SQL condition on ``file_key``; files that fail it are not opened. Folders whose key fails
+    ``folder_filter`` are not even listed.
     """
     folder = Folder(location)
-    files = list_objects(spark, folder).withColumnRenamed("object_key", "file_key")
+    files = list_objects(spark, folder, folder_filter).withColumnRenamed("object_key", "file_key")
     blocks = (
         files.where(f"size_bytes > 0 AND ({file_filter})")
         .selectExpr("file_key", f"explode(sequence(0L, size_bytes - 1, {block_bytes}L)) AS block_start")
@@ -61,12 +68,14 @@ def write_lines(lines: DataFrame, location: str) -> None:
     """Lay a table of ``file_key``, ``line_no`` and ``line_text`` out as files, streaming each in line order."""
     folder = Folder(location)
 
-    def write_files(rows: Iterator[dict]) -> None:
-        for key, file_lines in groupby(rows, itemgetter("file_key")):
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, runs in groupby(runs_of(batches, "file_key"), itemgetter(0)):
             with folder.create(key) as sink:
-                sink.writelines(row["data"] for row in file_lines)
+                sink.writelines(concatenated(run["data"]) for _, run in runs)
+        return iter(())
 
     # A line that itself ends with CR needs CRLF after it to be read back unchanged.
     data = r"CAST(concat(line_text, IF(endswith(line_text, '\r'), '\r\n', '\n')) AS BINARY) AS data"
     ordered = lines.repartition(task_count(lines.sparkSession), "file_key").sortWithinPartitions("file_key", "line_no")
-    for_each_partition(ordered.selectExpr("file_key", data), write_files)
+    written = ordered.selectExpr("file_key", data).mapInArrow(write_files, "done BOOLEAN")
+    written.write.format("noop").mode("overwrite").save()

@@ -1,47 +1,23 @@
-"""Two homes for landed objects behind one interface: a folder of files, and a table with their bytes."""
+"""Landed objects as files. Only their keys are shuffled, and files of any size are read in bounded memory."""
 
 import hashlib
 import io
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pinglake.session import use_all_cores
-from pinglake.sources.files import CHUNK_BYTES, Folder, deal_out, if_readable, list_objects, map_rows
+from pinglake.sources.files import CHUNK_BYTES, Folder, StorageError, deal_out, list_objects, map_rows
 
 Visitor = Callable[[dict, BinaryIO], Iterable[tuple]]
 
-_DIGEST_SCHEMA = "object_key STRING, size_bytes BIGINT, md5 STRING"
-
-
-class ObjectSource(ABC):
-    """Objects by key. ``keys`` is always a DataFrame with one row per ``object_key``.
-
-    An object that is absent or cannot be opened gives no row, and never fails the others.
-    """
-
-    @abstractmethod
-    def listing(self) -> DataFrame:
-        """``object_key``, ``size_bytes`` and ``modified_at`` of every object."""
-
-    @abstractmethod
-    def digests(self, keys: DataFrame) -> DataFrame:
-        """``object_key``, ``size_bytes`` and the lowercase hex ``md5`` of at least the named objects."""
-
-    @abstractmethod
-    def contents(self, keys: DataFrame, max_bytes: int) -> DataFrame:
-        """``object_key``, ``size_bytes`` and ``content`` (null over ``max_bytes``) of at least the named objects."""
-
-    @abstractmethod
-    def visit(self, keys: DataFrame, visitor: Visitor, schema: str) -> DataFrame:
-        """The rows that ``visitor`` makes, in a task, from each row of ``keys`` and its opened object."""
+_DIGEST_SCHEMA = "size_bytes BIGINT, md5 STRING"
 
 
 def _size_and_md5(source: BinaryIO, sink: BinaryIO | None = None) -> tuple[int, str]:
     md5 = hashlib.md5(usedforsecurity=False)
-    source.seek(0)
     while chunk := source.read(CHUNK_BYTES):
         md5.update(chunk)
         if sink is not None:
@@ -49,73 +25,66 @@ def _size_and_md5(source: BinaryIO, sink: BinaryIO | None = None) -> tuple[int,
     return source.tell(), md5.hexdigest()
 
 
-class ObjectFolder(ObjectSource):
-    """Objects as files. Only keys are shuffled, and files of any size are read in bounded memory."""
+def _open_first(folders: list[Folder], key: str) -> BinaryIO | None:
+    for folder in folders:
+        with suppress(FileNotFoundError):
+            return folder.open(key)
+    return None
+
+
+class ObjectFolder:
+    """The objects at ``location``. One that is not there is looked for in the ``fallbacks``.
+
+    ``keys`` is always a DataFrame with an ``object_key``. Results begin with that key and end with ``read_error``. An
+    absent object gives no row. One that cannot be read, even after pauses, gives a row with nothing but the error.
+    Neither ever fails the others.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, *fallbacks: str):
         self._spark = spark
-        self._folder = Folder(location)
+        self._folders = [Folder(place) for place in (location, *fallbacks)]
 
-    def listing(self) -> DataFrame:
-        return list_objects(self._spark, self._folder)
+    def listing(self, without: str | None = None) -> DataFrame:
+        """``object_key``, ``size_bytes`` and ``modified_at`` of every object, except in the subfolder ``without``."""
+        return list_objects(self._spark, self._folders[0], (lambda key: key != without) if without else None)
 
     def visit(self, keys: DataFrame, visitor: Visitor, schema: str) -> DataFrame:
-        folder = self._folder
+        """The rows that ``visitor`` makes, in a task, from each row of ``keys`` and its opened object."""
+        folders, nothing = self._folders, (None,) * len(StructType.fromDDL(schema))
 
         def work(row: dict) -> Iterator[tuple]:
-            source = if_readable(lambda: folder.open(row["object_key"]))
-            if source is not None:
-                with source:
-                    yield from visitor(row, source)
+            key = row["object_key"]
+            try:
+                if source := _open_first(folders, key):
+                    with source:
+                        yield from [(key, *result, None) for result in visitor(row, source)]
+            except StorageError as error:
+                yield key, *nothing, str(error)
 
-        return map_rows(deal_out(keys), work, schema)
+        return map_rows(deal_out(keys), work, f"object_key STRING, {schema}, read_error STRING")
 
     def digests(self, keys: DataFrame) -> DataFrame:
-        def digest(row: dict, source: BinaryIO) -> list[tuple]:
-            measured = if_readable(lambda: _size_and_md5(source))
-            return [(row["object_key"], *measured)] if measured else []
-
-        return self.visit(keys.select("object_key"), digest, _DIGEST_SCHEMA)
+        """``size_bytes`` and the lowercase hex ``md5`` of the named objects."""
+        return self.visit(keys.select("object_key"), lambda _, source: [_size_and_md5(source)], _DIGEST_SCHEMA)
 
     def contents(self, keys: DataFrame, max_bytes: int) -> DataFrame:
-        def load(row: dict, source: BinaryIO) -> list[tuple]:
+        """``size_bytes`` and ``content``, which is null over ``max_bytes``, of the named objects."""
+
+        def load(_: dict, source: BinaryIO) -> list[tuple]:
             size = source.seek(0, io.SEEK_END)
             source.seek(0)
-            return [(row["object_key"], size, source.read() if size <= max_bytes else None)]
+            return [(size, source.read() if size <= max_bytes else None)]
 
-        return self.visit(keys.select("object_key"), load, "object_key STRING, size_bytes BIGINT, content BINARY")
+        return self.visit(keys.select("object_key"), load, "size_bytes BIGINT, content BINARY")
 
-    def copy_to(self, keys: DataFrame, location: str) -> DataFrame:
-        """Copy the named objects under the same keys when the result is computed; it holds each copy's digest."""
+    def copy_to(self, keys: DataFrame, location: str, replace: bool = True) -> DataFrame:
+        """Copy the named objects under the same keys when the result is computed; it holds each one's digest."""
         target = Folder(location)
 
         def copy(row: dict, source: BinaryIO) -> list[tuple]:
+            if not replace and target.exists(row["object_key"]):
+                return [_size_and_md5(source)]
             with target.create(row["object_key"]) as sink:
-                return [(row["object_key"], *_size_and_md5(source, sink))]
+                return [_size_and_md5(source, sink)]
 
         return self.visit(keys.select("object_key"), copy, _DIGEST_SCHEMA)
-
-
-class ObjectTable(ObjectSource):
-    """Objects as rows of ``object_key``, ``modified_at`` and ``content``.
-
-    Digests and contents cover the whole table. Callers reduce them to a few fields and join afterwards, which keeps
-    the bytes out of the shuffle.
-    """
-
-    def __init__(self, objects: DataFrame):
-        self._objects = objects.selectExpr("*", "CAST(octet_length(content) AS BIGINT) AS size_bytes")
-
-    def listing(self) -> DataFrame:
-        return self._objects.select("object_key", "size_bytes", "modified_at")
-
-    def digests(self, keys: DataFrame) -> DataFrame:
-        return self._objects.selectExpr("object_key", "size_bytes", "md5(content) AS md5")
-
-    def contents(self, keys: DataFrame, max_bytes: int) -> DataFrame:
-        content = f"IF(size_bytes <= {max_bytes}, content, NULL) AS content"
-        return self._objects.selectExpr("object_key", "size_bytes", content)
-
-    def visit(self, keys: DataFrame, visitor: Visitor, schema: str) -> DataFrame:
-        named = use_all_cores(self._objects.select("object_key", "content")).join(keys, "object_key")
-        return map_rows(named, lambda row: visitor(row, io.BytesIO(row["content"])), schema)

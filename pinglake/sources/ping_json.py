@@ -1,6 +1,6 @@
 """Typed pings from JSON Lines. A bad line or a bad field never costs more than itself."""
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,10 @@ _FIELDS = {
     "accuracy_m": as_integer,
 }
 _CHECKED_FIELDS = ("event_ts", "lat", "lon")
-# The names in a VARIANT's schema that a cast spells differently.
-_CAST_TYPES = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
 
 PING_COLUMNS = (*_FIELDS, "extra_fields")
+STANDARD_FIELDS = tuple(name for name in _FIELDS if name != "accuracy_m")
+"""The fields that every agency sends."""
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -38,6 +38,20 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return with_document(lines.where(f"NOT {is_blank('line_text')}"), "line_text", "fields", OBJECT_TYPE)
 
 
+def _parse(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = with_fields(lines).selectExpr("*", *(f"fields['{name}'] AS json_{name}" for name in names))
+    typed = values.selectExpr("*", *(f"{_FIELDS[name](f'json_{name}')} AS {name}" for name in names))
+    unreadable = " OR ".join(f"({name} IS NULL AND {has_value(f'json_{name}')})" for name in _CHECKED_FIELDS)
+    declared = " + ".join(f"nvl2(json_{name}, 1, 0)" for name in names)
+    undeclared = f"map_filter(fields, (name, value) -> NOT {one_of('name', names)})"
+    return typed.withColumn("event_ts", F.expr(iso_timestamp("event_ts"))).selectExpr(
+        *lines.columns,
+        f"CASE WHEN fields IS NULL THEN 'malformed' WHEN {unreadable} THEN 'bad_value' ELSE 'ok' END AS status",
+        *names,
+        f"IF(size(fields) > {declared}, {undeclared}, NULL) AS undeclared",
+    )
+
+
 def parse_pings(lines: DataFrame) -> DataFrame:
     """Add the ping columns and a ``status`` to every non-blank line.
 
@@ -46,27 +60,9 @@ def parse_pings(lines: DataFrame) -> DataFrame:
     ``status`` is ``malformed`` if the line is not one JSON object, ``bad_value`` if its time or a coordinate could
     not be read, and else ``ok``.
     """
-    values = with_fields(lines).selectExpr("*", *(f"fields['{name}'] AS json_{name}" for name in _FIELDS))
-    typed = values.selectExpr("*", *(f"{read(f'json_{name}')} AS {name}" for name, read in _FIELDS.items()))
-    unreadable = " OR ".join(f"({name} IS NULL AND {has_value(f'json_{name}')})" for name in _CHECKED_FIELDS)
-    declared = " + ".join(f"nvl2(json_{name}, 1, 0)" for name in _FIELDS)
-    undeclared = f"map_filter(fields, (name, value) -> NOT {one_of('name', _FIELDS)})"
-    return typed.withColumn("event_ts", F.expr(iso_timestamp("event_ts"))).selectExpr(
-        *lines.columns,
-        f"CASE WHEN fields IS NULL THEN 'malformed' WHEN {unreadable} THEN 'bad_value' ELSE 'ok' END AS status",
-        *_FIELDS,
-        f"IF(size(fields) > {declared}, to_json({undeclared}), NULL) AS extra_fields",
-    )
-
+    return _parse(lines, list(_FIELDS)).withColumn("extra_fields", F.to_json("undeclared")).drop("undeclared")
 
-def expand_extra_fields(pings: DataFrame) -> DataFrame:
-    """Turn ``extra_fields`` into a struct with a typed field for each one that occurs. This reads the column once.
 
-    A field that agencies send with conflicting types stays a VARIANT.
-    """
-    parsed = with_document(pings, "extra_fields", "_extra")
-    found = parsed.selectExpr("schema_of_variant_agg(_extra)").first()[0]
-    if found == "VOID":
-        return pings.drop("extra_fields")
-    schema = re.sub(r"`[^`]*`|OBJECT<|VOID(?=[,>])", lambda part: _CAST_TYPES.get(part[0], part[0]), found)
-    return parsed.withColumn("extra_fields", F.try_variant_get("_extra", "$", schema)).drop("_extra")
+def parse_standard_fields(lines: DataFrame) -> DataFrame:
+    """``parse_pings`` for the ``STANDARD_FIELDS`` alone. All others are in ``undeclared``, a map of VARIANT values."""
+    return _parse(lines, STANDARD_FIELDS)

@@ -1,14 +1,20 @@
 """Parquet tables that jobs keep between runs, written so that repeating a step changes nothing."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pinglake.functions.text import one_of
-from pinglake.sources.files import Folder
+from pinglake.sources.files import Folder, Section
 from pinglake.sources.parquet import last_attempt, save_attempt, writer
 
+_KEY_RANGES = "_key_ranges.json"
+
 
 class AppendOnlyTable:
     """Rows that are never rewritten or removed, at most one for each value of the non-null ``keys``.
@@ -44,71 +50,142 @@ class AppendOnlyTable:
 
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows``, which hold each key once, that are not stored yet."""
-        fresh = self.missing(rows)
+        self.append(self.missing(rows))
+
+    def append(self, fresh: DataFrame) -> None:
+        """Append rows whose keys are known to be new."""
         if self._partition_by:
             fresh = fresh.hint("rebalance", self._partition_by)
         writer(fresh, "append").save(self._folder.uri, partitionBy=self._partition_by)
 
 
+def _ranges_holding(keys: DataFrame, lows: Sequence, highs: Sequence) -> list[int]:
+    """The numbers of the ranges in which any of the ``keys`` lies."""
+
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hit = np.zeros(len(lows), bool)
+        for batch in batches:
+            ordered = batch[0].drop_null().sort().to_numpy(zero_copy_only=False)
+            bounds = np.array([lows, highs], ordered.dtype)
+            hit |= np.searchsorted(ordered, bounds[0], "left") < np.searchsorted(ordered, bounds[1], "right")
+        yield pa.record_batch({"number": np.flatnonzero(hit)})
+
+    return [row.number for row in keys.mapInArrow(touched, "number BIGINT").distinct().collect()]
+
+
 class KeyedTable:
     """A table in which each merge replaces the rows of the keys it brings.
 
-    A merge writes only its own rows, to a numbered folder, and readers take each key's rows from the newest folder
-    that has it. Every ``fold_every`` merges the whole table is written instead, so readers never open more folders
-    than that, and older folders may be expired. A folder counts only once it is complete, which makes a merge atomic.
+    A merge writes its own rows to a numbered folder, which counts only once it is complete, and readers take each
+    key's rows from the newest folder that has it. Folders are folded like the digits of a counter: ``fold_every``
+    merges into one folder, as many of those into one, and so on. A row is thus rewritten only a logarithmic number of
+    times, readers open few folders and list none of the others, and folded folders may be expired.
+
+    A ``clustered`` table is sorted by its first key, an integer or a string. A read of some keys then opens only the
+    files whose range holds one of them, unless the table is smaller than ``prune_above_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], fold_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        fold_every: int = 16,
+        clustered: bool = False,
+        prune_above_bytes: int = 16 * 1024 * 1024,
+    ):
         self._spark = spark
         self._folder = Folder(location)
         self._keys = list(keys)
         self._fold_every = fold_every
+        self._clustered = clustered
+        self._prune_above_bytes = prune_above_bytes
         self._schema: StructType | None = None
 
     def next_version(self) -> int:
         """The number after that of the last complete merge; 0 for a new table."""
-        return max(self._live_versions(None), default=-1) + 1
+        begun = int(self._folder.read("_begun")) if self._folder.exists("_begun") else 0
+        return begun + bool(self._location_of(begun))
 
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``changes`` as the next version and return them as stored. The last ``version`` may be given again."""
         version = self.next_version() if version is None else version
         rows = changes.selectExpr("*", f"{version}L AS _version")
         self._schema = rows.schema
-        earlier = self._live_versions(version)
-        kind = "changes"
-        if len(earlier) >= self._fold_every:
-            rows, kind = self._newest(rows.unionByName(self._load(earlier))), "whole"
-        stored = save_attempt(rows, self._folder.child(f"{version:010d}-{kind}"))
-        return stored.where(f"_version = {version}").drop("_version")
+        if folded := self._locations(version, since=version + 1 - self._span(version)):
+            rows = self._newest(rows.unionByName(self._load(folded)))
+        if self._clustered:
+            rows = rows.orderBy(*self._keys)
+        self._folder.write("_begun", str(version).encode())
+        stored = save_attempt(rows, self._folder.child(f"{version:010d}"))
+        if self._clustered:
+            ranges = stored.groupBy("_metadata.file_name").agg(F.min(self._keys[0]), F.max(self._keys[0])).collect()
+            Folder(self._location_of(version)).write(_KEY_RANGES, json.dumps(ranges).encode())
+        return self.changes(version)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one merge brought."""
+        return self._load([self._location_of(version)]).where(f"_version = {version}").drop("_version")
 
     def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a version.
 
         ``among`` holds some of the key columns and restricts the result to their values ahead of any sorting.
         """
-        versions = self._live_versions(before)
-        if not versions:
+        locations = self._locations(self.next_version() if before is None else before)
+        if not locations:
             raise FileNotFoundError(f"Nothing has been merged into {self._folder.uri}")
-        rows = self._load(versions)
-        if among is not None:
+        if among is None:
+            rows = self._load(locations)
+        else:
+            paths = self._paths_for(among, locations)
+            rows = self._load(paths) if paths else self._load(locations[:1]).limit(0)
             rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
-        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
+        return (self._newest(rows) if len(locations) > 1 else rows).drop("_version")
+
+    def _paths_for(self, among: DataFrame, locations: list[str]) -> list[str]:
+        """The files that can hold the keys, and the whole of each folder that has no record of its ranges."""
+        if not self._clustered or self._keys[0] not in among.columns:
+            return locations
+        folders = [Folder(location) for location in locations]
+        if sum(file.size for folder in folders for file in folder.files(Section("", False))) <= self._prune_above_bytes:
+            return locations
+        paths = [folder.uri for folder in folders if not folder.exists(_KEY_RANGES)]
+        ranges = [
+            (f"{folder.uri}/{name}", low, high)
+            for folder in folders
+            if folder.uri not in paths
+            for name, low, high in json.loads(folder.read(_KEY_RANGES))
+            if low is not None
+        ]
+        if ranges:
+            files, lows, highs = zip(*ranges)
+            paths += [files[number] for number in _ranges_holding(among.select(self._keys[0]), lows, highs)]
+        return paths
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = f"rank() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC) AS _age"
         return rows.selectExpr("*", age).where("_age = 1").drop("_age")
 
-    def _load(self, versions: dict[int, str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*versions.values())
-
-    def _live_versions(self, before: int | None) -> dict[int, str]:
-        """The complete folders back to the last one that holds the whole table, by version."""
-        live = {}
-        for name in reversed(self._folder.subfolders()):
-            number, _, kind = name.partition("-")
-            if (before is None or int(number) < before) and (path := last_attempt(self._folder.child(name))):
-                live[int(number)] = path
-                if kind == "whole":
-                    break
-        return live
+    def _load(self, paths: list[str]) -> DataFrame:
+        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _span(self, version: int) -> int:
+        """How many merges, ending with this one, its folder holds."""
+        span = 1
+        while (version + 1) % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        return span
+
+    def _location_of(self, version: int) -> str | None:
+        return last_attempt(self._folder.child(f"{version:010d}"))
+
+    def _locations(self, before: int, since: int = 0) -> list[str]:
+        """The folders that together hold these merges, newest first."""
+        found, version = [], before - 1
+        while version >= since:
+            if location := self._location_of(version):
+                found.append(location)
+            version -= self._span(version) if location else 1
+        return found

@@ -30,6 +30,7 @@ SCHEMAS = {
         call_id BIGINT, called_at TIMESTAMP, secret_id STRING, key_id STRING, lat DOUBLE, lon DOUBLE,
         http_status INT, temp_c DOUBLE, precip_mm DOUBLE, sky STRING""",
 }
+SCHEMAS["recent_calls"] = f"{SCHEMAS['access_log']}, arrived_at TIMESTAMP"
 
 ROW_HASH = "xxhash64(_metadata.file_path, _metadata.row_index)"
 """A pseudo-random number for each stored row. It tells copies apart and is the same in every run and retry."""

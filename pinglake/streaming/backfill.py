@@ -1,10 +1,12 @@
 """Feeding a stored table through a streaming job, as when a new job has to catch up on history."""
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pinglake.functions.times import DAY, period_no
 from pinglake.sources.parquet import writer
 from pinglake.sources.tables import ROW_HASH
 from pinglake.streaming.progress import Progress
@@ -13,15 +15,31 @@ from pinglake.workspace import WorkFolder
 DELIVERIES = 3
 
 
-def split_by_time(table: DataFrame, time: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """The table in consecutive stretches of the non-null column ``time``, of about equal size."""
+def time_cuts(table: DataFrame, time: str, parts: int = DELIVERIES) -> list[int]:
+    """The microseconds at which the non-null column ``time`` cuts the table into parts of about equal size."""
     fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    cuts = table.selectExpr(f"percentile_approx(unix_micros({time}), array({fractions}), 100)").first()[0] or []
+    return table.selectExpr(f"percentile_approx(unix_micros({time}), array({fractions}), 100)").first()[0] or []
+
+
+def time_stretches(table: DataFrame, time: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """The rows up to the first cut, from there up to the second, and so on to the end."""
     starts = ["true", *(f"{time} > timestamp_micros({cut})" for cut in cuts)]
     ends = [*(f"{time} <= timestamp_micros({cut})" for cut in cuts), "true"]
     return [table.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
+def split_by_time(table: DataFrame, time: str, parts: int = DELIVERIES) -> list[DataFrame]:
+    """The table in consecutive stretches of the non-null column ``time``, of about equal size."""
+    return time_stretches(table, time, time_cuts(table, time, parts))
+
+
+def split_by_day(table: DataFrame, time: str) -> dict[date, DataFrame]:
+    """The rows of each UTC day of the non-null column ``time``, oldest first, by ranges that reach the Parquet scan."""
+    days = sorted(row[0] for row in table.selectExpr(period_no(time, DAY)).distinct().collect())
+    within = f"{time} >= timestamp_seconds({{}}) AND {time} < timestamp_seconds({{}})"
+    return {date(1970, 1, 1) + timedelta(day): table.where(within.format(day * DAY, (day + 1) * DAY)) for day in days}
+
+
 def split_unordered(table: DataFrame, parts: int = DELIVERIES) -> list[DataFrame]:
     """A stored table in parts that ignore time, for logs that do not record when their rows arrived."""
     return [table.where(f"pmod({ROW_HASH}, {parts}) = {part}").select(*table.columns) for part in range(parts)]

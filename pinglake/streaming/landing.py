@@ -1,84 +1,24 @@
 """Streams on the landing folder: ingesting archives as they land, and waiting for their manifests."""
 
-import hashlib
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pinglake.functions.geo import DEFAULT_PRECISION
-from pinglake.functions.keys import ARCHIVE_SUFFIX, is_archive, is_manifest, sibling_manifest
-from pinglake.functions.times import MICROS, shifted
+from pinglake.functions.keys import is_archive, is_manifest, sibling_manifest
+from pinglake.functions.times import shifted
 from pinglake.operators.validation import requests_for
 from pinglake.plans.ingest import Zones, ingest
-from pinglake.session import task_count
-from pinglake.sources.files import LISTING_SCHEMA, Entry, Folder, Section
-from pinglake.sources.stored import AppendOnlyTable
+from pinglake.sources.stored import AppendOnlyTable, KeyedTable
 from pinglake.streaming.progress import Progress
 from pinglake.workspace import Evictor
 
 MANIFEST_GRACE_S = 600
+MAX_DISORDER_S = 60
 
-_PAIR_COLUMNS = {"object_key": "STRING", "archive_micros": "BIGINT", "manifest_micros": "BIGINT"}
 _DECISION_SCHEMA = "object_key STRING, manifest_key STRING, status STRING, decided_at TIMESTAMP"
 
 
-class _ArchiveWatcher(DataSourceStreamReader):
-    """An offset holds one fingerprint per section of the folder. A batch lists the sections whose one has changed."""
-
-    def __init__(self, options: dict):
-        self._folder = Folder(options["path"])
-        self._ignored = options.get("ignore")
-        self._tasks = int(options["tasks"])
-
-    def _archives(self, section: Section) -> Iterator[Entry]:
-        return (entry for entry in self._folder.files(section) if entry.key.endswith(ARCHIVE_SUFFIX))
-
-    def initialOffset(self) -> dict:
-        return {}
-
-    def latestOffset(self) -> dict:
-        offset = {}
-        for section in self._folder.sections():
-            if self._ignored and section.prefix.startswith(self._ignored):
-                continue
-            if names := sorted(f"{entry.key} {entry.modified_at}" for entry in self._archives(section)):
-                offset[section.prefix] = [section.recursive, hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]]
-        return offset
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        changed = [Section(prefix, state[0]) for prefix, state in end.items() if start.get(prefix) != state]
-        tasks = max(1, min(self._tasks, len(changed)))
-        return [InputPartition(changed[task::tasks]) for task in range(tasks)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        for section in partition.value:
-            yield from map(tuple, self._archives(section))
-
-
-class _LandedArchives(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "pinglake_landed_archives"
-
-    def streamReader(self, schema: Any) -> DataSourceStreamReader:
-        return _ArchiveWatcher(self.options)
-
-
-def watch_archives(spark: SparkSession, location: str, ignore_prefix: str | None = None) -> DataFrame:
-    """A stream that lists every archive in a folder at least once, soon after it lands.
-
-    Spark's file stream would never report an empty archive, or one whose name begins with an underscore.
-    """
-    spark.dataSource.register(_LandedArchives)
-    source = spark.readStream.format(_LandedArchives.name()).schema(LISTING_SCHEMA)
-    return source.load(Folder(location).uri, ignore=ignore_prefix or "", tasks=task_count(spark))
-
-
 def ingest_requested(
     requests: DataFrame,
     zones: Zones,
@@ -98,83 +38,84 @@ def ingest_as_landed(
     evict: Evictor | None = None,
     bucket: str = "landing",
 ) -> StreamingQuery:
-    """Watch the landing folder and ingest each new archive. ``bucket`` is the folder's name in alerts."""
-    requests = requests_for(watch_archives(spark, zones.landing, zones.unpacked_prefix), bucket)
-    # Without an interval Spark runs a Python source for one batch only, so an unfinished one needs a run of its own.
-    if progress.interval is None and progress.has_unfinished_batch():
-        ingest_requested(requests, zones, progress, precision, evict).awaitTermination()
-    return ingest_requested(requests, zones, progress, precision, evict)
+    """Watch the landing folder and ingest each new archive. ``bucket`` is the folder's name in alerts.
+
+    Spark's file stream lists in one process, remembers every name, and never reports an empty archive or one whose name
+    begins with an underscore. So this stream only ticks. At each tick, tasks list the folder and the ledger says what
+    is new. Where storage events are recorded, ``ingest_requested`` spares even the listing.
+    """
+
+    def sweep(tick: DataFrame, _: int) -> None:
+        ingest(zones, requests_for(zones.landed(tick.sparkSession), bucket), precision, evict)
+
+    return progress.on_each_batch(spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), sweep)
 
 
 class ManifestWait:
     """Decides once for each archive whether its manifest came in time: ``ready`` or ``timed_out``.
 
-    The input has ``object_key`` and ``modified_at`` of landed files, in order of landing. Only files that still lack
-    their partner are held in state.
+    The input has ``object_key`` and ``modified_at`` of landed files, in any order, and none is ever dropped. An archive
+    is decided when both files are known, or when another file has landed more than ``max_disorder_s`` after its time
+    was up. What is known of each feed lies in a stored table, of which a batch reads only its own feeds and those that
+    are still waiting.
     """
 
-    def __init__(self, spark: SparkSession, location: str, grace_s: int = MANIFEST_GRACE_S):
+    def __init__(
+        self, spark: SparkSession, location: str, grace_s: int = MANIFEST_GRACE_S, max_disorder_s: int = MAX_DISORDER_S
+    ):
         self._spark = spark
-        self._location = location
+        self._decisions = f"{location}/decisions"
+        self._feeds = KeyedTable(spark, f"{location}/feeds", ["manifest_key"], clustered=True)
         self._grace_s = grace_s
+        self._max_disorder_s = max_disorder_s
 
     def decisions(self) -> DataFrame:
         """The decisions so far."""
-        return self._spark.read.schema(_DECISION_SCHEMA).option("recursiveFileLookup", "true").parquet(self._location)
+        return self._spark.read.schema(_DECISION_SCHEMA).option("recursiveFileLookup", "true").parquet(self._decisions)
 
     def start(self, landed: DataFrame, progress: Progress) -> StreamingQuery:
-        """Decide each archive when its manifest lands, or when later files show that its time is up."""
-        grace_micros = self._grace_s * MICROS
-
-        def pair(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            archive, archive_at, manifest_at = state.get if state.exists else (None, None, None)
-            for batch in batches:
-                for key, micros in zip(batch["object_key"], batch["micros"]):
-                    if key.endswith(ARCHIVE_SUFFIX):
-                        archive, archive_at = key, int(micros)
-                    else:
-                        manifest_at = int(micros)
-            deadline_ms = None if archive is None else (archive_at + grace_micros) // 1000 + 1
-            if archive is not None and (manifest_at is not None or deadline_ms < state.getCurrentWatermarkMs()):
-                state.remove()
-                yield pd.DataFrame([(archive, archive_at, manifest_at)], columns=list(_PAIR_COLUMNS), dtype=object)
-            else:
-                state.update((archive, archive_at, manifest_at))
-                if archive is not None:
-                    state.setTimeoutTimestamp(deadline_ms)
-
-        pair_schema = ", ".join(f"{name} {kind}" for name, kind in _PAIR_COLUMNS.items())
-        feed = f"IF({is_archive('object_key')}, {sibling_manifest('object_key')}, object_key)"
-        pairs = (
-            landed.where(f"{is_archive('object_key')} OR {is_manifest('object_key')}")
-            .withWatermark("modified_at", "1 second")
-            .selectExpr(f"{feed} AS feed", "object_key", "modified_at", "unix_micros(modified_at) AS micros")
-            .groupBy("feed")
-            .applyInPandasWithState(pair, pair_schema, pair_schema, "update", GroupStateTimeout.EventTimeTimeout)
-            .selectExpr(
-                "object_key",
-                "timestamp_micros(archive_micros) AS archive_at",
-                "timestamp_micros(manifest_micros) AS manifest_at",
-            )
+        """Start or resume the job."""
+        return progress.on_each_batch(landed.select("object_key", "modified_at"), self._on_batch)
+
+    def close(self) -> None:
+        """After the stream's last file, time out the archives that are still waiting."""
+        version = self._feeds.next_version()
+        nothing = self._spark.createDataFrame([], _DECISION_SCHEMA).limit(0)
+        self._store(self._decide(self._waiting(version - 1)) if version else nothing, "closing")
+
+    def _waiting(self, batch: int) -> DataFrame:
+        """Each batch stores all undecided archives again, so those of the last batch are all there are."""
+        return self._feeds.changes(batch).where("archive_at IS NOT NULL AND decided_in IS NULL")
+
+    def _on_batch(self, landed: DataFrame, batch: int) -> None:
+        archive = is_archive("object_key")
+        facts = landed.where(f"{archive} OR {is_manifest('object_key')}").selectExpr(
+            f"IF({archive}, {sibling_manifest('object_key')}, object_key) AS manifest_key",
+            f"IF({archive}, object_key, NULL) AS object_key",
+            f"IF({archive}, modified_at, NULL) AS archive_at",
+            f"IF({archive}, NULL, modified_at) AS manifest_at",
+            "int(NULL) AS decided_in",
         )
-        return progress.on_each_batch(self._decide(pairs), self._store)
+        if batch > 0:
+            known = self._feeds.read(among=facts.select("manifest_key"), before=batch)
+            facts = facts.unionByName(known).unionByName(self._waiting(batch - 1))
+        feeds = facts.groupBy("manifest_key").agg(*(F.min(name).alias(name) for name in facts.columns[1:]))
 
-    def close(self, landed: DataFrame) -> None:
-        """After the stream's last file, time out the archives in ``landed`` that are still waiting."""
-        waiting = landed.where(is_archive("object_key")).selectExpr(
-            "object_key", "modified_at AS archive_at", "timestamp(NULL) AS manifest_at"
-        )
-        self._store(self._decide(waiting).join(self.decisions(), "object_key", "left_anti"), "closing")
+        now = landed.selectExpr("unix_micros(max(modified_at))").first()[0]
+        overdue = F.expr(f"unix_micros({shifted('archive_at', self._grace_s + self._max_disorder_s)})") < now
+        due = F.expr("archive_at IS NOT NULL AND manifest_at IS NOT NULL") | overdue
+        stored = self._feeds.merge(feeds.withColumn("decided_in", F.coalesce("decided_in", F.when(due, batch))), batch)
+        self._store(self._decide(stored.where(f"decided_in = {batch}")), batch)
 
     def _store(self, decisions: DataFrame, batch: int | str) -> None:
         """Each batch has a folder of its own, so one that runs again is compared with that alone."""
-        AppendOnlyTable(self._spark, f"{self._location}/{batch}", _DECISION_SCHEMA, ["object_key"]).add(decisions)
+        AppendOnlyTable(self._spark, f"{self._decisions}/{batch}", _DECISION_SCHEMA, ["object_key"]).add(decisions)
 
-    def _decide(self, pairs: DataFrame) -> DataFrame:
+    def _decide(self, feeds: DataFrame) -> DataFrame:
         deadline = shifted("archive_at", self._grace_s)
-        return pairs.selectExpr(
+        return feeds.selectExpr(
             "object_key",
-            f"{sibling_manifest('object_key')} AS manifest_key",
+            "manifest_key",
             f"IF(manifest_at <= {deadline}, 'ready', 'timed_out') AS status",
             f"IF(manifest_at <= {deadline}, greatest(archive_at, manifest_at), {deadline}) AS decided_at",
         )

@@ -256,6 +256,16 @@ def _access_log(random: Random) -> list[tuple]:
     return _redelivered(random, rows)
 
 
+def _recent_calls(random: Random, log: list[tuple]) -> list[tuple]:
+    """New calls, late calls for hours of ``log``, and calls that it holds already."""
+    rows = []
+    for event_id, time, *rest in {row[0]: row for row in log}.values():
+        new_id, days = random.choice([(event_id, 0), (event_id + 5000, 0), *[(event_id + 5000, 1)] * 4])
+        time += timedelta(days=days)
+        rows.append((new_id, time, *rest, time + timedelta(days=random.choice([1 - days, 1]))))
+    return _redelivered(random, rows)
+
+
 def _snapshots(random: Random) -> list[tuple]:
     def listed(values: list[str]) -> object:
         return values[0] if len(values) == 1 and random.random() < 0.5 else random.sample(values * 2, 2 * len(values))
@@ -321,6 +331,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "rotation_log": _rotation_log(random),
         "weather_calls": _weather_calls(random),
     }
+    tables["recent_calls"] = _recent_calls(random, tables["access_log"])
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         pq.write_table(pa.table([list(column) for column in zip(*rows)], schema=schema), folder / f"{name}.parquet")

@@ -85,6 +85,72 @@ def ingest_restart(data_dir):
         yield feed.object_key, feed.status, feed.reason, *counts, feed.landed and moved, feed.landed and not moved
 
 
+def _first_fault(archive: bytes | None, text: bytes | None) -> tuple[str, str] | None:
+    """The step and the cause of the first thing that is wrong with a feed's two files."""
+    if text is None or len(text) > 1_048_576:
+        return "validate", "manifest_absent" if text is None else "manifest_too_large"
+    try:
+        manifest = json.loads(text.decode(), parse_constant=int)
+    except ValueError:
+        return "validate", "manifest_not_json"
+    if not isinstance(manifest, dict):
+        return "validate", "manifest_not_object"
+    if not isinstance(md5 := manifest.get("md5"), str) or not md5:
+        return "validate", "manifest_missing_md5_field"
+    if not re.fullmatch("[0-9a-fA-F]{32}", md5):
+        return "validate", "manifest_md5_not_hex"
+    if archive is None or hashlib.md5(archive).hexdigest() != md5.lower():
+        return "validate", "archive_absent" if archive is None else "checksum_mismatch"
+    try:
+        zipfile.ZipFile(io.BytesIO(archive))
+    except zipfile.BadZipFile:
+        return "extract", "not_a_zip"
+    return ("extract", "damaged_member") if _unzip(archive) is None else None
+
+
+def _status_and_reason(fault: tuple[str, str] | None) -> tuple[str, str | None]:
+    if fault is None or fault[0] != "validate" or fault[1] == "manifest_not_object":
+        return "IngestionFailed" if fault else "IngestionSucceeded", None
+    unreadable = dict.fromkeys(("manifest_absent", "manifest_too_large", "manifest_not_json"), "manifest_read_error")
+    return "ChecksumFailed", {**unreadable, "archive_absent": "object_read_error"}.get(fault[1], fault[1])
+
+
+def isolated_faults(data_dir):
+    objects = {row.object_key: row.content for row in _table(data_dir, "landing_objects")}
+
+    def is_barred(line: str) -> bool:
+        try:
+            return json.loads(line)["region"] == "KORVATH"
+        except (ValueError, TypeError, KeyError):
+            return False
+
+    for feed in _feeds(data_dir):
+        records = _records(feed.members or {})
+        fault = _first_fault(objects.get(feed.object_key), objects.get(feed.manifest_key))
+        if any(map(is_barred, records)):
+            fault = "curate", "write_refused"
+        stored = (*fault, True, 0, 1) if fault else (None, None, None, len(records), 0)
+        yield feed.object_key, _status_and_reason(fault)[0], *stored
+
+
+def ingest_resubmissions(data_dir):
+    files, attempts = {row.object_key: row for row in _table(data_dir, "landing_objects")}, defaultdict(list)
+    for request in _table(data_dir, "ingest_requests"):
+        sibling = request.object_key.removesuffix(".zip") + ".manifest.json"
+        manifest_key = sibling if request.manifest_key is None else request.manifest_key
+        pair = files.get(request.object_key), files.get(manifest_key)
+        for time in {request.requested_at, *(max(file.modified_at, request.requested_at) for file in pair if file)}:
+            seen = [file.content if file and file.modified_at <= time else None for file in pair]
+            attempts[request.object_key].append((time, request.request_id, seen))
+    for key, of_feed in attempts.items():
+        loaded = False
+        for number, (time, request_id, (archive, manifest)) in enumerate(sorted(of_feed), 1):
+            fault = _first_fault(archive, manifest)
+            outcome = (*_status_and_reason(fault), 0 if fault else len(_records(_unzip(archive))))
+            yield key, number, request_id, time, *(("AlreadyLoaded", None, 0) if loaded else outcome)
+            loaded = loaded or not fault
+
+
 def ingest_outcomes(data_dir):
     return [(feed.object_key, feed.route, feed.status) for feed in _feeds(data_dir)]
 

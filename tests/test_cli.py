@@ -48,6 +48,26 @@ def test_trail_and_policy_history(spark, awkward_tables, tmp_path):
     assert_same_rows(PolicyHistory(spark, str(tmp_path / "history")).read(), brute_force.policy_history(awkward_tables))
 
 
+def test_a_sealed_trail_verifies_until_a_file_is_lost(spark, awkward_tables, tmp_path, capsys):
+    folders = {name: tmp_path / name for name in ("trail", "seals")}
+    run("seal", log=f"{awkward_tables}/access_log.parquet", date="2026-03-05", **folders)
+    run("verify", **folders)
+    assert capsys.readouterr().out == "The trail is intact\n"
+    min(folders["trail"].rglob("*.parquet")).unlink()
+    with pytest.raises(SystemExit, match="do not match"):
+        run("verify", **folders)
+
+
+def test_typed_curation_erasure_and_lookup(spark, tmp_path, capsys):
+    lines = (f'{{"device_id":{device},"intersection_id":"JX","moving":true}}' for device in (1, 2))
+    Folder(str(tmp_path)).write("staging/a.json", "\n".join(lines).encode())
+    run("curate", "--typed-fields", source=tmp_path / "staging", curated=tmp_path / "curated")
+    run("erase", "1", curated=tmp_path / "curated")
+    run("lookup", "JX", curated=tmp_path / "curated", output=tmp_path / "found")
+    assert capsys.readouterr().out == "1 pings erased\n"
+    assert_same_rows(spark.read.parquet(str(tmp_path / "found")).select("device_id", "moving"), [(2, True)])
+
+
 def test_a_stream_takes_what_has_arrived_and_stops(spark, awkward_tables, tmp_path):
     folders = {name: tmp_path / name for name in ("input", "output", "checkpoint")}
     folders["input"].mkdir()

@@ -6,17 +6,22 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from pinglake.sources.archives import extract_archives, read_extracted_lines
-from pinglake.sources.files import CHUNK_BYTES, Folder, Section, if_readable
+from pinglake.sources.archives import _count_records, extract_archives, read_extracted_lines
+from pinglake.sources.files import CHUNK_BYTES, Folder, Section, StorageError, list_objects, patiently
 from pinglake.sources.lines import read_lines
 from pinglake.sources.objects import ObjectFolder
-from pinglake.sources.ping_json import expand_extra_fields, parse_pings
 from pinglake.workspace import WorkFolder, materialize, scratch, scratch_scope, shared_folder
 from tests.awkward import zipped
 from tests.comparing import assert_same_rows
 
 
+def staged_key(archive: str, member: str) -> str:
+    return f"staging/{archive}/" + hashlib.sha256(f"{archive}.zip\0{member}".encode()).hexdigest()
+
+
 def files_under(folder: Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
 
@@ -46,7 +51,46 @@ def test_a_passing_read_error_is_tried_again():
             raise outcome
         return outcome
 
-    assert if_readable(read) == b"data"
+    assert patiently(read) == b"data"
+    outcomes += [TimeoutError("no answer")] * 4
+    with pytest.raises(StorageError, match="no answer"):
+        patiently(read)
+
+
+def test_an_unreadable_file_gives_a_row_with_its_cause(spark, tmp_path):
+    (tmp_path / "loop.zip").symlink_to(tmp_path / "loop.zip")
+    (tmp_path / "folder.zip").mkdir()
+    keys = spark.createDataFrame([("loop.zip",), ("folder.zip",), ("n" * 300,)], "object_key STRING")
+    [row] = ObjectFolder(spark, str(tmp_path)).digests(keys).collect()
+    assert row[:3] == ("loop.zip", None, None) and "symbolic links" in row.read_error
+
+
+def test_tasks_do_the_listing_and_skip_refused_folders(spark, tmp_path):
+    keys = [f"staging/{agency}/{day}/{feed}/member" for agency in "ab" for day in "123" for feed in "xyz"]
+    listed_here = []
+
+    class Watched(Folder):
+        def _list(self, prefix: str, recursive: bool):
+            assert "/3/" not in prefix and not recursive
+            listed_here.append(prefix)
+            return super()._list(prefix, recursive)
+
+    for key in keys:
+        Folder(str(tmp_path)).write(key, b"")
+    listing = list_objects(spark, Watched(str(tmp_path)), enter=lambda key: not key.endswith("/3"))
+    tasks = dict(listing.select("object_key", F.spark_partition_id()).collect())
+    assert sorted(tasks) == [key for key in keys if "/3/" not in key] and len(set(tasks.values())) > 1
+    assert listed_here == ["", "staging/"]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 100])
+def test_records_are_counted_alike_in_chunks_of_any_size(chunk_bytes):
+    random = Random(0)
+    for _ in range(2000):
+        text = bytes(random.choices(b"a \t\r\n\n", k=random.randint(0, 12)))
+        lines = text.replace(b"\r\n", b"\n").split(b"\n")
+        chunks = (text[start : start + chunk_bytes] for start in range(0, len(text), chunk_bytes))
+        assert _count_records("member", chunks) == sum(bool(line.strip(b" \t")) for line in lines)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 2, 5, 1000])
@@ -54,13 +98,13 @@ def test_blocks_neither_lose_nor_repeat_nor_misnumber_lines(spark, tmp_path, blo
     text = "\nab\r\n\r\né😀\n\na much longer line\rwith a stray return\nend".encode()
     lines = ["", "ab", "", "é😀", "", "a much longer line\rwith a stray return", "end"]
     (tmp_path / "feed.zip").write_bytes(zipped(("open", text), ("closed", text + b"\n"), ("empty", b"")))
-    keys, staging = spark.createDataFrame([("feed.zip",)], "object_key STRING"), str(tmp_path / "out")
+    landing, staging = ObjectFolder(spark, str(tmp_path)), str(tmp_path / "out")
 
-    extraction = materialize(extract_archives(ObjectFolder(spark, str(tmp_path)), keys, staging, block_bytes))
+    extraction = extract_archives(landing, materialize(landing.listing()), staging, block_bytes)
     expected = [("feed.zip", member, n, line) for member in ("open", "closed") for n, line in enumerate(lines, 1)]
     assert_same_rows(read_extracted_lines(extraction, staging), expected)
     staged = read_lines(spark, staging, block_bytes=block_bytes)
-    assert_same_rows(staged, [(f"staging/feed/{member}", line) for _, member, _, line in expected])
+    assert_same_rows(staged, [(staged_key("feed", member), line) for _, member, _, line in expected])
 
 
 def test_an_archive_larger_than_a_chunk_is_hashed_copied_and_unpacked(spark, tmp_path):
@@ -71,13 +115,14 @@ def test_an_archive_larger_than_a_chunk_is_hashed_copied_and_unpacked(spark, tmp
     landing = ObjectFolder(spark, str(tmp_path))
     keys = spark.createDataFrame([("big.zip",), ("absent.zip",), ("nul\0.zip",)], "object_key STRING")
 
-    digest = [("big.zip", len(content), hashlib.md5(content).hexdigest())]
+    digest = [("big.zip", len(content), hashlib.md5(content).hexdigest(), None)]
     assert_same_rows(landing.digests(keys), digest)
-    assert_same_rows(landing.contents(keys, max_bytes=10), [("big.zip", len(content), None)])
+    assert_same_rows(landing.contents(keys, max_bytes=10), [("big.zip", len(content), None, None)])
     assert_same_rows(landing.copy_to(keys, str(tmp_path / "copy")), digest)
     assert (tmp_path / "copy/big.zip").read_bytes() == content
 
-    extraction = materialize(extract_archives(landing, keys, str(tmp_path)))
+    extraction = extract_archives(landing, keys.withColumn("size_bytes", F.lit(len(content))), str(tmp_path))
+    assert extraction.where("cause = 'archive_absent'").count() == 2
     assert extraction.where("member IS NOT NULL").count() == 3
     staged = read_extracted_lines(extraction, str(tmp_path)).select("line_no", "line_text")
     assert_same_rows(staged, [(n, line.decode()) for n, line in enumerate(lines, 1)])
@@ -91,18 +136,37 @@ def test_members_are_staged_under_their_prefix_and_damaged_archives_nowhere(spar
     (landing / "damaged.zip").write_bytes(sound.replace(b"value", b"other"))
     source = ObjectFolder(spark, str(landing))
 
-    materialize(extract_archives(source, source.listing(), str(tmp_path / "out")))
+    extract_archives(source, source.listing(), str(tmp_path / "out"), share_bytes=50)
     written = files_under(tmp_path) - {"landing/hostile.zip", "landing/damaged.zip"}
-    assert len(written) == 4 and "out/staging/hostile/d/e" in written
+    assert len(written) == 4 and f"out/{staged_key('hostile', 'd/e')}" in written
     assert all(name.startswith("out/staging/hostile/") for name in written)
 
 
-def test_undeclared_fields_can_be_read_with_their_types(spark):
-    texts = ['{"lat":1,"unit":{"model":"m"},"flags":[1,2],"odd name":null}', '{"moving":true}', "{}", "junk"]
-    pings = parse_pings(spark.createDataFrame([(text,) for text in texts], "line_text STRING"))
-    extras = expand_extra_fields(pings).select("extra_fields.*").select("unit.model", "flags", "moving")
-    assert_same_rows(extras, [("m", [1, 2], None), (None, None, True), (None, None, None), (None, None, None)])
-    assert "extra_fields" not in expand_extra_fields(pings.where("extra_fields IS NULL")).columns
+def test_several_tasks_share_an_archive_and_inflate_each_member_once(spark, tmp_path):
+    reads = Folder(str(tmp_path / "reads"))
+
+    class Measured(ObjectFolder):
+        def visit(self, keys, visitor, schema):
+            def measuring(row, source):
+                read, sizes = source.read, []
+
+                def counting(*size):
+                    sizes.append(len(data := read(*size)))
+                    return data
+
+                source.read = counting
+                results = visitor(row, source)
+                reads.write(f"{TaskContext.get().partitionId()}/{row['share']}", str(sum(sizes)).encode())
+                return results
+
+            return super().visit(keys, measuring, schema)
+
+    content = zipped(*((f"member-{n}", Random(n).randbytes(100_000)) for n in range(16)))
+    Folder(str(tmp_path)).write("landing/many.zip", content)
+    landing = Measured(spark, str(tmp_path / "landing"))
+    extraction = extract_archives(landing, landing.listing(), str(tmp_path), share_bytes=500_000)
+    assert extraction.where("member IS NOT NULL").count() == 16 and len(reads.subfolders()) > 1
+    assert sum(int(reads.read(file.key)) for file in reads.files(Section("", True))) < 1.05 * len(content)
 
 
 def test_an_evictor_cannot_be_led_out_of_its_working_copy(spark, tmp_path):

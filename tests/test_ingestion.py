@@ -1,16 +1,20 @@
 """Ingestion on real folders, with crashes at every step. The feeds and their faults are made up for the tests."""
 
 import json
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from pinglake import cli
 from pinglake.operators.validation import requests_for, validate
 from pinglake.plans import ingest as ingest_plan
 from pinglake.plans.ingest import IngestRun, Zones, ingest, replay_quarantine
-from pinglake.sources.curated import CuratedTable
+from pinglake.plans.resubmissions import attempts_of, resubmit
+from pinglake.sources.curated import CuratedTable, embargo
 from pinglake.sources.files import Folder
 from pinglake.sources.objects import ObjectFolder
 from pinglake.sources.stored import AppendOnlyTable
@@ -36,17 +40,22 @@ OUTCOMES = [
 ]
 
 
+def feed(name: str, *members: tuple[str, list[dict]]) -> dict[str, bytes]:
+    archive = zipped(*((member, "\n".join(map(json.dumps, pings)).encode()) for member, pings in members))
+    return {f"{name}.zip": archive, f"{name}.manifest.json": manifest_of(archive)}
+
+
 class Crash(Exception):
     """Stands in for the death of a job."""
 
 
 class Lake:
-    def __init__(self, spark, folder: Path):
+    def __init__(self, spark, folder: Path, files: dict[str, bytes] = FEEDS):
         self.spark = spark
         self.work = WorkFolder(str(folder), "lake")
         self.root = Path(Folder(self.work.uri).root)
         self.zones = Zones(*map(self.work.path, ("landing", "quarantine", "curated")))
-        self.land(FEEDS)
+        self.land(files)
         self.requests = materialize(requests_for(ObjectFolder(spark, self.zones.landing).listing(), "landing"))
 
     def land(self, files: dict[str, bytes]) -> None:
@@ -70,6 +79,9 @@ class Lake:
     def pings(self) -> list[tuple]:
         return rows_of(CuratedTable(self.spark, self.zones.curated).read().select("source_key", "lat"))
 
+    def heatmap(self) -> list[tuple]:
+        return rows_of(self.spark.read.parquet(f"{self.zones.curated}_heatmap").select("intersection_id", "ping_count"))
+
     def snapshot(self) -> dict[Path, int]:
         return {path: path.stat().st_mtime_ns for path in self.root.rglob("*")}
 
@@ -173,3 +185,112 @@ def test_a_restarted_watch_finishes_its_batch_and_takes_what_landed_meanwhile(la
     lake.land({"b/new.zip": SOUND, "b/new.manifest.json": manifest_of(SOUND)})
     lake.run("watch")
     assert_same_rows(lake.pings(), [("a/good.zip", 1.235), ("b/new.zip", 1.235)] * 2)
+
+
+@pytest.mark.parametrize("way", ["ingest", "restart", "watch"])
+def test_hostile_regions_and_member_names_cost_no_feed_a_row(spark, tmp_path, way):
+    regions = ["r" * 300, "nul\0", "__HIVE_DEFAULT_PARTITION__", "%" * 80, "sound"]
+    files = feed("a/regions", ("p.json", [{"ping_id": n, "region": region} for n, region in enumerate(regions)]))
+    files |= feed("a/deep", ("folder/" * 750 + "p.json", [{"ping_id": 5}]))
+    files |= feed("a/d/x", ("y/p.json", [{"ping_id": 6}])) | feed("a/d/x/y", ("p.json", [{"ping_id": 7}] * 2))
+    lake = Lake(spark, tmp_path, files)
+    if way == "restart":
+        IngestRun.begin(lake.zones, lake.requests).load()
+    lake.run("watch" if way == "watch" else "ingest")
+
+    others = [("a/deep.zip", 5, None), ("a/d/x.zip", 6, None), *[("a/d/x/y.zip", 7, None)] * 2]
+    stored = lake.zones.table(spark).read().select("source_key", "ping_id", "region")
+    assert_same_rows(stored, [("a/regions.zip", *ping) for ping in enumerate(regions)] + others)
+    assert lake.zones.alerts(spark).read().isEmpty()
+
+
+def test_a_feed_that_the_store_refuses_fails_alone_even_across_a_restart(spark, tmp_path):
+    barred = [{"region": "open", "intersection_id": "X"}, {"region": "closed", "intersection_id": "X"}]
+    lake = Lake(spark, tmp_path, feed("a/barred", ("p", barred)) | feed("a/fine", ("p", [{"intersection_id": "Y"}])))
+    lake.zones = replace(lake.zones, curated_check=embargo("closed"))
+    IngestRun.begin(lake.zones, lake.requests).load()
+    lake.ingest()
+
+    [failed] = lake.zones.ledger(spark).read().where("status = 'IngestionFailed'").collect()
+    assert (failed.object_key, failed.failed_step, failed.cause) == ("a/barred.zip", "curate", "write_refused")
+    assert "no pings of the region closed" in failed.detail
+    assert lake.pings() == [("a/fine.zip", None)] and lake.heatmap() == [("Y", 1)]
+    assert_same_rows(lake.zones.alerts(spark).read().select("object_key", "severity"), [("a/barred.zip", "error")])
+
+
+def test_a_write_that_fails_only_once_fails_no_feed(lake, monkeypatch):
+    append, failures = CuratedTable.append, [PySparkException("a passing outage")]
+
+    def fail_once(table, rows) -> None:
+        if failures:
+            raise failures.pop()
+        append(table, rows)
+
+    monkeypatch.setattr(CuratedTable, "append", fail_once)
+    lake.ingest()
+    assert_same_rows(lake.outcomes(), OUTCOMES)
+
+
+def test_a_storage_error_is_recorded_and_the_next_run_tries_again_unasked(lake):
+    archive = lake.root / "landing/a/good.zip"
+    archive.unlink()
+    archive.symlink_to(archive)
+    lake.ingest()
+    [unread] = lake.zones.ledger(lake.spark).read().where("object_key = 'a/good.zip'").collect()
+    assert (unread.status, unread.cause) == ("IngestionFailed", "storage_error") and "symbolic links" in unread.detail
+
+    lake.land({"a/good.zip": SOUND})
+    ingest(lake.zones, lake.requests.limit(0))
+    assert_same_rows(lake.outcomes(), OUTCOMES)
+
+
+def test_an_archive_with_a_bad_manifest_is_not_hashed(lake, monkeypatch):
+    landing, hashed = lake.zones.objects(lake.spark), []
+    digests = landing.digests
+    monkeypatch.setattr(landing, "digests", lambda keys: hashed.extend(rows_of(keys)) or digests(keys))
+    lake.land({"a/no-zip.manifest.json": b'{"md5": "no digest"}'})
+    validate(lake.requests, landing)
+    assert sorted(hashed) == [("a/altered.zip",), ("a/good.zip",)]
+
+
+def test_a_run_of_only_rejects_keeps_the_heatmap(lake):
+    lake.run("ingest")
+    lake.land({"a/bad.zip": b"no manifest"})
+    lake.run("ingest")
+    assert len(lake.outcomes()) == 5 and lake.heatmap() == [(None, 2)]
+
+
+def test_a_corrected_feed_loads_once_and_its_failure_stays_on_record(lake):
+    lake.ingest()
+    lake.land({"a/altered.zip": SOUND, "a/early.manifest.json": manifest_of(SOUND)})
+    os.utime(lake.root / "landing/a/good.zip")
+    earlier = lake.requests.selectExpr("max(requested_at) + INTERVAL 1 SECOND").scalar()
+    arrivals = lake.zones.landed(lake.spark).where(F.col("modified_at") > earlier)
+    attempts = materialize(attempts_of(lake.requests, arrivals))
+    for _ in range(2):
+        history = resubmit(lake.zones, attempts, release=lake.work.evictor("quarantine"))
+    lake.ingest()
+
+    assert_same_rows(
+        history.select("object_key", "attempt_no", "status", "cause", "ping_count"),
+        [
+            ("a/altered.zip", 1, "ChecksumFailed", "checksum_mismatch", 0),
+            ("a/altered.zip", 2, "IngestionSucceeded", None, 2),
+            ("a/early.zip", 1, "ChecksumFailed", "manifest_absent", 0),
+            ("a/early.zip", 2, "IngestionSucceeded", None, 2),
+            ("a/good.zip", 1, "IngestionSucceeded", None, 2),
+            ("a/good.zip", 2, "AlreadyLoaded", None, 0),
+            ("a/no-zip.zip", 1, "IngestionFailed", "not_a_zip", 0),
+        ],
+    )
+    assert len(lake.pings()) == 6 and lake.zones.alerts(lake.spark).read().count() == 3
+    assert lake.names("quarantine") == set() and "a/early.zip" in lake.names("landing")
+
+
+@pytest.mark.parametrize("commands", [["resubmit"], ["replay", "ingest"]], ids="-".join)
+def test_the_command_line_takes_up_a_late_manifest(lake, commands):
+    lake.run("ingest")
+    lake.land({"a/early.manifest.json": manifest_of(SOUND)})
+    for command in commands:
+        lake.run(command)
+    assert_same_rows(lake.pings(), [("a/good.zip", 1.235), ("a/early.zip", 1.235)] * 2)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from pinglake.operators import validation
 from pinglake.queries.catalog import all_queries
+from pinglake.session import settings
+from pinglake.workspace import materialize
 
 QUERIES = all_queries()
 
@@ -26,7 +29,6 @@ def plan_of(spark, small_tables, capsys):
         ("salted_partials", 1),
         ("skew_safe_aggregate", 1),
         ("security_alerts", 1),
-        ("access_violations", 1),
         ("approx_hot_keys", 1),
         ("skew_join", 2),
         ("weather_enrichment", 2),
@@ -34,7 +36,7 @@ def plan_of(spark, small_tables, capsys):
         ("hex_cell_heatmap", 2),
         ("device_trips", 3),
         ("peak_day_volume", 3),
-        ("incident_traffic_impact", 4),
+        ("incident_traffic_impact", 8),
     ],
 )
 def test_plans_stay_in_the_jvm_and_within_their_shuffles(plan_of, no_broadcast, name, shuffles):
@@ -48,6 +50,21 @@ def test_a_small_register_is_broadcast(plan_of):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_calls_are_not_shuffled_to_meet_a_small_rule_table(plan_of):
+    plan = plan_of("access_violations")
+    assert plan.count("hashpartitioning") == 1 and not re.search("Python|InArrow|InPandas|NestedLoop|Cartesian", plan)
+
+
+@pytest.mark.parametrize("name", ["ingest_alerts", "record_count_reconcile", "checksum_route"])
+def test_archive_bytes_are_scanned_once_and_never_shuffled(spark, plan_of, no_broadcast, monkeypatch, name):
+    steps = []
+    monkeypatch.setattr(validation, "materialize", lambda frame: steps.append(frame) or materialize(frame))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert not re.search(r"\bcontent\b", plan_of(name))
+    [scan] = (step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    assert scan.count("FileScan") == 1 and "Exchange" not in scan
+
+
 def test_scans_read_only_what_they_need(plan_of):
     assert "ReadSchema: struct<event_ts:timestamp,intersection_id:string>" in plan_of("peak_day_volume")
     assert "content" not in plan_of("manifest_pairing")

@@ -1,9 +1,11 @@
 """Every query with a fixed result, against DuckDB or a brute-force version."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinglake.queries.catalog import all_queries, duckdb_sql
-from pinglake.queries.curation import curated_compaction
+from pinglake.queries.curation import curated_compaction, curated_schema_evolution
+from pinglake.queries.feeds import ingest_fault_isolation
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -25,3 +27,12 @@ def test_compaction_keeps_all_rows_in_the_fewest_files(spark, data_dir):
     assert_matches_sql(partitions.drop_columns("files_before"), "compacted_partitions", data_dir)
     assert min(partitions["files_before"].to_pylist()) >= 1
     assert max(partitions["files_before"].to_pylist()) > 1
+
+
+def test_each_failed_feed_has_its_step_its_cause_and_some_detail(spark, data_dir):
+    faults = ingest_fault_isolation(spark, data_dir).withColumn("detail", F.expr("detail != ''"))
+    assert_same_rows(faults, brute_force.isolated_faults(data_dir))
+
+
+def test_fields_of_single_agencies_are_read_across_all_days(spark, small_tables):
+    assert_matches_sql(curated_schema_evolution(spark, small_tables), "agency_fields", small_tables)

@@ -15,6 +15,8 @@ from pinglake.operators.access_audit import trail_calls
 from pinglake.plans import layout, trail
 from pinglake.plans.corrections import RunningHeatmap, upsert
 from pinglake.plans.curate import curate, curated_rows
+from pinglake.plans.erasure import erase_devices
+from pinglake.plans.evolution import EvolvingTable
 from pinglake.plans.maintenance import compact, repair_double_loads
 from pinglake.plans.quality import split_by_quality
 from pinglake.session import settings
@@ -119,7 +121,7 @@ def test_a_crash_in_the_middle_of_a_folder_swap_loses_nothing(spark, tmp_path, m
     assert restarted.read().count() == len(rows) + 1
 
 
-@pytest.mark.parametrize("region", ["'007'", "string(NULL)", "'a b/c:d=e%f#{g}[h]*?é'"])
+@pytest.mark.parametrize("region", ["'007'", "string(NULL)", "'a b/c:d=e%f#{g}[h]*?é'", "repeat('long', 99)"])
 def test_a_correction_empties_its_old_partition_and_touches_no_other(spark, tmp_path, region):
     table = CuratedTable(spark, str(tmp_path))
     upsert(table, pings(spark, 3, region, hour="id"))
@@ -141,8 +143,8 @@ def test_an_interrupted_upsert_is_completed_once(spark, tmp_path, monkeypatch, l
     delivery = pings(spark, 3, hour="1", received=1).withColumn("ping_id", F.expr("IF(ping_id = 0, 0L, NULL)"))
     write = table._write
 
-    def write_then_die(rows: DataFrame, mode: str) -> None:
-        write(rows, mode)
+    def write_then_die(rows: DataFrame, mode: str, *location: str) -> None:
+        write(rows, mode, *location)
         if mode == last_write:
             raise Crash
 
@@ -185,14 +187,97 @@ def test_repair_rewrites_only_partitions_of_doubled_feeds(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
-def test_a_lookup_never_opens_other_partitions(spark, tmp_path):
-    table = CuratedTable(spark, str(tmp_path / "pings"))
+def spoil(folder: Path, but: str) -> None:
+    """Make any job fail that opens or even lists a partition other than ``but``."""
+    for name in data_files(folder):
+        if but not in name:
+            (folder / name).write_bytes(b"opening this would fail the query")
+            (folder / name).with_name("surplus=1").mkdir()
+            (folder / name).with_name("surplus=1").joinpath("part").write_bytes(b"so would listing this")
+
+
+def test_a_lookup_follows_appends_and_never_lists_or_opens_other_partitions(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path))
     table.append(curated_rows(pings(spark, 4, hour="id").withColumn("intersection_id", F.expr("string(ping_id)"))))
-    index = layout.write_index(table, str(tmp_path / "index"))
-    for name in data_files(tmp_path / "pings"):
-        if "event_hour=2" not in name:
-            (tmp_path / "pings" / name).write_bytes(b"opening this would fail the query")
-    assert [row.ping_id for row in layout.look_up(table, index, ["2", "absent"]).collect()] == [2]
+    layout.intersection_index(table).refresh()
+    spoil(tmp_path, but="event_hour=2")
+    assert [row.ping_id for row in layout.look_up(table, ["2", "absent"]).collect()] == [2]
+    table.append(curated_rows(pings(spark, 1, hour="9").withColumn("intersection_id", F.lit("2"))))
+    assert_same_rows(layout.look_up(table, ["2"]).select("ping_id", "event_hour"), [(2, 2), (0, 9)])
+
+
+def test_a_small_delivery_never_lists_or_opens_unrelated_history(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path))
+    upsert(table, pings(spark, 8, hour="id DIV 2"))
+    spoil(tmp_path, but="event_hour=0")
+    upsert(table, pings(spark, 1, hour="7", received=1))
+    touched = table.read(["1970-01-01/0/007", "1970-01-01/7/007"])
+    assert_same_rows(touched.select("ping_id", "event_hour"), [(0, 7), (1, 0)])
+
+
+def test_a_first_load_is_written_as_its_final_files(spark, tmp_path, monkeypatch):
+    table, staged = CuratedTable(spark, str(tmp_path)), set()
+    apply = table._apply
+
+    def note_journal(journal) -> None:
+        staged.update(path.stat().st_ino for path in (tmp_path / "_rewrites").rglob("*.parquet"))
+        apply(journal)
+
+    monkeypatch.setattr(table, "_apply", note_journal)
+    upsert(table, pings(spark, 4, hour="id"))
+    assert len(staged) == 4 and staged == {(tmp_path / name).stat().st_ino for name in data_files(tmp_path)}
+
+
+def test_an_upsert_finds_pings_that_another_job_appended(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path))
+    upsert(table, pings(spark, 1))
+    table.append(curated_rows(pings(spark, 2, hour="1")))
+    upsert(table, pings(spark, 2, hour="2", received=1))
+    assert_same_rows(table.read().select("ping_id", "event_hour"), [(0, 2), (1, 2)])
+
+
+def test_distinct_pings_without_ids_survive_and_a_repeated_delivery_does_not(spark, tmp_path):
+    table, heatmap = CuratedTable(spark, str(tmp_path / "pings")), RunningHeatmap(spark, str(tmp_path / "map"))
+    for device in (1, 2, 1):
+        delivery = pings(spark, 1).withColumns({"ping_id": F.lit(None).cast("long"), "device_id": F.lit(device)})
+        upsert(table, delivery)
+        heatmap.merge(delivery)
+    assert_same_rows(table.read().select("device_id"), [(1,), (2,)])
+    assert heatmap.read().first().ping_count == 2
+
+
+def test_erasure_leaves_no_copy_and_rewrites_no_other_partition(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path / "pings"))
+    table.append(curated_rows(pings(spark, 6, hour="id DIV 2").withColumn("device_id", F.expr("nullif(ping_id, 3)"))))
+    untouched = {name for name in data_files(tmp_path) if "event_hour=2" in name}
+    assert_same_rows(erase_devices(table, [0, 1, 2, 99]), [("JX", 3)])
+    every_file = (pq.ParquetFile(path).read() for path in tmp_path.glob("pings/**/*.parquet"))
+    left, files = [ping_id for rows in every_file for ping_id in rows["ping_id"].to_pylist()], data_files(tmp_path)
+    assert sorted(left) == [3, 4, 5] and untouched <= files.keys()
+    assert erase_devices(table, [0, 1, 2, 99]).isEmpty() and data_files(tmp_path) == files
+
+
+def test_fields_become_typed_columns_and_may_change_their_type(spark, tmp_path):
+    table = EvolvingTable(CuratedTable(spark, str(tmp_path / "pings")))
+
+    def load(*texts: str) -> dict[str, int]:
+        table.curate(spark.createDataFrame([("file", text) for text in texts], "file_key STRING, line_text STRING"))
+        return data_files(tmp_path / "pings")
+
+    first = load('{"ping_id":1,"n":1,"unit":{"model":"m"},"flags":[],"on":true,"odd. name":null,"bare":{}}', "junk")
+    assert dict(table.read().dtypes).items() >= {("n", "bigint"), ("unit", "struct<model:string>"), ("on", "boolean")}
+    later = '{"ping_id":2,"n":1.5,"unit":{"id":7},"flags":[1],"on":[0],"mix":1,"odd. name":"x","N":3,"bare":{"a":1}}'
+    assert first.items() < load(later, '{"ping_id":3,"mix":"one","event_hour":"noon"}').items()
+    fields = ("n", "unit.*", "flags", "on", "mix", "`odd. name`", "N_1", "event_hour_1", "bare.a")
+    assert_same_rows(
+        table.read().select("ping_id", *fields),
+        [
+            (1, 1.0, "m", None, [], "true", *[None] * 5),
+            (2, 1.5, None, 7, [1], "[0]", "1", "x", 3, None, 1),
+            (3, *[None] * 5, "one", None, None, "noon", None),
+            (None,) * 11,
+        ],
+    )
 
 
 def test_clustered_files_are_sorted_meet_only_at_their_ends_and_share_a_flooded_cell(spark, tmp_path):
@@ -228,15 +313,31 @@ def test_a_job_refuses_an_output_folder_that_is_in_use(spark, tmp_path):
 
 def test_a_keyed_table_folds_its_changes_and_ignores_an_unfinished_merge(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2)
-    for version in range(4):
+    for version in range(6):
         table.merge(spark.createDataFrame([(None, version), (version, version)], "key INT, value INT"))
-    assert_same_rows(table.read(), [(None, 3), (0, 0), (1, 1), (2, 2), (3, 3)])
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"0000000002-whole", "0000000003-changes"}
+    assert_same_rows(table.read(), [(None, 5), *zip(range(6), range(6))])
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"0000000003", "0000000005"}
+    assert sum(data_files(tmp_path / "0000000005").values()) == 3
 
-    (tmp_path / "0000000003-changes/0/_SUCCESS").unlink()
-    reopened = KeyedTable(spark, str(tmp_path), ["key"])
-    assert reopened.next_version() == 3
-    assert_same_rows(reopened.read(), [(None, 2), (0, 0), (1, 1), (2, 2)])
+    (tmp_path / "0000000005/0/_SUCCESS").unlink()
+    reopened = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2)
+    assert reopened.next_version() == 5
+    assert_same_rows(reopened.read(), [(None, 4), *zip(range(5), range(5))])
+
+
+@pytest.mark.parametrize("key", ["id", "concat('é', lpad(id, 4, '0'))"])
+def test_a_clustered_table_opens_only_the_files_of_the_wanted_keys(spark, tmp_path, key):
+    table = KeyedTable(spark, str(tmp_path), ["key"], clustered=True, prune_above_bytes=0)
+    rows = spark.range(4000).selectExpr(f"{key} AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge(rows.where("id < 3000"))
+        table.merge(rows.where("id BETWEEN 2000 AND 3900"))
+    ids = {name: pq.read_table(tmp_path / name)["id"].to_pylist() for name in data_files(tmp_path)}
+    unrelated = [name for name in ids if {5, 2500}.isdisjoint(ids[name])]
+    for name in unrelated:
+        (tmp_path / name).write_bytes(b"opening this would fail the query")
+    assert len(ids) - 3 == len(unrelated) > 0
+    assert_same_rows(table.read(among=rows.where("id IN (5, 2500, 3999)").select("key")), rows.where("id IN (5, 2500)"))
 
 
 def test_a_heatmap_merge_that_stopped_between_its_two_writes_can_be_made_again(spark, tmp_path):
@@ -244,7 +345,7 @@ def test_a_heatmap_merge_that_stopped_between_its_two_writes_can_be_made_again(s
     correction = pings(spark, 1, received=1).withColumn("intersection_id", F.lit("other"))
     heatmap.merge(pings(spark, 2))
     heatmap.merge(correction)
-    (tmp_path / "heatmap/0000000001-changes/0/_SUCCESS").unlink()
+    (tmp_path / "heatmap/0000000001/0/_SUCCESS").unlink()
     assert_same_rows(heatmap.read(), [("JX", 2, 1.235, 2.0)])
     RunningHeatmap(spark, str(tmp_path)).merge(correction)
     assert_same_rows(heatmap.read(), [("JX", 1, 1.235, 2.0), ("other", 1, 1.235, 2.0)])
@@ -271,3 +372,17 @@ def test_seals_show_changed_missing_and_added_calls(spark, awkward_tables, tmp_p
     statuses = [row[-1] for row in sorted(rows_of(trail.verify_seals(tampered, stored)))]
     assert statuses == ["intact", "intact", "altered", "missing", "intact", "unsealed"]
     assert stored.join(trail.seals(tampered), "chain_digest").count() == 2
+
+
+def test_an_hour_that_was_removed_from_both_trail_and_seals_breaks_the_chain(spark, awkward_tables, tmp_path):
+    sealed = trail.SealedTrail(spark, str(tmp_path / "calls"), str(tmp_path / "seals"))
+    sealed.extend(read_table(spark, awkward_tables, "access_log"))
+    first = data_files(tmp_path)
+    sealed.add(read_table(spark, awkward_tables, "recent_calls"))
+    sealed.extend(read_table(spark, awkward_tables, "recent_calls"))
+    assert first.items() < data_files(tmp_path).items()
+    assert {row.status for row in sealed.verify().collect()} == {"intact"}
+
+    calls = sealed.calls.read().where("delivery_no > 0 OR unix_seconds(ts) DIV 3600 % 24 != 1")
+    faults = trail.verify_seals(calls, sealed.links.read().where("link_no != 3")).where("status != 'intact'")
+    assert_same_rows(faults.select("link_no", "status"), [(4, "broken_chain")])

@@ -82,7 +82,7 @@ def test_a_window_is_published_when_it_gets_hot_despite_a_clock_in_the_future(sp
     assert counts_after(3) == [3] * 4
 
 
-def test_archives_wait_across_restarts_and_time_out_as_later_files_land(spark, tmp_path):
+def test_archives_wait_across_restarts_and_get_one_decision_in_any_order(spark, tmp_path):
     job = ManifestWait(spark, str(tmp_path / "out"))
 
     def decided_after(*files: tuple[str, int]) -> dict[str, str]:
@@ -97,3 +97,9 @@ def test_archives_wait_across_restarts_and_time_out_as_later_files_land(spark, t
     expected = {"a.zip": "ready", "b.zip": "timed_out", "c.zip": "ready"}
     assert decided_after(("a.manifest.json", 600), ("c.zip", 700)) == expected
     assert decided_after(("b.manifest.json", 701)) == expected
+    assert decided_after(("e.zip", 1000), ("stray", 1610)) == expected | {"d.zip": "timed_out"}
+    out_of_order = ("e.manifest.json", 1600), ("f.zip", 5), ("f.manifest.json", 4), ("g.zip", 0), ("a.zip", 0)
+    expected |= {"d.zip": "timed_out", "e.zip": "ready", "f.zip": "ready"}
+    assert decided_after(*out_of_order) == expected
+    job.close()
+    assert_same_rows(job.decisions().select("object_key", "status"), [*expected.items(), ("g.zip", "timed_out")])
