@@ -15,6 +15,9 @@ from pinglake.llm.simhash import drop_near_duplicates
 from pinglake.llm.suffix_dedup import remove_repeats
 from pinglake.llm.toxicity import drop_toxic, fit_from_toxic_labels
 
+MIN_PASSAGE_BYTES = 250
+"""Fifty short words. A repeated passage of more words than that should not survive the pipeline."""
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier chain rejects. It is fitted on the labelled documents of ``sf_dir``."""
@@ -28,11 +31,12 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated 400-byte strings out of the texts, and drop the documents that consist of nothing else.
+    """Cut all copies of repeated passages out of the texts, and drop the documents that consist of nothing else.
 
     A document without repeats, such as a null or empty one, stays exactly as it was.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    cut = remove_repeats(packed, MIN_PASSAGE_BYTES)
     untouched = F.col("n_removed") == 0
     columns = {name: F.col("rest")[name] for name in docs.columns}
     columns["text"] = F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))
