@@ -28,7 +28,8 @@ def test_every_stage_takes_effect(spark, small_tables):
     raw, clean, distinct, cut = map(_rows, tables)
     assert set(clean) < set(raw) and len(clean) > 0.8 * len(raw)
     assert sorted(doc_id for doc_id, _ in distinct) == sorted({group for _, _, group in groups(clean)})
-    assert sorted(cut) == sorted((i, kept.decode(errors="ignore")) for i, *_, kept in without_repeats(distinct) if kept)
+    remains = without_repeats(distinct, corpus_pipeline.MIN_PASSAGE_BYTES)
+    assert sorted(cut) == sorted((doc_id, kept.decode(errors="ignore")) for doc_id, *_, kept in remains if kept)
     assert tables[-1].where("n_chars != length(text)").isEmpty()
     check_packing(packed, cut)
     same_rows(corpus_pipeline.run(spark, small_tables), list(map(tuple, packed.collect())))
