@@ -11,7 +11,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.llm.documents import store
 from pinglake.llm.expressions import let
+from pinglake.operators.ordered import scan
+from pinglake.operators.skew import lookup_join
 
 TURNS_PER_PART = 1024
 
@@ -109,6 +112,20 @@ def _loss_spans(segments: Column, first_place: int) -> Column:
     return F.aggregate(segments, nothing, advance, lambda reached: reached["spans"])
 
 
+def _with_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``part``, a turn's rank in its ``conversation`` divided by ``size``.
+
+    Only conversations with several parts need ranks, and those are found slice by slice, in many tasks.
+    """
+    lengths = rows.groupBy("conversation").count()
+    lengthy = store(lengths.where(F.col("count") > size).select("conversation"))
+    if lengthy.isEmpty():
+        return rows.selectExpr("*", "0L AS part")
+    whole, cut = (lookup_join(rows, lengthy, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    ranked = scan(cut, ["conversation"], ["turn", "role", "text"], running={"rank": "1"}, slice_by=f"turn DIV {size}")
+    return whole.selectExpr("*", "0L AS part").union(ranked.selectExpr(*rows.columns, f"nvl(rank, 0) DIV {size}"))
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -118,18 +135,21 @@ def format_conversations(
     """The ``formatted`` text of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), per ``conv_id`` and ``part``.
 
     ``loss_spans`` has the ``start``, from 0, and the ``length`` in code points of each text of the ``loss_roles``.
-    A conversation is cut into a new ``part`` every ``turns_per_part`` turn numbers, so that an endless one is spread
-    over tasks and loses nothing. A null role or text is empty. Null turn numbers come first, in a null part; ties are
-    ordered by role and text, and repeated rows all stay. Rows without an id form one conversation. Other columns are
-    ignored, and an empty table gives no rows.
+    A conversation gets a new ``part`` after every ``turns_per_part`` turns, so that an endless one is spread over tasks
+    and loses nothing. A null role or text is empty. Null turn numbers come first, ties are ordered by role and text,
+    and repeated rows all stay. Rows without an id form one conversation. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    rows = turns.select(
-        "conv_id",
-        F.expr(f"bigint(turn) DIV {turns_per_part} AS part"),
-        F.struct("turn", role.alias("role"), text.alias("text")).alias("said"),
+    rows = turns.selectExpr(
+        "struct(conv_id) AS conversation",
+        f"nvl(bigint(turn), {-(2**63)}) AS turn",
+        *(f"nvl(string({name}), '') AS {name}" for name in ("role", "text")),
+    )
+    collected = (
+        _with_parts(rows, turns_per_part)
+        .groupBy("conversation.conv_id", "part")
+        .agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
     )
-    collected = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
     escaped = F.transform("turns", lambda said: said.withField("text", template.escape(said["text"])))
     laid_out = collected.withColumn("segments", _segments(let(escaped, _merge_adjacent), template, loss_roles))
     pieces = F.transform("segments", lambda segment: F.concat(segment["before"], segment["text"], segment["after"]))

@@ -54,16 +54,16 @@ def test_hostile_texts_and_roles_read_back_exactly(spark):
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None), (1, None, "user", "c")]
     assert _read_back(format_conversations(_turns(spark, [*rows, (None, 0, "assistant", "d")]))) == {
-        (1, 0): ([("user", "a"), ("user", "a"), ("user", "b"), ("", "")], ""),
-        (1, None): ([("user", "c")], ""),
+        (1, 0): ([("user", "c"), ("user", "a"), ("user", "a"), ("user", "b"), ("", "")], ""),
         (None, 0): ([("assistant", "d")], "d"),
     }
     assert format_conversations(_turns(spark, [])).collect() == []
 
 
-def test_an_endless_conversation_is_cut_into_parts(spark):
-    parts = format_conversations(_turns(spark, [(1, i, "assistant", f"{i},") for i in range(250)]), turns_per_part=100)
-    found = _read_back(parts)
+def test_an_endless_conversation_is_cut_into_parts_however_its_turns_are_numbered(spark, no_broadcast):
+    rows = [(1, i * i, "assistant", f"{i},") for i in range(250)] + [(None, 0, "user", "same")] * 150
+    found = _read_back(format_conversations(_turns(spark, [*rows, (2, 10**12, "user", "")]), turns_per_part=100))
+    assert [len(found[key][0]) for key in ((None, 0), (None, 1), (2, 0))] == [100, 50, 1]
     assert [len(found[1, part][0]) for part in range(3)] == [100, 100, 50]
     assert "".join(found[1, part][1] for part in range(3)) == "".join(f"{i}," for i in range(250))
 
