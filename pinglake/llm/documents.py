@@ -84,6 +84,15 @@ def with_computed(
     return with_fields(frame, once(F.struct(*(column.alias(f"_{i}") for i, column in enumerate(inputs)))))
 
 
+def draw(rows: DataFrame, random_bits: str, size: int) -> DataFrame:
+    """The ``size`` rows of a stored table in which the 64-bit hash ``random_bits`` is smallest.
+
+    All but about twice as many are filtered out first, or else every task would send ``size`` rows of its own.
+    """
+    share = min(1, (2 * size + 100) / max(rows.count(), 1))
+    return rows.where(F.col(random_bits) <= int(share * 2**64) - 2**63 - 1).orderBy(random_bits).limit(size)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives lost executors, and return that table.
 

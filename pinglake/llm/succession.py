@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.llm.documents import ROW_KEY, row_key, store, text
+from pinglake.llm.documents import ROW_KEY, draw, row_key, store, text
 from pinglake.session import task_count
 
 _RANGES_PER_TASK = 32
@@ -39,7 +39,7 @@ def with_successors(documents: DataFrame, build: Callable[[DataFrame, Following]
     """
     rows = documents.select("doc_id", text().alias("text"), *row_key())
     keys, tasks = store(rows.select(*ROW_KEY)), task_count(documents.sparkSession)
-    drawn = keys.orderBy("row_hash").take(tasks * _RANGES_PER_TASK) + keys.orderBy(*ROW_KEY).take(1)
+    drawn = draw(keys, "row_hash", tasks * _RANGES_PER_TASK).collect() + keys.orderBy(*ROW_KEY).take(1)
     cuts = sorted(set(map(tuple, drawn))) or [(0, 0)]
 
     located = rows.withColumn("place", _range_number(cuts))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import byte_strings, pack_lists, plain_words, row_numbers, unpack_lists
 from pinglake.llm.chains import Chain, Features, fit_chain
-from pinglake.llm.documents import Columns, store, text, with_computed
+from pinglake.llm.documents import Columns, draw, store, text, with_computed
 from pinglake.session import use_all_cores
 
 # Everyday English words that mark a kind of abuse. They only sort documents that are labelled toxic into categories.
@@ -104,7 +104,7 @@ def labelled_sample(
     """
     flags = [F.max((F.col(name).cast("double") > 0).cast("int")).alias(name) for name in categories]
     by_id = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*flags).dropna("all", subset=list(categories))
-    chosen = F.broadcast(by_id.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    chosen = F.broadcast(draw(store(by_id.withColumn("lot", F.xxhash64("doc_id"))), "lot", max_rows))
     joined = documents.select("doc_id", text().alias("text")).join(chosen, "doc_id")
     return joined.groupBy("doc_id", *categories).agg(F.max("text").alias("text")).drop("doc_id")
 
@@ -158,22 +158,22 @@ def fit_toxicity(
     without any label gets the probability 0.5, so a model that has seen no labels rejects nothing.
     """
     targets = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(float("nan"))) for name in categories))
-    rows = store(examples.select(text().alias("text"), targets.alias("targets"), F.xxhash64(text()).alias("draw")))
+    rows = store(examples.select(text().alias("text"), targets.alias("targets"), F.xxhash64(text()).alias("lot")))
     vocabulary = _telling_terms(use_all_cores(rows), max_terms)
 
     def list_features(texts: pa.Array) -> Columns:
         features = vocabulary.features(texts)
         return _as_lists(features, features.column)
 
-    sparse = with_computed(rows, list_features, _SPARSE_ROW, text()).drop("text")
-    sample = sparse.orderBy("draw", "targets").limit(max_rows).toArrow()
+    sparse = store(with_computed(rows, list_features, _SPARSE_ROW, text()).drop("text"))
+    sample = draw(sparse, "lot", max_rows).toArrow()
     (columns, offsets), (values, _), (flags, _) = (
         unpack_lists(sample[name].combine_chunks()) for name in ("columns", "values", "targets")
     )
     shape = len(sample), len(vocabulary.terms)
     features = Features(row_numbers(offsets), columns.to_numpy(), values.to_numpy(), shape)
     truth = flags.to_numpy().reshape(len(sample), len(categories))
-    chain, out_of_fold = fit_chain(features, truth, sample["draw"].to_numpy() % folds, _PENALTY)
+    chain, out_of_fold = fit_chain(features, truth, sample["lot"].to_numpy() % folds, _PENALTY)
     accuracy = ((out_of_fold > 0.5) == truth).sum(axis=0) / np.maximum((~np.isnan(truth)).sum(axis=0), 1)
     return ToxicityModel(tuple(categories), vocabulary, chain, dict(zip(categories, accuracy.tolist())))
 
