@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.keys import STAGING_FOLDER, staging_prefix
-from pinglake.sources.files import CHUNK_BYTES, UNFINISHED_SUFFIX, Folder, StorageError, deal_out, for_each_row
+from pinglake.sources.files import CHUNK_BYTES, UNFINISHED_SUFFIX, Folder, StorageError, deal_out, map_rows, patiently
 from pinglake.sources.lines import read_blocks
 from pinglake.sources.objects import ObjectFolder
 from pinglake.workspace import WorkFolder, materialize
@@ -159,6 +159,12 @@ def extract_archives(
             raise StorageError(f"{type(error).__name__}: {error}") from error
         return [(None,) * 7, *(block for blocks in staged for block in blocks)]
 
+    def publish(row: dict) -> Iterator[tuple]:
+        try:
+            patiently(lambda: staging.publish(row["file_key"], drafts, _draft_key(row["file_key"])))
+        except (OSError, StorageError) as error:
+            yield row["object_key"], str(error)
+
     counted = archives.selectExpr("object_key", f"greatest(ceil(size_bytes / {share_bytes}), 1) AS shares")
     shares = counted.selectExpr(
         "*", f"{staging_prefix('object_key')} AS prefix", "explode(sequence(0L, shares - 1)) AS share"
@@ -166,11 +172,13 @@ def extract_archives(
     try:
         drafted = materialize(source.visit(shares, unpack, f"cause STRING, detail STRING, {_BLOCK_SCHEMA}"))
         extraction = materialize(_settle(counted, drafted))
-        files = deal_out(extraction.where("block_start = 0").select("file_key"))
-        for_each_row(files, lambda row: staging.publish(row["file_key"], drafts, _draft_key(row["file_key"])))
+        files = deal_out(extraction.where("block_start = 0").select("object_key", "file_key"))
+        unpublished = materialize(map_rows(files, publish, "object_key STRING, read_error STRING"))
     finally:
         work.discard()
-    return extraction
+    if unpublished.isEmpty():
+        return extraction
+    return _settle(counted, drafted.unionByName(unpublished, allowMissingColumns=True))
 
 
 def _settle(archives: DataFrame, drafted: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ WriteCheck = Callable[[pa.RecordBatch], None]
 """Sees all rows on their way into a store, and makes the write fail by raising an ``OSError``."""
 
 _SEAL = "seal/change.json"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LATEST_CHANGE = "_changes/latest"
 _PARTITION_SCHEMA = "region STRING, event_date DATE, event_hour INT"
 # How Spark names partition folders: the stand-in for null, and the characters that it percent-encodes.
@@ -218,11 +219,14 @@ class CuratedTable:
         schema = self._schema()
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.option("basePath", self.uri)
-        if not any(folder.startswith(f"region={_ALIAS}") for folder in folders):
-            return reader.schema(schema).parquet(*paths)
-        rows = reader.schema(schema.add(_EXACT_REGION, "string")).parquet(*paths)
-        return rows.withColumn("region", F.coalesce(_EXACT_REGION, "region")).drop(_EXACT_REGION)
+        has_aliases = any(folder.startswith(f"region={_ALIAS}") for folder in folders)
+        reader = self.spark.read.schema(schema.add(_EXACT_REGION, "string") if has_aliases else schema)
+        # Spark would list each folder in a task of its own.
+        with settings(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+            rows = reader.option("basePath", self.uri).parquet(*paths)
+        if has_aliases:
+            return rows.withColumn("region", F.coalesce(_EXACT_REGION, "region")).drop(_EXACT_REGION)
+        return rows
 
     def _apply(self, journal: Folder) -> None:
         change, table, added = json.loads(journal.read(_SEAL)), self._folder, journal.child("added")

@@ -142,6 +142,15 @@ def test_members_are_staged_under_their_prefix_and_damaged_archives_nowhere(spar
     assert all(name.startswith("out/staging/hostile/") for name in written)
 
 
+def test_an_archive_that_cannot_be_staged_fails_alone(spark, tmp_path):
+    for key in ("landing/blocked.zip", "landing/free.zip", "staging/blocked"):
+        Folder(str(tmp_path)).write(key, zipped(("member", b"1")))
+    landing = ObjectFolder(spark, str(tmp_path / "landing"))
+    extraction = extract_archives(landing, landing.listing(), str(tmp_path)).select("object_key", "member", "cause")
+    expected = [("blocked.zip", None, "storage_error"), ("free.zip", None, None), ("free.zip", "member", None)]
+    assert_same_rows(extraction, expected)
+
+
 def test_several_tasks_share_an_archive_and_inflate_each_member_once(spark, tmp_path):
     reads = Folder(str(tmp_path / "reads"))
 
