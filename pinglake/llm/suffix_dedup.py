@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import byte_strings, pack_bytes, unpack_bytes
 from pinglake.llm.buckets import MAX_BUCKET_ANCHORS, Windows, scan_buckets
-from pinglake.llm.documents import NULL_ID, ROW_KEY, Columns, store, text, with_computed
+from pinglake.llm.documents import NULL_ID, ROW_KEY, Columns, row_key, store, text, with_computed
 from pinglake.llm.minimisers import Bytes
 from pinglake.llm.spans import SPANS, merge_spans, with_removed_spans
 from pinglake.operators.skew import lookup_join
 
 MIN_REPEAT_BYTES = 400
 
+_FIRST_REACH = 256
+_REACH_GROWTH = 16
+
 
 class _Suffix(NamedTuple):
     """The text on both sides of an anchor, as far as the windows of that anchor reach. ``before`` reads backwards."""
@@ -131,26 +134,13 @@ def _byte_windows(min_bytes: int) -> Windows:
     return Windows(Bytes, min_bytes, max(1, min_bytes // 6))
 
 
-def maximal_repeats(
-    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket_anchors: int = MAX_BUCKET_ANCHORS
-) -> DataFrame:
-    """Groups of equal byte strings of at least ``min_bytes``, with all their occurrences.
+def _joined_parts(places: DataFrame) -> DataFrame:
+    """Join the parts of repeats that overlap and have one ``pattern``: the same places but for a shift.
 
-    Returns one row per occurrence: ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. The groups
-    cover exactly what ``remove_repeats`` removes. A bucket sees only the part of a repeat around one anchor, so parts
-    that overlap and occur in the same places are put together again. A group thus ends where its occurrences differ,
-    or inside a passage that has further occurrences and a group of its own.
+    Each result is named by its first ``part``. It runs from ``begin`` to ``end``, counted from that part's start, and
+    ``origin`` is the smallest such start.
     """
-    parts = scan_buckets(
-        documents,
-        _byte_windows(min_bytes),
-        lambda pieces: _listed_repeats(pieces, min_bytes),
-        "offset INT, length INT, part BINARY",
-        max_bucket_anchors,
-    )
-    places = store(parts.selectExpr("part", "length", *ROW_KEY, "bigint(start + offset) AS start"))
     origins = store(places.groupBy("part").agg(F.expr("min(start) AS origin")))
-    # Parts have one pattern if their occurrences are the same but for a shift.
     patterns = (
         lookup_join(places, origins, ["part"], "inner")
         .groupBy("part", "length", "origin")
@@ -160,15 +150,72 @@ def maximal_repeats(
         )
     )
     along = "PARTITION BY pattern, n_occurrences ORDER BY origin, length, part ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    groups = (
+    return (
         patterns.withColumn("apart", F.expr(f"origin > max(origin + length) OVER ({along} 1 PRECEDING)"))
         .withColumn("run", F.expr(f"count_if(apart) OVER ({along} CURRENT ROW)"))
         .groupBy("pattern", "n_occurrences", "run")
-        .agg(F.expr("min(struct(origin, part)).part AS part"), F.expr("max(origin + length) - min(origin) AS length"))
+        .agg(F.expr("min(struct(origin, part)) AS first"), F.expr("max(origin + length) AS last"))
+        .selectExpr("pattern", "n_occurrences", "first.*", "0 AS begin", "last - first.origin AS end")
+    )
+
+
+def _agreements(lowest: pa.Array, highest: pa.Array) -> Columns:
+    return {"agreed": [digits // 2 for digits in map(_common_prefix, byte_strings(lowest), byte_strings(highest))]}
+
+
+def _extended(groups: DataFrame, places: DataFrame, documents: DataFrame) -> DataFrame:
+    """Move each group's ``begin`` and ``end`` outwards for as long as all its occurrences agree.
+
+    Strings agree as far as their smallest and their largest do, so a group of any size is reduced before the shuffle.
+    """
+    texts = documents.select(*row_key(), text().cast("binary").alias("data"))
+    finished, reach = groups.limit(0), _FIRST_REACH
+    while not groups.isEmpty():
+        sides = f"""stack(2,
+            -1, reverse(hex(substring(data, greatest(start + begin - {reach}, 0) + 1, least(start + begin, {reach})))),
+            1, hex(substring(data, start + end + 1, {reach}))
+        ) AS (side, outwards)"""
+        occurrences = lookup_join(places.drop("length"), groups, ["part"], "inner").join(texts, ROW_KEY)
+        extremes = occurrences.selectExpr(*groups.columns, sides).groupBy(*groups.columns, "side")
+        extremes = extremes.agg(F.expr("min(outwards) AS lowest"), F.expr("max(outwards) AS highest"))
+        gains = with_computed(extremes, _agreements, "agreed INT", F.col("lowest"), F.col("highest"))
+        gains = store(gains.groupBy(*groups.columns).pivot("side", [-1, 1]).agg(F.max("agreed")))
+        moved = gains.withColumns({"begin": F.expr("begin - `-1`"), "end": F.expr("end + `1`")})
+        may_go_on = F.greatest("-1", "1") == reach
+        finished = finished.union(moved.where(~may_go_on).select(*groups.columns))
+        groups, reach = moved.where(may_go_on).select(*groups.columns), reach * _REACH_GROWTH
+    return finished
+
+
+def maximal_repeats(
+    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket_anchors: int = MAX_BUCKET_ANCHORS
+) -> DataFrame:
+    """Byte strings of at least ``min_bytes`` that repeat, and cannot be extended without losing an occurrence.
+
+    Returns one row for each of all their occurrences: ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and
+    ``start``. Every repeated string of ``min_bytes`` lies in a group with exactly its occurrences, so the groups cover
+    what ``remove_repeats`` removes. A bucket sees only the part of a repeat around one anchor, so parts are joined
+    again, and continued through passages that have further occurrences.
+    """
+    parts = scan_buckets(
+        documents,
+        _byte_windows(min_bytes),
+        lambda pieces: _listed_repeats(pieces, min_bytes),
+        "offset INT, length INT, part BINARY",
+        max_bucket_anchors,
+    )
+    places = store(parts.selectExpr("part", "length", *ROW_KEY, "start + offset AS start"))
+    extended = _extended(store(_joined_parts(places)), places, documents)
+    groups = extended.groupBy("pattern", "n_occurrences", F.expr("origin + begin")).agg(
+        F.expr("min(struct(part, begin, end)) AS whole")
     )
-    occurrences = lookup_join(places.drop("length"), store(groups.drop("pattern", "run")), ["part"], "inner")
+    occurrences = lookup_join(places, store(groups.select("n_occurrences", "whole.*")), ["part"], "inner")
     return occurrences.selectExpr(
-        "lower(hex(part)) AS group_id", "length", "n_occurrences", f"nullif(row_id, {NULL_ID}) AS doc_id", "start"
+        "lower(hex(part)) AS group_id",
+        "bigint(end - begin) AS length",
+        "n_occurrences",
+        f"nullif(row_id, {NULL_ID}) AS doc_id",
+        "bigint(start + begin) AS start",
     )
 
 

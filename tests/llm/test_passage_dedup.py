@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import groupby
+from itertools import count, groupby
 
 import pyarrow as pa
 import pytest
@@ -115,6 +115,37 @@ def test_maximal_repeats_are_whole_and_list_every_occurrence(spark):
     ]
 
 
+def _nested_passages() -> Rows:
+    inner, outer = prose(1, 200), f"{prose(2, 20)} {prose(1, 200)} {prose(3, 20)}"
+    return [(1, outer), (2, f"x{outer}"), (3, inner), (4, f"{inner}!"), (5, "ab" * 40)]
+
+
+@pytest.mark.parametrize(("rows", "length"), [(_nested_passages(), 60), (_coin_tosses(""), 14)], ids=["nested", "coin"])
+def test_every_group_is_maximal_and_every_repeated_window_has_its_group(spark, rows, length):
+    texts, groups, places = {doc_id: text.encode() for doc_id, text in rows}, defaultdict(set), defaultdict(set)
+    for row in maximal_repeats(frame(spark, rows), length).collect():
+        groups[row.group_id, row.length].add((row.doc_id, row.start))
+    for doc_id, data in texts.items():
+        for start, window in _windows(data, length):
+            places[window].add((doc_id, start))
+
+    def grown(occurrences, end: int):
+        def agree(offset: int) -> bool:
+            found = {texts[i][at + offset : at + offset + 1] for i, at in occurrences}
+            return len(found) == 1 and found != {b""}
+
+        begin = next(offset for offset in count(0, -1) if not agree(offset - 1))
+        end = next(offset for offset in count(end) if not agree(offset))
+        return end - begin, frozenset((i, at + begin) for i, at in occurrences)
+
+    found = {(size, frozenset(occurrences)) for (_, size), occurrences in groups.items()}
+    assert len(found) == len(groups) and found >= {grown(at, length) for at in places.values() if len(at) > 1}
+    for size, occurrences in found:
+        [repeat] = {texts[i][at : at + size] for i, at in occurrences}
+        everywhere = {(i, at) for i, at in places[repeat[:length]] if texts[i].startswith(repeat, at)}
+        assert grown(everywhere, size) == (size, occurrences)
+
+
 def test_a_passage_in_every_document_overfills_no_bucket(spark):
     rows = [(i, f"{prose(i, 25)} {prose(0, 30)} {prose(1000 + i, 25)}") for i in range(1, 400)]
 
