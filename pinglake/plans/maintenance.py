@@ -19,7 +19,8 @@ def compact(table: CuratedTable) -> DataFrame:
     """Rewrite the partitions that have more files than their rows need. Returns ``data_files`` as they were before.
 
     A row's place in its partition is its file's offset plus its index in that file. That fills the new files exactly,
-    each in a task of its own, without sorting a partition's rows.
+    each in a task of its own, without sorting a partition's rows. A partition's first new file replaces the old ones,
+    and all others are written only once.
     """
     table.recover()
     files = materialize(data_files(table))
@@ -31,7 +32,8 @@ def compact(table: CuratedTable) -> DataFrame:
         placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index").join(
             files.selectExpr("file AS _file", f"{offset} AS _offset"), "_file"
         )
-        table.replace(crowded, placed.selectExpr(*stored.columns, f"(_offset + _index) DIV {capacity} AS {FILE_NO}"))
+        numbered = placed.selectExpr(*stored.columns, f"(_offset + _index) DIV {capacity} AS {FILE_NO}")
+        table.replace(crowded, numbered.where(f"{FILE_NO} = 0"), added=numbered.where(f"{FILE_NO} > 0"))
     return files
 
 

@@ -134,7 +134,7 @@ class CuratedTable:
     def replace(
         self, partitions: Collection[str], rows: DataFrame, added: DataFrame | None = None, load_id: str | None = None
     ) -> None:
-        """Replace the content of ``partitions`` by ``rows``, and add ``added`` to other partitions, all or nothing.
+        """Replace the content of ``partitions`` by ``rows``, and then add ``added`` anywhere, all or nothing.
 
         Swapping folders is not atomic, so everything goes to a journal first; ``added`` as its final files, which are
         only renamed afterwards. If the job stops before the journal is sealed, the table is unchanged. If it stops
@@ -146,7 +146,7 @@ class CuratedTable:
         if partitions:
             save(self._checked(rows), journal.path("rows"))
         if added is not None:
-            self._record_columns(added.schema)
+            self._record_columns(added.drop(FILE_NO).schema)
             self._write(self._checked(added), "append", journal.path("added"))
         Folder(journal.uri).write(_SEAL, json.dumps({"partitions": list(partitions), "load_id": load_id}).encode())
         self._apply(Folder(journal.uri))
@@ -230,7 +230,7 @@ class CuratedTable:
 
     def _apply(self, journal: Folder) -> None:
         change, table, added = json.loads(journal.read(_SEAL)), self._folder, journal.child("added")
-        if change["partitions"]:
+        if change["partitions"] and not journal.exists("swapped"):
             rows = self.spark.read.parquet(journal.child("rows").uri)
             if filled := partitions_of(rows):
                 self._write(rows, "overwrite")
@@ -239,6 +239,7 @@ class CuratedTable:
             nothing = rows.drop(FILE_NO, *PARTITION_COLUMNS).limit(0)
             with ThreadPoolExecutor() as pool:
                 list(pool.map(lambda folder: writer(nothing, "overwrite").save(folder), emptied))
+            journal.write("swapped", b"")
         if added.subfolders():
             files = list_objects(self.spark, added).where("startswith(object_key, 'region=')")
             for_each_row(files, lambda file: table.publish(file["object_key"], added, file["object_key"]))

@@ -82,7 +82,7 @@ class KeyedTable:
     times, readers open few folders and list none of the others, and folded folders may be expired.
 
     A ``clustered`` table is sorted by its first key, an integer or a string. A read of some keys then opens only the
-    files whose range holds one of them, unless the table is smaller than ``prune_above_bytes``.
+    files whose range holds one of them, and folders of no more than ``prune_above_bytes``.
     """
 
     def __init__(
@@ -92,7 +92,7 @@ class KeyedTable:
         keys: Sequence[str],
         fold_every: int = 16,
         clustered: bool = False,
-        prune_above_bytes: int = 16 * 1024 * 1024,
+        prune_above_bytes: int = 4 * 1024 * 1024,
     ):
         self._spark = spark
         self._folder = Folder(location)
@@ -118,9 +118,10 @@ class KeyedTable:
             rows = rows.orderBy(*self._keys)
         self._folder.write("_begun", str(version).encode())
         stored = save_attempt(rows, self._folder.child(f"{version:010d}"))
-        if self._clustered:
+        folder = Folder(self._location_of(version))
+        if self._clustered and sum(file.size for file in folder.files(Section("", False))) > self._prune_above_bytes:
             ranges = stored.groupBy("_metadata.file_name").agg(F.min(self._keys[0]), F.max(self._keys[0])).collect()
-            Folder(self._location_of(version)).write(_KEY_RANGES, json.dumps(ranges).encode())
+            folder.write(_KEY_RANGES, json.dumps(ranges).encode())
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
@@ -148,8 +149,6 @@ class KeyedTable:
         if not self._clustered or self._keys[0] not in among.columns:
             return locations
         folders = [Folder(location) for location in locations]
-        if sum(file.size for folder in folders for file in folder.files(Section("", False))) <= self._prune_above_bytes:
-            return locations
         paths = [folder.uri for folder in folders if not folder.exists(_KEY_RANGES)]
         ranges = [
             (f"{folder.uri}/{name}", low, high)

@@ -106,7 +106,7 @@ def test_a_crash_in_the_middle_of_a_folder_swap_loses_nothing(spark, tmp_path, m
         shutil.rmtree(tmp_path / "region=007/event_date=1970-01-01/event_hour=0")
         raise Crash
 
-    monkeypatch.setattr(table, "_write", die_between_delete_and_rename)
+    monkeypatch.setattr(table, "_apply", die_between_delete_and_rename)
     with pytest.raises(Crash):
         compact(table)
 
@@ -121,6 +121,23 @@ def test_a_crash_in_the_middle_of_a_folder_swap_loses_nothing(spark, tmp_path, m
     assert restarted.read().count() == len(rows) + 1
 
 
+def test_a_rewrite_that_is_applied_again_keeps_the_files_that_it_had_published(spark, tmp_path, monkeypatch):
+    table = CuratedTable(spark, str(tmp_path), max_rows_per_file=10)
+    for _ in range(2):
+        table.append(curated_rows(pings(spark, 13)))
+    apply = table._apply
+
+    def apply_then_die(journal) -> None:
+        apply(journal)
+        raise Crash
+
+    monkeypatch.setattr(table, "_apply", apply_then_die)
+    with pytest.raises(Crash):
+        compact(table)
+    CuratedTable(spark, str(tmp_path)).recover()
+    assert sorted(data_files(tmp_path).values()) == [6, 10, 10]
+
+
 @pytest.mark.parametrize("region", ["'007'", "string(NULL)", "'a b/c:d=e%f#{g}[h]*?é'", "repeat('long', 99)"])
 def test_a_correction_empties_its_old_partition_and_touches_no_other(spark, tmp_path, region):
     table = CuratedTable(spark, str(tmp_path))
