@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import offsets_of, pack_lists, row_numbers
 from pinglake.llm.documents import Columns, store, text, with_computed
-from pinglake.llm.tokens import WordCachingTokenizer, read_tokenizer_file
+from pinglake.llm.tokens import WordwiseTokenizer, read_tokenizer_file
 from pinglake.session import use_all_cores
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SHARD_PIECES = 16_384
 
+# The larger a block of texts, the more of its words are repeats that need no tokenising.
+_BLOCK_BYTES = 16 << 20
 _PIECE = "piece: INT, start: BIGINT, length: BIGINT, ids_crc32: BIGINT"
 
 
@@ -117,13 +119,14 @@ def token_pieces(
 
     def cut(texts: pa.Array) -> Columns:
         nonlocal encoder
-        encoder = encoder or WordCachingTokenizer(definition.value)
+        encoder = encoder or WordwiseTokenizer(definition.value)
         ids, offsets = encoder.encode(texts)
         closed = np.insert(ids, offsets[1:], end_id)
         return {"pieces": _cut_pieces(closed, offsets + np.arange(len(offsets)), longest, keep_ids)}
 
     ddl = f"pieces ARRAY<STRUCT<{_PIECE}{', ids: ARRAY<INT>' * keep_ids}>>"
-    pieces = with_computed(use_all_cores(documents.select("doc_id", "text")), cut, ddl, text())
+    texts = use_all_cores(documents.select("doc_id", "text"))
+    pieces = with_computed(texts, cut, ddl, F.make_valid_utf8(text()), block_size=_BLOCK_BYTES)
     return pieces.select("doc_id", F.inline("pieces"))
 
 

@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +11,6 @@ from tokenizers import Tokenizer
 
 from pinglake.llm.arrays import byte_strings, offsets_of, pack_bytes, unpack_bytes
 
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -30,12 +28,25 @@ def _stays_in_one_word(added_token: dict) -> bool:
     return content.isascii() and not looks_around and not set(content) & set(" \n.,")
 
 
-class WordCachingTokenizer:
-    """The ids that the ``tokenizers`` library gives for a byte-level BPE, asking it only once for each word.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """A mask of places, up to the end of the UTF-8 ``data``, at which cutting it changes none of its tokens.
 
-    Its split pattern never joins a visible character to white space after it, nor a letter to a comma or full stop.
-    Texts are cut at such places, so the parts have the ids that they would have inside the whole.
+    The byte-level split pattern never joins a visible character to white space after it, nor a letter to a comma or a
+    full stop.
     """
+    before, here = data[:-1], data[1:]
+    after_letter = (before | 32) - np.uint8(ord("a")) < 26
+    after_visible = (before > 32) & (before < 127)
+    # No white space has a two-byte code from C3 on.
+    after_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = after_visible & ((here == ord(" ")) | (here == ord("\n")))
+    cuts[1:-1] |= after_letter & ((here == ord(",")) | (here == ord(".")))
+    return cuts
+
+
+class WordwiseTokenizer:
+    """The ids that the ``tokenizers`` library gives for a byte-level BPE, asking it once per distinct word."""
 
     def __init__(self, definition: bytes):
         described = json.loads(definition)
@@ -49,38 +60,23 @@ class WordCachingTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._packed_ids: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        for begin in range(0, len(words), _WORDS_PER_CALL):
-            some = words[begin : begin + _WORDS_PER_CALL]
-            spelled = [word.decode(errors="replace") for word in some]
-            [encoding] = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4")
-            word_offsets = offsets_of([len(word.encode()) for word in spelled])
-            cuts, packed = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * 4, ids.tobytes()
-            self._packed_ids.update(zip(some, (packed[start:end] for start, end in pairwise(cuts.tolist()))))
-            self._cached_bytes += word_offsets[-1]
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as one binary string. Words that cannot affect each other go to the library as one text."""
+        data, offsets = unpack_bytes(words)
+        apart = ~_safe_cuts(data)[offsets]
+        apart[::_WORDS_PER_CALL] = True
+        texts = (text.decode() for text in byte_strings(pack_bytes(data, offsets[apart])))
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        return pack_bytes(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` as little-endian unsigned 32-bit numbers, and each text's offset among them."""
+        """The ids of valid UTF-8 ``texts`` as little-endian unsigned 32-bit numbers, and each text's offset."""
         data, offsets = unpack_bytes(texts)
-        before, here = data[:-1], data[1:]
-        after_letter = (before | 32) - np.uint8(ord("a")) < 26
-        after_visible = (before > 32) & (before < 127)
-        # No white space has a two-byte code from C3 on.
-        after_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = after_visible & ((here == 32) | (here == 10)) | after_letter & ((here == 44) | (here == 46))
+        cuts = _safe_cuts(data)
         cuts[offsets] = True
         word_offsets = np.flatnonzero(cuts)
-
         coded = pack_bytes(data, word_offsets).dictionary_encode()
-        words = byte_strings(coded.dictionary)
-        if len(self._packed_ids) > _MAX_CACHED_WORDS or self._cached_bytes > _MAX_CACHED_BYTES:
-            self._packed_ids, self._cached_bytes = {}, 0
-        self._learn([word for word in words if word not in self._packed_ids])
-        packed = pa.array([self._packed_ids[word] for word in words], pa.large_binary())
-        ids, id_offsets = unpack_bytes(packed.take(coded.indices))
+        ids, id_offsets = unpack_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return ids.view("<u4"), id_offsets[np.searchsorted(word_offsets, offsets)] // 4

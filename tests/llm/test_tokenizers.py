@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from pinglake.llm import queries
 from pinglake.llm.packing import TOKENIZER
 from pinglake.llm.sentence_pieces import MODEL, PieceModel, decode, encode
-from pinglake.llm.tokens import WordCachingTokenizer, read_tokenizer_file
+from pinglake.llm.tokens import WordwiseTokenizer, read_tokenizer_file
 from tests.llm.corpora import awkward_rows, frame, prose, same_rows, stored_rows, with_clashes
 
 _TRICKY = [*" \n\t.,'▁aeé日\x00\x85\xa0 　1", "  ", "'s", "the", "<s>", "<|endoftext|>", "\U0001f600"]
@@ -34,7 +34,7 @@ def model():
 @pytest.fixture(scope="module")
 def byte_level():
     definition = read_tokenizer_file(TOKENIZER)
-    return WordCachingTokenizer(definition), Tokenizer.from_buffer(definition)
+    return WordwiseTokenizer(definition), Tokenizer.from_buffer(definition)
 
 
 @_EXAMPLES
@@ -78,13 +78,13 @@ def test_odd_rows_come_back_as_they_were(spark, library, rows):
 
 @_EXAMPLES
 @given(texts=_TEXTS)
-def test_cached_words_give_the_ids_of_whole_texts(byte_level, texts):
-    caching, plain = byte_level
-    ids, offsets = caching.encode(pa.array(texts, pa.string()))
+def test_single_words_give_the_ids_of_whole_texts(byte_level, texts):
+    wordwise, plain = byte_level
+    ids, offsets = wordwise.encode(pa.array(texts, pa.string()))
     found = [ids[begin:end].tolist() for begin, end in zip(offsets, offsets[1:])]
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-def test_a_tokenizer_that_cannot_be_cached_by_word_is_refused():
+def test_a_tokenizer_that_cannot_be_asked_word_by_word_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        WordCachingTokenizer(read_tokenizer_file("word_bpe_49k.json"))
+        WordwiseTokenizer(read_tokenizer_file("word_bpe_49k.json"))
