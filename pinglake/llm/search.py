@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import row_numbers, unpack_lists
@@ -141,12 +141,12 @@ def _bands(candidates: DataFrame, band_size: int) -> DataFrame:
     )
 
 
-def _visit(visits: DataFrame, bands: DataFrame, k: int) -> DataFrame:
+def _visit(visits: DataFrame, bands: DataFrame, n_blocks: int, k: int) -> DataFrame:
     """The hits of each ``block`` of queries in the ``band`` that it visits.
 
     The visits to one band are dealt into lanes, so that few bands still keep all tasks busy.
     """
-    lanes = math.ceil(task_count(bands.sparkSession) / max(1, bands.count()))
+    lanes = min(n_blocks, math.ceil(task_count(bands.sparkSession) / max(1, bands.count())))
     schema = arrow_schema(_HITS)
 
     def search(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +166,14 @@ def _visit(visits: DataFrame, bands: DataFrame, k: int) -> DataFrame:
     return lined_up.sortWithinPartitions("band", "lane", F.col("members").isNull()).mapInArrow(search, _HITS)
 
 
+def _last_band_in_reach(bands: DataFrame) -> Column:
+    """The last band with a vector of ``least_length``, if any. One row per step of length is collected."""
+    step = F.expr(f"ceil(log2(greatest(longest, 1)) * {_LENGTH_STEPS_PER_DOUBLING})")
+    steps = bands.groupBy(step).agg(F.max("longest"), F.max("band")).collect()
+    in_reach = (F.when(F.col("least_length") <= longest, last) for _, longest, last in steps)
+    return F.array_max(F.array(*in_reach).cast("array<bigint>"))
+
+
 def _best(hits: DataFrame, k: int) -> DataFrame:
     """Spark keeps only each task's best ``k`` hits per query before it shuffles them."""
     rank = F.expr("row_number() OVER (PARTITION BY query_id, query_hash ORDER BY score DESC, vec_id)")
@@ -187,25 +195,17 @@ def top_inner_products(
     bands = store(_bands(candidates, band_size))
     asked = queries.selectExpr("vec_id AS query_id", "xxhash64(vector) AS query_hash", "vector").distinct()
     asked = store(_with_length(asked))
-    number = F.expr(f"pmod(xxhash64(query_id, query_hash), {max(1, math.ceil(asked.count() / block_size))}) AS number")
+    n_blocks = max(1, math.ceil(asked.count() / block_size))
+    number = F.expr(f"pmod(xxhash64(query_id, query_hash), {n_blocks}) AS number")
     block = F.expr("collect_list(struct(query_id, query_hash, vector, threshold)) AS block")
 
-    # The last band on each step of the length scale: at most as many rows as the scale has steps.
-    step = F.expr(f"ceil(log2(greatest(longest, 1)) * {_LENGTH_STEPS_PER_DOUBLING})")
-    steps = bands.groupBy(step).agg(F.max("longest"), F.min("band"), F.max("band")).collect()
-    first = min((row[2] for row in steps), default=None)
-    reaches = [F.when(F.col("least_length") <= longest, last) for _, longest, _, last in steps]
-
+    first = F.lit(bands.selectExpr("nvl(min(band), 0)").first()[0]).cast("long")
     unbounded = asked.withColumn("threshold", F.lit(None).cast("long")).groupBy(number).agg(block)
-    first_visits = unbounded.withColumn("band", F.lit(first).cast("long")).where("band IS NOT NULL")
-    seeds = store(_best(_visit(first_visits, bands.where(F.col("band") == first), k), k))
+    seeds = store(_best(_visit(unbounded.withColumn("band", first), bands.where(bands.band == first), n_blocks, k), k))
 
     thresholds = seeds.where(F.col("rank") == k).selectExpr("query_id", "query_hash", "score AS threshold")
     least_length = F.expr(f"min(nvl(threshold, 0) / greatest(length, 1)) * {1 - _SLACK}D AS least_length")
     bounded = asked.join(thresholds, ["query_id", "query_hash"], "left").groupBy(number).agg(block, least_length)
-    last_band = F.array_max(F.array(F.lit(first).cast("long"), *reaches))
-    later_visits = bounded.where(last_band > first).withColumn(
-        "band", F.explode(F.sequence(F.lit(first).cast("long") + 1, last_band))
-    )
-    hits = seeds.drop("rank").unionByName(_visit(later_visits, bands.where(F.col("band") > first), k))
-    return _best(hits, k).select("query_id", "rank", "vec_id", "score")
+    visits = bounded.withColumn("band", F.explode(F.sequence(first, _last_band_in_reach(bands))))
+    later = _visit(visits.where(visits.band > first), bands.where(bands.band > first), n_blocks, k)
+    return _best(seeds.drop("rank").unionByName(later), k).select("query_id", "rank", "vec_id", "score")
