@@ -28,10 +28,11 @@ class PartitionIndex:
 
     def refresh(self) -> None:
         """Catch up with the table. The first time, this reads all of it."""
-        if not self._folder.exists("_seen"):
-            self._table.latest_change()
+        seen = int(self._folder.read("_seen")) if self._folder.exists("_seen") else 0
+        changed = sorted(self._table.changed_since(seen))
+        if self._table.exists() and not self._entries.next_version():
             self._store(self._count(self._table.read()))
-        elif changed := sorted(self._table.changed_since(int(self._folder.read("_seen")))):
+        elif changed:
             # An entry without a value says when a partition was last read. Its older entries no longer count.
             stamps = self._table.spark.createDataFrame(pa.table({"partition": changed}))
             self._store(self._count(self._table.read(changed)).unionByName(stamps, allowMissingColumns=True))
@@ -59,8 +60,7 @@ class PartitionIndex:
 
         Rows that the block removes stay in the index, so this suits one that only serves ``partitions_holding``.
         """
-        if self._table.exists():
-            self.refresh()
+        self.refresh()
         self._store(self._count(rows))
         yield
         self._mark_seen()

@@ -115,6 +115,7 @@ def test_a_flooded_half_hour_is_shared_among_tasks(spark, small_tables, monkeypa
         "IF(id % 400 = 7, 'hazard', NULL) AS incident_type",
         "double(id % 90) AS speed_kmh",
     )
+    flood = read_table(spark, small_tables, "pings").limit(0).unionByName(flood, allowMissingColumns=True)
     sums_at_probes, windowed = traffic._sums_at_probes, []
     monkeypatch.setattr(traffic, "_sums_at_probes", lambda *args: windowed.append(sums_at_probes(*args)) or windowed[0])
     expected = run_sql(duckdb_sql("incident_traffic_impact"), small_tables, pings=flood.toArrow())

@@ -223,6 +223,15 @@ def test_a_lookup_follows_appends_and_never_lists_or_opens_other_partitions(spar
     assert_same_rows(layout.look_up(table, ["2"]).select("ping_id", "event_hour"), [(2, 2), (0, 9)])
 
 
+def test_an_index_whose_job_stopped_halfway_catches_up_exactly(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path))
+    upsert(table, pings(spark, 2, hour="id"))
+    layout.intersection_index(table).refresh()
+    (tmp_path / "_indexes/intersection_id/_seen").unlink()
+    upsert(table, pings(spark, 1, hour="1", received=1))
+    assert_same_rows(layout.intersection_index(table).read().select("event_hour", "ping_count"), [(1, 2)])
+
+
 def test_a_small_delivery_never_lists_or_opens_unrelated_history(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path))
     upsert(table, pings(spark, 8, hour="id DIV 2"))

@@ -99,7 +99,7 @@ def test_archives_wait_across_restarts_and_get_one_decision_in_any_order(spark,
     assert decided_after(("b.manifest.json", 701)) == expected
     assert decided_after(("e.zip", 1000), ("stray", 1610)) == expected | {"d.zip": "timed_out"}
     out_of_order = ("e.manifest.json", 1600), ("f.zip", 5), ("f.manifest.json", 4), ("g.zip", 0), ("a.zip", 0)
-    expected |= {"d.zip": "timed_out", "e.zip": "ready", "f.zip": "ready"}
-    assert decided_after(*out_of_order) == expected
+    expected |= {"d.zip": "timed_out", "e.zip": "ready", "f.zip": "ready", "g.zip": "timed_out"}
+    assert decided_after(*out_of_order, ("h.zip", 1599)) == expected
     job.close()
-    assert_same_rows(job.decisions().select("object_key", "status"), [*expected.items(), ("g.zip", "timed_out")])
+    assert_same_rows(job.decisions().select("object_key", "status"), [*expected.items(), ("h.zip", "timed_out")])
