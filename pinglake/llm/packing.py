@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import offsets_of, pack_lists, row_numbers
 from pinglake.llm.documents import Columns, store, text, with_computed
-from pinglake.llm.tokens import WordwiseTokenizer, read_tokenizer_file
+from pinglake.llm.tokens import WordwiseTokenizer, read_tokenizer_file, shipped
 from pinglake.session import use_all_cores
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -29,7 +29,7 @@ END_ID = 2
 SHARD_PIECES = 16_384
 
 # The larger a block of texts, the more of its words are repeats that need no tokenising.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _PIECE = "piece: INT, start: BIGINT, length: BIGINT, ids_crc32: BIGINT"
 
 
@@ -114,13 +114,10 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with ``keep_ids``, the ``ids``.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer_file(tokenizer))
-    encoder = None
+    encoder = shipped(documents.sparkSession, WordwiseTokenizer(read_tokenizer_file(tokenizer)))
 
     def cut(texts: pa.Array) -> Columns:
-        nonlocal encoder
-        encoder = encoder or WordwiseTokenizer(definition.value)
-        ids, offsets = encoder.encode(texts)
+        ids, offsets = encoder().encode(texts)
         closed = np.insert(ids, offsets[1:], end_id)
         return {"pieces": _cut_pieces(closed, offsets + np.arange(len(offsets)), longest, keep_ids)}
 

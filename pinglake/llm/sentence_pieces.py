@@ -12,7 +12,6 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,7 +28,7 @@ from pinglake.llm.arrays import (
     unpack_lists,
 )
 from pinglake.llm.documents import Columns, text, with_computed
-from pinglake.llm.tokens import read_tokenizer_file
+from pinglake.llm.tokens import read_tokenizer_file, shipped
 from pinglake.session import use_all_cores
 
 MODEL = "piece_bpe_32k.model"
@@ -196,16 +195,8 @@ def _valid_text(data: bytes) -> str:
 def _with_model(
     frame: DataFrame, path: str, compute: Callable[[PieceModel, pa.Array], Columns], ddl: str, source: Column
 ) -> DataFrame:
-    # Unlike a plain broadcast, this takes the class along, which executors may not have installed.
-    pickled = frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(PieceModel(read_tokenizer_file(path))))
-    model = None
-
-    def with_loaded_model(values: pa.Array) -> Columns:
-        nonlocal model
-        model = model or cloudpickle.loads(pickled.value)
-        return compute(model, values)
-
-    return with_computed(use_all_cores(frame), with_loaded_model, ddl, source)
+    model = shipped(frame.sparkSession, PieceModel(read_tokenizer_file(path)))
+    return with_computed(use_all_cores(frame), lambda values: compute(model(), values), ddl, source)
 
 
 def encode(documents: DataFrame, model: str = MODEL) -> DataFrame:

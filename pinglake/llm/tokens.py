@@ -2,16 +2,27 @@
 
 import json
 import os
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from pinglake.llm.arrays import byte_strings, offsets_of, pack_bytes, unpack_bytes
 
 _WORDS_PER_CALL = 256
+# The split pattern of byte-level BPE, and the bytes that its vocabulary spells as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+# Up to this byte, UTF-8 holds only Latin characters, whose classes are the same in every version of Unicode.
+_LAST_LATIN_BYTE = 0xC8
+
+_Model = TypeVar("_Model")
 
 
 def read_tokenizer_file(path: str) -> bytes:
@@ -22,6 +33,35 @@ def read_tokenizer_file(path: str) -> bytes:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
+def shipped(spark: SparkSession, model: _Model) -> Callable[[], _Model]:
+    """A function that gives tasks the ``model``. Unlike a plain broadcast, it takes the model's class along."""
+    pickled, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(model)), []
+
+    def load() -> _Model:
+        if not loaded:
+            loaded.append(cloudpickle.loads(pickled.value))
+        return loaded[0]
+
+    return load
+
+
+def _rank_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """A much faster encoder with the same ids for ordinary text; None if they could differ.
+
+    It merges whichever neighbours spell the token with the lowest id. That is the tokenizer's own order if ids rise
+    along its list of merges and every token is what its own spelling merges to.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    merged = ["".join(pair) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    to_byte = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 256))
+    tokens = (*map(chr, (*_PRINTABLE, *to_byte)), *merged)
+    ranks = {token.translate(to_byte).encode("latin-1"): model["vocab"][token] for token in tokens}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _stays_in_one_word(added_token: dict) -> bool:
     content = added_token["content"]
     looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
@@ -46,7 +86,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class WordwiseTokenizer:
-    """The ids that the ``tokenizers`` library gives for a byte-level BPE, asking it once per distinct word."""
+    """The ids that the ``tokenizers`` library gives for a byte-level BPE, worked out once per distinct word."""
 
     def __init__(self, definition: bytes):
         described = json.loads(definition)
@@ -60,15 +100,22 @@ class WordwiseTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._by_rank = _rank_encoder(self._tokenizer)
+        self._added = [token["content"].encode() for token in described["added_tokens"]]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        is_latin = np.frombuffer(text, np.uint8).max() <= _LAST_LATIN_BYTE
+        if self._by_rank and is_latin and not any(token in text for token in self._added):
+            return self._by_rank.encode_to_numpy(text.decode())
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
         """Each word's ids as one binary string. Words that cannot affect each other go to the library as one text."""
         data, offsets = unpack_bytes(words)
         apart = ~_safe_cuts(data)[offsets]
         apart[::_WORDS_PER_CALL] = True
-        texts = (text.decode() for text in byte_strings(pack_bytes(data, offsets[apart])))
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        texts = byte_strings(pack_bytes(data, offsets[apart]))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, texts)], dtype="<u4")
         return pack_bytes(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -85,6 +85,12 @@ def test_single_words_give_the_ids_of_whole_texts(byte_level, texts):
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_latin_character_splits_as_in_the_library(byte_level):
+    wordwise, plain = byte_level
+    text = "".join(f"a{c}b {c}{c} 1{c}.{c}\n{c} " for c in map(chr, range(0x240)))
+    assert wordwise._by_rank and wordwise._ids(text.encode()).tolist() == plain.encode(text).ids
+
+
 def test_a_tokenizer_that_cannot_be_asked_word_by_word_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         WordwiseTokenizer(read_tokenizer_file("word_bpe_49k.json"))
