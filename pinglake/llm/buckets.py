@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import blocks, row_numbers, unpack_lists
-from pinglake.llm.documents import ROW_KEY, Columns, arrow_schema, row_key, store, text
+from pinglake.llm.documents import ROW_KEY, Columns, arrow_schema, row_key, store, store_outcome, text
 from pinglake.llm.minimisers import Bytes, Words, find_pieces
 from pinglake.operators.skew import lookup_join
 from pinglake.session import use_all_cores
@@ -86,13 +86,17 @@ def _cut(passages: DataFrame, windows: Windows) -> DataFrame:
     return passages.mapInArrow(cut_pieces, ddl).withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))"))
 
 
-def _repeatable_pieces(documents: DataFrame, windows: Windows) -> DataFrame:
-    """The pieces whose minimiser stands in more than one place."""
-    texts = use_all_cores(documents.select("doc_id", "text")).select(*row_key(), text().alias("text"))
+def _wanted_starts(texts: DataFrame, windows: Windows) -> DataFrame:
     places = store(_minimisers(texts, windows))
     repeated = store(places.groupBy("bucket").agg(F.expr("sum(n_anchors) AS n")).where("n > 1").select("bucket"))
     wanted = lookup_join(places.drop("n_anchors"), repeated, ["bucket"], "left_semi")
-    wanted = store(wanted.groupBy(*ROW_KEY).agg(F.expr("collect_set(start) AS wanted")))
+    return wanted.groupBy(*ROW_KEY).agg(F.expr("collect_set(start) AS wanted"))
+
+
+def _repeatable_pieces(documents: DataFrame, windows: Windows) -> DataFrame:
+    """The pieces whose minimiser stands in more than one place."""
+    texts = use_all_cores(documents.select("doc_id", "text")).select(*row_key(), text().alias("text"))
+    wanted = store_outcome(documents.sparkSession, lambda: _wanted_starts(texts, windows))
     return _cut(texts.join(wanted, ROW_KEY).withColumn("start", F.lit(0)), windows)
 
 
@@ -125,13 +129,12 @@ def scan_buckets(
         pieces = store(pieces)
         occurrences.append(pieces.select(*ROW_KEY, "start", *_PIECE_KEY))
         distinct = store(_collapse(pieces))
+        total += distinct.selectExpr("nvl(sum(size(anchors)), 0)").first()[0]
         loads = distinct.groupBy("bucket").agg(F.expr("sum(size(anchors)) AS load"))
-        load, fullest = loads.selectExpr("nvl(sum(load), 0)", "nvl(max(load), 0)").first()
-        total += load
-        if fullest <= max_bucket_anchors or windows.core == windows.length:
+        too_full = store(loads.where(F.col("load") > max_bucket_anchors).select("bucket"))
+        if too_full.isEmpty() or windows.core == windows.length:
             settled.append(distinct)
             break
-        too_full = store(loads.where(F.col("load") > max_bucket_anchors).select("bucket"))
         settled.append(lookup_join(distinct, too_full, ["bucket"], "left_anti"))
         windows = windows.refined()
         pieces = _cut(lookup_join(pieces, too_full, ["bucket"], "left_semi").select(*ROW_KEY, "start", "text"), windows)

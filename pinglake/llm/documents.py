@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from pinglake.llm.arrays import BLOCK_SIZE, blocks
 from pinglake.session import settings
 from pinglake.sources.parquet import save
-from pinglake.workspace import scratch
+from pinglake.workspace import scratch, scratch_scope
 
 Columns = Mapping[str, object]
 """Columns of equal length by name, each an Arrow array, a numpy array or a list."""
@@ -98,6 +98,11 @@ def store(frame: DataFrame) -> DataFrame:
 
     The step's shuffle files are released at once, so a job needs disk for its largest step and not for all of them.
     """
-    spark = frame.sparkSession
-    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return save(frame, scratch(spark, "step").uri, compression="zstd", **{"parquet.block.size": 16 << 20})
+    return store_outcome(frame.sparkSession, lambda: frame)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` the result of ``steps``, and discard the tables that they stored on the way."""
+    target = scratch(spark, "step").uri
+    with scratch_scope(), settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return save(steps(), target, compression="zstd", **{"parquet.block.size": 16 << 20})

@@ -18,7 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import byte_strings, join_words, offsets_of, ranges, split_words
-from pinglake.llm.documents import NULL_ID, ROW_KEY, Columns, attach, row_key, spare_name, store, text, with_computed
+from pinglake.llm.documents import (
+    NULL_ID,
+    ROW_KEY,
+    Columns,
+    attach,
+    row_key,
+    spare_name,
+    store,
+    store_outcome,
+    text,
+    with_computed,
+)
 from pinglake.operators.graphs import connected_components
 from pinglake.operators.skew import lookup_join
 from pinglake.session import use_all_cores
@@ -146,19 +157,25 @@ def _links(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     )
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
-    """Each document's ``ROW_KEY``, ``doc_id`` and ``fingerprint``, and as ``leader`` its group's smallest key."""
-    if shingle_words < 1 or tile_size < 1 or not 0 <= max_distance < 64:
-        raise ValueError("Shingles and tiles must not be empty, and the distance must be from 0 to 63")
-    hashed = with_simhash(documents.select("doc_id", "text"), shingle_words)
-    rows = store(hashed.select(*row_key(), "doc_id", "fingerprint"))
+def _leaders(rows: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """For each distinct ``fingerprint``, the smallest ``ROW_KEY`` that links lead to, as ``leader``."""
     distinct = store(rows.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("leader")))
     components = connected_components(_links(distinct.select("fingerprint"), max_distance, tile_size))
     members = distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
     members = store(members.selectExpr("fingerprint", "leader", "nvl(component, fingerprint) AS component"))
     leaders = store(members.groupBy("component").agg(F.expr("min(leader) AS leader")))
-    led = store(lookup_join(members.drop("leader"), leaders, ["component"], "inner").drop("component"))
-    return lookup_join(rows, led, ["fingerprint"], "inner")
+    return lookup_join(members.drop("leader"), leaders, ["component"], "inner").drop("component")
+
+
+def _grouped(
+    documents: DataFrame, shingle_words: int, max_distance: int, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``doc_id`` and ``fingerprint``, and the ``_leaders`` of those."""
+    if shingle_words < 1 or tile_size < 1 or not 0 <= max_distance < 64:
+        raise ValueError("Shingles and tiles must not be empty, and the distance must be from 0 to 63")
+    hashed = with_simhash(documents.select("doc_id", "text"), shingle_words)
+    rows = store(hashed.select(*row_key(), "doc_id", "fingerprint"))
+    return rows, store_outcome(documents.sparkSession, lambda: _leaders(rows, max_distance, tile_size))
 
 
 def near_duplicates(
@@ -173,7 +190,7 @@ def near_duplicates(
     like any other. A group in which every id is null has a null ``component_id``; a shared id links nothing.
     ``tile_size`` bounds a task's memory and does not change the result.
     """
-    groups = _groups(documents, shingle_words, max_distance, tile_size)
+    groups = lookup_join(*_grouped(documents, shingle_words, max_distance, tile_size), ["fingerprint"], "inner")
     return groups.selectExpr("doc_id", "fingerprint", f"nullif(leader.row_id, {NULL_ID}) AS component_id")
 
 
@@ -184,7 +201,7 @@ def drop_near_duplicates(
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Keep one row of each group of ``near_duplicates``: the smallest id, and of several such the smallest hash."""
-    groups = _groups(documents, shingle_words, max_distance, tile_size)
+    _, groups = _grouped(documents, shingle_words, max_distance, tile_size)
     flag, keys = spare_name(), {spare_name(): part for part in row_key()}
     leaders = store(groups.select("leader.*").distinct().withColumn(flag, F.lit(True)))
     # Rows that repeat a leader's id and text all pass the join, and one of them is enough.

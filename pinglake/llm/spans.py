@@ -1,5 +1,6 @@
 """Removing spans of bytes or words from documents. A span runs from ``start`` to just before ``end``, from 0."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -8,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.llm.arrays import offsets_of, pack_lists, row_numbers, unpack_lists
-from pinglake.llm.documents import ROW_KEY, attach, store
+from pinglake.llm.documents import ROW_KEY, attach, store_outcome
 from pinglake.session import use_all_cores
 
 SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
-def with_removed_spans(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def with_removed_spans(documents: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
     """Add ``removed_spans``, in any order and overlapping, from findings of ``length`` units at ``start + offset``."""
-    span = "struct(start + offset AS start, start + offset + length AS end)"
-    spans = store(findings.groupBy(*ROW_KEY).agg(F.expr(f"collect_set({span}) AS removed_spans")))
+    collected = F.expr("collect_set(struct(start + offset AS start, start + offset + length AS end)) AS removed_spans")
+    spans = store_outcome(documents.sparkSession, lambda: find().groupBy(*ROW_KEY).agg(collected))
     return attach(use_all_cores(documents), spans, "removed_spans")
 
 

@@ -5,6 +5,7 @@ There they are unpacked and sorted, which counts each distinct window exactly an
 Deorowicz et al., "KMC 2: fast and resource-frugal k-mer counting" (2015), with words in the place of bases.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -137,13 +138,11 @@ def remove_seen_windows(
     in words, and ``kept_text`` with one space between words. Nulls and other odd rows are treated as stated in
     ``documents``. ``max_bucket_anchors`` bounds a task's memory and does not change the result.
     """
-    findings = scan_buckets(
-        documents,
-        _word_windows(length),
-        lambda pieces: _seen_spans(pieces, length),
-        f"offset INT, length INT, except_at {_PLACE}",
-        max_bucket_anchors,
-    )
-    marked = with_removed_spans(documents, findings.where("NOT except_at <=> struct(row_id, start)"))
+
+    def find() -> DataFrame:
+        scan, found = partial(_seen_spans, length=length), f"offset INT, length INT, except_at {_PLACE}"
+        findings = scan_buckets(documents, _word_windows(length), scan, found, max_bucket_anchors)
+        return findings.where("NOT except_at <=> struct(row_id, start)")
+
     ddl = f"n_words BIGINT, n_removed BIGINT, removed_spans {SPANS}, kept_text STRING"
-    return with_computed(marked, _remove_words, ddl, text(), F.col("removed_spans"))
+    return with_computed(with_removed_spans(documents, find), _remove_words, ddl, text(), F.col("removed_spans"))

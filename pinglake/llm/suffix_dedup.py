@@ -8,6 +8,7 @@ to the left for as long as its members agree, and where they become diverse it i
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from hashlib import sha256
 from itertools import groupby, pairwise
 from operator import attrgetter
@@ -242,12 +243,10 @@ def remove_repeats(
     without the characters that a cut went through. Nulls and other odd rows are treated as stated in ``documents``.
     ``max_bucket_anchors`` bounds a task's memory and does not change the result.
     """
-    findings = scan_buckets(
-        documents,
-        _byte_windows(min_bytes),
-        lambda pieces: _covered_spans(pieces, min_bytes),
-        "offset INT, length INT",
-        max_bucket_anchors,
-    )
+
+    def find() -> DataFrame:
+        scan = partial(_covered_spans, min_bytes=min_bytes)
+        return scan_buckets(documents, _byte_windows(min_bytes), scan, "offset INT, length INT", max_bucket_anchors)
+
     ddl = f"n_bytes BIGINT, n_removed BIGINT, removed_spans {SPANS}, kept_bytes BINARY, kept_text STRING"
-    return with_computed(with_removed_spans(documents, findings), _remove_bytes, ddl, text(), F.col("removed_spans"))
+    return with_computed(with_removed_spans(documents, find), _remove_bytes, ddl, text(), F.col("removed_spans"))
