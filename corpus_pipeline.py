@@ -5,10 +5,12 @@ folder of the input tables. All but the last return the columns of ``docs``. Nul
 treated as each operator states.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinglake.llm.documents import store
+from pinglake.llm.documents import store_outcome
 from pinglake.llm.packing import pack_documents
 from pinglake.llm.queries import read_corpus_table
 from pinglake.llm.simhash import drop_near_duplicates
@@ -64,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the documents of ``sf_dir``. Each result is written as Parquet and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
