@@ -41,25 +41,26 @@ def _any_listed(listed: str, comparison: str, *actuals: str) -> str:
             return fits(actual, "item")
         return f" {comparison} ".join((actual, "item") if comparison == "=" else map(decimal_number, (actual, "item")))
 
-    return f"exists({listed}, item -> {' OR '.join(map(test, actuals))})"
+    tests = ["item = '*'"] * (comparison == "fits") + list(map(test, actuals))
+    return f"exists({listed}, item -> {' OR '.join(tests)})"
 
 
 def _clause_holds(op: str) -> str:
-    comparison, negated = _OPERATORS[op.removesuffix(_IF_EXISTS)]
+    """The test for a clause with the operator ``op``, or with its form that lets a missing value pass."""
+    comparison, negated = _OPERATORS[op]
     actuals = [f"IF(clause.key = 'principal', {name}, context[clause.key])" for name in _CALLER_NAMES]
     found = f"({_any_listed('clause.vals', comparison, *actuals)} <=> true)"
-    return f"IF({actuals[0]} IS NULL, {negated or op.endswith(_IF_EXISTS)}, {found} != {negated})"
+    return f"IF({actuals[0]} IS NULL, {negated} OR clause.op != '{op}', {found} != {negated})"
 
 
 def rule_matches(rule: str) -> str:
     """The test for a rule that is given as a struct. The call needs ``with_names``."""
-    ops = [name + suffix for name in _OPERATORS for suffix in ("", _IF_EXISTS)]
-    cases = " ".join(f"WHEN '{op}' THEN {_clause_holds(op)}" for op in ops)
+    cases = " ".join(f"WHEN clause.op IN ('{op}', '{op}{_IF_EXISTS}') THEN {_clause_holds(op)}" for op in _OPERATORS)
     return f"""(
         {_any_listed(f"{rule}.actions", "fits", "action")} != {rule}.negate_actions
         AND {_any_listed(f"{rule}.resources", "fits", "_resource")}
         AND {_any_listed(f"{rule}.principals", "fits", *_CALLER_NAMES)}
-        AND forall({rule}.conditions, clause -> CASE clause.op {cases} ELSE false END)
+        AND forall({rule}.conditions, clause -> CASE {cases} ELSE false END)
     )"""
 
 
