@@ -5,8 +5,8 @@ what is equal is decided on the text itself. Three things keep this cheap and ev
 
 * Minimisers are counted first, without text. A piece whose minimiser occurs once holds no repeat and never travels.
 * Equal pieces collapse before the shuffle, so a group of copies of any size costs a bucket one row.
-* A bucket that is still too full, as at the edges of a very common passage, is cut again with a longer core. When the
-  core is the whole window, a bucket holds copies of one window only.
+* A bucket that is still too full, as at the edges of a very common passage, goes through all of this again with a
+  longer core. When the core is the whole window, a bucket holds copies of one window only.
 """
 
 import math
@@ -29,7 +29,7 @@ from pinglake.session import use_all_cores
 MAX_BUCKET_ANCHORS = 4096
 
 _PIECE_KEY = ["bucket", "digest"]
-_PLACE = "row_id BIGINT, row_hash BIGINT, start INT, bucket BIGINT"
+_PASSAGE_KEY = ["row_id", "passage"]
 # Cutting a full bucket again leaves each window this many times fewer cores to choose from.
 _REFINEMENT = 7
 
@@ -51,33 +51,32 @@ class Windows:
         return replace(self, core=self.length - (self.length - self.core) // _REFINEMENT)
 
 
-def _minimisers(texts: DataFrame, windows: Windows) -> DataFrame:
-    """The place, bucket and ``n_anchors`` of every piece."""
-    ddl = f"{_PLACE}, n_anchors INT"
+def _minimisers(passages: DataFrame, windows: Windows) -> DataFrame:
+    """The ``start`` in its passage, the ``bucket`` and ``n_anchors`` of every piece."""
+    ddl = "row_id BIGINT, passage BIGINT, start INT, bucket BIGINT, n_anchors INT"
     schema = arrow_schema(ddl)
 
     def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
             pieces = find_pieces(windows.units(rows["text"]), windows.length, windows.core)
-            keys = [rows[name].take(pieces.row) for name in ROW_KEY]
+            keys = [rows[name].take(pieces.row) for name in _PASSAGE_KEY]
             yield pa.record_batch([*keys, pieces.start, pieces.bucket, pc.list_value_length(pieces.anchors)], schema)
 
-    return texts.mapInArrow(list_pieces, ddl)
+    return passages.select(*_PASSAGE_KEY, "text").mapInArrow(list_pieces, ddl)
 
 
 def _cut(passages: DataFrame, windows: Windows) -> DataFrame:
-    """The pieces of ``passages``, which begin at ``start`` in their document; only the ``wanted`` ones, if named."""
-    ddl = f"{_PLACE}, anchors ARRAY<INT>, text BINARY"
+    """The ``wanted`` pieces of ``passages``, with their ``start`` in the document."""
+    ddl = "row_id BIGINT, row_hash BIGINT, start INT, bucket BIGINT, anchors ARRAY<INT>, text BINARY"
     schema = arrow_schema(ddl)
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
             units = windows.units(rows["text"])
             pieces = find_pieces(units, windows.length, windows.core)
-            if "wanted" in rows.column_names:
-                wanted, offsets = unpack_lists(rows["wanted"])
-                places = units.offsets[row_numbers(offsets)] + wanted.to_numpy()
-                pieces = pieces.take(np.searchsorted(units.offsets[pieces.row] + pieces.start, np.sort(places)))
+            wanted, offsets = unpack_lists(rows["wanted"])
+            places = units.offsets[row_numbers(offsets)] + wanted.to_numpy()
+            pieces = pieces.take(np.searchsorted(units.offsets[pieces.row] + pieces.start, np.sort(places)))
             keys = [rows[name].take(pieces.row) for name in ROW_KEY]
             starts = rows["start"].to_numpy()[pieces.row] + pieces.start
             texts = units.cut(units.offsets[pieces.row] + pieces.start, pieces.length)
@@ -86,18 +85,19 @@ def _cut(passages: DataFrame, windows: Windows) -> DataFrame:
     return passages.mapInArrow(cut_pieces, ddl).withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))"))
 
 
-def _wanted_starts(texts: DataFrame, windows: Windows) -> DataFrame:
-    places = store(_minimisers(texts, windows))
+def _wanted_starts(passages: DataFrame, windows: Windows) -> DataFrame:
+    places = store(_minimisers(passages, windows))
     repeated = store(places.groupBy("bucket").agg(F.expr("sum(n_anchors) AS n")).where("n > 1").select("bucket"))
-    wanted = lookup_join(places.drop("n_anchors"), repeated, ["bucket"], "left_semi")
-    return wanted.groupBy(*ROW_KEY).agg(F.expr("collect_set(start) AS wanted"))
+    # Both sides are plain tables, so adaptive execution can split the partitions of common minimisers.
+    wanted = places.join(repeated, "bucket", "left_semi")
+    return wanted.groupBy(*_PASSAGE_KEY).agg(F.expr("collect_set(start) AS wanted"))
 
 
-def _repeatable_pieces(documents: DataFrame, windows: Windows) -> DataFrame:
-    """The pieces whose minimiser stands in more than one place."""
-    texts = use_all_cores(documents.select("doc_id", "text")).select(*row_key(), text().alias("text"))
-    wanted = store_outcome(documents.sparkSession, lambda: _wanted_starts(texts, windows))
-    return _cut(texts.join(wanted, ROW_KEY).withColumn("start", F.lit(0)), windows)
+def _repeatable_pieces(passages: DataFrame, windows: Windows) -> DataFrame:
+    """The pieces whose minimiser stands in more than one place. A passage begins at ``start`` in its document."""
+    named = passages.select(*ROW_KEY, F.xxhash64("row_hash", "start").alias("passage"), "start", "text")
+    wanted = store_outcome(passages.sparkSession, lambda: _wanted_starts(named, windows))
+    return _cut(named.join(wanted, _PASSAGE_KEY), windows)
 
 
 def _collapse(pieces: DataFrame) -> DataFrame:
@@ -124,9 +124,10 @@ def scan_buckets(
     the piece in it, and a finding.
     """
     occurrences, settled, total = [], [], 0
-    pieces = _repeatable_pieces(documents, windows)
+    texts = use_all_cores(documents.select("doc_id", "text"))
+    passages = texts.select(*row_key(), F.lit(0).alias("start"), text().alias("text"))
     while True:
-        pieces = store(pieces)
+        pieces = store(_repeatable_pieces(passages, windows))
         occurrences.append(pieces.select(*ROW_KEY, "start", *_PIECE_KEY))
         distinct = store(_collapse(pieces))
         total += distinct.selectExpr("nvl(sum(size(anchors)), 0)").first()[0]
@@ -136,8 +137,7 @@ def scan_buckets(
             settled.append(distinct)
             break
         settled.append(lookup_join(distinct, too_full, ["bucket"], "left_anti"))
-        windows = windows.refined()
-        pieces = _cut(lookup_join(pieces, too_full, ["bucket"], "left_semi").select(*ROW_KEY, "start", "text"), windows)
+        passages, windows = lookup_join(pieces, too_full, ["bucket"], "left_semi"), windows.refined()
 
     findings_ddl = f"bucket BIGINT, digest BINARY, {ddl}"
     schema = arrow_schema(findings_ddl)
