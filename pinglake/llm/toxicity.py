@@ -127,12 +127,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
 
     judged = examples.select("text", F.element_at("targets", -1).alias("toxic")).where("NOT isnan(toxic)")
     n_toxic, n_clean = judged.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+    # Decimals add up to the same sum in any order, and the fit would magnify a difference in the last bit.
+    toxic_use, clean_use = (f"double(sum(CAST(value * {side} AS DECIMAL(8, 6))))" for side in ("toxic", "(1 - toxic)"))
     counts = (
         with_computed(judged, list_terms, _SPARSE_ROW, text())
         .selectExpr("inline(arrays_zip(columns, values)) AS (term, value)", "toxic")
         .groupBy("term")
         .agg(
-            F.expr("log1p(sum(value * toxic) / (sum(value * (1 - toxic)) + 1)) AS emphasis"),
+            F.expr(f"log1p({toxic_use} / ({clean_use} + 1)) AS emphasis"),
             F.expr("sum(1 - toxic) AS clean"),
             F.expr("sum(toxic) AS toxic"),
         )
@@ -155,10 +157,12 @@ def fit_toxicity(
     """Fit a chain over ``categories``, in that order, on at most ``max_rows`` of the ``examples``.
 
     Examples have a ``text`` and one column per category: 1, 0, or null if unknown. Equal texts share a fold. A category
-    without any label gets the probability 0.5, so a model that has seen no labels rejects nothing.
+    without any label gets the probability 0.5, so a model that has seen no labels rejects nothing. The same examples
+    give the same model, however they are ordered or partitioned.
     """
     targets = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(float("nan"))) for name in categories))
-    rows = store(examples.select(text().alias("text"), targets.alias("targets"), F.xxhash64(text()).alias("lot")))
+    rows = examples.select(text().alias("text"), targets.alias("targets"))
+    rows = store(rows.selectExpr("*", "xxhash64(text, targets) AS lot", f"pmod(xxhash64(text), {folds}) AS fold"))
     vocabulary = _telling_terms(use_all_cores(rows), max_terms)
 
     def list_features(texts: pa.Array) -> Columns:
@@ -173,7 +177,7 @@ def fit_toxicity(
     shape = len(sample), len(vocabulary.terms)
     features = Features(row_numbers(offsets), columns.to_numpy(), values.to_numpy(), shape)
     truth = flags.to_numpy().reshape(len(sample), len(categories))
-    chain, out_of_fold = fit_chain(features, truth, sample["lot"].to_numpy() % folds, _PENALTY)
+    chain, out_of_fold = fit_chain(features, truth, sample["fold"].to_numpy(), _PENALTY)
     accuracy = ((out_of_fold > 0.5) == truth).sum(axis=0) / np.maximum((~np.isnan(truth)).sum(axis=0), 1)
     return ToxicityModel(tuple(categories), vocabulary, chain, dict(zip(categories, accuracy.tolist())))
 

@@ -7,6 +7,7 @@ from pinglake.llm import queries
 from pinglake.llm.chains import Features, fit_chain
 from pinglake.llm.queries import read_corpus_table
 from pinglake.llm.toxicity import drop_toxic, fit_from_toxic_labels, labelled_sample, score_toxicity
+from pinglake.session import settings
 from tests.llm.corpora import awkward_rows, frame, prose, same_rows, with_clashes
 
 
@@ -40,6 +41,17 @@ def test_query_scores_every_document(spark, small_tables):
     assert scores.filter(like="_score").stack().between(0, 1).all() and 0 < scores.is_toxic.mean() < 0.2
 
 
+def test_the_fit_does_not_depend_on_order_or_partitions(spark):
+    # The insults are made up for the test. Each text comes twice, and some of them with both labels.
+    rows = [(i, prose(i % 150, 30 + i % 150) + " you idiot" * (i % 150 % 4 == 0) * (1 + i % 5)) for i in range(300)]
+    labels = [(i, int(i % 150 % 4 == 0 and i % 7 > 0)) for i in range(300)]
+    one = fit_from_toxic_labels(frame(spark, rows), _labels(spark, labels))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
+        other = fit_from_toxic_labels(frame(spark, rows[::-1]), _labels(spark, labels[::-1]))
+    assert len(one.vocabulary.terms) > 0
+    np.testing.assert_equal((*one.vocabulary, *one.chain.links), (*other.vocabulary, *other.chain.links))
+
+
 def test_a_later_link_uses_earlier_probabilities():
     bits = np.random.default_rng(0).integers(0, 2, (2000, 2)).astype(float)
     both, exactly_one = bits.prod(axis=1), bits.sum(axis=1) % 2
