@@ -1,7 +1,8 @@
 """Building a session, and the few places where a job reads its settings or steers its optimizer."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# For each session and setting: the session's own value, and then that of each open block, oldest first.
+_held_values: dict[tuple[object, str], dict[object, str | None]] = {}
+_held_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``DEFAULT_SETTINGS`` wherever the cluster and ``overrides`` have none of their own.
@@ -39,19 +44,38 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    key, block = (spark._jsparkSession, name), object()
+    with _held_lock:
+        earlier = spark.conf.get(name, None)
         spark.conf.set(name, value)
+        held = _held_values.setdefault(key, {None: earlier})
+        held[block] = value
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _held_lock:
+            del held[block]
+            *older, latest = held.values()
+            if not older:
+                del _held_values[key]
+            if latest is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, latest)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block.
+
+    Blocks of several threads may end in any order. The latest one that is still open counts, and the session's own
+    values return when the last has ended.
+    """
+    with ExitStack() as applied:
+        for name, value in values.items():
+            applied.enter_context(_setting(spark, name, value))
+        yield
 
 
 def is_local(spark: SparkSession) -> bool:
