@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake.functions.geo import DEFAULT_PRECISION, grid_steps, rounded
-from pinglake.operators.skew import lookup_join
 from pinglake.plans.curate import curated_rows
-from pinglake.sources.curated import PARTITION_ID, CuratedTable
+from pinglake.session import fits_broadcast, settings
+from pinglake.sources.curated import PARTITION_COLUMNS, ROW_PLACE, CuratedTable
 from pinglake.sources.files import Folder
 from pinglake.sources.partition_index import PartitionIndex
 from pinglake.sources.stored import KeyedTable
@@ -19,6 +19,7 @@ from pinglake.workspace import materialize, scratch_scope
 # Of a ping's versions, the greatest by these columns counts; nulls are lowest.
 VERSION_ORDER = ("received_at", "event_ts", "lat", "lon", "intersection_id", "region")
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
+_SPLITS_PER_CORE = 3
 
 
 def latest_versions(pings: DataFrame) -> DataFrame:
@@ -52,27 +53,49 @@ def upsert(
 
     An index of ids names the partitions that hold earlier versions, and no others are listed or read. Only those that
     lose a row are rewritten. Rows for all others are written once, so one late ping does not cost an old partition.
+    Versions are compared only for ids that come twice or are in the index, and these are found from the ids alone.
     """
     table.recover()
     load_id = load_id or delivery_digest(pings)
     if table.has_load(load_id):
         return
-    ids, delivery = PartitionIndex(table, "ping_id"), materialize(curated_rows(latest_versions(pings), precision))
-    stored = table.read(ids.partitions_holding(delivery)) if table.exists() else delivery.limit(0)
-
-    rivals = stored.selectExpr("ping_id", f"{_VERSION} AS _rival", f"{PARTITION_ID} AS _partition")
-    contests = rivals.join(delivery.selectExpr("ping_id", f"{_VERSION} AS _own"), "ping_id").groupBy("ping_id")
-    contests = materialize(contests.agg(F.expr("every(_own > _rival) AS won"), F.expr("collect_set(_partition) AS at")))
-    winners = delivery.join(contests.where("NOT won"), "ping_id", "left_anti")
-    losing = materialize(contests.where("won").selectExpr("explode(at) AS _partition").distinct())
-
-    placed = winners.selectExpr("*", f"{PARTITION_ID} AS _partition")
-    inside, outside = (lookup_join(placed, losing, ["_partition"], how) for how in ("left_semi", "left_anti"))
-    partitions = [row[0] for row in losing.collect()]
-    kept = table.read(partitions).join(contests.where("won"), "ping_id", "left_anti") if partitions else stored.limit(0)
-    with ids.adding(winners):
-        rewritten = kept.unionByName(inside.drop("_partition"), allowMissingColumns=True)
-        table.replace(partitions, rewritten, outside.drop("_partition"), load_id)
+    # A delivery is often a slice of a larger table, and then fills only some of that table's splits.
+    splits = _SPLITS_PER_CORE * table.spark.sparkContext.defaultParallelism
+    with settings(table.spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        _merge_delivery(table, pings, precision, load_id)
+
+
+def _merge_delivery(table: CuratedTable, pings: DataFrame, precision: int, load_id: str) -> None:
+    ids = PartitionIndex(table, "ping_id")
+    arrivals = materialize(pings.where("ping_id IS NOT NULL").groupBy("ping_id").count())
+    repeats = arrivals.where("count > 1").selectExpr("ping_id", "string(NULL) AS partition")
+    known = materialize(repeats.union(ids.places_of(arrivals)) if table.exists() else repeats)
+    contested = known.select("ping_id")
+    resent, fresh = (pings.join(contested, "ping_id", how).select(*pings.columns) for how in ("left_semi", "left_anti"))
+    latest, fresh = materialize(curated_rows(latest_versions(resent), precision)), curated_rows(fresh, precision)
+    if not fits_broadcast(contested):
+        # Each use would shuffle the delivery again.
+        fresh = materialize(fresh)
+
+    rivals = _rivals(table, known, latest)
+    unbeaten = rivals.where("NOT beaten").select("ping_id")
+    losers, winners = (rows.join(unbeaten, "ping_id", "left_anti").select(*rows.columns) for rows in (rivals, latest))
+    with ids.adding(fresh.union(winners)):
+        table.exchange(losers, winners, fresh, load_id)
+
+
+def _rivals(table: CuratedTable, known: DataFrame, latest: DataFrame) -> DataFrame:
+    """The place of each stored row of the ``known`` ids, and whether it is ``beaten`` by its ping's ``latest`` row."""
+    partitions = sorted(row[0] for row in known.select("partition").dropna().distinct().collect())
+    stored = table.read(partitions) if partitions else None
+    if stored is None or not stored.inputFiles():
+        nothing = latest.select("ping_id", *PARTITION_COLUMNS).limit(0)
+        return nothing.selectExpr("*", "'' AS _file", "0L AS _index", "true AS beaten")
+    versions = stored.selectExpr("ping_id", *PARTITION_COLUMNS, *ROW_PLACE, f"{_VERSION} AS _rival")
+    pairs = versions.join(known.select("ping_id"), "ping_id", "left_semi").join(
+        latest.selectExpr("ping_id", f"{_VERSION} AS _own"), "ping_id"
+    )
+    return materialize(pairs.withColumn("beaten", F.expr("_own > _rival")).drop("_own", "_rival"))
 
 
 class RunningHeatmap:

@@ -43,25 +43,32 @@ class PartitionIndex:
     def read(self) -> DataFrame:
         """One row per value and partition that has rows of it, with their ``ping_count``."""
         self.refresh()
-        entries = self._entries.read()
-        stamps = entries.where(f"{self._column} IS NULL").selectExpr("partition", "as_of AS last_read")
-        current = entries.where("ping_count > 0").join(stamps, "partition", "left").where("as_of >= nvl(last_read, 0)")
-        return current.select(self._column, *PARTITION_COLUMNS, "ping_count")
+        entries = self._entries.history()
+        stamps = entries.where(f"{self._column} IS NULL").groupBy("partition").agg(F.expr("max(as_of) AS last_read"))
+        dated = entries.where("ping_count > 0").join(F.broadcast(stamps), "partition", "left")
+        return dated.where("as_of >= nvl(last_read, 0)").select(self._column, *PARTITION_COLUMNS, "ping_count")
+
+    def places_of(self, values: DataFrame) -> DataFrame:
+        """The ``values`` that are or once were stored, at least once with each ``partition`` that held them."""
+        self.refresh()
+        return self._entries.history(among=values.select(self._column)).select(self._column, "partition")
 
     def partitions_holding(self, values: DataFrame) -> list[str]:
         """All partitions that hold any of the ``values``, and perhaps some that once did."""
-        self.refresh()
-        entries = self._entries.read(among=values.select(self._column))
-        return sorted(row.partition for row in entries.select("partition").distinct().collect())
+        return sorted(row.partition for row in self.places_of(values).select("partition").distinct().collect())
 
     @contextmanager
     def adding(self, rows: DataFrame) -> Iterator[None]:
         """For a block that adds no other ``rows`` to the table: spare the index from reading their partitions again.
 
-        Rows that the block removes stay in the index, so this suits one that only serves ``partitions_holding``.
+        Each row gets an entry of its own, and rows that the block removes stay in the index. So this suits an index
+        of ids that serves only ``places_of`` and ``partitions_holding``.
         """
         self.refresh()
-        self._store(self._count(rows))
+        named = rows.dropna(subset=[self._column]).select(self._column, *PARTITION_COLUMNS)
+        # Ranges come first, so that partition ids are neither shuffled nor worked out for the sample of values.
+        ranged = named.repartitionByRange(self._column)
+        self._store(ranged.selectExpr("*", "1L AS ping_count", f"{PARTITION_ID} AS partition"))
         yield
         self._mark_seen()
 

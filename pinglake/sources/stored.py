@@ -133,16 +133,26 @@ class KeyedTable:
 
         ``among`` holds some of the key columns and restricts the result to their values ahead of any sorting.
         """
+        locations = self._readable(before)
+        rows = self._select(locations, among)
+        return (self._newest(rows) if len(locations) > 1 else rows).drop("_version")
+
+    def history(self, among: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but without its sort by key, and so with the replaced rows that no fold has dropped yet."""
+        return self._select(self._readable(), among).drop("_version")
+
+    def _readable(self, before: int | None = None) -> list[str]:
         locations = self._locations(self.next_version() if before is None else before)
         if not locations:
             raise FileNotFoundError(f"Nothing has been merged into {self._folder.uri}")
+        return locations
+
+    def _select(self, locations: list[str], among: DataFrame | None) -> DataFrame:
         if among is None:
-            rows = self._load(locations)
-        else:
-            paths = self._paths_for(among, locations)
-            rows = self._load(paths) if paths else self._load(locations[:1]).limit(0)
-            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
-        return (self._newest(rows) if len(locations) > 1 else rows).drop("_version")
+            return self._load(locations)
+        paths = self._paths_for(among, locations)
+        rows = self._load(paths) if paths else self._load(locations[:1]).limit(0)
+        return rows.join(among, among.columns, "left_semi").select(*rows.columns)
 
     def _paths_for(self, among: DataFrame, locations: list[str]) -> list[str]:
         """The files that can hold the keys, and the whole of each folder that has no record of its ranges."""

@@ -20,7 +20,7 @@ from pinglake.plans.evolution import EvolvingTable
 from pinglake.plans.maintenance import compact, repair_double_loads
 from pinglake.plans.quality import split_by_quality
 from pinglake.session import settings
-from pinglake.sources.curated import CuratedTable
+from pinglake.sources.curated import PARTITION_COLUMNS, CuratedTable
 from pinglake.sources.stored import KeyedTable
 from pinglake.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of
@@ -254,6 +254,41 @@ def test_a_first_load_is_written_as_its_final_files(spark, tmp_path, monkeypatch
     assert len(staged) == 4 and staged == {(tmp_path / name).stat().st_ino for name in data_files(tmp_path)}
 
 
+@pytest.mark.parametrize("region", ["'a b+/c:d=e%20f#{g}[h]*?é'", "repeat('long', 99)"])
+def test_a_correction_does_not_shuffle_the_rest_of_a_large_file(spark, tmp_path, monkeypatch, region):
+    table, shuffled = CuratedTable(spark, str(tmp_path), max_rows_per_file=30_000), []
+    first, correction = pings(spark, 60_000, region), pings(spark, 2, region, hour="id", received=1)
+    upsert(table, first)
+    write = table._write
+
+    def count_then_write(rows: DataFrame, *arguments: str) -> None:
+        shuffled.append(rows.count())
+        write(rows, *arguments)
+
+    monkeypatch.setattr(table, "_write", count_then_write)
+    upsert(table, correction)
+    assert sum(shuffled) == 2
+    expected = curated_rows(first.where("ping_id > 1").union(correction))
+    stored = table.read().select(*expected.columns)
+    assert stored.count() == 60_000 and expected.exceptAll(stored).isEmpty()
+
+
+def test_copied_files_of_another_tool_survive_a_crash_before_they_are_published(spark, tmp_path, monkeypatch):
+    first, correction = pings(spark, 3), pings(spark, 1, hour="1", received=1)
+    curated_rows(first).coalesce(1).write.partitionBy(*PARTITION_COLUMNS).parquet(str(tmp_path), mode="append")
+    table = CuratedTable(spark, str(tmp_path), bytes_per_writer=1000)
+
+    def die(*_) -> None:
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr("pinglake.sources.curated.list_objects", die)
+        upsert(table, correction)
+    upsert(table, correction)
+    expected = curated_rows(first.where("ping_id > 0").union(correction))
+    assert_same_rows(table.read().select(*expected.columns), expected)
+
+
 def test_an_upsert_finds_pings_that_another_job_appended(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path))
     upsert(table, pings(spark, 1))
