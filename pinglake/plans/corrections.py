@@ -4,6 +4,8 @@ A ping is known by its ``ping_id``, and its latest version counts. Rows without
 A delivery that comes again is recognised by its ``load_id``, which by default is a digest of all its rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,7 @@ def upsert(
     An index of ids names the partitions that hold earlier versions, and no others are listed or read. Only those that
     lose a row are rewritten. Rows for all others are written once, so one late ping does not cost an old partition.
     Versions are compared only for ids that come twice or are in the index, and these are found from the ids alone.
+    The table's other indexes are adjusted by the rows that come and go.
     """
     table.recover()
     load_id = load_id or delivery_digest(pings)
@@ -77,21 +80,25 @@ def _merge_delivery(table: CuratedTable, pings: DataFrame, precision: int, load_
         # Each use would shuffle the delivery again.
         fresh = materialize(fresh)
 
-    rivals = _rivals(table, known, latest)
+    indexes = [index for index in PartitionIndex.all_of(table) if index.column in latest.drop("ping_id").columns]
+    rivals = _rivals(table, known, latest, [index.column for index in indexes])
     unbeaten = rivals.where("NOT beaten").select("ping_id")
     losers, winners = (rows.join(unbeaten, "ping_id", "left_anti").select(*rows.columns) for rows in (rivals, latest))
-    with ids.adding(fresh.union(winners)):
+    gained = fresh.union(winners)
+    with ids.adding(gained), ExitStack() as upkeep:
+        for index in indexes:
+            upkeep.enter_context(index.following(gained, losers))
         table.exchange(losers, winners, fresh, load_id)
 
 
-def _rivals(table: CuratedTable, known: DataFrame, latest: DataFrame) -> DataFrame:
+def _rivals(table: CuratedTable, known: DataFrame, latest: DataFrame, indexed: list[str]) -> DataFrame:
     """The place of each stored row of the ``known`` ids, and whether it is ``beaten`` by its ping's ``latest`` row."""
+    columns = dict.fromkeys(["ping_id", *PARTITION_COLUMNS, *indexed])
     partitions = sorted(row[0] for row in known.select("partition").dropna().distinct().collect())
     stored = table.read(partitions) if partitions else None
     if stored is None or not stored.inputFiles():
-        nothing = latest.select("ping_id", *PARTITION_COLUMNS).limit(0)
-        return nothing.selectExpr("*", "'' AS _file", "0L AS _index", "true AS beaten")
-    versions = stored.selectExpr("ping_id", *PARTITION_COLUMNS, *ROW_PLACE, f"{_VERSION} AS _rival")
+        return latest.limit(0).selectExpr(*columns, "'' AS _file", "0L AS _index", "true AS beaten")
+    versions = stored.selectExpr(*columns, *ROW_PLACE, f"{_VERSION} AS _rival")
     pairs = versions.join(known.select("ping_id"), "ping_id", "left_semi").join(
         latest.selectExpr("ping_id", f"{_VERSION} AS _own"), "ping_id"
     )

@@ -11,6 +11,8 @@ from pinglake.sources.curated import PARTITION_COLUMNS, PARTITION_ID, CuratedTab
 from pinglake.sources.files import Folder
 from pinglake.sources.stored import KeyedTable
 
+_INDEXES = "_indexes"
+
 
 class PartitionIndex:
     """The partitions of ``table`` that hold each non-null value of ``column``, stored in order of the values.
@@ -22,9 +24,15 @@ class PartitionIndex:
 
     def __init__(self, table: CuratedTable, column: str, **storage: int):
         self._table = table
-        self._column = column
-        self._folder = Folder(table.uri).child(f"_indexes/{column}")
-        self._entries = KeyedTable(table.spark, self._folder.uri, [column, "partition"], clustered=True, **storage)
+        self.column = column
+        self._folder = Folder(table.uri).child(f"{_INDEXES}/{column}")
+        keys = [column, "partition", "adjustment_no"]
+        self._entries = KeyedTable(table.spark, self._folder.uri, keys, clustered=True, **storage)
+
+    @classmethod
+    def all_of(cls, table: CuratedTable) -> list["PartitionIndex"]:
+        """The indexes that have been built for ``table``."""
+        return [cls(table, column) for column in Folder(table.uri).child(_INDEXES).subfolders()]
 
     def refresh(self) -> None:
         """Catch up with the table. The first time, this reads all of it."""
@@ -44,14 +52,15 @@ class PartitionIndex:
         """One row per value and partition that has rows of it, with their ``ping_count``."""
         self.refresh()
         entries = self._entries.history()
-        stamps = entries.where(f"{self._column} IS NULL").groupBy("partition").agg(F.expr("max(as_of) AS last_read"))
-        dated = entries.where("ping_count > 0").join(F.broadcast(stamps), "partition", "left")
-        return dated.where("as_of >= nvl(last_read, 0)").select(self._column, *PARTITION_COLUMNS, "ping_count")
+        stamps = entries.where(f"{self.column} IS NULL").groupBy("partition").agg(F.expr("max(as_of) AS last_read"))
+        dated = entries.where("ping_count != 0").join(F.broadcast(stamps), "partition", "left")
+        current = dated.where("as_of >= nvl(last_read, 0)").groupBy(self.column, *PARTITION_COLUMNS)
+        return current.agg(F.expr("sum(ping_count) AS ping_count")).where("ping_count > 0")
 
     def places_of(self, values: DataFrame) -> DataFrame:
         """The ``values`` that are or once were stored, at least once with each ``partition`` that held them."""
         self.refresh()
-        return self._entries.history(among=values.select(self._column)).select(self._column, "partition")
+        return self._entries.history(among=values.select(self.column)).select(self.column, "partition")
 
     def partitions_holding(self, values: DataFrame) -> list[str]:
         """All partitions that hold any of the ``values``, and perhaps some that once did."""
@@ -65,19 +74,35 @@ class PartitionIndex:
         of ids that serves only ``places_of`` and ``partitions_holding``.
         """
         self.refresh()
-        named = rows.dropna(subset=[self._column]).select(self._column, *PARTITION_COLUMNS)
+        named = rows.dropna(subset=[self.column]).select(self.column, *PARTITION_COLUMNS)
         # Ranges come first, so that partition ids are neither shuffled nor worked out for the sample of values.
-        ranged = named.repartitionByRange(self._column)
+        ranged = named.repartitionByRange(self.column)
         self._store(ranged.selectExpr("*", "1L AS ping_count", f"{PARTITION_ID} AS partition"))
         yield
         self._mark_seen()
 
-    def _count(self, rows: DataFrame) -> DataFrame:
-        counts = rows.dropna(subset=[self._column]).groupBy(self._column, *PARTITION_COLUMNS)
-        return counts.agg(F.expr("count(*) AS ping_count")).withColumn("partition", F.expr(PARTITION_ID))
+    @contextmanager
+    def following(self, added: DataFrame, removed: DataFrame) -> Iterator[None]:
+        """For a block that adds and removes exactly these rows: adjust the counts without reading the table.
+
+        Both are read after the block. If the job stops before the end, the partitions are read again as after any
+        other write, and that voids their adjustments.
+        """
+        self.refresh()
+        yield
+        columns = dict.fromkeys([self.column, *PARTITION_COLUMNS])
+        signed = added.select(*columns, F.expr("1L AS _sign")).union(removed.select(*columns, F.expr("-1L")))
+        self._store(self._count(signed, "_sign").where("ping_count != 0"), adjusting=True)
+        self._mark_seen()
+
+    def _count(self, rows: DataFrame, weight: str = "1L") -> DataFrame:
+        counts = rows.dropna(subset=[self.column]).groupBy(self.column, *PARTITION_COLUMNS)
+        return counts.agg(F.expr(f"sum({weight}) AS ping_count")).withColumn("partition", F.expr(PARTITION_ID))
 
-    def _store(self, entries: DataFrame) -> None:
-        self._entries.merge(entries.withColumn("as_of", F.lit(self._entries.next_version())))
+    def _store(self, entries: DataFrame, adjusting: bool = False) -> None:
+        """A count replaces the last one when entries are folded. Adjustments add up, so each has a key of its own."""
+        version = F.lit(self._entries.next_version())
+        self._entries.merge(entries.withColumns({"as_of": version, "adjustment_no": F.when(F.lit(adjusting), version)}))
 
     def _mark_seen(self) -> None:
         self._folder.write("_seen", str(self._table.latest_change()).encode())

@@ -21,6 +21,7 @@ from pinglake.plans.maintenance import compact, repair_double_loads
 from pinglake.plans.quality import split_by_quality
 from pinglake.session import settings
 from pinglake.sources.curated import PARTITION_COLUMNS, CuratedTable
+from pinglake.sources.partition_index import PartitionIndex
 from pinglake.sources.stored import KeyedTable
 from pinglake.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of
@@ -232,6 +233,38 @@ def test_an_index_whose_job_stopped_halfway_catches_up_exactly(spark, tmp_path):
     assert_same_rows(layout.intersection_index(table).read().select("event_hour", "ping_count"), [(1, 2)])
 
 
+def test_an_index_follows_upserts_across_folds_without_reading_the_table_again(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path))
+    upsert(table, pings(spark, 3, hour="id"))
+    index = PartitionIndex(table, "intersection_id", fold_every=3)
+    index.refresh()
+    upsert(table, pings(spark, 1, hour="1", received=1))
+    late = curated_rows(pings(spark, 4, hour="1").where("ping_id = 3"))
+    with index.following(late, late.limit(0)):
+        table.append(late)
+    for name in data_files(tmp_path):
+        (tmp_path / name).write_bytes(b"opening this would fail the query")
+    assert_same_rows(index.read().select("event_hour", "ping_count"), [(1, 3), (2, 1)])
+
+
+@pytest.mark.parametrize("step", ["_store", "_mark_seen"])
+def test_an_index_is_exact_after_a_crash_between_the_table_and_its_adjustment(spark, tmp_path, monkeypatch, step):
+    table = CuratedTable(spark, str(tmp_path))
+    table.append(curated_rows(pings(spark, 2, hour="id")))
+    layout.intersection_index(table).refresh()
+    original = getattr(PartitionIndex, step)
+
+    def die_on_intersections(index: PartitionIndex, *arguments, **options) -> None:
+        if index.column == "intersection_id":
+            raise Crash
+        original(index, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(PartitionIndex, step, die_on_intersections)
+        upsert(table, pings(spark, 1, hour="1", received=1))
+    assert_same_rows(layout.intersection_index(table).read().select("event_hour", "ping_count"), [(1, 2)])
+
+
 def test_a_small_delivery_never_lists_or_opens_unrelated_history(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path))
     upsert(table, pings(spark, 8, hour="id DIV 2"))
