@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pinglake.sources.archives import _count_records, extract_archives, read_extracted_lines
-from pinglake.sources.files import CHUNK_BYTES, Folder, Section, StorageError, list_objects, patiently
+from pinglake.sources.files import CHUNK_BYTES, Folder, Section, StorageError, list_objects, patiently, write_objects
 from pinglake.sources.lines import read_lines
 from pinglake.sources.objects import ObjectFolder
 from pinglake.workspace import WorkFolder, materialize, scratch, scratch_scope, shared_folder
@@ -35,6 +35,26 @@ def test_any_key_is_listed_unchanged_and_stays_inside_its_folder(spark, tmp_path
     assert all(name.startswith("inner/") for name in files_under(tmp_path))
 
 
+def test_a_large_object_reaches_python_in_small_batches_and_is_written_whole(spark, tmp_path, monkeypatch):
+    sizes = (0, 1, CHUNK_BYTES, CHUNK_BYTES + 1, 5 * CHUNK_BYTES + 7)
+    objects = spark.range(1).selectExpr(f"explode(array{sizes}) AS size")
+    content = "binary(left(repeat('abcdefg', size DIV 7 + 1), size)) AS content"
+    map_in_arrow, limit = type(objects).mapInArrow, 3 * CHUNK_BYTES
+
+    def small(batch):
+        if batch.nbytes > limit:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_small_batches(frame, work, schema):
+        return map_in_arrow(frame, lambda batches: work(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(objects), "mapInArrow", map_small_batches)
+    write_objects(objects.selectExpr("string(size) AS object_key", content), str(tmp_path))
+    assert files_under(tmp_path) == set(map(str, sizes))
+    assert all((tmp_path / str(size)).read_bytes() == (b"abcdefg" * (size // 7 + 1))[:size] for size in sizes)
+
+
 def test_a_file_whose_writer_died_is_never_seen(spark, tmp_path):
     folder = Folder(str(tmp_path))
     with pytest.raises(ConnectionError), folder.create("a") as sink:
