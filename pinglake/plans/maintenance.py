@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pinglake.operators.ordered import EARLIER_ROWS, over
 from pinglake.operators.skew import lookup_join
-from pinglake.sources.curated import FILE_NO, PARTITION_COLUMNS, CuratedTable, partitions_of
+from pinglake.sources.curated import FILE_NO, PARTITION_COLUMNS, ROW_PLACE, CuratedTable, partitions_of
 from pinglake.workspace import materialize
 
 
@@ -29,9 +29,8 @@ def compact(table: CuratedTable) -> DataFrame:
     if crowded := partitions_of(sizes.where("crowded")):
         offset = f"nvl(sum(rows) {over(PARTITION_COLUMNS, ['file'], EARLIER_ROWS)}, 0)"
         stored = table.read(crowded)
-        placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index").join(
-            files.selectExpr("file AS _file", f"{offset} AS _offset"), "_file"
-        )
+        offsets = F.broadcast(files.selectExpr("file AS _file", f"{offset} AS _offset"))
+        placed = stored.selectExpr("*", *ROW_PLACE).join(offsets, "_file")
         numbered = placed.selectExpr(*stored.columns, f"(_offset + _index) DIV {capacity} AS {FILE_NO}")
         table.replace(crowded, numbered.where(f"{FILE_NO} = 0"), added=numbered.where(f"{FILE_NO} > 0"))
     return files

@@ -19,7 +19,7 @@ from pinglake.plans.erasure import erase_devices
 from pinglake.plans.evolution import EvolvingTable
 from pinglake.plans.maintenance import compact, repair_double_loads
 from pinglake.plans.quality import split_by_quality
-from pinglake.session import settings
+from pinglake.session import settings, task_count
 from pinglake.sources.curated import PARTITION_COLUMNS, CuratedTable
 from pinglake.sources.partition_index import PartitionIndex
 from pinglake.sources.stored import KeyedTable
@@ -97,6 +97,16 @@ def test_compaction_fills_files_exactly_and_leaves_tidy_partitions_alone(spark,
     assert data_files(tmp_path) == after
 
 
+def test_compaction_uses_more_writers_for_more_files(spark, tmp_path):
+    table, file_count = CuratedTable(spark, str(tmp_path), max_rows_per_file=10), 6 * task_count(spark)
+    for count in (10 * file_count - 1, 1):
+        table.append(curated_rows(pings(spark, count)))
+    compact(table)
+    files = data_files(tmp_path)
+    assert list(files.values()) == [10] * file_count
+    assert len({Path(name).name.split("-")[1] for name in files}) > 2 * task_count(spark)
+
+
 def test_a_crash_in_the_middle_of_a_folder_swap_loses_nothing(spark, tmp_path, monkeypatch):
     table = CuratedTable(spark, str(tmp_path))
     for _ in range(2):
