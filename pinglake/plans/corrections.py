@@ -125,6 +125,7 @@ class RunningHeatmap:
         rows = self._heatmap.read().where("ping_count > 0")
         return rows.select("intersection_id", "ping_count", "centroid_lat", "centroid_lon")
 
+    @scratch_scope()
     def merge(self, pings: DataFrame, load_id: str | None = None) -> None:
         """Apply one delivery. Applying it again changes nothing."""
         version, load_id = self._heatmap.next_version(), load_id or delivery_digest(pings)
@@ -146,7 +147,10 @@ class RunningHeatmap:
         """Each ``ping`` that is new, or newer than the one it has ``replaced``."""
         candidates = pings.selectExpr("ping_id", f"{_VERSION} AS ping", "true AS is_new")
         if version > 0:
-            counted = self._counted.read(among=pings.select("ping_id"), before=version)
+            # Ids alone tell which pings have come before. Stored ids have a known size, so a few are broadcast.
+            arrivals = materialize(pings.select("ping_id"))
+            resent = materialize(self._counted.history(among=arrivals, before=version).select("ping_id"))
+            counted = self._counted.read(among=resent, before=version)
             candidates = candidates.union(counted.selectExpr("ping_id", "ping", "false AS is_new"))
         latest = candidates.groupBy("ping_id").agg(
             F.expr("max(IF(is_new, ping, NULL)) AS exact"), F.expr("max(IF(is_new, NULL, ping)) AS replaced")

@@ -137,11 +137,11 @@ class KeyedTable:
         rows = self._select(locations, among)
         return (self._newest(rows) if len(locations) > 1 else rows).drop("_version")
 
-    def history(self, among: DataFrame | None = None) -> DataFrame:
+    def history(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Like ``read``, but without its sort by key, and so with the replaced rows that no fold has dropped yet."""
-        return self._select(self._readable(), among).drop("_version")
+        return self._select(self._readable(before), among).drop("_version")
 
-    def _readable(self, before: int | None = None) -> list[str]:
+    def _readable(self, before: int | None) -> list[str]:
         locations = self._locations(self.next_version() if before is None else before)
         if not locations:
             raise FileNotFoundError(f"Nothing has been merged into {self._folder.uri}")

@@ -455,6 +455,25 @@ def test_a_heatmap_merge_that_stopped_between_its_two_writes_can_be_made_again(s
     assert_same_rows(heatmap.read(), [("JX", 1, 1.235, 2.0), ("other", 1, 1.235, 2.0)])
 
 
+def test_a_small_slice_of_a_large_table_does_not_shuffle_the_heatmaps_history(spark, tmp_path, monkeypatch, capsys):
+    correction = pings(spark, 1, received=1).withColumn("intersection_id", F.lit("other"))
+    pings(spark, 50_000).union(correction).write.parquet(str(tmp_path / "source"))
+    source, heatmap = spark.read.parquet(str(tmp_path / "source")), RunningHeatmap(spark, str(tmp_path / "map"))
+    heatmap.merge(source.where("intersection_id = 'JX'"))
+    merge = heatmap._counted.merge
+
+    def explain_then_merge(changes: DataFrame, version: int) -> DataFrame:
+        changes.explain()
+        return merge(changes, version)
+
+    monkeypatch.setattr(heatmap._counted, "merge", explain_then_merge)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        heatmap.merge(source.where("intersection_id = 'other'"))
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_same_rows(heatmap.read(), [("JX", 49_999, 1.235, 2.0), ("other", 1, 1.235, 2.0)])
+
+
 def test_the_trail_only_ever_gains_files(spark, awkward_tables, tmp_path):
     log = read_table(spark, awkward_tables, "access_log")
     trail.extend_trail(log.where("succeeded"), str(tmp_path))
